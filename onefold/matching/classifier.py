@@ -35,17 +35,17 @@ _GRADES = {
     "same_initial": "substring({a}, 1, 1) = substring({b}, 1, 1)",
     "day_for_month": "year({a}) = year({b}) AND day({a}) = month({b}) AND month({a}) = day({b})",
     "neither": "NOT ({a} OR {b})",
-    "otherwise": "true",
+    "other": "true",
 }
 
 # Each compared field gets the first grade of its scale that it earns. Scales start with the best.
 SCALES = {
-    "first_name": ("equal", "missing", "shortened", "one_edit", "two_edits", "same_start", "same_initial", "otherwise"),
-    "last_name": ("equal", "missing", "one_edit", "two_edits", "contained", "otherwise"),
-    "date_of_birth": ("equal", "missing", "day_for_month", "one_edit", "two_edits", "otherwise"),
-    "ssn_last4": ("equal", "missing", "one_edit", "two_edits", "otherwise"),
-    "zip_code": ("equal", "missing", "otherwise"),
-    "is_placeholder": ("neither", "otherwise"),
+    "first_name": ("equal", "missing", "shortened", "one_edit", "two_edits", "same_start", "same_initial", "other"),
+    "last_name": ("equal", "missing", "one_edit", "two_edits", "contained", "other"),
+    "date_of_birth": ("equal", "missing", "day_for_month", "one_edit", "two_edits", "other"),
+    "ssn_last4": ("equal", "missing", "one_edit", "two_edits", "other"),
+    "zip_code": ("equal", "missing", "other"),
+    "is_placeholder": ("neither", "other"),
 }
 
 

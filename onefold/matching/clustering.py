@@ -6,17 +6,19 @@ therefore holds only the people who have several keys, and the placeholder is a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.matching.fuzzy import MISSPELLING
 from onefold.matching.records import IDENTITY_COLUMNS, comparable
 from onefold.model.identity import trust_order
-from onefold.model.schema import Field, Table
+from onefold.model.schema import Table, required_numbers
 from onefold.model.tables import CHANGES, IDENTIFIER, IDENTIFIER_FIELDS, MEMBER_COLUMNS, SILVER
 from onefold.operators.components import connected_components, edges_within
 from onefold.operators.edit_join import edit_distance_join
+from onefold.operators.pairs import in_mixed_groups
 from onefold.operators.ranking import first_per_key
 from onefold.operators.reshape import stack
 from onefold.operators.skew import salted_join
@@ -41,22 +43,20 @@ class ClusterTables:
     lineage: Table
 
     @classmethod
-    def named(cls, prefix: str) -> "ClusterTables":
-        def numbers(*names: str) -> list[Field]:
-            return [Field(name, "bigint", required=True) for name in names]
-
+    def named(cls, prefix: str, *counts: str) -> "ClusterTables":
+        """The two tables under a common prefix, with any further `counts` in the golden records."""
         golden = (
-            *numbers("cluster_id", "winner_id"),
+            *required_numbers("cluster_id", "winner_id"),
             *CHANGES.pick(*MEMBER_COLUMNS),
-            *numbers("source_count", "key_count"),
+            *required_numbers("source_count", *counts),
         )
-        lineage = (*numbers("cluster_id", "staged_id"), *IDENTIFIER_FIELDS)
+        lineage = (*required_numbers("cluster_id", "staged_id"), *IDENTIFIER_FIELDS)
         return cls(
             Table(f"{prefix}_members_golden", "gold", golden, key=("cluster_id",)),
             Table(f"{prefix}_member_sources", "gold", lineage, key=("staged_id",)),
         )
 
-    def publish(self, tables: Transaction, clustered: DataFrame) -> None:
+    def publish(self, tables: Transaction, clustered: DataFrame, **counts: Column) -> None:
         """Replace both tables from silver rows with a `cluster_id`. Each cluster's most trusted row wins."""
         golden = first_per_key(
             clustered.withColumn("winner_id", F.col("id")),
@@ -64,7 +64,7 @@ class ClusterTables:
             trust_order(),
             ["winner_id", *MEMBER_COLUMNS],
             source_count=F.count("*"),
-            key_count=F.count_distinct(comparable("match_key")),
+            **counts,
         )
         lineage = clustered.select("cluster_id", F.col("id").alias("staged_id"), *IDENTIFIER)
         run_together(
@@ -72,36 +72,45 @@ class ClusterTables:
         )
 
 
-FUZZY = ClusterTables.named("fuzzy")
+FUZZY = ClusterTables.named("fuzzy", "key_count")
 
 
 def with_cluster_id(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add `cluster_id`: the lowest anchor that the row's `anchor` can reach over the edges."""
-    clusters = materialize(connected_components(edges).selectExpr("node AS anchor", "component AS cluster_id"))
-    return salted_join(rows, clusters, ["anchor"], "left").withColumn("cluster_id", F.coalesce("cluster_id", "anchor"))
+    """Add `cluster_id` to stored rows: the lowest anchor that the row's `anchor` can reach over the edges."""
+    joined = salted_join(rows, _linked_anchors(edges), ["anchor"], "left")
+    return joined.withColumn("cluster_id", F.coalesce("cluster_id", "anchor"))
+
+
+def _linked_anchors(edges: DataFrame) -> DataFrame:
+    return connected_components(edges).selectExpr("node AS anchor", "component AS cluster_id")
 
 
 def _with_anchor(silver: DataFrame) -> DataFrame:
-    anchors = silver.filter("match_key <> ''").groupBy("match_key").agg(F.min("id").alias("anchor"))
-    anchored = salted_join(silver, anchors, ["match_key"], "left")
-    return materialize(anchored.withColumn("anchor", F.coalesce("anchor", "id")))
+    """Add `anchor`, its number of `anchor_rows` and whether the row is `keyed`. One that is not stands alone."""
+    keyed = F.expr("(match_key <> '') IS TRUE")
+    anchors = silver.filter(keyed).groupBy("match_key").agg(F.min("id"), F.count("*"))
+    anchored = salted_join(silver, anchors.toDF("match_key", "anchor", "anchor_rows"), ["match_key"], "left")
+    completed = anchored.fillna({"anchor_rows": 1}).withColumns({"anchor": F.coalesce("anchor", "id"), "keyed": keyed})
+    return materialize(completed)
 
 
 def identity_clusters(silver: DataFrame, rules: Sequence[Sequence[str]] = IDENTITY_RULES) -> DataFrame:
     """Each silver row's `cluster_id` under the exact rules, with the cluster's numbers of rows and keys."""
     rows = _with_anchor(silver.select("id", "match_key", *map(comparable, IDENTITY_COLUMNS)))
-    agreements = stack(
-        rows.dropna(subset=list(rule)).select(
-            "anchor", F.lit(number).alias("rule"), F.array(*(F.col(name).cast("string") for name in rule)).alias("values")
-        )
-        for number, rule in enumerate(rules)
+    edges = stack(run_together(rows.sparkSession, *(partial(edges_within, rows, rule, "anchor") for rule in rules)))
+    clusters = _linked_anchors(edges)
+    sizes = (
+        clusters.join(rows.filter("id = anchor"), "anchor")
+        .groupBy("cluster_id")
+        .agg(F.sum("anchor_rows").alias("cluster_size"), F.count_if("keyed").alias("key_count"))
     )
-    members = rows.selectExpr("id", "anchor", "id = anchor AND match_key <> '' AS brings_key")
-    clustered = materialize(with_cluster_id(members, edges_within(agreements, ["rule", "values"], "anchor")))
-    sizes = clustered.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"), F.count_if("brings_key").alias("key_count")
+    linked = materialize(salted_join(clusters, sizes, ["cluster_id"]))
+    return salted_join(rows.select("id", "anchor", "anchor_rows", "keyed"), linked, ["anchor"], "left").selectExpr(
+        "id",
+        "coalesce(cluster_id, anchor) AS cluster_id",
+        "coalesce(cluster_size, anchor_rows) AS cluster_size",
+        "coalesce(key_count, bigint(keyed)) AS key_count",
     )
-    return salted_join(clustered, sizes, ["cluster_id"]).select("id", "cluster_id", "cluster_size", "key_count")
 
 
 def fuzzy_clusters(silver: DataFrame) -> DataFrame:
@@ -114,18 +123,19 @@ def fuzzy_clusters(silver: DataFrame) -> DataFrame:
     lacks an SSN. So spellings are compared, never rows, and each reached row needs only one edge.
     """
     rows = _with_anchor(silver)
-    block = ["date_of_birth", "shared"]
     people = rows.select("anchor", F.isnull("ssn_last4").alias("no_ssn"), *map(comparable, IDENTITY_COLUMNS))
-    members = stack(
-        people.dropna(subset=["date_of_birth", "last_name", *shared]).select(
-            "anchor", "date_of_birth", F.array(*shared).alias("shared"), "last_name", reaches.alias("reaches")
-        )
-        for shared, reaches in ((["ssn_last4"], F.lit(True)), (["first_name", "zip_code"], F.col("no_ssn")))
-    )
-    spellings = materialize(
-        members.groupBy(*block, "last_name").agg(
-            F.min("anchor").alias("hub"), F.max("anchor").alias("last_anchor"), F.max("reaches").alias("reaches")
-        )
+    block = ["date_of_birth", "shared"]
+
+    def sharing(columns: list[str], reaches: Column) -> DataFrame:
+        contested = in_mixed_groups(people.filter("last_name IS NOT NULL"), ["date_of_birth", *columns], "anchor")
+        described = contested.withColumns({"shared": F.array(*columns), "reaches": reaches})
+        return materialize(described.select("anchor", *block, "last_name", "reaches").distinct())
+
+    by_ssn = partial(sharing, ["ssn_last4"], F.lit(True))
+    by_address = partial(sharing, ["first_name", "zip_code"], F.col("no_ssn"))
+    members = stack(run_together(rows.sparkSession, by_ssn, by_address))
+    spellings = members.groupBy(*block, "last_name").agg(
+        F.min("anchor").alias("hub"), F.max("anchor").alias("last_anchor"), F.max("reaches").alias("reaches")
     )
     reaching = spellings.filter("reaches").selectExpr(*block, "last_name AS from_name", "hub AS from_hub")
     near = edit_distance_join(reaching, spellings.drop("reaches"), block, ("from_name", "last_name"), MISSPELLING)
@@ -139,5 +149,5 @@ def fuzzy_clusters(silver: DataFrame) -> DataFrame:
 def publish_fuzzy_golden_records(warehouse: Warehouse) -> DataFrame:
     """Rebuild the fuzzy golden records and their lineage from silver, and return the stored records."""
     with warehouse.transaction() as tables:
-        FUZZY.publish(tables, fuzzy_clusters(tables.read(SILVER)))
+        FUZZY.publish(tables, fuzzy_clusters(tables.read(SILVER)), key_count=F.expr("count_if(keyed AND id = anchor)"))
         return tables.read(FUZZY.golden)

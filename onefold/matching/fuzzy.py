@@ -6,10 +6,9 @@ Spellings are compared once each, however many rows carry them, and rows are joi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onefold.functions.text import fold
 from onefold.matching.records import comparable, full_name
 from onefold.operators.edit_join import OneEditPer, WithinEdits, edit_distance_join
-from onefold.operators.pairs import co_occurring
+from onefold.operators.pairs import co_occurring, in_mixed_groups
 from onefold.operators.ranking import top_per_key
 from onefold.operators.similarity import similar_texts
 from onefold.operators.skew import salted_join, without_partner
@@ -22,7 +21,8 @@ SIMILAR_NAME = OneEditPer(4)
 def surname_pairs(silver: DataFrame) -> DataFrame:
     """Different spellings of a surname that occur with the same birth date and SSN, with their row counts."""
     block = ["date_of_birth", "ssn_last4"]
-    spellings = silver.groupBy(*map(comparable, [*block, "last_name"])).count()
+    contested = in_mixed_groups(silver.select(*map(comparable, [*block, "last_name"])), block, "last_name")
+    spellings = contested.groupBy(*block, "last_name").count()
     near = edit_distance_join(
         spellings.toDF(*block, "left_surname", "left_rows"),
         spellings.toDF(*block, "right_surname", "right_rows"),
@@ -42,7 +42,8 @@ def missing_ssn_matches(silver: DataFrame) -> DataFrame:
     The two routes are summed up apart, so a name's candidates are not repeated for each of its ZIPs.
     """
     person = ["date_of_birth", "first_name", "last_name"]
-    people = silver.select("id", "ssn_last4", *map(comparable, [*person, "zip_code", "match_key"])).dropna(subset=person)
+    people = silver.select("id", "ssn_last4", *map(comparable, [*person, "zip_code", "match_key"]))
+    people = people.dropna(subset=person)
     seekers = materialize(people.filter("ssn_last4 IS NULL").select("id", *person, "zip_code"))
     hits = materialize(_nearby_keys(seekers, people.dropna(subset=["ssn_last4", "match_key"]), person))
 
@@ -94,7 +95,8 @@ def nearest_golden_records(silver: DataFrame, gold: DataFrame, count: int = 3) -
         blocks = people.withColumn("ssn_block", F.explode(F.expr(ssn_blocks)))
         return blocks.drop("ssn_last4").dropna()
 
-    strangers = without_partner(silver, gold, ["match_key"])
+    described = silver.select("id", "match_key", "first_name", "last_name", "date_of_birth", "ssn_last4")
+    strangers = without_partner(described, gold, ["match_key"])
     looks_under = "if(ssn_last4 IS NULL, array('any'), array('=' || ssn_last4, 'none'))"
     seekers = materialize(named(strangers, "id", "name", looks_under))
     known = named(gold, "golden_id", "known_name", "array(coalesce('=' || ssn_last4, 'none'), 'any')")
@@ -113,9 +115,8 @@ def nearest_golden_records(silver: DataFrame, gold: DataFrame, count: int = 3) -
 
 def first_name_variants(silver: DataFrame) -> DataFrame:
     """Pairs of first names that the same person carries, as an `initial`, a `typo` or some `other` variant."""
-    identified = silver.filter("ssn_last4 IS NOT NULL")
-    names = materialize(identified.select(comparable("match_key"), fold("first_name").alias("name")).dropna().distinct())
-    pairs = co_occurring(names, "match_key", "name").groupBy("left", "right").count()
+    names = silver.filter("ssn_last4 IS NOT NULL").select(comparable("match_key"), comparable("first_name"))
+    pairs = co_occurring(names, "match_key", "first_name").groupBy("left", "right").count()
 
     def abbreviates(short: str, long: str) -> Column:
         return F.col(short) == F.concat(F.substring(long, 1, 1), F.lit("."))

@@ -30,7 +30,10 @@ def full_name() -> Column:
 
 
 def with_both_records(pairs: DataFrame, rows: DataFrame, record: Column) -> DataFrame:
-    """Add `left` and `right`, the record of the row with each of a pair's ids. Pairs with an unknown id drop out."""
+    """Add `left` and `right`, the record of the row with each of a pair's ids.
+
+    Pairs with an unknown id drop out. `pairs` is read more than once, so pass a scan or a stored table.
+    """
     joined = pairs
     for side in ("left", "right"):
         records = rows.select(F.col("id").alias(f"{side}_id"), record.alias(side))

@@ -2,8 +2,7 @@
 
 1. Rows with the same identity values form one profile. A profile that the matcher would not even
    match with itself, such as the placeholder, identifies nobody, and its rows stay apart.
-2. Blocking keys propose candidates. Each profile is paired with the first and the last profile of
-   each of its blocks, so candidates grow with the number of profiles and not with its square.
+2. Blocking keys propose candidate pairs of profiles.
 3. The matcher scores the candidates, and chains of confident matches become clusters.
 4. Golden records, lineage and a queue of doubtful cases are published together.
 """
@@ -13,11 +12,12 @@ from pyspark.sql import functions as F
 
 from onefold.matching.classifier import Matcher, compared_record
 from onefold.matching.clustering import ClusterTables, with_cluster_id
-from onefold.matching.records import with_both_records
+from onefold.matching.records import IDENTITY_COLUMNS, with_both_records
 from onefold.matching.reviews import confusion_counts, verdicts
 from onefold.model.schema import Field, Table
 from onefold.model.tables import SILVER
-from onefold.operators.reshape import stack
+from onefold.operators.blocking import candidate_pairs
+from onefold.operators.reshape import stack_labelled
 from onefold.operators.skew import salted_join
 from onefold.session import run_together
 from onefold.sources.scratch import materialize
@@ -55,40 +55,28 @@ BLOCKING_KEYS = (
     ("last_name", "zip_code", "first_name"),
     ("birth_year", "zip_code", "first_name"),
 )
-_DERIVED_PARTS = {"initial": "substring(first_name, 1, 1)", "birth_year": "year(date_of_birth)"}
+_DERIVED_PARTS = ("substring(record.first_name, 1, 1) AS initial", "year(record.date_of_birth) AS birth_year")
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """`left_id` and `right_id` of the profiles worth scoring, from stored rows with an `id` and a `record`."""
-    parts = profiles.select("id", "record.*").withColumns({name: F.expr(part) for name, part in _DERIVED_PARTS.items()})
-    # Blocks go by their hash. A collision only proposes a pair that the matcher then rejects.
-    keys = (
-        F.expr(f"if({' OR '.join(f'{part} IS NULL' for part in key)}, NULL, xxhash64({number}, {', '.join(key)}))")
-        for number, key in enumerate(BLOCKING_KEYS)
-    )
-    members = parts.select("id", F.explode(F.array(*keys)).alias("block")).dropna()
-    ends = members.groupBy("block").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    paired = salted_join(members, materialize(ends.filter("first_id < last_id")), ["block"])
-    pairs = paired.selectExpr("stack(2, first_id, id, id, last_id) AS (left_id, right_id)")
-    return pairs.filter("left_id < right_id").distinct()
-
-
-def resolve(warehouse: Warehouse, matcher: Matcher, merge_from: float = MERGE_FROM, review_from: float = REVIEW_FROM) -> None:
+def resolve(
+    warehouse: Warehouse, matcher: Matcher, merge_from: float = MERGE_FROM, review_from: float = REVIEW_FROM
+) -> None:
     """Rebuild the resolved golden records, their lineage and the review queue from silver."""
+    probability = F.col("match_probability")
     with warehouse.transaction() as tables:
-        rows = materialize(tables.read(SILVER).withColumn("record", compared_record()))
+        rows = tables.read(SILVER).drop("match_key", "bronze_id").withColumn("record", compared_record())
         profiles = materialize(_identifying_profiles(rows, matcher, merge_from))
-        candidates = with_both_records(materialize(candidate_pairs(profiles)), profiles, F.col("record"))
-        scored = materialize(matcher.score(candidates).drop("left", "right"))
-
-        anchored = salted_join(rows, profiles.withColumnRenamed("id", "anchor"), ["record"], "left").withColumns(
-            {"identified": F.isnotnull("anchor"), "anchor": F.coalesce("anchor", "id")}
+        plausible, anchored = run_together(
+            warehouse.spark,
+            lambda: materialize(_scored_candidates(profiles, matcher).filter(probability >= review_from)),
+            lambda: materialize(_anchored(rows, profiles)),
         )
-        matches = scored.filter(F.col("match_probability") >= merge_from).select("left_id", "right_id")
-        clustered = materialize(with_cluster_id(anchored.drop("record"), matches))
-        queue = _review_queue(clustered, scored.filter(F.col("match_probability").between(review_from, merge_from)))
+        matches = plausible.filter(probability >= merge_from).select("left_id", "right_id")
+        clustered = materialize(with_cluster_id(anchored, matches))
         run_together(
-            warehouse.spark, lambda: RESOLVED.publish(tables, clustered), lambda: tables.replace(REVIEW_QUEUE, queue)
+            warehouse.spark,
+            lambda: RESOLVED.publish(tables, clustered),
+            lambda: tables.replace(REVIEW_QUEUE, _review_queue(clustered, plausible.filter(probability < merge_from))),
         )
 
 
@@ -98,12 +86,26 @@ def _identifying_profiles(rows: DataFrame, matcher: Matcher, merge_from: float)
     return against_itself.filter(F.col("match_probability") >= merge_from).select("id", "record")
 
 
+def _scored_candidates(profiles: DataFrame, matcher: Matcher) -> DataFrame:
+    parts = profiles.selectExpr("id", "record.*", *_DERIVED_PARTS)
+    pairs = materialize(candidate_pairs(parts, BLOCKING_KEYS, IDENTITY_COLUMNS))
+    return matcher.score(with_both_records(pairs, profiles, F.col("record"))).drop("left", "right")
+
+
+def _anchored(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each row with its profile's id as `anchor`, or with its own if it is not `identified`."""
+    joined = salted_join(rows, profiles.withColumnRenamed("id", "anchor"), ["record"], "left").drop("record")
+    return joined.withColumns({"identified": F.isnotnull("anchor"), "anchor": F.coalesce("anchor", "id")})
+
+
 def _review_queue(clustered: DataFrame, doubtful: DataFrame) -> DataFrame:
     """Doubtful pairs that no chain has joined anyway, and rows that identify nobody."""
     apart = with_both_records(doubtful, clustered, F.col("cluster_id")).filter("left <> right")
-    pairs = apart.withColumnsRenamed({"left": "left_cluster_id", "right": "right_cluster_id"})
-    alone = clustered.filter("NOT identified").selectExpr("id AS left_id", "cluster_id AS left_cluster_id")
-    return stack([pairs.withColumn("reason", F.lit("possible_match")), alone.withColumn("reason", F.lit("unidentified"))])
+    cases = {
+        "possible_match": apart.withColumnsRenamed({"left": "left_cluster_id", "right": "right_cluster_id"}),
+        "unidentified": clustered.filter("NOT identified").selectExpr("id AS left_id", "cluster_id AS left_cluster_id"),
+    }
+    return stack_labelled(cases, "reason")
 
 
 def resolved_rows(tables: Snapshot) -> DataFrame:

@@ -26,19 +26,18 @@ def unordered_pairs(reviews: DataFrame) -> DataFrame:
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
-    """Each pair's latest decided review: `left_id`, `right_id`, `review_id` and `is_match`."""
+    """Each pair's latest decided review: `left_id`, `right_id`, `review_id` and `is_match`. It is stored."""
     decided = unordered_pairs(reviews).filter("is_match IS NOT NULL")
     latest = [newest_first("reviewed_at"), highest_first("review_id")]
-    return first_per_key(decided, ["left_id", "right_id"], latest, ["review_id", "is_match"])
+    return materialize(first_per_key(decided, ["left_id", "right_id"], latest, ["review_id", "is_match"]))
 
 
 def conflicts(reviews: DataFrame) -> DataFrame:
     """Pairs that were called different people although a chain of confirmed matches joins them."""
-    decided = materialize(verdicts(reviews))
-    clusters = materialize(connected_components(decided.filter("is_match").select("left_id", "right_id")))
-    denied = with_both_records(
-        decided.filter("NOT is_match"), clusters.withColumnRenamed("node", "id"), F.struct("component", "component_size")
-    )
+    decided = verdicts(reviews)
+    confirmed = decided.filter("is_match").select("left_id", "right_id")
+    clusters = connected_components(confirmed).withColumnRenamed("node", "id")
+    denied = with_both_records(decided.filter("NOT is_match"), clusters, F.struct("component", "component_size"))
     return denied.filter("left.component = right.component").selectExpr(
         "left_id AS low_id",
         "right_id AS high_id",

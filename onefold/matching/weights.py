@@ -16,6 +16,7 @@ from onefold.matching.records import with_both_records
 from onefold.matching.reviews import unordered_pairs
 from onefold.model.tables import MEMBER_COLUMNS
 from onefold.session import small_frame
+from onefold.sources.scratch import materialize
 
 _LIMITS = (0.000001, 0.999999)
 _RESULT = (
@@ -35,7 +36,7 @@ class Weights:
 
 def agreement_patterns(reviews: DataFrame, silver: DataFrame) -> DataFrame:
     """The `count` of distinct pairs for each pattern of agreement, with one boolean per member column."""
-    pairs = unordered_pairs(reviews).select("left_id", "right_id").distinct()
+    pairs = materialize(unordered_pairs(reviews).select("left_id", "right_id").distinct())
     record = F.struct(*(empty_to_null(F.lower(F.col(name).cast("string"))).alias(name) for name in MEMBER_COLUMNS))
     agreements = (F.expr(f"(left.{name} = right.{name}) IS TRUE").alias(name) for name in MEMBER_COLUMNS)
     return with_both_records(pairs, silver, record).groupBy(*agreements).count()

@@ -4,7 +4,7 @@ To take on another source, declare a `Feed` and pass it to the jobs along with t
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column
@@ -37,6 +37,10 @@ class Feed:
         """The export's name in a feed folder. It may be one file or a folder of numbered parts."""
         return f"{self.source}_members.{self.file_format}"
 
+    def accepting_negative_epochs(self) -> "Feed":
+        """The same feed, amended to read an epoch before 1970 instead of rejecting its record."""
+        return replace(self, dates=replace(self.dates, negative_epochs=True))
+
 
 # The plan codes of the warehouse, and the words that the partner and the API use for them.
 PLAN_CODES = ("PPO_GOLD", "HMO_SILVER", "EPO_BRONZE", "MEDICARE_A")

@@ -41,3 +41,8 @@ class Table:
         """The named fields, for declaring another table that carries the same columns."""
         by_name = {field.name: field for field in self.fields}
         return tuple(by_name[name] for name in names)
+
+
+def required_numbers(*names: str) -> tuple[Field, ...]:
+    """Fields for ids and counts."""
+    return tuple(Field(name, "bigint", required=True) for name in names)

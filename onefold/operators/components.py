@@ -1,14 +1,17 @@
-"""Connected components by repeated contraction.
+"""Connected components by repeated contraction, in the manner of Borůvka's algorithm.
 
-In each pass every node joins the member of its neighbourhood with the lowest hash, and the edges
-between the merged nodes remain. A fresh hash in each pass shrinks any graph by a constant factor on
-average, so a chain of n nodes takes O(log n) passes, and finished components drop out at once.
-See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+In each pass every node points at its neighbour with the lowest hash and merges into that neighbour
+or the one it points at in turn. Only the edges between merged nodes remain. A star or a clique of
+any size is done in one pass, a fresh hash in each pass shrinks a chain of n nodes in O(log n)
+passes, and finished components drop out at once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onefold.operators.pairs import in_mixed_groups
 from onefold.operators.skew import salted_join
 from onefold.sources.scratch import materialize, materialize_counted
 
@@ -17,6 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node`, its `component` (the lowest node in it) and `component_size`, for every node with an edge.
 
     `edges` has two bigint columns. Their order, repeats and edges from a node to itself are ignored.
+    The result is stored.
     """
     edges, remaining = materialize_counted(_distinct_edges(edges.toDF("low", "high")))
     if not remaining:
@@ -30,17 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going back from the last and smallest pass keeps each join as small as the graph was then.
     roots = merges.pop()
     for earlier in reversed(merges):
-        roots = _follow(earlier, "leader", roots, skewed_like=earlier)
-    roots = materialize(roots)
+        roots = materialize(_follow(earlier, "leader", roots, skewed_like=earlier))
     summaries = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return salted_join(roots, summaries, ["leader"]).drop("leader")
+    return materialize(salted_join(roots, summaries, ["leader"]).drop("leader"))
 
 
-def edges_within(members: DataFrame, group: list[str], node: str) -> DataFrame:
+def edges_within(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges that connect all nodes of each group: one from every node to the lowest, not one per pair."""
-    extremes = members.groupBy(*group).agg(F.min(node).alias("_lowest"), F.max(node).alias("_highest"))
-    hubs = materialize(extremes.filter("_lowest < _highest").drop("_highest"))
-    return salted_join(members.select(*group, node), hubs, group).select("_lowest", node).toDF("low", "high")
+    return in_mixed_groups(members.select(*group, node), group, node).select("lowest", node).toDF("low", "high")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -49,12 +50,14 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(rank("low") <= rank("high"), F.col("low")).otherwise(F.col("high"))
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+    both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, target)")
+    pointers = both_ways.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
+    two_steps = salted_join(pointers, pointers.toDF("target", "beyond"), ["target"], skewed_like=both_ways)
+    leader = F.when(rank("target") < rank("beyond"), F.col("target")).otherwise(F.col("beyond"))
+    return two_steps.select("node", leader.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

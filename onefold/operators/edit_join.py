@@ -19,7 +19,7 @@ from onefold.sources.scratch import materialize, materialize_counted
 
 # A split multiplies a bucket's rows by up to (k + 1)², and shuffling a row costs about this many
 # comparisons. So splitting pays once both sides hold more than this many times (k + 1)² texts.
-COMPARISONS_PER_SHUFFLED_ROW = 8
+COMPARISONS_PER_SHUFFLED_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,15 @@ def edit_distance_join(
     block = list(block)
 
     def compare(entries: DataFrame) -> DataFrame:
-        lefts = entries.filter("_is_left").select("_bucket", *left.columns)
-        rights = entries.filter("NOT _is_left").select("_bucket", *right.columns)
-        return _within_tolerance(lefts.join(rights, ["_bucket", *block]).drop("_bucket"), texts, tolerance)
+        lefts = entries.filter("_is_left").select("_bucket", F.col("_letters").alias("_left"), *left.columns)
+        rights = entries.filter("NOT _is_left").select("_bucket", F.col("_letters").alias("_right"), *right.columns)
+        pairs = _within_tolerance(lefts.join(rights, ["_bucket", *block]), texts, tolerance)
+        return pairs.drop("_bucket", "_left", "_right")
 
     sides = stack([left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))])
     text = F.coalesce(*texts)
-    entries = materialize(sides.dropna(subset=block).filter(F.isnotnull(text))).withColumns(
+    usable = sides.dropna(subset=block).filter(F.isnotnull(text))
+    entries = materialize(usable.withColumn("_letters", _letters(text))).withColumns(
         {"_bucket": F.xxhash64(*block), "_rest": text, "_edits": tolerance.edits(F.length(text))}
     )
     found = []
@@ -85,8 +87,8 @@ def edit_distance_join(
             found.append(compare(entries))
             break
         found.append(compare(salted_join(entries, crowded, ["_bucket"], "left_anti")))
-        entries = salted_join(entries, crowded, ["_bucket"], "left_semi").hint("rebalance")
-        entries = materialize(_split_by_length(entries, tolerance) if len(found) == 1 else _split_by_segment(entries))
+        rest = salted_join(entries, crowded, ["_bucket"], "left_semi").hint("rebalance")
+        entries = materialize(_split_by_length(rest, tolerance) if len(found) == 1 else _split_by_segment(rest))
 
     # Only a pair that went through a split can have been found twice.
     unsplit, *split = found
@@ -105,13 +107,27 @@ def _crowded_buckets(entries: DataFrame, split_cost: float) -> DataFrame:
     return sizes.filter(worth_splitting & (F.col("characters") >= F.col("segments"))).select("_bucket")
 
 
+def _letters(text: Column) -> Column:
+    """The text's `length`, and `bits` that tell which of 32 classes of characters it holds once and twice."""
+
+    def add(bits: Column, character: Column) -> Column:
+        once = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 32)
+        return bits.bitwiseOR(once).bitwiseOR(F.shiftleft(bits.bitwiseAND(once), 32))
+
+    bits = F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), add)
+    return F.struct(F.length(text).alias("length"), F.when(text == "", 0).otherwise(bits).alias("bits"))
+
+
 def _within_tolerance(pairs: DataFrame, texts: tuple[str, str], tolerance: Tolerance) -> DataFrame:
-    left_length, right_length = map(F.length, texts)
-    allowed = tolerance.edits(F.greatest(left_length, right_length))
+    """An edit takes away and adds at most one character, so counting them rules out most pairs cheaply."""
+    allowed = tolerance.edits(F.greatest("_left.length", "_right.length"))
+    fewest = F.expr(
+        "greatest(abs(_left.length - _right.length),"
+        " bit_count(_left.bits & ~_right.bits), bit_count(_right.bits & ~_left.bits))"
+    )
     # With a limit, the function gives up early and returns -1.
-    distance = F.call_function("levenshtein", *map(F.col, texts), allowed)
-    similar_length = pairs.filter(F.abs(left_length - right_length) <= allowed)
-    return similar_length.withColumn("distance", distance).filter("distance >= 0")
+    distance = F.when(fewest <= allowed, F.call_function("levenshtein", *map(F.col, texts), allowed))
+    return pairs.withColumn("distance", distance).filter("distance >= 0")
 
 
 def _split_by_length(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -135,18 +151,17 @@ def _split_by_segment(entries: DataFrame) -> DataFrame:
     If segment i is the intact one, at most i edits lie before it and at most k - i after it, which
     bounds how far it can have moved.
     """
-    segments = entries.withColumn("_segment", F.expr("explode(sequence(0, _edits))")).withColumns(
-        {
-            "_start": F.expr("int(_segment * _length DIV (_edits + 1))"),
-            "_end": F.expr("int((_segment + 1) * _length DIV (_edits + 1))"),
-            "_growth": F.expr("length(_rest) - _length"),
-        }
+    segments = entries.withColumn("_segment", F.expr("explode(sequence(0, _edits))")).selectExpr(
+        "*",
+        "int(_segment * _length DIV (_edits + 1)) AS _start",
+        "int((_segment + 1) * _length DIV (_edits + 1)) AS _end",
+        "length(_rest) - _length AS _growth",
+        "_edits - _segment AS _edits_after",
     )
-    reach = segments.withColumns(
-        {
-            "_back": F.expr("if(_is_left, greatest(-_segment, _growth - (_edits - _segment), -_start), 0)"),
-            "_ahead": F.expr("if(_is_left, least(_segment, _growth + (_edits - _segment), length(_rest) - _end), 0)"),
-        }
+    reach = segments.selectExpr(
+        "*",
+        "if(_is_left, greatest(-_segment, _growth - _edits_after, -_start), 0) AS _back",
+        "if(_is_left, least(_segment, _growth + _edits_after, length(_rest) - _end), 0) AS _ahead",
     )
     shifted = reach.filter("_back <= _ahead").withColumn("_shift", F.explode(F.sequence("_back", "_ahead")))
     shared = F.expr("substring(_rest, _start + _shift + 1, _end - _start)")

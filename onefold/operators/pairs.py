@@ -1,25 +1,38 @@
-"""Pairs of values that occur together, for reports whose result is those very pairs."""
+"""Values that occur together in a group."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.skew import salted_join
 from onefold.session import shuffle_partitions
+from onefold.sources.scratch import materialize
 
 # The number of values on each side of one unit of work.
 TILE_SIZE = 256
 
 
-def co_occurring(members: DataFrame, group: str, value: str, tile_size: int = TILE_SIZE) -> DataFrame:
-    """`group`, `left` and `right` for each two values of a group, with `left` the lower.
+def in_mixed_groups(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The rows whose group holds more than one `value`, each with the group's `lowest`.
+
+    Most groups hold just one, so this leaves little for the costlier steps that follow. A row with a
+    null in a `group` column or in `value` belongs to no group.
+    """
+    rows = rows.dropna(subset=[*group, value])
+    extremes = rows.groupBy(*group).agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    return salted_join(rows, materialize(extremes.filter("lowest < highest").drop("highest")), group)
+
+
+def co_occurring(rows: DataFrame, group: str, value: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """`group`, `left` and `right` for each two distinct values of a group, with `left` the lower.
 
-    `members` must be stored and hold each value once per group. A large group's values are dealt
-    into tiles, and each two tiles meet in a task of their own, so no task holds a whole group.
+    This is for reports whose result is those very pairs; repeated rows add none. A large group's
+    values are dealt into tiles, and each two tiles meet on their own, so no task holds a whole group.
     """
-    sizes = members.groupBy(group).count().filter("count > 1")
-    tiled = salted_join(
-        members, sizes.select(group, F.ceil(F.col("count") / tile_size).alias("_tiles")), [group]
-    ).select(
+    members = materialize(in_mixed_groups(rows.select(group, value), [group], value).drop("lowest").distinct())
+    tiles = members.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
+    tiled = salted_join(members, tiles, [group]).select(
         group,
         value,
         F.pmod(F.xxhash64(value), F.col("_tiles")).alias("_own"),

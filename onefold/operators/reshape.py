@@ -1,6 +1,6 @@
 """Stack, unpivot and normalise tables for reports."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of all frames, each with the name of its frame in the column `label`."""
+    return stack(rows.withColumn(label, F.lit(name)) for name, rows in frames.items())
+
+
 def values_as_text(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per row and column: the `keep` columns, `column_name`, and `value` as text."""
     as_text = rows.select(*keep, *(F.col(name).cast("string") for name in columns))

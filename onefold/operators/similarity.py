@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from onefold.functions.logic import computed_once
 from onefold.operators.skew import salted_join
 from onefold.session import shuffle_partitions
-from onefold.sources.scratch import materialize, materialize_counted
+from onefold.sources.scratch import materialize, materialize_measured
 
 # Texts that share a signature with more than this many others are narrowed down by their rarest trigrams.
 CROWDED_BUCKET = 64
@@ -44,18 +44,15 @@ def similar_texts(
     hashed = texts.repartition(shuffle_partitions(texts.sparkSession), "text").select(
         "text", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)).alias("grams")
     )
-    band = F.col("band")
-    lowest = F.slice(F.sort_array(F.transform("grams", lambda gram: F.xxhash64(band, gram))), 1, width)
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    signed = materialize(banded.select("text", F.xxhash64(lowest).alias("bucket")))
+    signed = materialize(_buckets(hashed, width, bands))
 
-    sizes = materialize(signed.groupBy("bucket").count().filter("count > 1"))
+    sizes, largest = materialize_measured(signed.groupBy("bucket").count().filter("count > 1"), F.max("count"))
     shared = materialize(salted_join(signed, sizes, ["bucket"]))
     small = shared.filter(F.col("count") <= crowded_bucket).select("bucket", "text")
     candidates = small.toDF("bucket", "left").join(small.toDF("bucket", "right"), "bucket").drop("bucket")
-    crowded = shared.filter(F.col("count") > crowded_bucket)
-    if not crowded.isEmpty():
-        candidates = candidates.unionByName(_sharing_a_rare_trigram(crowded.select("bucket", "text"), threshold))
+    if largest and largest > crowded_bucket:
+        crowded = shared.filter(F.col("count") > crowded_bucket).select("bucket", "text")
+        candidates = candidates.unionByName(_sharing_a_rare_trigram(crowded, threshold))
     return _verified(candidates.filter(F.col("left") < F.col("right")).distinct(), threshold)
 
 
@@ -71,6 +68,15 @@ def _banding(text_count: int, threshold: float, miss_rate: float) -> tuple[int,
     return width, 1 if collides == 1 else math.ceil(math.log(miss_rate) / math.log(1 - collides))
 
 
+def _buckets(hashed: DataFrame, width: int, bands: int) -> DataFrame:
+    """Each text with its bucket in each band. One hash order serves two bands, one from either end."""
+    seeded = hashed.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / 2)))))
+    rehashed = F.transform("grams", lambda gram: F.xxhash64(gram, "seed"))
+    ordered = seeded.select("text", F.sort_array(rehashed).alias("hashes"))
+    ends = (F.xxhash64(F.slice(hashes, 1, width)) for hashes in (F.col("hashes"), F.reverse("hashes")))
+    return ordered.select("text", F.explode(F.array(*ends)).alias("bucket"))
+
+
 def _sharing_a_rare_trigram(members: DataFrame, threshold: float) -> DataFrame:
     """Candidates within crowded buckets, such as placeholders that differ only in their ZIP. None is lost.
 
@@ -79,8 +85,8 @@ def _sharing_a_rare_trigram(members: DataFrame, threshold: float) -> DataFrame:
     """
     grams = materialize(members.select("text").distinct().withColumn("gram", F.explode(trigrams("text"))))
     counted = salted_join(grams, grams.groupBy("gram").count(), ["gram"])
-    ordered = counted.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
-    sets = materialize(members.join(ordered, "text"))
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    sets = materialize(members.join(counted.groupBy("text").agg(rare_first.alias("grams")), "text"))
     size = F.array_size("grams")
 
     def leading(overlap: float, side: str) -> DataFrame:
@@ -88,14 +94,13 @@ def _sharing_a_rare_trigram(members: DataFrame, threshold: float) -> DataFrame:
         gram = F.explode(F.slice("grams", 1, enough)).alias("gram")
         return sets.select("bucket", gram, F.col("text").alias(side), size.alias(f"{side}_size"))
 
-    pairs = leading(threshold, "larger").join(leading(2 * threshold / (1 + threshold), "smaller"), ["bucket", "gram"])
-    return pairs.filter("larger_size >= smaller_size").select(
-        F.least("larger", "smaller").alias("left"), F.greatest("larger", "smaller").alias("right")
-    )
+    larger, smaller = leading(threshold, "larger"), leading(2 * threshold / (1 + threshold), "smaller")
+    pairs = larger.join(smaller, ["bucket", "gram"]).filter("larger_size >= smaller_size")
+    return pairs.select(F.least("larger", "smaller").alias("left"), F.greatest("larger", "smaller").alias("right"))
 
 
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
     sets = candidates.withColumns({"_left": trigrams("left"), "_right": trigrams("right")})
-    jaccard = F.try_divide(F.array_size(F.array_intersect("_left", "_right")), F.array_size(F.array_union("_left", "_right")))
+    jaccard = F.expr("try_divide(size(array_intersect(_left, _right)), size(array_union(_left, _right)))")
     scored = sets.select("left", "right", computed_once(jaccard).alias("similarity"))
     return scored.filter(F.col("similarity") >= threshold)

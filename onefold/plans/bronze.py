@@ -4,6 +4,7 @@ A bronze row is known by its source and its position in the export, never by its
 an export again adds only the positions that are missing, and what is stored always wins.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,7 +20,10 @@ from onefold.model.tables import BRONZE
 from onefold.operators.numbering import Numbered, number_in_order
 from onefold.session import submit_together
 from onefold.sources.exports import read_export
-from onefold.sources.warehouse import Warehouse
+from onefold.sources.scratch import scratch_scope
+from onefold.sources.warehouse import Transaction, Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -32,14 +36,14 @@ class Landing:
 
 def land_feed(warehouse: Warehouse, feed: Feed, path: str, run_at: datetime) -> Landing:
     """Land one export, wholly or not at all."""
-    return _store(warehouse, feed, _read(warehouse.spark, feed, path), run_at)
+    return _land_each(warehouse, {feed.source: partial(_read, warehouse.spark, feed, path)}, run_at)[feed.source]
 
 
 def land_feeds(
     warehouse: Warehouse, folder: str, run_at: datetime, feeds: Sequence[Feed] = FEEDS
 ) -> dict[str, Landing]:
     """Land every feed's export from a folder. If one cannot be read, the feeds before it stay landed."""
-    readers = [(feed, partial(_read, warehouse.spark, feed, f"{folder}/{feed.file_name}")) for feed in feeds]
+    readers = {feed.source: partial(_read, warehouse.spark, feed, f"{folder}/{feed.file_name}") for feed in feeds}
     return _land_each(warehouse, readers, run_at)
 
 
@@ -47,15 +51,21 @@ def land_export_tables(
     warehouse: Warehouse, exports: Sequence[tuple[Feed, DataFrame]], run_at: datetime
 ) -> dict[str, Landing]:
     """Land exports that come as tables, with the positions and payloads that their files would give."""
-    return _land_each(warehouse, [(feed, partial(_pack, feed, rows)) for feed, rows in exports], run_at)
+    return _land_each(warehouse, {feed.source: partial(_pack, feed, rows) for feed, rows in exports}, run_at)
 
 
 def _land_each(
-    warehouse: Warehouse, readers: Sequence[tuple[Feed, Callable[[], Numbered]]], run_at: datetime
+    warehouse: Warehouse, readers: dict[str, Callable[[], Numbered]], run_at: datetime
 ) -> dict[str, Landing]:
     """Read the exports side by side, then store one after the other, each in its own transaction."""
-    exports = submit_together(warehouse.spark, *(reader for _, reader in readers))
-    return {feed.source: _store(warehouse, feed, export.result(), run_at) for (feed, _), export in zip(readers, exports)}
+    landings = {}
+    with scratch_scope(warehouse.spark):
+        for source, reading in zip(readers, submit_together(warehouse.spark, *readers.values())):
+            export = reading.result()
+            with warehouse.transaction() as tables:
+                landings[source] = Landing(export.count, _append_missing(tables, source, export, run_at))
+            logger.info("Bronze: read %d rows of %s and added %d.", export.count, source, landings[source].rows_added)
+    return landings
 
 
 def _read(spark: SparkSession, feed: Feed, path: str) -> Numbered:
@@ -70,16 +80,18 @@ def _pack(feed: Feed, rows: DataFrame) -> Numbered:
     return Numbered(numbered.rows.select("source_row_number", payload.alias("raw_payload")), numbered.count)
 
 
-def _store(warehouse: Warehouse, feed: Feed, export: Numbered, run_at: datetime) -> Landing:
-    with warehouse.transaction() as tables:
-        last_id = tables.max_id(BRONZE)
-        records = export.rows
-        if tables.row_count(BRONZE):
-            taken = tables.read(BRONZE).filter(F.col("source_system") == feed.source).select("source_row_number")
-            records = records.join(taken.distinct(), "source_row_number", "left_anti")
-        envelope = {
-            "id": F.col("source_row_number") + last_id,
-            "source_system": F.lit(feed.source),
-            "ingested_at": instant(run_at),
-        }
-        return Landing(export.count, tables.append(BRONZE, records.withColumns(envelope)).count)
+def _append_missing(tables: Transaction, source: str, export: Numbered, run_at: datetime) -> int:
+    """A landing leaves no gap up to its last position, so the next one need only look beyond that."""
+    complete_up_to = tables.marks[BRONZE.name].get(source, 0)
+    if export.count <= complete_up_to:
+        return 0
+    tables.marks[BRONZE.name][source] = export.count
+
+    position = F.col("source_row_number")
+    records = export.rows.filter(position > complete_up_to)
+    if tables.row_count(BRONZE):
+        taken = tables.read(BRONZE).filter((F.col("source_system") == source) & (position > complete_up_to))
+        if not taken.isEmpty():
+            records = records.join(taken.select(position).distinct(), "source_row_number", "left_anti")
+    envelope = {"id": position + tables.max_id(BRONZE), "source_system": F.lit(source), "ingested_at": instant(run_at)}
+    return tables.append(BRONZE, records.withColumns(envelope)).count

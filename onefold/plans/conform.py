@@ -1,4 +1,4 @@
-"""Turn raw payloads into the common member columns, and judge whether they may enter silver.
+"""Turn raw payloads into the common member columns, and decide whether they may enter silver.
 
 All feeds are handled in one scan without a shuffle, and each payload is parsed once.
 """
@@ -73,7 +73,7 @@ def is_complete() -> Column:
     return F.isnotnull("date_of_birth") & ~(is_empty("first_name") | is_empty("last_name"))
 
 
-def judge(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def validate(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Conformed rows with their `match_key` and `reason`: the first that bars them from silver, or null."""
     limited = [field for field in SILVER.pick(*SOURCE_COLUMNS) if field.max_length]
     birth = F.col("raw.date_of_birth")
@@ -93,7 +93,7 @@ def judge(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def valid_rows(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The conformed rows that silver would accept, repeated identifiers included."""
-    return judge(bronze, feeds).filter("reason IS NULL")
+    return validate(bronze, feeds).filter("reason IS NULL")
 
 
 def schema_violations(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

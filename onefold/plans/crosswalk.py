@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.model.feeds import FEEDS, Feed
-from onefold.model.schema import Field, Table
+from onefold.model.schema import Field, Table, required_numbers
 from onefold.model.tables import GOLD, LINEAGE
 from onefold.operators.reshape import stack
 from onefold.plans.conform import from_feeds
@@ -16,7 +16,7 @@ from onefold.sources.warehouse import Warehouse
 def crosswalk_table(feeds: Sequence[Feed] = FEEDS) -> Table:
     """The crosswalk has an id column and a count column for each feed."""
     ids = (Field(f"{feed.source}_id") for feed in feeds)
-    counts = (Field(f"{source}_links", "bigint", required=True) for source in [*(f.source for f in feeds), "other"])
+    counts = required_numbers(*(f"{feed.source}_links" for feed in feeds), "other_links")
     return Table("member_id_crosswalk", "gold", (*GOLD.pick("golden_id"), *ids, *counts), key=("golden_id",))
 
 

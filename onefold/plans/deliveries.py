@@ -3,6 +3,8 @@
 Unlike a full export, each of these small files brings its own header or keys and may be broken.
 Their records go to a bronze table of their own, because a position means something only within
 its file. A ledger holds one row per file, and unreadable files are set aside with their bodies.
+
+The silver load ignores known identifiers, so corrections reach silver as captured changes instead.
 """
 
 from collections.abc import Sequence
@@ -16,19 +18,21 @@ from onefold.functions.dates import instant
 from onefold.functions.logic import first_case
 from onefold.model.feeds import FEEDS, Feed
 from onefold.model.schema import Field, Table
-from onefold.model.tables import BRONZE, DELIVERIES
+from onefold.model.tables import BRONZE, DELIVERIES, IDENTIFIER, MEMBER_COLUMNS
 from onefold.operators.numbering import with_new_ids
-from onefold.plans.conform import from_feeds
+from onefold.operators.ranking import first_per_key, highest_first, newest_first
+from onefold.plans.changes import apply_changes
+from onefold.plans.conform import from_feeds, valid_rows
 from onefold.session import run_together
 from onefold.sources.scratch import materialize
-from onefold.sources.warehouse import Transaction
+from onefold.sources.warehouse import Transaction, Warehouse, Written
 
 DELIVERED_RECORDS = Table(
     "members_raw_delivered",
     "bronze",
     (
         *BRONZE.pick("id", "source_system"),
-        *DELIVERIES.pick("file_id"),
+        *DELIVERIES.pick("file_id", "delivered_at"),
         Field("record_no", "bigint", required=True),
         *BRONZE.pick("raw_payload", "ingested_at"),
     ),
@@ -52,11 +56,12 @@ REJECTED_FILES = Table(
 )
 
 
-def land_deliveries(tables: Transaction, files: DataFrame, run_at: datetime, feeds: Sequence[Feed] = FEEDS) -> int:
-    """Land the files that the ledger does not list yet, and return the number of records added."""
+def land_deliveries(tables: Transaction, files: DataFrame, run_at: datetime, feeds: Sequence[Feed] = FEEDS) -> Written:
+    """Land the files that the ledger does not list yet, and return the records added."""
     parsed = materialize(_parse(tables.lacking(DELIVERY_LEDGER, files), feeds))
 
-    records = parsed.select("source_system", "file_id", F.posexplode("payloads").alias("record_no", "raw_payload"))
+    each_payload = F.posexplode("payloads").alias("record_no", "raw_payload")
+    records = parsed.select("source_system", "file_id", "delivered_at", each_payload)
     records = records.withColumns({"record_no": F.col("record_no") + 1, "ingested_at": instant(run_at)})
     records = with_new_ids(records, "id", tables.max_id(DELIVERED_RECORDS))
     ledger = parsed.withColumns(
@@ -71,7 +76,30 @@ def land_deliveries(tables: Transaction, files: DataFrame, run_at: datetime, fee
         lambda: tables.append(DELIVERY_LEDGER, ledger.select(DELIVERY_LEDGER.columns)),
         lambda: tables.append(REJECTED_FILES, parsed.filter("reason IS NOT NULL").drop("payloads")),
     )
-    return landed.count
+    return landed
+
+
+def apply_corrections(
+    warehouse: Warehouse, files: DataFrame, run_at: datetime, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
+    """Land new files and merge their records into silver in one step. Return the silver rows that changed."""
+    with warehouse.transaction() as tables:
+        landed = land_deliveries(tables, files, run_at, feeds)
+        return apply_changes(tables, _as_changes(landed.rows, feeds)).filter("action <> 'kept'")
+
+
+def _as_changes(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Each identifier's last valid delivered record, cleansed, as an update made at its delivery."""
+    last_first = [newest_first("delivered_at"), highest_first("file_id"), highest_first("record_no")]
+    values = ["id", *MEMBER_COLUMNS, "delivered_at", "ingested_at"]
+    return first_per_key(valid_rows(records, feeds), IDENTIFIER, last_first, values).selectExpr(
+        "id AS change_id",
+        *IDENTIFIER,
+        "'update' AS change_type",
+        *MEMBER_COLUMNS,
+        "delivered_at AS changed_at",
+        "ingested_at AS received_at",
+    )
 
 
 def _parse(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

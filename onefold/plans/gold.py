@@ -1,5 +1,6 @@
 """Merge silver into gold, one record per person, and link every source identifier to its record."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,9 +15,11 @@ from onefold.operators.numbering import number_in_order, with_new_ids
 from onefold.operators.reshape import stack
 from onefold.operators.skew import salted_join
 from onefold.plans.survivorship import pick_winners
-from onefold.sources.scratch import materialize, scratch_folder, write_measured
+from onefold.sources.scratch import materialize, materialize_measured
 from onefold.sources.warehouse import Transaction, Warehouse, Written
 
+logger = logging.getLogger(__name__)
+
 # What a merge may change in a stored golden record. Its ZIP, plan and first sighting stay.
 REFRESHED_COLUMNS = ("first_name", "last_name", "source_count", "last_seen")
 
@@ -34,7 +37,9 @@ def load_gold(warehouse: Warehouse, run_at: datetime, refreshed: Sequence[str] =
     """Upsert silver's winners into gold and rebuild lineage. The two change together or not at all."""
     with warehouse.transaction() as tables:
         rows = upsert_gold(tables, run_at, refreshed)
-        return GoldLoad(rows, tables.row_count(GOLD), relink(tables, run_at).count)
+        load = GoldLoad(rows, tables.row_count(GOLD), relink(tables, run_at).count)
+    logger.info("Gold: holds %d records with %d links.", load.gold_row_count, load.lineage_row_count)
+    return load
 
 
 def upsert_gold(tables: Transaction, run_at: datetime, refreshed: Sequence[str] = REFRESHED_COLUMNS) -> DataFrame:
@@ -84,12 +89,9 @@ def assign_golden_ids(silver: DataFrame, gold: DataFrame) -> DataFrame:
     Known keys keep their lowest id. New keys follow the highest stored id, in code point order.
     """
     sightings = stack([gold.select("match_key", "golden_id"), silver.select("match_key").dropna()])
-    keys, measured = write_measured(
-        sightings.groupBy("match_key").agg(F.min("golden_id").alias("golden_id"), F.max("golden_id").alias("top")),
-        scratch_folder(silver.sparkSession, "keys"),
-        last_id=F.max("top"),
-    )
+    per_key = sightings.groupBy("match_key").agg(F.min("golden_id").alias("golden_id"), F.max("golden_id").alias("top"))
+    keys, last_id = materialize_measured(per_key, F.max("top"))
     known = keys.filter("golden_id IS NOT NULL").select("match_key", "golden_id")
     unknown = keys.filter("golden_id IS NULL").select("match_key")
-    new = number_in_order(unknown, ["match_key"], "golden_id", after=measured["last_id"] or 0).rows
+    new = number_in_order(unknown, ["match_key"], "golden_id", after=last_id or 0).rows
     return known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

@@ -33,6 +33,20 @@ class RefreshReport:
         """Landed records per person; None while gold is empty."""
         return self.bronze_rows / self.gold_rows if self.gold_rows else None
 
+    def __str__(self) -> str:
+        counts = {
+            **{f"read from {source}": landing.rows_read for source, landing in self.landings.items()},
+            "bronze": self.bronze_rows,
+            "quarantine": self.quarantined_rows,
+            "silver": self.silver_rows,
+            "gold": self.gold_rows,
+            "lineage": self.lineage_rows,
+        }
+        lines = [f"{label:24}{count:16,}" for label, count in counts.items()]
+        if self.reduction_ratio is not None:
+            lines.append(f"{'records per person':24}{self.reduction_ratio:16.2f}")
+        return "\n".join(lines)
+
 
 def reset_layers(warehouse: Warehouse) -> None:
     """Empty the four layers and what was derived from them, and restart their ids. The quality log stays."""

@@ -4,6 +4,7 @@ An identifier keeps the first valid record that it ever had. Later records of it
 load can be repeated safely. Rows that are not valid go to quarantine with their reason.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,10 +18,12 @@ from onefold.model.schema import Field, Table
 from onefold.model.tables import BRONZE, IDENTIFIER, MEMBER_COLUMNS, SILVER
 from onefold.operators.numbering import with_new_ids
 from onefold.operators.ranking import Order, first_per_key
-from onefold.plans.conform import judge, schema_violations
+from onefold.plans.conform import schema_violations, validate
 from onefold.session import run_together
 from onefold.sources.scratch import materialize, materialize_counted
-from onefold.sources.warehouse import Transaction, Warehouse
+from onefold.sources.warehouse import Snapshot, Transaction, Warehouse, Written
+
+logger = logging.getLogger(__name__)
 
 QUARANTINE = Table(
     "members_quarantine",
@@ -37,6 +40,8 @@ QUARANTINE = Table(
 EXPORT_ORDER = ("source_row_number", "id")
 ARRIVAL_ORDER = ("id",)
 
+_LAST_BRONZE_ID = "last_bronze_id"
+
 
 @dataclass(frozen=True)
 class SilverLoad:
@@ -47,6 +52,11 @@ class SilverLoad:
     rows_quarantined: int
     row_count: int
 
+    @classmethod
+    def of_nothing(cls, tables: Snapshot) -> "SilverLoad":
+        """The outcome of a load that found no rows to look at."""
+        return cls(tables.read(SILVER).filter(F.lit(False)), 0, 0, tables.row_count(SILVER))
+
 
 class LoadRefused(ValueError):
     """A strict load met rows that break the silver schema, and wrote nothing."""
@@ -59,18 +69,31 @@ class LoadRefused(ValueError):
 def load_silver(
     warehouse: Warehouse, run_at: datetime, feeds: Sequence[Feed] = FEEDS, strict: bool = False
 ) -> SilverLoad:
-    """Stage all of bronze, wholly or not at all.
+    """Stage the bronze rows that no earlier load has seen, wholly or not at all.
 
     A `strict` load raises `LoadRefused` for an impossible date, a missing id or an overlong value,
     where the ordinary load quarantines the row and carries on.
     """
+    if strict:
+        violations, count = materialize_counted(schema_violations(_unseen_bronze(warehouse.snapshot()), feeds))
+        if count:
+            raise LoadRefused(violations, count)
+
     with warehouse.transaction() as tables:
-        bronze = tables.read(BRONZE)
-        if strict:
-            violations, count = materialize_counted(schema_violations(bronze, feeds))
-            if count:
-                raise LoadRefused(violations, count)
-        return stage_batch(tables, bronze, run_at, feeds)
+        marks, newest = tables.marks[SILVER.name], tables.max_id(BRONZE)
+        if marks.get(_LAST_BRONZE_ID) == newest:
+            load = SilverLoad.of_nothing(tables)
+        else:
+            load = stage_batch(tables, _unseen_bronze(tables), run_at, feeds)
+            marks[_LAST_BRONZE_ID] = newest
+    logger.info("Silver: added %d, quarantined %d, holds %d.", load.rows_added, load.rows_quarantined, load.row_count)
+    return load
+
+
+def _unseen_bronze(tables: Snapshot) -> DataFrame:
+    """Each landing takes ids above all stored ones, so this filter lets the scan skip the older files."""
+    seen = tables.marks[SILVER.name].get(_LAST_BRONZE_ID)
+    return tables.read(BRONZE) if seen is None else tables.read(BRONZE).filter(F.col("id") > seen)
 
 
 def stage_batch(
@@ -81,22 +104,44 @@ def stage_batch(
     order: Order = EXPORT_ORDER,
 ) -> SilverLoad:
     """Add the batch's new identifiers to silver and its invalid rows to quarantine."""
+    valid, rejected = _sort_out(bronze, feeds)
+    staged, quarantined = run_together(
+        tables.spark,
+        lambda: _add_new_identifiers(tables, valid, run_at, order),
+        lambda: tables.append(QUARANTINE, tables.lacking(QUARANTINE, rejected)),
+    )
+    return SilverLoad(staged.rows, staged.count, quarantined.count, tables.row_count(SILVER))
+
+
+def release_quarantine(warehouse: Warehouse, run_at: datetime, feeds: Sequence[Feed]) -> SilverLoad:
+    """Give the quarantined rows a second chance after a feed was added or its rules were amended.
+
+    Rows that are valid now leave the quarantine and are staged like any others. The rest stay, with
+    the reason that applies now.
+    """
+    with warehouse.transaction() as tables:
+        valid, rejected = _sort_out(tables.read(QUARANTINE).drop("reason"), feeds)
+        staged, remaining = run_together(
+            tables.spark,
+            lambda: _add_new_identifiers(tables, valid, run_at, EXPORT_ORDER),
+            lambda: tables.replace(QUARANTINE, rejected),
+        )
+        return SilverLoad(staged.rows, staged.count, remaining.count, tables.row_count(SILVER))
+
+
+def _sort_out(bronze: DataFrame, feeds: Sequence[Feed]) -> tuple[DataFrame, DataFrame]:
+    """The valid rows and the rejected ones, from a single parse of the payloads."""
     payload_if_rejected = F.when(F.isnotnull("reason"), F.col("raw_payload")).alias("raw_payload")
-    judged = materialize(
-        judge(bronze, feeds).select(
+    checked = materialize(
+        validate(bronze, feeds).select(
             "id", "source_row_number", *IDENTIFIER, *MEMBER_COLUMNS, "match_key", "reason", payload_if_rejected
         )
     )
+    return checked.filter("reason IS NULL"), checked.filter("reason IS NOT NULL").select(QUARANTINE.columns)
 
-    def stage():
-        valid = judged.filter("reason IS NULL").withColumn("bronze_id", F.col("id"))
-        firsts = first_per_key(valid, IDENTIFIER, order, [*MEMBER_COLUMNS, "match_key", "bronze_id"])
-        new = tables.lacking(SILVER, firsts).withColumn("staged_at", instant(run_at))
-        return tables.append(SILVER, with_new_ids(new, "id", tables.max_id(SILVER)))
 
-    def quarantine():
-        rejected = judged.filter("reason IS NOT NULL").select(QUARANTINE.columns)
-        return tables.append(QUARANTINE, tables.lacking(QUARANTINE, rejected))
-
-    staged, quarantined = run_together(tables.spark, stage, quarantine)
-    return SilverLoad(staged.rows, staged.count, quarantined.count, tables.row_count(SILVER))
+def _add_new_identifiers(tables: Transaction, valid: DataFrame, run_at: datetime, order: Order) -> Written:
+    traceable = valid.withColumn("bronze_id", F.col("id"))
+    firsts = first_per_key(traceable, IDENTIFIER, order, [*MEMBER_COLUMNS, "match_key", "bronze_id"])
+    new = tables.lacking(SILVER, firsts).withColumn("staged_at", instant(run_at))
+    return tables.append(SILVER, with_new_ids(new, "id", tables.max_id(SILVER)))

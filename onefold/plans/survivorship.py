@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.text import is_empty
@@ -61,7 +61,7 @@ def fill_fields(silver: DataFrame) -> DataFrame:
     """
     keyed = silver.filter("match_key <> ''").withColumn("_place", F.struct(*trust_order()))
 
-    def donor(name: str):
+    def donor(name: str) -> Column:
         given = [F.col(name).alias("value"), "source_system", "id"]
         return first_row(["_place"], given, where=~is_empty(F.col(name).cast("string"))).alias(name)
 

@@ -15,7 +15,7 @@ from onefold.model.tables import BRONZE, SILVER, SOURCE_SYSTEM
 from onefold.operators.reshape import stack
 from onefold.operators.skew import salted_join
 from onefold.plans.conform import from_feeds
-from onefold.plans.silver import stage_batch
+from onefold.plans.silver import SilverLoad, stage_batch
 from onefold.sources.scratch import materialize
 from onefold.sources.warehouse import Snapshot, Warehouse
 
@@ -45,18 +45,14 @@ def load_since_watermarks(warehouse: Warehouse, run_at: datetime, feeds: Sequenc
     with warehouse.transaction() as tables:
         old = _current_watermarks(tables)
         batch = _landed_after(tables.read(BRONZE), old, feeds)
-        if batch.isEmpty():
-            added, rows_added = tables.read(SILVER).limit(0), 0
-        else:
-            load = stage_batch(tables, batch, run_at, feeds)
-            added, rows_added = load.added, load.rows_added
+        load = SilverLoad.of_nothing(tables) if batch.isEmpty() else stage_batch(tables, batch, run_at, feeds)
 
         sightings = stack([old, batch.select("source_system", "ingested_at")])
         moved = sightings.groupBy("source_system").agg(
             F.max("old_watermark").alias("old_watermark"),
             F.greatest(F.max("old_watermark"), F.max("ingested_at")).alias("new_watermark"),
         )
-        return WatermarkLoad(added, rows_added, tables.replace(WATERMARKS, moved).rows)
+        return WatermarkLoad(load.added, load.rows_added, tables.replace(WATERMARKS, moved).rows)
 
 
 def _current_watermarks(tables: Snapshot) -> DataFrame:

@@ -1,34 +1,38 @@
 """Hold rows to the constraints that their table declares, as a database would on insert."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import functions as F
 
 from onefold.model.schema import Table
-from onefold.quality.rules import Check, ForeignKey, RowRule, not_null, unique
+from onefold.quality.rules import Check, ForeignKey, RowRule, Rule, not_null, unique
 from onefold.quality.suite import evaluate, require_passed
 from onefold.sources.warehouse import Snapshot
 
 
-def constraint_checks(table: Table) -> list[Check]:
-    """One check for each required column, length limit, key, condition and foreign key of the table."""
-    checks = []
+def constraint_checks(*tables: Table) -> list[Check]:
+    """One check for each required column, length limit, key, condition and foreign key of the tables."""
+    return [
+        Check(f"{table.name}_{name}", category, table, rule)
+        for table in tables
+        for name, category, rule in _constraints(table)
+    ]
 
-    def add(suffix: str, category: str, rule) -> None:
-        checks.append(Check(f"{table.name}_{suffix}", category, table, rule))
 
+def _constraints(table: Table) -> Iterator[tuple[str, str, Rule]]:
     for field in table.fields:
         if field.required:
-            add(f"{field.name}_required", "completeness", not_null(field.name))
+            yield f"{field.name}_required", "completeness", not_null(field.name)
         if field.max_length:
-            add(f"{field.name}_length", "format", RowRule(F.length(field.name) > field.max_length))
+            yield f"{field.name}_length", "format", RowRule(F.length(field.name) > field.max_length)
     if table.key:
-        add("key_unique", "uniqueness", unique(*table.key))
+        yield "key_unique", "uniqueness", unique(*table.key)
     if table.id_column:
-        add("id_unique", "uniqueness", unique(table.id_column))
+        yield "id_unique", "uniqueness", unique(table.id_column)
     for name, condition in table.conditions:
-        add(name, "format", RowRule(~F.expr(condition)))
+        yield name, "format", RowRule(~F.expr(condition))
     for column, parent in table.foreign_keys:
-        add(f"{column}_exists", "referential", ForeignKey(column, parent))
-    return checks
+        yield f"{column}_exists", "referential", ForeignKey(column, parent)
 
 
 def enforce_constraints(tables: Snapshot, *checked: Table) -> None:
@@ -36,4 +40,4 @@ def enforce_constraints(tables: Snapshot, *checked: Table) -> None:
 
     As the last step of a transaction, this keeps rows of unknown quality from being published.
     """
-    require_passed(evaluate(tables, [check for table in checked for check in constraint_checks(table)]))
+    require_passed(evaluate(tables, constraint_checks(*checked)))

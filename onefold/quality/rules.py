@@ -40,6 +40,9 @@ class QueryRule:
     violations: Callable[[DataFrame, Snapshot], DataFrame]
 
 
+Rule = RowRule | ForeignKey | QueryRule
+
+
 @dataclass(frozen=True)
 class Check:
     """A named rule on one table. It passes if it finds exactly `expected_failing` violations."""
@@ -47,7 +50,7 @@ class Check:
     name: str
     category: str
     table: Table
-    rule: RowRule | ForeignKey | QueryRule
+    rule: Rule
     expected_failing: int = 0
 
     def __post_init__(self):

@@ -1,5 +1,6 @@
 """Run checks, log every result, and only then tell the caller about failures."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,6 +15,8 @@ from onefold.quality.violations import SAMPLE_SIZE, all_violations, count_and_sa
 from onefold.session import small_frame
 from onefold.sources.warehouse import Snapshot, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CheckResult:
@@ -72,6 +75,15 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check], run_at: datetime)
     return results
 
 
+def audit(warehouse: Warehouse, checks: Sequence[Check], run_at: datetime) -> list[CheckResult]:
+    """Run and log the checks for a report, where failures call for a warning and must not stop the caller."""
+    try:
+        return run_checks(warehouse, checks, run_at)
+    except ChecksFailed as failure:
+        logger.warning("Checks failed: %s", failure)
+        return failure.results
+
+
 def require_passed(results: Sequence[CheckResult]) -> None:
     """The gate: raise `ChecksFailed` unless every check passed."""
     if not all(result.passed for result in results):

@@ -1,15 +1,17 @@
 """Find what breaks the checks. All row-counting checks of a table share a single scan of it."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.json_text import to_object
-from onefold.functions.logic import computed_once, first_case
+from onefold.functions.logic import first_case
+from onefold.functions.text import empty_to_null
 from onefold.model.schema import Table
 from onefold.model.tables import SILVER
-from onefold.operators.ranking import newest_first, top_per_key
+from onefold.operators.ranking import Order, newest_first, top_per_key
 from onefold.operators.reshape import stack
 from onefold.operators.skew import salted_join
 from onefold.quality.rules import Check, ForeignKey
@@ -18,39 +20,40 @@ from onefold.sources.warehouse import Snapshot
 
 SAMPLE_SIZE = 5
 
+_SEPARATOR = "\x1f"
+
 
 def _row_id(table: Table) -> str:
     return table.id_column or table.key[0]
 
 
 def _row_checks_by_table(checks: Sequence[Check]) -> dict[Table, list[Check]]:
-    grouped: dict[Table, list[Check]] = {}
+    grouped = defaultdict(list)
     for check in checks:
         if check.counts_rows:
-            grouped.setdefault(check.table, []).append(check)
+            grouped[check.table].append(check)
     return grouped
 
 
 def failing_rows(tables: Snapshot, table: Table, checks: Sequence[Check], columns: Sequence[str]) -> DataFrame:
     """The `columns` of each row that breaks any of the table's checks, with their names as `failed_checks`."""
-    flags = [f"_breaks{index}" for index in range(len(checks))]
-    own, by_foreign_key = [], {}
-    for check, flag in zip(checks, flags):
+    broken, by_foreign_key = [], defaultdict(list)
+    for check in checks:
         if isinstance(check.rule, ForeignKey):
-            by_foreign_key.setdefault((check.rule.column, check.rule.parent), []).append(flag)
+            by_foreign_key[check.rule.column, check.rule.parent].append(check.name)
         else:
-            own.append(check.rule.broken.alias(flag))
+            broken.append(F.when(check.rule.broken, check.name))
 
-    # Row rules are decided first, so that the joins carry flags instead of the checked columns.
-    rows = tables.read(table).select(*dict.fromkeys([*columns, *(column for column, _ in by_foreign_key)]), *own)
-    for (column, parent), parent_flags in by_foreign_key.items():
+    # Row rules are decided first and noted in one text, which is empty for a clean row. So the joins
+    # carry next to nothing, however many columns are checked.
+    carried = dict.fromkeys([*columns, *(column for column, _ in by_foreign_key)])
+    rows = tables.read(table).select(*carried, F.concat_ws(_SEPARATOR, *broken).alias("_failed"))
+    for (column, parent), names in by_foreign_key.items():
         present = tables.read(parent).select(column).distinct().withColumn("_present", F.lit(True))
         rows = salted_join(rows, present, [column], "left", skewed_like=tables.read(table))
-        rows = rows.withColumns(dict.fromkeys(parent_flags, F.isnull("_present"))).drop("_present")
-
-    names = F.array(*(F.when(F.col(flag), check.name) for check, flag in zip(checks, flags)))
-    failing = rows.withColumn("_fails", computed_once(F.expr(" OR ".join(flags)))).filter("_fails")
-    return failing.select(*columns, F.array_compact(names).alias("failed_checks"))
+        dangling = F.when(F.isnull("_present"), _SEPARATOR.join(names))
+        rows = rows.withColumn("_failed", F.concat_ws(_SEPARATOR, empty_to_null("_failed"), dangling)).drop("_present")
+    return rows.filter("_failed <> ''").select(*columns, F.split("_failed", _SEPARATOR).alias("failed_checks"))
 
 
 def all_violations(tables: Snapshot, checks: Sequence[Check]) -> DataFrame:
@@ -65,7 +68,7 @@ def all_violations(tables: Snapshot, checks: Sequence[Check]) -> DataFrame:
 
 
 def _row_violations(tables: Snapshot, table: Table, checks: Sequence[Check]) -> DataFrame:
-    def shown(*extra: str):
+    def shown(*extra: str) -> Column:
         return to_object({name: F.col(name) for name in (_row_id(table), *extra)})
 
     showing = [check for check in checks if check.rule.shows]
@@ -96,12 +99,13 @@ def samples_by_source(tables: Snapshot, checks: Sequence[Check], size: int = SAM
     """Per silver check and source, the number of violating rows and the ids of the newest few."""
     failing = failing_rows(tables, SILVER, _row_checks_by_table(checks)[SILVER], ["id", "source_system", "staged_at"])
     violations = failing.withColumn("test_name", F.explode("failed_checks")).drop("failed_checks")
-    sampled = count_and_sample(violations, ["test_name", "source_system"], [newest_first("staged_at"), "id"], "id", size)
+    newest = [newest_first("staged_at"), "id"]
+    sampled = count_and_sample(violations, ["test_name", "source_system"], newest, "id", size)
     as_json = F.to_json(F.transform("sample", lambda row_id: F.struct(row_id.alias("id"))))
     return sampled.withColumn("failure_sample", as_json).withColumnRenamed("sample", "sample_ids")
 
 
-def count_and_sample(violations: DataFrame, keys: list[str], order: Sequence, value: str, size: int) -> DataFrame:
+def count_and_sample(violations: DataFrame, keys: list[str], order: Order, value: str, size: int) -> DataFrame:
     """Per key, `failed_row_count` and the first `size` values as `sample`. No task ever holds more of them."""
     violations = materialize(violations)
     counts = violations.groupBy(*keys).agg(F.count("*").alias("failed_row_count"))

@@ -29,7 +29,8 @@ def bronze_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after landing the current exports on it. Positions that it already holds keep their payloads."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE)
     last_id = warehouse.snapshot().max_id(BRONZE)
-    land_export_tables(warehouse, [(feed, read(spark, data_dir, EXPORT_TABLES[feed.source])) for feed in FEEDS], RUN_AT)
+    exports = [(feed, read(spark, data_dir, EXPORT_TABLES[feed.source])) for feed in FEEDS]
+    land_export_tables(warehouse, exports, RUN_AT)
     landed = with_raw_fields(warehouse.read(BRONZE)).selectExpr(
         "id", "source_system", "source_row_number", "raw.source_member_id AS member_id", "ingested_at"
     )

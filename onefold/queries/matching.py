@@ -15,7 +15,7 @@ from onefold.sources.warehouse import Snapshot
 
 logger = logging.getLogger(__name__)
 
-# Reviews from this time on are kept out of training, to judge the matcher by.
+# Reviews from this time on are kept out of training, to measure the matcher by.
 HELD_OUT_FROM = datetime(2024, 12, 24)
 
 

@@ -1,6 +1,5 @@
 """Running the data-quality checks and reading their log."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,43 +8,32 @@ from pyspark.sql import functions as F
 from onefold.model.feeds import FEEDS
 from onefold.model.tables import BRONZE, GOLD, LAYERS, LINEAGE, QUALITY_LOG, SILVER
 from onefold.quality import log_reports, member_checks, rules, violations
+from onefold.quality.constraints import constraint_checks
 from onefold.quality.rules import Check
-from onefold.quality.suite import CheckResult, ChecksFailed, results_frame, run_checks
+from onefold.quality.suite import audit, results_frame
 from onefold.queries.inputs import RUN_AT, read, trial_warehouse
-from onefold.sources.warehouse import Warehouse, open_tables
-
-logger = logging.getLogger(__name__)
+from onefold.sources.warehouse import open_tables
 
 _TODAY = RUN_AT.date()
 
 
-def _run_past_gate(warehouse: Warehouse, checks: Sequence[Check]) -> list[CheckResult]:
-    """Run and log the checks. Failures are what these queries report, so the gate only warns."""
-    try:
-        return run_checks(warehouse, checks, RUN_AT)
-    except ChecksFailed as failure:
-        logger.warning("Checks failed: %s", failure)
-        return failure.results
-
-
-def _outcomes(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:
-    return results_frame(spark, _run_past_gate(trial_warehouse(spark, data_dir, *LAYERS), checks))
-
-
 def _verdicts(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:
-    return _outcomes(spark, data_dir, checks).select("test_name", "table_name", "failed_row_count", "passed")
+    warehouse = trial_warehouse(spark, data_dir, *LAYERS)
+    audit(warehouse, checks, RUN_AT)
+    return warehouse.read(QUALITY_LOG).select("test_name", "table_name", "failed_row_count", "passed")
 
 
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a run of all standing checks adds to the quality log, with each check's number of runs."""
     warehouse = trial_warehouse(spark, data_dir, *LAYERS, QUALITY_LOG)
     last_id = warehouse.snapshot().max_id(QUALITY_LOG)
-    _run_past_gate(warehouse, member_checks.member_checks(_TODAY))
+    audit(warehouse, member_checks.member_checks(_TODAY), RUN_AT)
     log = warehouse.read(QUALITY_LOG)
     runs = log.groupBy("test_name").agg(F.count("*").alias("logged_runs"))
     sample_size = F.coalesce(F.json_array_length("failure_sample"), F.lit(0)).alias("sample_size")
     logged = [name for name in QUALITY_LOG.columns if name != "ran_at"]
-    return log.filter(F.col("id") > last_id).join(runs, "test_name").select(*logged, sample_size, "ran_at", "logged_runs")
+    this_run = log.filter(F.col("id") > last_id)
+    return this_run.join(runs, "test_name").select(*logged, sample_size, "ran_at", "logged_runs")
 
 
 def dq_uniqueness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +56,15 @@ def dq_format_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(spark, data_dir, member_checks.format_checks())
 
 
+def dq_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of checking the required columns, lengths and keys that the layers declare and Parquet ignores."""
+    return _verdicts(spark, data_dir, constraint_checks(*LAYERS))
+
+
 def dq_custom_checks(spark: SparkSession, data_dir: str, checks: Sequence[Check] | None = None) -> DataFrame:
     """The outcome of the caller's own checks, or else of four that watch the warehouse's known oddities."""
-    outcomes = _outcomes(spark, data_dir, _oddity_checks() if checks is None else checks)
+    warehouse = trial_warehouse(spark, data_dir, *LAYERS)
+    outcomes = results_frame(spark, audit(warehouse, _oddity_checks() if checks is None else checks, RUN_AT))
     return outcomes.select("test_name", "expected_failing", "failed_row_count", "passed", "sample_size")
 
 

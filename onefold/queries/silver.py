@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onefold.model.feeds import API, LEGACY, PARTNER, Feed
+from onefold.model.feeds import API, FEEDS, LEGACY, PARTNER, Feed
 from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, MEMBER_COLUMNS, SILVER
 from onefold.plans.conform import SOURCE_COLUMNS, conform, from_feeds, schema_violations
-from onefold.plans.silver import QUARANTINE, LoadRefused, load_silver
+from onefold.plans.silver import QUARANTINE, LoadRefused, load_silver, release_quarantine
 from onefold.plans.watermarks import load_since_watermarks
 from onefold.queries.inputs import RUN_AT, read, read_all, trial_warehouse, with_stored_id
 from onefold.reports import intake
@@ -71,6 +71,14 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(QUARANTINE)
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that move from quarantine into silver once the feeds accept epoch birth dates before 1970."""
+    warehouse = trial_warehouse(spark, data_dir, BRONZE, SILVER)
+    load_silver(warehouse, RUN_AT)
+    amended = [feed.accepting_negative_epochs() for feed in FEEDS]
+    return release_quarantine(warehouse, RUN_AT, amended).added.select(*_STAGED_VALUES, "bronze_id")
+
+
 def watermark_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load by watermarks adds to silver, with their source's watermark before and after.
 

@@ -101,7 +101,8 @@ def audit_sample(silver: DataFrame, per_stratum: int = 100, seed: int = 0) -> Da
 
     The keys with the lowest hashes are drawn, so the same seed gives the same sample in any row order.
     """
-    merged = materialize(_clusters(silver).filter("row_count > 1").selectExpr("match_key", "sources AS stratum", "row_count"))
+    clusters = _clusters(silver).selectExpr("match_key", "sources AS stratum", "row_count")
+    merged = materialize(clusters.filter("row_count > 1"))
     drawn = top_per_key(merged, ["stratum"], [F.xxhash64(F.lit(seed), "match_key"), "match_key"], per_stratum)
     sizes = merged.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
     return drawn.join(sizes, "stratum").select("match_key", "stratum", "row_count", "stratum_size")

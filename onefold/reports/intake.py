@@ -1,9 +1,8 @@
 """What the sources send, and what becomes of it on the way to silver."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.json_text import object_keys
@@ -13,7 +12,7 @@ from onefold.model.tables import IDENTIFIER, MEMBER_COLUMNS
 from onefold.operators.ranking import first_per_key, highest_first, newest_first
 from onefold.operators.reshape import stack, with_share
 from onefold.operators.skew import salted_join
-from onefold.plans.conform import SOURCE_COLUMNS, from_feeds, judge, per_feed, valid_rows, with_raw_fields
+from onefold.plans.conform import SOURCE_COLUMNS, from_feeds, per_feed, valid_rows, validate, with_raw_fields
 from onefold.plans.silver import EXPORT_ORDER
 from onefold.sources.scratch import materialize
 
@@ -25,7 +24,7 @@ def load_funnel(bronze: DataFrame, silver: DataFrame, feeds: Sequence[Feed] = FE
     """Per source and day, how many landed rows a load would reject, drop as repeats, find staged, or add."""
     day = ["source_system", "landed_on"]
     landed = materialize(
-        judge(bronze, feeds).select(
+        validate(bronze, feeds).select(
             *IDENTIFIER, *EXPORT_ORDER, F.to_date("ingested_at").alias("landed_on"), F.isnull("reason").alias("valid")
         )
     )
@@ -51,7 +50,7 @@ def ignored_edits(bronze: DataFrame, silver: DataFrame, feeds: Sequence[Feed] =
         packed = rows.withColumn(name, F.struct("id", *MEMBER_COLUMNS))
         return first_per_key(packed, IDENTIFIER, [newest_first(loaded_at), highest_first("id")], [name])
 
-    def comparison(column: str):
+    def comparison(column: str) -> Column:
         return F.struct(
             F.lit(column).alias("column_name"),
             F.col(f"stored.{column}").cast("string").alias("stored_value"),
@@ -70,9 +69,8 @@ def ignored_edits(bronze: DataFrame, silver: DataFrame, feeds: Sequence[Feed] =
 
 def recover_negative_epochs(bronze: DataFrame, gold: DataFrame, feed: Feed = API) -> DataFrame:
     """The records that are rejected only for a birth before 1970, cleansed, with the golden id of their key."""
-    lenient = replace(feed, dates=replace(feed.dates, negative_epochs=True))
     recovered = (
-        valid_rows(bronze.filter(from_feeds([feed])), [lenient])
+        valid_rows(bronze.filter(from_feeds([feed])), [feed.accepting_negative_epochs()])
         .filter(feed.dates.refuses_as_negative(F.col("raw.date_of_birth")))
         .select("id", *SOURCE_COLUMNS, "match_key")
     )

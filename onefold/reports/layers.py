@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from onefold.functions.logic import rounded_ratio
 from onefold.model.feeds import FEEDS
 from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, LINEAGE, QUALITY_LOG, SILVER
-from onefold.operators.reshape import stack
+from onefold.operators.reshape import stack, stack_labelled
 from onefold.operators.skew import without_partner
 from onefold.plans.conform import from_feeds
 from onefold.plans.gold import with_link_count
@@ -92,12 +92,9 @@ def reconciliation(tables: Snapshot) -> DataFrame:
 
 def duplicate_keys(tables: Snapshot) -> DataFrame:
     """Every key that should be unique but is not, with its number of rows. Other key columns are null."""
-    groups = stack(
-        repeated_keys(tables.read(table), columns).withColumn("key_name", F.lit(name))
-        for name, (table, columns) in UNIQUE_KEYS.items()
-    )
+    groups = {name: repeated_keys(tables.read(table), columns) for name, (table, columns) in UNIQUE_KEYS.items()}
     key_columns = dict.fromkeys(column for _, columns in UNIQUE_KEYS.values() for column in columns)
-    return groups.select("key_name", *key_columns, F.col("count").alias("row_count"))
+    return stack_labelled(groups, "key_name").select("key_name", *key_columns, F.col("count").alias("row_count"))
 
 
 def dangling_rows(tables: Snapshot) -> DataFrame:
@@ -113,5 +110,4 @@ def dangling_rows(tables: Snapshot) -> DataFrame:
         "link_without_gold": without_partner(links, gold, ["golden_id"]),
         "link_without_silver": without_partner(links, silver, IDENTIFIER),
     }
-    found = stack(rows.withColumn("problem", F.lit(problem)) for problem, rows in problems.items())
-    return found.select("problem", "staged_id", "golden_id", "match_key", *IDENTIFIER)
+    return stack_labelled(problems, "problem").select("problem", "staged_id", "golden_id", "match_key", *IDENTIFIER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from onefold.model.feeds import FEEDS, Feed
 from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, LINEAGE, SILVER
-from onefold.operators.reshape import stack
+from onefold.operators.reshape import stack, stack_labelled
 from onefold.operators.skew import salted_join, without_partner
 from onefold.plans.conform import from_feeds, with_raw_fields
 from onefold.sources.scratch import materialize
@@ -42,8 +42,7 @@ def look_up(requests: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFram
         "staged_only": without_partner(staged, gold, ["match_key"]),
         "not_found": requests.join(staged.select(IDENTIFIER).distinct(), IDENTIFIER, "left_anti"),
     }
-    found = stack(rows.withColumn("status", F.lit(status)) for status, rows in outcomes.items())
-    return found.select(*IDENTIFIER, "status", "staged_id", "match_key", *PERSON_COLUMNS)
+    return stack_labelled(outcomes, "status").select(*IDENTIFIER, "status", "staged_id", "match_key", *PERSON_COLUMNS)
 
 
 def audit_trail(tables: Snapshot, records: DataFrame | None = None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -36,9 +36,8 @@ def unknown_plans(silver: DataFrame) -> DataFrame:
 def column_profile(silver: DataFrame) -> DataFrame:
     """How complete and how varied each member column is in each source, from one scan."""
     value, rows = F.col("value"), F.col("count")
-    frequencies = (
-        values_as_text(silver, ["source_system"], MEMBER_COLUMNS).groupBy("source_system", "column_name", "value").count()
-    )
+    cells = values_as_text(silver, ["source_system"], MEMBER_COLUMNS)
+    frequencies = cells.groupBy("source_system", "column_name", "value").count()
     most_frequent = first_row([highest_first("count"), value], ["value"], where=F.isnotnull(value))
     return frequencies.groupBy("source_system", "column_name").agg(
         F.sum(rows).alias("row_count"),

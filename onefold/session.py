@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# These only affect speed. No result depends on a session setting, the time zone included.
+# No result depends on these or on any other session setting, the time zone included.
+# The web UI is off because query plans can show the member ids and keys that were looked up.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -46,9 +49,12 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
 
 
 def submit_together(spark: SparkSession, *actions: Callable[[], object]) -> list[Future]:
-    """Run independent Spark actions side by side and return their outcomes once all have ended."""
+    """Run independent Spark actions side by side and return their outcomes once all have ended.
+
+    Each one keeps the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,8 +1,7 @@
 """Read a source's full export from files, as raw JSON payloads numbered in file order.
 
 An export is one file or a folder of parts whose names give their order. Values stay text and stay
-as written. Parts are read in parallel; JSON Lines, and CSV without line breaks inside values, are
-also split within a file.
+as written. Parts are read in parallel, and a part that is too large for one task is split further.
 """
 
 import re
@@ -13,6 +12,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from onefold.functions import csv_text, json_text
 from onefold.operators.numbering import Numbered, number_runs
+from onefold.sources import large_files
+
+# The session setting for the largest file that one task reads by itself, and its default per format.
+# A task streams through CSV, but holds a JSON array in memory.
+MAX_FILE_BYTES_SETTING = "spark.onefold.export.maxWholeFileBytes"
+DEFAULT_MAX_FILE_BYTES = {"csv": 1 << 30, "json": 64 << 20}
 
 _RAGGED = "_ragged_record"
 _SPLIT = ["_file", "_offset"]
@@ -21,8 +26,12 @@ _SPLIT = ["_file", "_offset"]
 def read_export(spark: SparkSession, path: str, file_format: str, quoted_line_breaks: bool = True) -> Numbered:
     """The export's records as `raw_payload`, with their position from 1 as `source_row_number`."""
     if file_format == "csv":
+        if quoted_line_breaks and _has_oversized_file(spark, path, file_format):
+            return large_files.csv_records(_pieces(spark, path, large_files.CSV_SEPARATOR))
         records = _csv_records(spark, path, quoted_line_breaks)
     elif file_format == "json":
+        if _has_oversized_file(spark, path, file_format):
+            return large_files.json_elements(_pieces(spark, path, large_files.JSON_SEPARATOR))
         records = _json_array_records(spark, path)
     elif file_format == "jsonl":
         records = _json_line_records(spark, path)
@@ -31,6 +40,17 @@ def read_export(spark: SparkSession, path: str, file_format: str, quoted_line_br
     return number_runs(records, _SPLIT, "source_row_number", run_order=_split_order)
 
 
+def _has_oversized_file(spark: SparkSession, path: str, file_format: str) -> bool:
+    """Spark answers this from the file listing, without reading any content."""
+    limit = int(spark.conf.get(MAX_FILE_BYTES_SETTING, str(DEFAULT_MAX_FILE_BYTES[file_format])))
+    return not spark.read.format("binaryFile").load(path).filter(F.col("length") > limit).isEmpty()
+
+
+def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    cut = spark.read.text(path, lineSep=separator).select(F.col("value").alias("text"), *_split_columns())
+    return number_runs(cut.withColumn("file", F.col("_file")), _SPLIT, "piece", run_order=_split_order).rows
+
+
 def _split_columns() -> list[Column]:
     return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_offset")]
 
@@ -44,32 +64,36 @@ def _split_order(split: tuple[str, int]) -> tuple:
 
 def _csv_records(spark: SparkSession, path: str, quoted_line_breaks: bool) -> DataFrame:
     """Records keyed by the export's header. A part with another header fails the read."""
-    options = {"header": True, "escape": '"', "multiLine": quoted_line_breaks, "enforceSchema": False}
-    header = spark.read.csv(path, **options).columns
-    if not header:
-        return _json_line_records(spark, path)
-
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").filter(~line.isin("", "\r"))
+    first_line = lines.select(csv_text.split_fields(F.rtrim(line, F.lit("\r"))), line.endswith("\r")).first()
+    if first_line is None:
+        return lines.select(line.alias("raw_payload"), *_split_columns())
+    header, ends_in_crlf = first_line
+
+    options = {"header": True, "escape": '"', "enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED}
+    if quoted_line_breaks:
+        # Left to detect the line ending by itself, Spark turns a CRLF inside a value into LF.
+        options |= {"multiLine": True, "lineSep": "\r\n" if ends_in_crlf else "\n"}
     schema = StructType([StructField(name, StringType()) for name in [*header, _RAGGED]])
     slots = [f"_field{index}" for index in range(len(header))]
-    parsed = (
-        spark.read.csv(path, schema, columnNameOfCorruptRecord=_RAGGED, **options)
-        .select("*", *_split_columns())
-        .toDF(*slots, _RAGGED, *_SPLIT)
-    )
+    parsed = spark.read.csv(path, schema, **options).select("*", *_split_columns()).toDF(*slots, _RAGGED, *_SPLIT)
+
     # Spark reads both an empty and a missing field as null, and drops surplus ones. It hands over
     # the text of any record with too few or too many fields, so only those are split again.
     regular = json_text.to_object({name: F.coalesce(slot, F.lit("")) for name, slot in zip(header, slots)})
-    ragged = csv_text.record_payload(F.lit(header), F.col(_RAGGED))
-    payload = F.when(F.isnull(_RAGGED), regular).otherwise(ragged)
-    return parsed.withColumn(_RAGGED, csv_text.split_fields(F.col(_RAGGED))).select(
-        payload.alias("raw_payload"), *_SPLIT
+    ragged = F.transform(
+        F.transform(csv_text.split_records(F.col(_RAGGED)), csv_text.split_fields),
+        lambda values: csv_text.record_payload(F.lit(header), values),
     )
+    both = parsed.select(regular.alias("regular"), F.explode_outer(ragged).alias("ragged"), *_SPLIT)
+    return both.select(F.coalesce("ragged", "regular").alias("raw_payload"), *_SPLIT)
 
 
 def _json_array_records(spark: SparkSession, path: str) -> DataFrame:
     """Each element of each file. A file that is not one complete array fails the read."""
     files = spark.read.text(path, wholetext=True).select("value", *_split_columns())
-    refusal = F.raise_error(F.concat(F.lit("Not one complete JSON array: "), F.col("_file")))
+    refusal = large_files.refuse("Not one complete JSON array", "_file")
     elements = F.coalesce(json_text.array_elements(F.col("value")), refusal)
     return files.select(F.explode(elements).alias("raw_payload"), *_SPLIT)
 

@@ -1,4 +1,8 @@
-"""Small files and listings on any file system that Spark can reach. Nothing here deletes."""
+"""Small files and listings on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +21,10 @@ class Folder:
         """The full location of an entry. A name that is a full location already stays as it is."""
         return name if ":/" in name else f"{self._location}/{name}"
 
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._entry(name))
-
     def count_entries(self, name: str) -> int:
         """The number of entries in a subfolder; 0 if it does not exist."""
-        return len(self._files.listStatus(self._entry(name))) if self.has(name) else 0
+        entry = self._entry(name)
+        return len(self._files.listStatus(entry)) if self._files.exists(entry) else 0
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
@@ -31,17 +33,31 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft: str) -> None:
-        """Make a new file appear whole: write it under the name `draft`, then rename it."""
-        stream = self._files.create(self._entry(draft), False)
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole, by renaming a finished draft. An existing file is never replaced."""
+        target = self._entry(name)
+        with self.temporary_subfolder("_draft") as drafts:
+            draft = self._make_path(f"{drafts}/text")
+            stream = self._files.create(draft, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self._files.mkdirs(target.getParent())
+            if self._files.exists(target) or not self._files.rename(draft, target):
+                raise FileExistsError(self.locate(name))
+
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """The location of a new subfolder with a random name, which is removed when the block ends.
+
+        This is the only place where the library deletes anything.
+        """
+        name = f"{purpose}-{uuid.uuid4().hex}"
         try:
-            stream.write(text.encode())
+            yield self.locate(name)
         finally:
-            stream.close()
-        target = self._entry(name)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._entry(draft), target):
-            raise FileExistsError(self.locate(name))
+            self._files.delete(self._entry(name), True)
 
     def _entry(self, name: str):
         return self._make_path(self._path, name)

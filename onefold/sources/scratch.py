@@ -6,25 +6,43 @@ true size, so that Spark broadcasts it only if it is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from onefold.sources.files import Folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends. Frames that read them end with it."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location that every executor can reach, grouped by application."""
-    return f"{_shared_root(spark)}/onefold-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused location that every executor can reach."""
+    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="onefold-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="onefold-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/onefold-{context.applicationId}"
 
 
 def write_measured(rows: DataFrame, folder: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -34,10 +52,15 @@ def write_measured(rows: DataFrame, folder: str, **measures: Column) -> tuple[Da
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """Compute rows once into a scratch table. Return that table and one aggregate over its rows."""
+    stored, measured = write_measured(rows, scratch_folder(rows.sparkSession, "table"), value=measure)
+    return stored, measured["value"]
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute rows once into a scratch table. Return that table and its row count."""
-    stored, measured = write_measured(rows, scratch_folder(rows.sparkSession, "table"), rows_written=F.count("*"))
-    return stored, measured["rows_written"]
+    return materialize_measured(rows, F.count("*"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ A warehouse takes one writer at a time.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -24,7 +25,7 @@ from onefold.operators.merge import not_yet_stored
 from onefold.operators.ranking import first_per_key, highest_first
 from onefold.session import small_frame
 from onefold.sources.files import Folder
-from onefold.sources.scratch import write_measured
+from onefold.sources.scratch import scratch_scope, write_measured
 
 _VERSIONS = "_versions"
 _PATCH_VERSION = "_patch_version"
@@ -61,7 +62,10 @@ def _measures(table: Table) -> dict[str, Column]:
 
 
 class Snapshot:
-    """All tables as of one version. A table that was never written is empty."""
+    """All tables as of one version. A table that was never written is empty.
+
+    Under a table's name, `marks` holds the numbers by which its jobs remember how far they got.
+    """
 
     def __init__(self, spark: SparkSession, root: Folder, version: int):
         self.spark = spark
@@ -69,9 +73,10 @@ class Snapshot:
         self._root = root
         state = json.loads(root.read_text(self._file_of(version))) if version else {"tables": {}, "marks": {}}
         self._listings = {name: _Listing(**listing) for name, listing in state["tables"].items()}
-        self.marks: dict[str, int] = state["marks"]
+        self.marks: dict[str, dict[str, int]] = defaultdict(dict, state["marks"])
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows, with upserted ones in place of those they replaced."""
         listing = self._listing(table)
         rows = self._scan(listing.folders, table.ddl)
         if not listing.patches:
@@ -102,8 +107,9 @@ class Snapshot:
     def _measure(self, table: Table) -> _Listing:
         row_count, max_id = self.read(table).agg(*_measures(table).values()).first()
         listing = self._listing(table)
-        self._listings[table.name] = replace(listing, row_count=row_count, max_id=max(max_id, listing.max_id or 0))
-        return self._listings[table.name]
+        measured = replace(listing, row_count=row_count, max_id=max(max_id, listing.max_id or 0))
+        self._listings[table.name] = measured
+        return measured
 
     def _scan(self, folders: list[str], ddl: str) -> DataFrame:
         if not folders:
@@ -122,10 +128,14 @@ class _PlainFolder(Snapshot):
         return self._listings.get(table.name) or _Listing([f"{table.name}.parquet"], row_count=None, max_id=None)
 
 
+def _current_version(root: Folder) -> int:
+    return root.count_entries(_VERSIONS)
+
+
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The current tables of a warehouse, or of a plain folder of `<table name>.parquet` entries."""
     root = Folder(spark, location)
-    version = root.count_entries(_VERSIONS)
+    version = _current_version(root)
     return Snapshot(spark, root, version) if version else _PlainFolder(spark, root, version)
 
 
@@ -164,8 +174,9 @@ class Transaction(Snapshot):
         self.replace(table, self.read(table).hint("rebalance"))
 
     def clear(self, table: Table) -> None:
-        """Empty the table and restart its ids."""
+        """Empty the table, restart its ids and forget its marks."""
         self._listings[table.name] = _Listing()
+        self.marks[table.name] = {}
 
     def adopt(self, table: Table, origin: Snapshot) -> None:
         """Take the table's rows from elsewhere by pointing at their files, which are not copied."""
@@ -175,6 +186,7 @@ class Transaction(Snapshot):
             folders=[origin._root.locate(folder) for folder in theirs.folders],
             patches=[origin._root.locate(folder) for folder in theirs.patches],
         )
+        self.marks[table.name] = dict(origin.marks[table.name])
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[Written, _Listing]:
         typed = [f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields]
@@ -191,7 +203,7 @@ class Transaction(Snapshot):
         tables = {name: asdict(listing) for name, listing in self._listings.items()}
         state = json.dumps({"tables": tables, "marks": self.marks}, indent=1, sort_keys=True)
         try:
-            self._root.publish_text(self._file_of(self.version + 1), state, draft=f"_draft-{uuid.uuid4().hex}")
+            self._root.publish_text(self._file_of(self.version + 1), state)
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"Version {self.version + 1} was published by another job.") from clash
 
@@ -205,7 +217,7 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A consistent view of all tables: the current one, or an earlier version."""
-        return Snapshot(self.spark, self.root, self._current_version() if version is None else version)
+        return Snapshot(self.spark, self.root, _current_version(self.root) if version is None else version)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
@@ -213,10 +225,11 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish the block's writes together when it ends, or none of them if it raises."""
-        transaction = Transaction(self.spark, self.root, self._current_version())
-        yield transaction
-        transaction._publish()
+        """Publish the block's writes together when it ends, or none of them if it raises.
 
-    def _current_version(self) -> int:
-        return self.root.count_entries(_VERSIONS)
+        Either way, the scratch tables that the block made are removed.
+        """
+        transaction = Transaction(self.spark, self.root, _current_version(self.root))
+        with scratch_scope(self.spark):
+            yield transaction
+        transaction._publish()

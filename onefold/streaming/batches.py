@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from onefold.model.schema import Table
 from onefold.sources.warehouse import Transaction, Warehouse
 
+_STREAMS = "_streams"
+
 
 def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, read with the table's declared schema."""
@@ -38,19 +40,19 @@ class StreamJob:
         """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= warehouse.snapshot().marks.get(self.name, -1):
+            if batch_id <= warehouse.snapshot().marks[_STREAMS].get(self.name, -1):
                 # Streaming operators save their state only if their output is read.
                 batch.write.format("noop").mode("append").save()
                 return
             with warehouse.transaction() as tables:
                 self.apply(tables, batch)
-                tables.marks[self.name] = batch_id
+                tables.marks[_STREAMS][self.name] = batch_id
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", warehouse.root.locate(f"_streams/{self.name}"))
+            .option("checkpointLocation", warehouse.root.locate(f"{_STREAMS}/{self.name}"))
             .foreachBatch(apply_once)
             .trigger(**trigger)
             .start()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onefold.functions.logic import first_case
 from onefold.model.identity import match_key
 from onefold.model.schema import Field, Table
 from onefold.model.tables import CHANGES, GOLD, IDENTIFIER, IDENTIFIER_FIELDS, LINEAGE, MEMBER_COLUMNS
@@ -28,7 +29,7 @@ MEMBER_STATE = Table(
 RESOLVED_CHANGES = Table(
     "resolved_changes",
     "gold",
-    (*CHANGES.pick("change_id"), *IDENTIFIER_FIELDS, Field("golden_id", "bigint"), Field("resolved_by", required=True)),
+    (*CHANGES.pick("change_id", *IDENTIFIER), Field("golden_id", "bigint"), Field("resolved_by", required=True)),
     key=("change_id",),
 )
 
@@ -56,7 +57,7 @@ def golden_id_job(known: Snapshot) -> StreamJob:
         lambda: materialize(live_links.groupBy(*IDENTIFIER).agg(F.min("golden_id").alias("linked_id"))),
         lambda: materialize(gold.groupBy("match_key").agg(F.min("golden_id").alias("keyed_id"))),
     )
-    route = F.when(F.isnotnull("linked_id"), "lineage").when(F.isnotnull("keyed_id"), "match_key").otherwise("unresolved")
+    route = first_case([(F.isnotnull("linked_id"), "lineage"), (F.isnotnull("keyed_id"), "match_key")], "unresolved")
 
     def apply(tables: Transaction, changes: DataFrame) -> None:
         keyed = changes.select("change_id", *IDENTIFIER, match_key().alias("match_key"))

@@ -28,7 +28,6 @@ from onefold.streaming.batches import StreamJob
 
 Clock = Callable[[], datetime]
 
-_GOLD_JOB = "golden_records"
 _WINNER_COLUMNS = ["id", *IDENTIFIER, "staged_at"]
 _WINNER_TYPE = f"struct<{', '.join(f'{field.name}: {field.type}' for field in SILVER.pick(*_WINNER_COLUMNS))}>"
 
@@ -52,16 +51,16 @@ def gold_job(clock: Clock = utc_now) -> StreamJob:
     Unlike the batch upsert, a better row replaces all member columns, so the result does not depend
     on the order of arrival. A key keeps its golden id.
     """
-    return StreamJob(_GOLD_JOB, SILVER, lambda tables, rows: _fold_into_gold(tables, rows, clock()))
+    return StreamJob("golden_records", SILVER, lambda tables, rows: _fold_into_gold(tables, rows, clock()))
 
 
 def _fold_into_gold(tables: Transaction, arrivals: DataFrame, run_at: datetime) -> None:
-    if _GOLD_JOB not in tables.marks and tables.row_count(GOLD):
-        raise ValueError("The gold stream must start from an empty gold: it cannot rank winners it has not seen.")
     arrivals = arrivals.filter("match_key IS NOT NULL")
     incumbents = tables.read(LIVE_GOLD).join(arrivals.select("match_key").distinct(), "match_key", "left_semi")
     challengers = arrivals.selectExpr("*", "1L AS source_count", "staged_at AS first_seen", "staged_at AS last_seen")
-    contenders = stack([incumbents.select("*", "winner.*"), challengers])
+    unranked = F.raise_error("A golden record was written by a batch load, so the stream cannot rank its winner.")
+    ranked = incumbents.withColumn("winner", F.coalesce("winner", unranked))
+    contenders = stack([ranked.select("*", "winner.*"), challengers])
     records = first_per_key(
         contenders.withColumn("winner", F.struct(*_WINNER_COLUMNS)),
         ["match_key"],
@@ -73,8 +72,9 @@ def _fold_into_gold(tables: Transaction, arrivals: DataFrame, run_at: datetime)
         last_seen=F.max("last_seen"),
         created_at=F.coalesce(F.max("created_at"), instant(run_at)),
     )
-    records = with_new_ids(records, "_new_id", tables.max_id(GOLD))
-    changed = tables.upsert(LIVE_GOLD, records.withColumn("golden_id", F.coalesce("golden_id", "_new_id")).drop("_new_id"))
+    records = with_new_ids(records, "new_id", tables.max_id(GOLD))
+    identified = records.withColumn("golden_id", F.coalesce("golden_id", "new_id")).drop("new_id")
+    changed = tables.upsert(LIVE_GOLD, identified)
 
     links = materialize(link_sources(arrivals, changed.rows).distinct())
     tables.append(LINEAGE, tables.lacking(LINEAGE, links).withColumn("linked_at", instant(run_at)))

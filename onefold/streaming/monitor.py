@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from onefold.functions.logic import any_of
 from onefold.functions.text import is_empty
 from onefold.model.feeds import PLAN_CODES
-from onefold.model.schema import Field, Table
+from onefold.model.schema import Field, Table, required_numbers
 from onefold.model.tables import SILVER, SOURCE_SYSTEM
 from onefold.plans.conform import is_complete
 from onefold.quality.member_checks import SSN_PATTERN, ZIP_PATTERN
@@ -19,10 +19,7 @@ DAILY_QUALITY = Table(
     (
         SOURCE_SYSTEM,
         Field("staged_on", "date", required=True),
-        *(
-            Field(name, "bigint", required=True)
-            for name in ("row_count", "incomplete", "bad_ssn", "bad_zip", "unknown_plan", "failing_rows")
-        ),
+        *required_numbers("row_count", "incomplete", "bad_ssn", "bad_zip", "unknown_plan", "failing_rows"),
     ),
     key=("source_system", "staged_on"),
 )
