@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.dates import instant
+from onefold.functions.logic import computed_once
 from onefold.matching.records import IDENTITY_COLUMNS, comparable, with_both_records
 from onefold.matching.reviews import confusion_counts
 from onefold.model.identity import is_placeholder
@@ -51,8 +52,7 @@ SCALES = {
 
 def compared_record() -> Column:
     """All that the matcher sees of a silver row."""
-    unidentified = is_placeholder(F.col("last_name"), F.col("date_of_birth"), F.col("ssn_last4"))
-    return F.struct(*map(comparable, IDENTITY_COLUMNS), unidentified.alias("is_placeholder"))
+    return F.struct(*map(comparable, IDENTITY_COLUMNS), is_placeholder().alias("is_placeholder"))
 
 
 def _grades() -> dict[str, Column]:
@@ -62,11 +62,12 @@ def _grades() -> dict[str, Column]:
         tests = (_GRADES[name].format(a=f"left.{field}", b=f"right.{field}") for name in scale)
         return F.expr(f"CASE {' '.join(f'WHEN {test} THEN {place}' for place, test in enumerate(tests))} END")
 
-    return {f"{field}_grade": grade(field, scale) for field, scale in SCALES.items()}
+    return {field: grade(field, scale) for field, scale in SCALES.items()}
 
 
 def _features() -> Column:
-    indicators = (f"double({field}_grade = {place})" for field, scale in SCALES.items() for place in range(len(scale)))
+    """One indicator per field and grade, for a row with the fields' grades."""
+    indicators = (f"double({field} = {place})" for field, scale in SCALES.items() for place in range(len(scale)))
     return array_to_vector(F.expr(f"array({', '.join(indicators)})"))
 
 
@@ -84,15 +85,19 @@ def train_matcher(reviews: DataFrame, silver: DataFrame, model_path: str) -> Non
 
 
 class Matcher:
-    """A saved matcher."""
+    """A saved matcher. It adds up the model's weights directly, which is faster than building a vector per pair."""
 
     def __init__(self, model_path: str):
-        self._model = LogisticRegressionModel.load(model_path).setRawPredictionCol("").setPredictionCol("")
+        model = LogisticRegressionModel.load(model_path)
+        coefficients = iter(model.coefficients.toArray().tolist())
+        self._weights = {field: [next(coefficients) for _ in scale] for field, scale in SCALES.items()}
+        self._intercept = model.intercept
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `match_probability` to rows with two compared records `left` and `right`."""
-        scored = self._model.transform(pairs.withColumns(_grades()).withColumn("features", _features()))
-        return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("match_probability"))
+        log_odds = sum(F.lit(self._weights[field])[grade] for field, grade in _grades().items()) + self._intercept
+        probability = 1 / (1 + F.exp(-log_odds))
+        return pairs.withColumn("match_probability", computed_once(probability))
 
 
 @dataclass(frozen=True)

@@ -81,7 +81,9 @@ def resolve(
 
 
 def _identifying_profiles(rows: DataFrame, matcher: Matcher, merge_from: float) -> DataFrame:
-    profiles = rows.groupBy("record").agg(F.min("id").alias("id"))
+    fields = rows.schema["record"].dataType.names
+    distinct = rows.select("id", "record.*").groupBy(fields).agg(F.min("id").alias("id"))
+    profiles = distinct.select("id", F.struct(*fields).alias("record"))
     against_itself = matcher.score(profiles.selectExpr("*", "record AS left", "record AS right"))
     return against_itself.filter(F.col("match_probability") >= merge_from).select("id", "record")
 

@@ -42,10 +42,11 @@ def trust_order() -> list[Column]:
     return [source_priority(), newest_first("staged_at"), *tie_breakers]
 
 
-def is_placeholder(last_name: Column, date_of_birth: Column, ssn_last4: Column) -> Column:
-    """Whether the values are those of an unidentified member; never null."""
-    return (
-        fold(last_name).eqNullSafe(PLACEHOLDER_SURNAME)
-        & date_of_birth.eqNullSafe(PLACEHOLDER_BIRTH)
-        & ssn_last4.eqNullSafe(PLACEHOLDER_SSN)
+def is_placeholder() -> Column:
+    """Whether the row is that of an unidentified member, even if one of the three signs got lost; never null."""
+    signs = (
+        fold("last_name").eqNullSafe(PLACEHOLDER_SURNAME),
+        F.col("date_of_birth").eqNullSafe(PLACEHOLDER_BIRTH),
+        F.col("ssn_last4").eqNullSafe(PLACEHOLDER_SSN),
     )
+    return sum(sign.cast("int") for sign in signs) >= 2

@@ -17,7 +17,9 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     """
     keys = list(keys)
     known = stored.select(keys)
-    if not fits_broadcast(known) and fits_broadcast(batch.select(keys)):
+    if fits_broadcast(known):
+        return batch.join(known, keys, "left_anti")
+    if fits_broadcast(batch.select(keys)):
         known = known.join(batch.select(keys), keys, "left_semi")
     return batch.join(known.distinct(), keys, "left_anti")
 

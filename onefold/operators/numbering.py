@@ -13,6 +13,9 @@ from onefold.sources.scratch import materialize
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
+# The offsets of up to this many runs are broadcast. More are joined by a shuffle, one run at a time.
+_MAX_BROADCAST_RUNS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -46,7 +49,8 @@ def number_runs(
         total += size
 
     schema = runs.select(*run_columns, F.lit(0).cast("bigint").alias("_shift")).schema
-    shifted = counted.join(F.broadcast(small_frame(rows.sparkSession, offsets, schema)), list(run_columns))
+    shifts = small_frame(rows.sparkSession, offsets, schema)
+    shifted = counted.join(F.broadcast(shifts) if len(offsets) <= _MAX_BROADCAST_RUNS else shifts, list(run_columns))
     numbered = shifted.withColumn(name, F.col("_counter") + F.col("_shift"))
     return Numbered(numbered.drop(*run_columns, "_counter", "_shift"), total)
 

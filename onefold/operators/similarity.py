@@ -101,6 +101,7 @@ def _sharing_a_rare_trigram(members: DataFrame, threshold: float) -> DataFrame:
 
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
     sets = candidates.withColumns({"_left": trigrams("left"), "_right": trigrams("right")})
-    jaccard = F.expr("try_divide(size(array_intersect(_left, _right)), size(array_union(_left, _right)))")
-    scored = sets.select("left", "right", computed_once(jaccard).alias("similarity"))
+    counted = sets.withColumn("_common", computed_once(F.array_size(F.array_intersect("_left", "_right"))))
+    jaccard = F.expr("try_divide(_common, size(_left) + size(_right) - _common)")
+    scored = counted.select("left", "right", jaccard.alias("similarity"))
     return scored.filter(F.col("similarity") >= threshold)

@@ -34,7 +34,7 @@ class HotKeys:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add `_pieces`, which is null unless the row's key is hot."""
-        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in self.key_schema))
+        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in self.key_schema.toNullable()))
         return rows.join(F.broadcast(self.pieces), key_hash == F.col("_hash"), "left").drop("_hash")
 
 
@@ -79,7 +79,7 @@ def salted_join(
         return rows.join(lookup, keys, how)
 
     # The partition id spreads identical copies too, and unlike a random number it survives a retry.
-    dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
+    dealt = F.pmod(F.hash(*rows.columns) % F.col("_pieces") + F.spark_partition_id(), F.col("_pieces"))
     copies = F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0)))
     spread = hot.mark(rows).withColumn("_salt", F.coalesce(dealt, F.lit(0))).drop("_pieces")
     copied = hot.mark(lookup).withColumn("_salt", F.explode(copies)).drop("_pieces")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onefold.model.feeds import API, FEEDS, LEGACY, PARTNER, Feed
 from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, MEMBER_COLUMNS, SILVER
+from onefold.operators.skew import salted_join
 from onefold.plans.conform import SOURCE_COLUMNS, conform, from_feeds, schema_violations
 from onefold.plans.silver import QUARANTINE, LoadRefused, load_silver, release_quarantine
 from onefold.plans.watermarks import load_since_watermarks
@@ -86,7 +87,7 @@ def watermark_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = trial_warehouse(spark, data_dir, BRONZE, SILVER)
     first, repeat = load_since_watermarks(warehouse, RUN_AT), load_since_watermarks(warehouse, RUN_AT)
-    added = first.added.unionByName(repeat.added).join(first.watermarks, "source_system")
+    added = salted_join(first.added.unionByName(repeat.added), first.watermarks, ["source_system"])
     return added.select(*_STAGED_VALUES, "old_watermark", "new_watermark")
 
 

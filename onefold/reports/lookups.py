@@ -50,15 +50,19 @@ def audit_trail(tables: Snapshot, records: DataFrame | None = None, feeds: Seque
 
     `key_still_matches` says whether any of those silver rows has the record's key today.
     """
-    records = (tables.read(GOLD) if records is None else records).select("golden_id", "match_key").distinct()
+    traced = (tables.read(GOLD) if records is None else records).select("golden_id", "match_key").distinct()
     lineage = tables.read(LINEAGE).select(*LINEAGE.key)
-    links = salted_join(lineage.distinct(), records, ["golden_id"], skewed_like=lineage)
+    links = salted_join(lineage, traced, ["golden_id"]).distinct()
 
     staged = tables.read(SILVER).select(*IDENTIFIER, F.col("id").alias("staged_id"), "match_key")
     landed = with_raw_fields(tables.read(BRONZE).filter(from_feeds(feeds)), feeds).select(
         "source_system", "raw.source_member_id", F.col("id").alias("bronze_id")
     )
-    behind = stack([staged, landed]).dropna(subset=IDENTIFIER).groupBy(*IDENTIFIER).agg(
+    origins = stack([staged, landed]).dropna(subset=IDENTIFIER)
+    if records is not None:
+        links = materialize(links)
+        origins = salted_join(origins, links.select(IDENTIFIER).distinct(), IDENTIFIER, "left_semi")
+    behind = origins.groupBy(*IDENTIFIER).agg(
         F.sort_array(F.collect_list("staged_id")).alias("staged_ids"),
         F.sort_array(F.collect_list("bronze_id")).alias("bronze_ids"),
         F.collect_set("match_key").alias("staged_keys"),

@@ -50,8 +50,8 @@ def golden_id_job(known: Snapshot) -> StreamJob:
 
     Gold and lineage are reduced to one id per identifier and per key here, not in every batch.
     """
-    gold = known.read(GOLD)
-    live_links = salted_join(known.read(LINEAGE), gold.select("golden_id").distinct(), ["golden_id"], "left_semi")
+    gold, links = known.read(GOLD), known.read(LINEAGE).select(*LINEAGE.key)
+    live_links = salted_join(links, gold.select("golden_id").distinct(), ["golden_id"], "left_semi")
     by_identifier, by_key = run_together(
         known.spark,
         lambda: materialize(live_links.groupBy(*IDENTIFIER).agg(F.min("golden_id").alias("linked_id"))),

@@ -11,9 +11,10 @@ from tests.support.spark import AS_IF_LARGE, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone far from UTC, with daylight saving, shows up any result that depends on the session's zone.
+    # Tasks get a second attempt, as on a cluster. A zone far from UTC, with daylight saving, shows up
+    # any result that depends on the session's zone.
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

@@ -69,13 +69,14 @@ def test_resolution_joins_variants_and_keeps_strangers_and_placeholders_apart(wa
         staged(2, last_name="Burg"),
         staged(3, ssn_last4=None),
         staged(4, first_name="Tom", date_of_birth=day(1).date(), ssn_last4="9876"),
-        staged(5, **unidentified),
-        staged(6, **unidentified),
+        *(staged(row_id, **unidentified) for row_id in (5, 6)),
+        *(staged(row_id, **unidentified | {"ssn_last4": None}) for row_id in (7, 8)),
     )
     resolve(warehouse, matcher)
     people = values(warehouse.read(RESOLVED.golden), "cluster_id", "winner_id", "source_count")
-    assert people == [(1, 2, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)]
-    assert values(warehouse.read(REVIEW_QUEUE), "reason", "left_id") == [("unidentified", 5), ("unidentified", 6)]
+    assert people == [(1, 2, 3), *((row_id, row_id, 1) for row_id in range(4, 9))]
+    queued = values(warehouse.read(REVIEW_QUEUE), "reason", "left_id")
+    assert queued == [("unidentified", row_id) for row_id in range(5, 9)]
 
 
 def test_a_doubtful_pair_is_queued_instead_of_merged(warehouse, matcher):

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from onefold.operators.ranking import first_per_key, highest_first, top_per_key
 from onefold.operators.similarity import similar_texts
 from onefold.operators.skew import find_hot_keys, salted_join
 from onefold.session import small_frame
-from onefold.sources.scratch import materialize
+from onefold.sources.scratch import materialize, materialize_counted
 from tests.support import brute_force
 from tests.support.comparison import bag
 from tests.support.rows import values
@@ -47,6 +48,13 @@ def test_salting_does_not_change_a_join(skewed, lookup, how):
     assert bag(salted_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
+def test_a_hot_key_may_be_a_struct_or_of_another_width_than_its_partner(skewed, lookup):
+    packed = F.struct("key", F.isnull("key").alias("is_missing"))
+    for own, partner in [(packed, packed), (F.col("key"), F.col("key").cast("int"))]:
+        rows, stored = skewed.withColumn("key", own), materialize(lookup.withColumn("key", partner))
+        assert bag(salted_join(rows, stored, ["key"]).drop("key")) == bag(skewed.join(lookup, "key").drop("key"))
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed, lookup):
     with settings(spark, MANY_PARTITIONS):
         assert largest_task_share(skewed.join(lookup, "key", "left")) > 1 / 3
@@ -108,6 +116,18 @@ def test_new_ids_are_distinct_and_stay_close(skewed):
     assert 100 < ids[0] and ids[-1] <= 100 + 4 * 6000
 
 
+def test_numbers_ids_and_counts_survive_tasks_that_die_midway(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    rows = spark.range(100_000, numPartitions=4).mapInArrow(die_once, "id bigint")
+    stored, count = materialize_counted(with_new_ids(rows, "new_id", after=0))
+    assert count == stored.select("new_id").distinct().count() == stored.count() == 100_000
+    assert number_in_order(rows, ["id"], "number").rows.filter("number = id + 1").count() == 100_000
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "1k", "10m"])
 def test_new_keys_are_found_whichever_side_is_small(spark, skewed, broadcast_limit):
     batch = small_frame(spark, [(0,), (1,), (700,)], "key bigint")
