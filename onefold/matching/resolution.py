@@ -96,7 +96,10 @@ def _scored_candidates(profiles: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _anchored(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each row with its profile's id as `anchor`, or with its own if it is not `identified`."""
-    joined = salted_join(rows, profiles.withColumnRenamed("id", "anchor"), ["record"], "left").drop("record")
+    # With a hash as its first key, the join sorts numbers and rarely has to compare whole records.
+    keys, hashed = ["hash", "record"], {"hash": F.xxhash64("record")}
+    anchors = profiles.withColumnRenamed("id", "anchor")
+    joined = salted_join(rows.withColumns(hashed), anchors.withColumns(hashed), keys, "left").drop(*keys)
     return joined.withColumns({"identified": F.isnotnull("anchor"), "anchor": F.coalesce("anchor", "id")})
 
 

@@ -5,23 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.operators.skew import salted_join
+from onefold.operators.skew import narrowed_to, salted_join
 from onefold.session import fits_broadcast
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch rows whose key the stored table lacks. The batch must hold each key once.
-
-    Spark cannot broadcast the left side of an anti-join, so a small batch would shuffle the whole
-    stored table. Such a batch first picks its own keys out of the table, which takes only a scan.
-    """
-    keys = list(keys)
-    known = stored.select(keys)
-    if fits_broadcast(known):
-        return batch.join(known, keys, "left_anti")
-    if fits_broadcast(batch.select(keys)):
-        known = known.join(batch.select(keys), keys, "left_semi")
-    return batch.join(known.distinct(), keys, "left_anti")
+    """The batch rows whose key the stored table lacks. The batch must hold each key once."""
+    known = stored.select(*keys)
+    if not fits_broadcast(known):
+        known = narrowed_to(known, batch, keys).distinct()
+    return batch.join(known, list(keys), "left_anti")
 
 
 def update_matched(

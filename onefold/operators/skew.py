@@ -57,6 +57,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(key_columns.schema, small_frame(spark, hot, "_hash bigint, _pieces int")) if hot else None
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of a small batch. If their sizes are otherwise, the table as it is.
+
+    Spark cannot broadcast the side of a join whose rows are kept, so looking a small batch up would
+    shuffle the whole table. Picking the batch's keys out of it first takes only a scan.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(wanted, list(keys), "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -67,14 +79,18 @@ def salted_join(
     """An equi-join for `rows` in which a few keys, or the null key, may hold most rows.
 
     The rows of a hot key are dealt over several tasks, and only that key's `lookup` rows are copied
-    to each. If `lookup` is small enough for Spark to broadcast, `rows` is not shuffled and needs
-    nothing. Where `rows` is costly to compute, pass a cheap frame with the same hot keys as
-    `skewed_like`.
+    to each. If either side is small enough for Spark to broadcast, the other is not shuffled and
+    nothing is salted. Where `rows` is costly to compute, pass a cheap frame with the same hot keys
+    as `skewed_like`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
     keys = list(keys)
-    hot = None if fits_broadcast(lookup) else find_hot_keys(rows if skewed_like is None else skewed_like, keys)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    if fits_broadcast(rows):
+        return rows.join(lookup if how == "inner" else narrowed_to(lookup, rows, keys), keys, how)
+    hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
 

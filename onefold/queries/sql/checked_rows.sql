@@ -9,7 +9,8 @@ WITH flagged AS (
         if(coalesce(last_name, '') = '', 'silver_last_name_populated', NULL),
         if(coalesce(match_key, '') = '', 'silver_match_key_not_null', NULL),
         if(date_of_birth IS NULL, 'silver_dob_not_null', NULL),
-        if(match_key IS NULL OR match_key NOT IN (SELECT match_key FROM members_golden), 'every_silver_has_matching_gold', NULL),
+        if(match_key IS NULL OR match_key NOT IN (SELECT match_key FROM members_golden),
+            'every_silver_has_matching_gold', NULL),
         if(date_of_birth NOT BETWEEN DATE '1900-01-01' AND DATE '2025-01-01', 'date_of_birth_reasonable', NULL),
         if(NOT regexp_full_match(ssn_last4, '[0-9]{4}'), 'silver_ssn_format', NULL),
         if(NOT regexp_full_match(zip_code, '[0-9]{5}'), 'silver_zip_format', NULL),

@@ -10,6 +10,7 @@ text_pairs AS (
     SELECT id, golden_id, max(1 - distance / longer) AS similarity
     FROM ${measured_pairs} WHERE 4 * distance <= longer GROUP BY ALL
 )
-SELECT id, golden_id, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, golden_id)::INT AS match_rank, similarity
+SELECT id, golden_id,
+    row_number() OVER (PARTITION BY id ORDER BY similarity DESC, golden_id)::INT AS match_rank, similarity
 FROM scored
 QUALIFY match_rank <= 3

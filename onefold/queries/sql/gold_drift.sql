@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT match_key, golden_id,
-        CASE WHEN golden_id IS NULL THEN 'missing' WHEN b.source_count IS NULL THEN 'obsolete' ELSE 'changed' END AS status,
+        CASE WHEN golden_id IS NULL THEN 'missing' WHEN b.source_count IS NULL THEN 'obsolete' ELSE 'changed' END
+            AS status,
         list_filter([
             if(a.first_name IS DISTINCT FROM b.first_name, 'first_name', NULL),
             if(a.last_name IS DISTINCT FROM b.last_name, 'last_name', NULL),

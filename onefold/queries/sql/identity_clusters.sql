@@ -9,7 +9,10 @@ agreements AS (
     ]) AS shared
     FROM people
 ),
-edges AS (SELECT id AS a, min(id) OVER (PARTITION BY shared) AS b FROM agreements WHERE list_count(shared) = len(shared))
-SELECT id, cluster_id, count(*) OVER same_cluster AS cluster_size, count(DISTINCT match_key) OVER same_cluster AS key_count
+edges AS (
+    SELECT id AS a, min(id) OVER (PARTITION BY shared) AS b FROM agreements WHERE list_count(shared) = len(shared)
+)
+SELECT id, cluster_id, count(*) OVER same_cluster AS cluster_size,
+    count(DISTINCT match_key) OVER same_cluster AS key_count
 FROM people JOIN ${lowest_reachable} USING (id)
 WINDOW same_cluster AS (PARTITION BY cluster_id)

@@ -5,7 +5,7 @@ WITH letters AS (
 )
 SELECT * EXCLUDE (alphabet),
     levenshtein(
-        array_to_string(list_transform(string_split(text_a, ''), lambda letter: chr(list_position(alphabet, letter))), ''),
-        array_to_string(list_transform(string_split(text_b, ''), lambda letter: chr(list_position(alphabet, letter))), '')
+        array_to_string(list_transform(string_split(text_a, ''), lambda c: chr(list_position(alphabet, c))), ''),
+        array_to_string(list_transform(string_split(text_b, ''), lambda c: chr(list_position(alphabet, c))), '')
     )::INT AS distance
 FROM letters

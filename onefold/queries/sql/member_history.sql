@@ -1,5 +1,6 @@
 WITH instants AS (
-    SELECT *, if(change_type = 'delete', NULL, (first_name, last_name, date_of_birth, ssn_last4, zip_code, plan_code)) AS record
+    SELECT *, if(change_type = 'delete', NULL, (first_name, last_name, date_of_birth, ssn_last4, zip_code, plan_code))
+        AS record
     FROM ${usable_changes}
     QUALIFY row_number() OVER (PARTITION BY source_system, source_member_id, changed_at ORDER BY change_id DESC) = 1
 ), boundaries AS (

@@ -4,7 +4,8 @@ WITH people AS (
 ), text_pairs AS (
     SELECT a.id, b.match_key, a.name AS text_a, b.name AS text_b
     FROM people a JOIN people b USING (date_of_birth)
-    WHERE a.no_ssn AND NOT b.no_ssn AND b.match_key IS NOT NULL AND (a.last_name = b.last_name OR a.zip_code = b.zip_code)
+    WHERE a.no_ssn AND NOT b.no_ssn AND b.match_key IS NOT NULL
+        AND (a.last_name = b.last_name OR a.zip_code = b.zip_code)
 ), near AS (
     SELECT * FROM ${measured_pairs} WHERE distance <= 2
 )

@@ -1,6 +1,7 @@
 WITH landings AS (
     SELECT source_system, ingested_at::DATE AS landed_on, reason IS NULL AS valid,
-        row_number() OVER (PARTITION BY source_system, source_member_id, reason ORDER BY source_row_number, id) AS place,
+        row_number() OVER (PARTITION BY source_system, source_member_id, reason ORDER BY source_row_number, id)
+            AS place,
         (source_system, source_member_id) IN (SELECT (source_system, source_member_id) FROM members_staged) AS staged
     FROM ${conformed_rows}
 )

@@ -75,22 +75,27 @@ class Snapshot:
         self._listings = {name: _Listing(**listing) for name, listing in state["tables"].items()}
         self.marks: dict[str, dict[str, int]] = defaultdict(dict, state["marks"])
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, with upserted ones in place of those they replaced."""
-        listing = self._listing(table)
-        rows = self._scan(listing.folders, table.ddl)
-        if not listing.patches:
-            return rows
-        patches = self._scan(listing.patches, f"{table.ddl}, {_PATCH_VERSION} bigint")
-        values = [name for name in table.columns if name not in table.key]
-        newest = first_per_key(patches, table.key, [highest_first(_PATCH_VERSION)], values)
-        return rows.join(patches, list(table.key), "left_anti").unionByName(newest).select(table.columns)
+    def read(self, table: Table, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those that share their key with a row of `keys_of`."""
+        listing, key = self._listing(table), list(table.key)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys_of is None else rows.join(keys_of.select(key).distinct(), key, "left_semi")
+
+        rows = wanted(self._scan(listing.folders, table.ddl))
+        if listing.patches:
+            patches = wanted(self._scan(listing.patches, f"{table.ddl}, {_PATCH_VERSION} bigint"))
+            values = [name for name in table.columns if name not in key]
+            newest = first_per_key(patches, key, [highest_first(_PATCH_VERSION)], values)
+            rows = rows.join(patches, key, "left_anti").unionByName(newest)
+        return rows.select(table.columns)
 
     def lacking(self, table: Table, batch: DataFrame) -> DataFrame:
         """The rows of a batch whose key the table does not hold yet. The batch must hold each key once."""
-        if self._listing(table).row_count == 0:
+        listing = self._listing(table)
+        if listing.row_count == 0:
             return batch
-        return not_yet_stored(batch, self.read(table), table.key)
+        return not_yet_stored(batch, self._scan(listing.folders + listing.patches, table.ddl), table.key)
 
     def row_count(self, table: Table) -> int:
         known = self._listing(table).row_count

@@ -4,13 +4,14 @@ After a stop, Spark hands over the batch it was working on again. Each batch's n
 in the same transaction as its writes, so a batch that was already applied is recognised and skipped.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from onefold.model.schema import Table
+from onefold.session import settings
 from onefold.sources.warehouse import Transaction, Warehouse
 
 _STREAMS = "_streams"
@@ -25,13 +26,15 @@ def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch
 class StreamJob:
     """A job over a stream of `source` rows.
 
-    `prepare` adds streaming operators, and `apply` writes one micro-batch of their output.
+    `prepare` adds streaming operators, and `apply` writes one micro-batch of their output. The stream
+    runs with the session's settings, except for its `own_settings`.
     """
 
     name: str
     source: Table
     apply: Callable[[Transaction, DataFrame], object]
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
+    own_settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start from where the job last stopped.
@@ -49,14 +52,15 @@ class StreamJob:
                 tables.marks[_STREAMS][self.name] = batch_id
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", warehouse.root.locate(f"{_STREAMS}/{self.name}"))
             .foreachBatch(apply_once)
             .trigger(**trigger)
-            .start()
         )
+        with settings(stream.sparkSession, self.own_settings):
+            return writer.start()
 
     def catch_up(self, warehouse: Warehouse, folder: str) -> None:
         """Process the files that have arrived in a folder since the last run, then return."""

@@ -7,7 +7,7 @@ from onefold.functions.logic import first_case
 from onefold.model.identity import match_key
 from onefold.model.schema import Field, Table
 from onefold.model.tables import CHANGES, GOLD, IDENTIFIER, IDENTIFIER_FIELDS, LINEAGE, MEMBER_COLUMNS
-from onefold.operators.skew import salted_join
+from onefold.operators.skew import narrowed_to, salted_join
 from onefold.plans.changes import latest_states, record_states
 from onefold.session import run_together
 from onefold.sources.scratch import materialize
@@ -39,7 +39,7 @@ def latest_state_job() -> StreamJob:
 
     def apply(tables: Transaction, changes: DataFrame) -> None:
         arriving = record_states(changes)
-        stored = tables.read(MEMBER_STATE).join(arriving.select(IDENTIFIER).distinct(), IDENTIFIER, "left_semi")
+        stored = tables.read(MEMBER_STATE, keys_of=arriving)
         tables.upsert(MEMBER_STATE, latest_states(stored.unionByName(arriving)))
 
     return StreamJob("latest_state", CHANGES, apply)
@@ -61,9 +61,9 @@ def golden_id_job(known: Snapshot) -> StreamJob:
 
     def apply(tables: Transaction, changes: DataFrame) -> None:
         keyed = changes.select("change_id", *IDENTIFIER, match_key().alias("match_key"))
-        new = tables.lacking(RESOLVED_CHANGES, keyed.distinct())
-        tagged = salted_join(new, by_identifier, IDENTIFIER, "left", skewed_like=keyed)
-        tagged = salted_join(tagged, by_key, ["match_key"], "left", skewed_like=keyed)
+        tagged = tables.lacking(RESOLVED_CHANGES, keyed.distinct())
+        for ids, keys in ((by_identifier, IDENTIFIER), (by_key, ["match_key"])):
+            tagged = salted_join(tagged, narrowed_to(ids, keyed, keys), keys, "left", skewed_like=keyed)
         tagged = tagged.withColumns({"golden_id": F.coalesce("linked_id", "keyed_id"), "resolved_by": route})
         tables.append(RESOLVED_CHANGES, tagged.select(RESOLVED_CHANGES.columns))
 

@@ -56,7 +56,7 @@ def gold_job(clock: Clock = utc_now) -> StreamJob:
 
 def _fold_into_gold(tables: Transaction, arrivals: DataFrame, run_at: datetime) -> None:
     arrivals = arrivals.filter("match_key IS NOT NULL")
-    incumbents = tables.read(LIVE_GOLD).join(arrivals.select("match_key").distinct(), "match_key", "left_semi")
+    incumbents = tables.read(LIVE_GOLD, keys_of=arrivals)
     challengers = arrivals.selectExpr("*", "1L AS source_count", "staged_at AS first_seen", "staged_at AS last_seen")
     unranked = F.raise_error("A golden record was written by a batch load, so the stream cannot rank its winner.")
     ranked = incumbents.withColumn("winner", F.coalesce("winner", unranked))

@@ -45,10 +45,17 @@ def daily_quality(silver: DataFrame) -> DataFrame:
     )
 
 
-def quality_monitor_job() -> StreamJob:
+def quality_monitor_job(state_partitions: int = 4) -> StreamJob:
     """Keep the stored daily counts current.
 
     This is a streaming aggregation without a watermark: late rows must count, and its state is only
-    one row per source and day. Each batch stores the days that it changed.
+    one row per source and day. Rows are counted before the shuffle, so a few `state_partitions` do
+    on a cluster of any size. Each batch stores the days that it changed.
     """
-    return StreamJob("quality_monitor", SILVER, lambda tables, days: tables.upsert(DAILY_QUALITY, days), daily_quality)
+    return StreamJob(
+        "quality_monitor",
+        SILVER,
+        apply=lambda tables, days: tables.upsert(DAILY_QUALITY, days),
+        prepare=daily_quality,
+        own_settings={"spark.sql.shuffle.partitions": str(state_partitions)},
+    )

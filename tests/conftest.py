@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from onefold.session import build_session
+from onefold.session import build_session, settings
 from onefold.sources.warehouse import Warehouse
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
-from tests.support.spark import AS_IF_LARGE, settings
+from tests.support.spark import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

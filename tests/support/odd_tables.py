@@ -23,7 +23,7 @@ from onefold.model.tables import BRONZE, CHANGES, DELIVERIES, GOLD, LINEAGE, QUA
 BLANKS = [None, "", " "]
 SOURCES = ["source_a", "source_b", "source_c", "source_b", "source_c", "source_d", "SOURCE_A", ""]
 MEMBER_IDS = ["hot", *map(str, range(70)), "007", "", " 1", "NULL", "é", "i" * 51]
-FIRST_NAMES = ["Ana", "ana ", "Anna", "A.", "Bo", "bob", "mary-jo", "Zoë", "Zoe\u0308", "Юлия", "𠮷", "𠮷.", "\tAna"]
+FIRST_NAMES = ["Ana", "ana ", "Anna", "A.", "Bo", "jo-an", "Zoë", "Zoe\u0308", "Юлия", "𠮷", "𠮷.", "\tAna"]
 LAST_NAMES = ["Berg", " BERG", "Burg", "Breg", "Bergen", "o'NEIL-smith", "van dyke", "李", "O", "Unknown", "n" * 101]
 AWKWARD_NAMES = ['Lee, "Jr"', "back\\slash", "two\nlines", "cr\r\nlf", "{brace}", "n" * 190]
 BIRTHS = [date(1980, 2, 3), date(1980, 3, 2), date(1900, 1, 1), date(1899, 12, 31), date(2025, 1, 1), date(2999, 1, 1)]

@@ -1,13 +1,13 @@
-"""Change session settings for a while, and look at the plans that a job runs."""
+"""Make small tables take the plans of large ones, and look at the plans that a job runs."""
 
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from threading import Lock
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from onefold.operators.skew import MIN_HOT_ROWS_SETTING
@@ -25,21 +25,6 @@ _UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Sort .*\n.*E
 _PRINTING = Lock()
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)

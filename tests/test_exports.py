@@ -6,12 +6,13 @@ import random
 
 import pytest
 
+from onefold.session import settings
 from onefold.sources.exports import MAX_FILE_BYTES_SETTING, read_export
 from tests.support.rows import values
-from tests.support.spark import AS_IF_LARGE, settings
+from tests.support.spark import AS_IF_LARGE
 
 HEADER = ["id", "Name", "zip code"]
-ONE_LINE_VALUES = ["", " a ", "007", "a,b", 'say "hi"', '"', "back\\", '\\"', "NULL", "Ærø 𠮷", "#1", "{", "],[{", "\t"]
+ONE_LINE_VALUES = ["", " a ", "007", "a,b", 'say "hi"', '"', "back\\", '\\"', "NULL", "Æ𠮷", "#", "{", "],[{", "\t"]
 LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "a\n\nb"]
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}

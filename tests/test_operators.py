@@ -19,12 +19,12 @@ from onefold.operators.pairs import co_occurring
 from onefold.operators.ranking import first_per_key, highest_first, top_per_key
 from onefold.operators.similarity import similar_texts
 from onefold.operators.skew import find_hot_keys, salted_join
-from onefold.session import small_frame
+from onefold.session import settings, small_frame
 from onefold.sources.scratch import materialize, materialize_counted
 from tests.support import brute_force
 from tests.support.comparison import bag
 from tests.support.rows import values
-from tests.support.spark import largest_task_share, plan_of, settings
+from tests.support.spark import largest_task_share, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,6 +48,15 @@ def test_salting_does_not_change_a_join(skewed, lookup, how):
     assert bag(salted_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_small_batch_is_broadcast_to_the_large_table(spark, skewed, how):
+    batch = small_frame(spark, [(0,), (1,), (1,), (700,), (None,)], "key bigint")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = salted_join(batch, skewed, ["key"], how)
+        assert "BroadcastHashJoin" in plan_of(joined)
+        assert bag(joined) == bag(batch.join(skewed, "key", how))
+
+
 def test_a_hot_key_may_be_a_struct_or_of_another_width_than_its_partner(skewed, lookup):
     packed = F.struct("key", F.isnull("key").alias("is_missing"))
     for own, partner in [(packed, packed), (F.col("key"), F.col("key").cast("int"))]:
