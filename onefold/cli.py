@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from onefold.catalog import TABLES, create_views
 from onefold.functions.dates import utc_now
 from onefold.matching.classifier import Matcher, train_matcher
 from onefold.matching.resolution import RESOLVED, REVIEW_QUEUE, resolve
@@ -135,7 +136,22 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a named query. It only reads the warehouse, which may also be a plain folder of Parquet tables."""
-    rows = named_queries()[options.name](warehouse.spark, options.warehouse)
+    _deliver(named_queries()[options.name](warehouse.spark, options.warehouse), options)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the warehouse's tables."""
+    create_views(warehouse.snapshot())
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite a table that has grown by many small loads as evenly sized files."""
+    with warehouse.transaction() as tables:
+        tables.compact(TABLES[options.table])
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -181,8 +197,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="the folder in which the files arrive")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'; else stop once caught up")
 
-    query = command("query", _query)
+    command("compact", _compact).add_argument("table", choices=TABLES, metavar="table")
+
+    query, sql = command("query", _query), command("sql", _sql)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("--output", help="a new folder for the whole result as Parquet")
-    query.add_argument("--show", type=int, default=30, metavar="ROWS", help="the rows to print without --output")
+    sql.add_argument("statement", help=f"it can use the tables {', '.join(TABLES)}")
+    for reading in (query, sql):
+        reading.add_argument("--output", help="a new folder for the whole result as Parquet")
+        reading.add_argument("--show", type=int, default=30, metavar="ROWS", help="the rows to print without --output")
     return parser

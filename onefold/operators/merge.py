@@ -17,14 +17,12 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return batch.join(known, list(keys), "left_anti")
 
 
-def update_matched(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str], flag: str = "matched"
-) -> DataFrame:
+def update_matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every stored row, with `columns` taken from the batch where it has the row's key, nulls included.
 
-    The batch must hold each key once. The boolean column `flag` says whether the row was matched.
+    The batch must hold each key once. The added column `matched` says whether it had the row's.
     """
     updates = batch.select(*keys, F.struct(*columns).alias("_new"))
-    joined = salted_join(stored, updates, keys, "left").withColumn(flag, F.isnotnull("_new"))
-    taken = {name: F.when(F.col(flag), F.col(f"_new.{name}")).otherwise(F.col(name)) for name in columns}
+    joined = salted_join(stored, updates, keys, "left").withColumn("matched", F.isnotnull("_new"))
+    taken = {name: F.when(F.col("matched"), F.col("_new")[name]).otherwise(F.col(name)) for name in columns}
     return joined.withColumns(taken).drop("_new")

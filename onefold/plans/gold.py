@@ -47,22 +47,18 @@ def upsert_gold(tables: Transaction, run_at: datetime, refreshed: Sequence[str]
 
     Known people keep their ids and nobody is deleted, so the result can differ from a full refresh.
     """
-    winners = pick_winners(tables.read(SILVER))
-    if not tables.row_count(GOLD):
-        return _insert(tables, winners, run_at).rows
-    winners = materialize(winners)
-    newcomers = tables.lacking(GOLD, winners)
-    return _refresh_known(tables, winners, refreshed).rows.unionByName(_insert(tables, newcomers, run_at).rows)
-
+    winners, last_id = pick_winners(tables.read(SILVER)), tables.max_id(GOLD)
 
-def _refresh_known(tables: Transaction, winners: DataFrame, refreshed: Sequence[str]) -> Written:
-    merged = update_matched(tables.read(GOLD), winners, GOLD.key, refreshed, flag="action")
-    return tables.replace(GOLD, merged.withColumn("action", F.expr("if(action, 'updated', 'kept')")))
+    def inserted(newcomers: DataFrame) -> DataFrame:
+        stamped = newcomers.withColumns({"created_at": instant(run_at), "action": F.lit("inserted")})
+        return with_new_ids(stamped, "golden_id", last_id)
 
-
-def _insert(tables: Transaction, winners: DataFrame, run_at: datetime) -> Written:
-    stamped = winners.withColumns({"created_at": instant(run_at), "action": F.lit("inserted")})
-    return tables.append(GOLD, with_new_ids(stamped, "golden_id", tables.max_id(GOLD)))
+    if not tables.row_count(GOLD):
+        return tables.replace(GOLD, inserted(winners)).rows
+    winners = materialize(winners)
+    known = update_matched(tables.read(GOLD), winners, GOLD.key, refreshed)
+    known = known.withColumn("action", F.expr("if(matched, 'updated', 'kept')")).drop("matched")
+    return tables.replace(GOLD, known.unionByName(inserted(tables.lacking(GOLD, winners)))).rows
 
 
 def relink(tables: Transaction, run_at: datetime) -> Written:

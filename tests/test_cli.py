@@ -52,6 +52,15 @@ def test_the_stages_one_by_one(warehouse, run, as_parquet, tmp_path):
     assert values(warehouse.read(GOLD), "last_name") == ["Berg", "Chen"]
 
 
+def test_sql_sees_the_same_rows_after_a_compaction(warehouse, run, capsys):
+    for row_id in (20, 22):
+        store(warehouse, SILVER, staged(row_id))
+    assert run("compact", SILVER.name) == 0
+    assert len(warehouse.read(SILVER).inputFiles()) == 1
+    assert run("sql", "SELECT sum(id) FROM members_staged ANTI JOIN members_golden USING (match_key)") == 0
+    assert "|42 " in capsys.readouterr().out
+
+
 def test_a_stream_stops_once_it_has_caught_up(warehouse, run, as_parquet):
     assert run("stream", "silver", as_parquet(BRONZE, raw(1, "m1"))) == 0
     assert values(warehouse.read(SILVER), "source_member_id") == ["m1"]
