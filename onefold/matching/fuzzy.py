@@ -78,7 +78,7 @@ def _nearby_keys(seekers: DataFrame, known: DataFrame, person: list[str]) -> Dat
     offered = materialize(salted_join(offered, asked.select(block).distinct(), block, "left_semi").distinct())
 
     near = edit_distance_join(asked, offered.drop("match_key").distinct(), block, ("name", "known_name"), MISSPELLING)
-    keyed = near.join(offered, [*block, "known_name"])
+    keyed = salted_join(offered, materialize(near), [*block, "known_name"])
     return keyed.groupBy(*person, "route", "shared", "match_key").agg(F.min("distance").alias("distance"))
 
 

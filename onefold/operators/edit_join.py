@@ -13,14 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onefold.operators.pairs import tiled_join
 from onefold.operators.reshape import stack
 from onefold.operators.skew import salted_join
-from onefold.sources.scratch import materialize, materialize_counted
+from onefold.sources.scratch import materialize, materialize_measured
 
 # A split multiplies a bucket's rows by up to (k + 1)², and shuffling a row costs about this many
 # comparisons. So splitting pays once both sides hold more than this many times (k + 1)² texts.
 COMPARISONS_PER_SHUFFLED_ROW = 32
 
+# A bucket that is large on one side only is dealt out in tiles of this many texts.
+TILE_SIZE = 1024
+
 
 @dataclass(frozen=True)
 class WithinEdits:
@@ -58,6 +62,7 @@ def edit_distance_join(
     texts: tuple[str, str],
     tolerance: Tolerance,
     split_cost: float = COMPARISONS_PER_SHUFFLED_ROW,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Join the rows that agree in the `block` columns and whose two `texts` lie within the tolerance.
 
@@ -66,13 +71,13 @@ def edit_distance_join(
     the sides must not share column names. No split can part equal texts, so aggregate each side to
     distinct rows, a few at most per block and text, and join any details back afterwards.
     """
-    block = list(block)
+    block, tiles = list(block), ["left_tiles", "right_tiles"]
 
     def compare(entries: DataFrame) -> DataFrame:
-        lefts = entries.filter("_is_left").select("_bucket", F.col("_letters").alias("_left"), *left.columns)
-        rights = entries.filter("NOT _is_left").select("_bucket", F.col("_letters").alias("_right"), *right.columns)
-        pairs = _within_tolerance(lefts.join(rights, ["_bucket", *block]), texts, tolerance)
-        return pairs.drop("_bucket", "_left", "_right")
+        lefts = entries.filter("_is_left").selectExpr("_bucket", *tiles, "_letters AS _left", *left.columns)
+        rights = entries.filter("NOT _is_left").selectExpr("_bucket", *tiles, "_letters AS _right", *right.columns)
+        pairs = tiled_join(lefts, rights, ["_bucket", *block], texts)
+        return _within_tolerance(pairs, texts, tolerance).drop("_bucket", "_left", "_right")
 
     sides = stack([left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))])
     text = F.coalesce(*texts)
@@ -82,12 +87,12 @@ def edit_distance_join(
     )
     found = []
     while True:
-        crowded, crowded_count = materialize_counted(_crowded_buckets(entries, split_cost))
-        if not crowded_count:
-            found.append(compare(entries))
+        large, any_crowded = materialize_measured(_large_buckets(entries, split_cost, tile_size), F.bool_or("_crowded"))
+        sized = salted_join(entries, large, ["_bucket"], "left").fillna(1, tiles)
+        found.append(compare(sized.filter("_crowded IS NOT TRUE")))
+        if not any_crowded:
             break
-        found.append(compare(salted_join(entries, crowded, ["_bucket"], "left_anti")))
-        rest = salted_join(entries, crowded, ["_bucket"], "left_semi").hint("rebalance")
+        rest = sized.filter("_crowded").select(entries.columns).hint("rebalance")
         entries = materialize(_split_by_length(rest, tolerance) if len(found) == 1 else _split_by_segment(rest))
 
     # Only a pair that went through a split can have been found twice.
@@ -95,16 +100,22 @@ def edit_distance_join(
     return unsplit.unionByName(stack(split).distinct()) if split else unsplit
 
 
-def _crowded_buckets(entries: DataFrame, split_cost: float) -> DataFrame:
-    """Buckets that are large on both sides and whose texts are long enough to cut into segments."""
-    is_left = F.col("_is_left")
+def _large_buckets(entries: DataFrame, split_cost: float, tile_size: int) -> DataFrame:
+    """The buckets that need several tiles or are `_crowded`: large on both sides, with texts long enough to cut."""
     sizes = entries.groupBy("_bucket").agg(
-        F.least(F.count_if(is_left), F.count_if(~is_left)).alias("smaller_side"),
-        (F.min("_edits") + 1).alias("segments"),
-        F.max(F.when(~is_left, F.length("_rest"))).alias("characters"),
+        F.expr("count_if(_is_left) AS lefts"),
+        F.expr("count_if(NOT _is_left) AS rights"),
+        F.expr("min(_edits) + 1 AS segments"),
+        F.expr("max(if(_is_left, 0, length(_rest))) AS characters"),
+    )
+    worth_splitting = F.least("lefts", "rights") > F.pow("segments", 2) * split_cost
+    described = sizes.select(
+        "_bucket",
+        (worth_splitting & (F.col("characters") >= F.col("segments"))).alias("_crowded"),
+        F.ceil(F.col("lefts") / tile_size).alias("left_tiles"),
+        F.ceil(F.col("rights") / tile_size).alias("right_tiles"),
     )
-    worth_splitting = F.col("smaller_side") > F.pow("segments", 2) * split_cost
-    return sizes.filter(worth_splitting & (F.col("characters") >= F.col("segments"))).select("_bucket")
+    return described.filter("_crowded OR left_tiles > 1 OR right_tiles > 1")
 
 
 def _letters(text: Column) -> Column:

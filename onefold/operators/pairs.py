@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.skew import salted_join
-from onefold.session import shuffle_partitions
 from onefold.sources.scratch import materialize
 
 # The number of values on each side of one unit of work.
@@ -24,22 +23,31 @@ def in_mixed_groups(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
     return salted_join(rows, materialize(extremes.filter("lowest < highest").drop("highest")), group)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], values: tuple[str, str]) -> DataFrame:
+    """An inner join in which no task holds all rows of a large key, on whichever side they are.
+
+    Both sides say in `left_tiles` and `right_tiles` how many tiles their key has. Each side's rows
+    are dealt into its tiles by its column of the two `values`, and each two tiles meet on their own.
+    """
+
+    def tiled(rows: DataFrame, value: str, own: str, other: str) -> DataFrame:
+        dealt = rows.filter(F.col(other) > 0).withColumn(own, F.pmod(F.xxhash64(value), F.col(own)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other).cast("bigint") - 1)))
+
+    tiles = ["left_tiles", "right_tiles"]
+    # This is the join's own shuffle, asked for so that it also happens if the right side is broadcast.
+    lefts = tiled(left, values[0], *tiles).repartition(*keys, *tiles)
+    return lefts.join(tiled(right, values[1], *reversed(tiles)), [*keys, *tiles]).drop(*tiles)
+
+
 def co_occurring(rows: DataFrame, group: str, value: str, tile_size: int = TILE_SIZE) -> DataFrame:
     """`group`, `left` and `right` for each two distinct values of a group, with `left` the lower.
 
-    This is for reports whose result is those very pairs; repeated rows add none. A large group's
-    values are dealt into tiles, and each two tiles meet on their own, so no task holds a whole group.
+    This is for reports whose result is those very pairs. Repeated rows add none.
     """
     members = materialize(in_mixed_groups(rows.select(group, value), [group], value).drop("lowest").distinct())
-    tiles = members.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
-    tiled = salted_join(members, tiles, [group]).select(
-        group,
-        value,
-        F.pmod(F.xxhash64(value), F.col("_tiles")).alias("_own"),
-        F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_other"),
-    )
-    meeting = [group, "_left_tile", "_right_tile"]
-    tasks = shuffle_partitions(members.sparkSession)
-    lefts = tiled.toDF(group, "left", "_left_tile", "_right_tile").repartition(tasks, *meeting)
-    rights = tiled.toDF(group, "right", "_right_tile", "_left_tile")
-    return lefts.join(rights, meeting).filter(F.col("left") < F.col("right")).select(group, "left", "right")
+    count = F.ceil(F.count("*") / tile_size)
+    tiles = members.groupBy(group).agg(count.alias("left_tiles"), count.alias("right_tiles"))
+    sized = salted_join(members, tiles, [group])
+    sides = [sized.withColumnRenamed(value, side) for side in ("left", "right")]
+    return tiled_join(*sides, [group], ("left", "right")).filter("left < right")

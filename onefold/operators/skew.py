@@ -66,7 +66,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     wanted = batch.select(*keys)
     if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
-    return table.join(wanted, list(keys), "left_semi")
+    return table.join(wanted.distinct(), list(keys), "left_semi")
 
 
 def salted_join(

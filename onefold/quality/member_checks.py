@@ -32,6 +32,7 @@ def _in_category(category: str, *checks: tuple) -> list[Check]:
 
 
 def uniqueness_checks() -> list[Check]:
+    """No key, id or link occurs twice."""
     return _in_category(
         "uniqueness",
         ("bronze_no_duplicate_source_rows", BRONZE, unique(*BRONZE.key)),
@@ -45,6 +46,7 @@ def uniqueness_checks() -> list[Check]:
 
 
 def completeness_checks() -> list[Check]:
+    """Required values are there, and so is the lineage of every golden record."""
     return _in_category(
         "completeness",
         ("bronze_raw_payload_not_null", BRONZE, not_null("raw_payload")),
@@ -60,6 +62,7 @@ def completeness_checks() -> list[Check]:
 
 
 def referential_checks(today: date) -> list[Check]:
+    """Links and keys lead to gold, plans are known, and births lie between 1900 and `today`."""
     return _in_category(
         "referential",
         ("lineage_fk_valid", LINEAGE, ForeignKey("golden_id", GOLD)),
@@ -70,6 +73,7 @@ def referential_checks(today: date) -> list[Check]:
 
 
 def format_checks() -> list[Check]:
+    """SSNs, ZIPs and names look the way that cleansing should leave them."""
     return _in_category(
         "format",
         ("silver_ssn_format", SILVER, matches("ssn_last4", SSN_PATTERN)),

@@ -64,6 +64,7 @@ class Check:
 
 
 def not_null(column: str) -> RowRule:
+    """Any value but null."""
     return RowRule(F.isnull(column))
 
 

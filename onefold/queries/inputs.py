@@ -14,6 +14,7 @@ RUN_AT = datetime(2025, 1, 1)
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table's current rows."""
     return open_tables(spark, data_dir).read(table)
 
 

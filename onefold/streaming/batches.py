@@ -43,7 +43,10 @@ class StreamJob:
         """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= warehouse.snapshot().marks[_STREAMS].get(self.name, -1):
+            applied = warehouse.snapshot().marks[_STREAMS].get(self.name, -1)
+            if batch_id < applied:
+                raise RuntimeError(f"Stream {self.name} lost its checkpoint: batch {applied} is applied already.")
+            if batch_id == applied:
                 # Streaming operators save their state only if their output is read.
                 batch.write.format("noop").mode("append").save()
                 return

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from onefold.session import build_session, settings
+from onefold.sources.scratch import scratch_scope
 from onefold.sources.warehouse import Warehouse
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
 from tests.support.spark import AS_IF_LARGE
@@ -29,6 +30,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def own_scratch_space(spark):
+    with scratch_scope(spark):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths that large tables take: no automatic broadcasts, and keys that are hot from a few rows on."""

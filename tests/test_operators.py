@@ -193,7 +193,7 @@ def test_the_edit_join_finds_every_near_pair_once(spark, tolerance, allowed, spl
         if (distance := brute_force.edit_distance(one, other)) <= allowed(max(len(one), len(other)))
     )
     left, right = small_frame(spark, lefts, "block int, a string"), small_frame(spark, rights, "block int, b string")
-    pairs = edit_distance_join(left, right, ["block"], ("a", "b"), tolerance, split_cost)
+    pairs = edit_distance_join(left, right, ["block"], ("a", "b"), tolerance, split_cost, tile_size=5)
     assert bag(pairs.select("block", "a", "b", "distance")) == expected
 
 

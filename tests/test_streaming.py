@@ -14,6 +14,7 @@ from onefold.plans.silver import QUARANTINE
 from onefold.plans.survivorship import pick_winners
 from onefold.queries.inputs import read
 from onefold.sources.warehouse import Transaction
+from onefold.streaming.batches import watch_folder
 from onefold.streaming.changes import MEMBER_STATE, RESOLVED_CHANGES, golden_id_job, latest_state_job
 from onefold.streaming.layers import delivery_job, gold_job, silver_job
 from onefold.streaming.monitor import DAILY_QUALITY, daily_quality, quality_monitor_job
@@ -131,6 +132,25 @@ def test_a_stop_right_after_publishing_repeats_nothing(spark, warehouse, arrive,
     assert values(warehouse.read(table), count) == [2]
 
 
+def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_input(spark, warehouse, arrive):
+    with warehouse.transaction() as tables:
+        tables.marks["_streams"][gold_job().name] = 5
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        arrive(gold_job(), frame(spark, SILVER, staged(1)))
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, warehouse, inbox):
+    frame(spark, SILVER, staged(1)).write.parquet(inbox)
+    running = quality_monitor_job().start(warehouse, watch_folder(spark, inbox, SILVER), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        frame(spark, SILVER, staged(2, zip_code="")).write.mode("append").parquet(inbox)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.read(DAILY_QUALITY), "row_count", "bad_zip") == [(2, 1)]
+
+
 def test_the_gold_stream_refuses_a_record_whose_winner_it_has_not_seen(spark, warehouse, arrive):
     store(warehouse, SILVER, staged(1))
     load_gold(warehouse, day(1))
