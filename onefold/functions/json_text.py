@@ -1,14 +1,15 @@
 """Read JSON held in a column strictly, and without changing how its values were written.
 
-Spark's parser decides what is valid. It needs help in two places: it ignores whatever follows the
-first value, and it reprints numbers (`1.50` as `1.5`), which would alter ids and codes.
+Spark's parser decides what is valid. It needs help in three places: it ignores whatever follows the
+first value, it reads on past a broken field, and it reprints numbers (`1.50` as `1.5`), which would
+alter ids and codes.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from onefold.functions.logic import bind
 
@@ -34,13 +35,19 @@ _NEXT_TOP_LEVEL_NUMBER = (
 )
 
 
-def _parse_with_end_marker(text: Column, schema: DataType) -> Column:
-    """Parse `[text,null]`, which has two elements only if the text is exactly one JSON value."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STANDARD_JSON)
+def _parse_strictly(text: Column, schema: DataType) -> Column:
+    """The text as a value of the schema; null unless it is exactly one flawless JSON value of that shape.
 
+    It is parsed inside an envelope, whose end the parser reaches only if nothing follows the value.
+    """
+    envelope = StructType().add("items", ArrayType(schema)).add("closed", BooleanType()).add("flaw", StringType())
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
+
+    def unwrapped(parsed: Column) -> Column:
+        sound = parsed["closed"] & F.isnull(parsed["flaw"]) & (F.array_size(parsed["items"]) == 2)
+        return F.when(sound, parsed["items"][0])
 
-def _before_end_marker(parsed: Column) -> Column:
-    return F.get(parsed, F.when(F.array_size(parsed) == 2, 0))
+    return bind(F.from_json(wrapped, envelope, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flaw"}), unwrapped)
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
@@ -52,24 +59,23 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
     numbers_quoted = F.regexp_replace(text, _NEXT_TOP_LEVEL_NUMBER, '$1"$2"')
     exact = F.when(text.rlike(_REPRINTED_NUMBER), numbers_quoted).otherwise(text)
     schema = StructType([StructField(name, StringType()) for name in names])
-    return _before_end_marker(_parse_with_end_marker(exact, schema))
+    return _parse_strictly(exact, schema)
 
 
 def object_keys(text: Column) -> Column:
     """The distinct top-level keys, sorted by code point; null if the text is no JSON object."""
-    parsed = _before_end_marker(_parse_with_end_marker(text, StructType()))
+    parsed = _parse_strictly(text, StructType())
     return F.when(F.isnotnull(parsed), F.sort_array(F.array_distinct(F.json_object_keys(text))))
 
 
 def array_elements(text: Column) -> Column:
     """The JSON text of each element, as written; null unless the text is one complete JSON array."""
 
-    def as_written(parsed: Column) -> Column:
-        reprinted = _before_end_marker(parsed)
+    def as_written(reprinted: Column) -> Column:
         readings = F.array(F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT), 1), reprinted)
         return F.get(F.filter(readings, lambda found: F.array_size(found) == F.array_size(reprinted)), 0)
 
-    return bind(_parse_with_end_marker(text, ArrayType(StringType())), as_written)
+    return bind(_parse_strictly(text, ArrayType(StringType())), as_written)
 
 
 def lines(text: Column) -> Column:

@@ -68,10 +68,9 @@ def test_amended_rules_release_rows_from_quarantine(warehouse):
     assert release_quarantine(warehouse, day(3), amended).rows_added == 0
 
 
-def test_only_one_operator_parses_the_payload(warehouse):
+def test_each_payload_is_parsed_once(warehouse):
     store(warehouse, BRONZE, raw(1, "m"))
-    operators = plan_of(valid_rows(warehouse.read(BRONZE))).splitlines()
-    assert sum("from_json" in operator for operator in operators) == 1
+    assert plan_of(valid_rows(warehouse.read(BRONZE))).count("from_json") == 1
 
 
 def test_each_source_goes_by_its_own_watermark(warehouse):
