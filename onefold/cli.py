@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from onefold.catalog import TABLES, create_views
 from onefold.functions.dates import utc_now
 from onefold.matching.classifier import Matcher, train_matcher
+from onefold.matching.clustering import publish_fuzzy_golden_records
 from onefold.matching.resolution import RESOLVED, REVIEW_QUEUE, resolve
 from onefold.model.schema import Table
 from onefold.model.tables import CHANGES, DELIVERIES, LAYERS, REVIEWS, SILVER
 from onefold.plans import deliveries, refresh
 from onefold.plans.bronze import land_feeds
-from onefold.plans.changes import merge_changes
+from onefold.plans.changes import merge_changes, publish_gold_changes, publish_history
+from onefold.plans.crosswalk import publish_crosswalk
 from onefold.plans.gold import load_gold
-from onefold.plans.silver import LoadRefused, load_silver
+from onefold.plans.silver import LoadRefused, load_silver, release_quarantine
 from onefold.plans.watermarks import load_since_watermarks
 from onefold.quality.constraints import constraint_checks
 from onefold.quality.member_checks import member_checks
@@ -91,6 +93,8 @@ def _silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage new bronze rows into silver."""
     if options.by_watermark:
         print(f"Added {load_since_watermarks(warehouse, options.run_at).rows_added} rows.")
+    elif options.from_quarantine:
+        print(f"Added {release_quarantine(warehouse, options.run_at).rows_added} rows.")
     else:
         load_silver(warehouse, options.run_at, strict=options.strict)
 
@@ -98,6 +102,10 @@ def _silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge silver into gold and rebuild lineage."""
     load_gold(warehouse, options.run_at)
+    if options.crosswalk:
+        publish_crosswalk(warehouse)
+    if options.fuzzy:
+        publish_fuzzy_golden_records(warehouse)
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -108,7 +116,15 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge captured inserts, updates and deletes into silver."""
-    merge_changes(warehouse, _input(warehouse, CHANGES, options.changes))
+    captured = _input(warehouse, CHANGES, options.changes)
+    if options.announce:
+        publish_gold_changes(warehouse, captured)
+    merge_changes(warehouse, captured)
+
+
+def _history(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rebuild the version history of every source record from the whole change log."""
+    publish_history(warehouse, _input(warehouse, CHANGES, options.changes))
 
 
 def _correct(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -181,10 +197,18 @@ def _parser() -> argparse.ArgumentParser:
     staging = command("silver", _silver).add_mutually_exclusive_group()
     staging.add_argument("--strict", action="store_true", help="refuse the whole batch if a row breaks the schema")
     staging.add_argument("--by-watermark", action="store_true", help="take only rows past their source's watermark")
+    staging.add_argument("--from-quarantine", action="store_true", help="retry rejected rows after amending a feed")
+
+    golden = command("gold", _gold)
+    golden.add_argument("--crosswalk", action="store_true", help="also publish each person's id in every source")
+    golden.add_argument("--fuzzy", action="store_true", help="also publish records that merge near matches")
+
+    merge = command("merge", _merge)
+    merge.add_argument("changes", help="a Parquet table of captured changes")
+    merge.add_argument("--announce", action="store_true", help="first publish what they do to golden records")
 
-    command("gold", _gold)
     command("check", _check).add_argument("--constraints", action="store_true", help="also check lengths and keys")
-    command("merge", _merge).add_argument("changes", help="a Parquet table of captured changes")
+    command("history", _history).add_argument("changes", help="a Parquet table of captured changes")
     command("correct", _correct).add_argument("files", help="a Parquet table of delivered files")
 
     train = command("train", _train)

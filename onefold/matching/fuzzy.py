@@ -7,15 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.matching.records import comparable, full_name
-from onefold.operators.edit_join import OneEditPer, WithinEdits, edit_distance_join
+from onefold.operators.edit_join import WithinEdits, edit_distance_join
 from onefold.operators.pairs import co_occurring, in_mixed_groups
-from onefold.operators.ranking import top_per_key
 from onefold.operators.similarity import similar_texts
-from onefold.operators.skew import salted_join, without_partner
+from onefold.operators.skew import salted_join
 from onefold.sources.scratch import materialize
 
 MISSPELLING = WithinEdits(2)
-SIMILAR_NAME = OneEditPer(4)
 
 
 def surname_pairs(silver: DataFrame) -> DataFrame:
@@ -82,37 +80,6 @@ def _nearby_keys(seekers: DataFrame, known: DataFrame, person: list[str]) -> Dat
     return keyed.groupBy(*person, "route", "shared", "match_key").agg(F.min("distance").alias("distance"))
 
 
-def nearest_golden_records(silver: DataFrame, gold: DataFrame, count: int = 3) -> DataFrame:
-    """For each silver row whose key gold lacks, the `count` golden records with the most similar names.
-
-    A candidate has the same birth date and no conflicting SSN. To make that an equi-join, a row with
-    an SSN looks under that SSN and under `none`, and a row without one looks under `any`.
-    """
-    block = ["date_of_birth", "ssn_block"]
-
-    def named(rows: DataFrame, id_column: str, name: str, ssn_blocks: str) -> DataFrame:
-        people = rows.select(id_column, "date_of_birth", "ssn_last4", full_name().alias(name))
-        blocks = people.withColumn("ssn_block", F.explode(F.expr(ssn_blocks)))
-        return blocks.drop("ssn_last4").dropna()
-
-    described = silver.select("id", "match_key", "first_name", "last_name", "date_of_birth", "ssn_last4")
-    strangers = without_partner(described, gold, ["match_key"])
-    looks_under = "if(ssn_last4 IS NULL, array('any'), array('=' || ssn_last4, 'none'))"
-    seekers = materialize(named(strangers, "id", "name", looks_under))
-    known = named(gold, "golden_id", "known_name", "array(coalesce('=' || ssn_last4, 'none'), 'any')")
-    # Namesakes tie on similarity, so only the lowest few ids of a name can ever be ranked.
-    known = top_per_key(known.distinct(), [*block, "known_name"], ["golden_id"], count).drop("rank")
-
-    def best(candidates: DataFrame, keys: list[str]) -> DataFrame:
-        once = candidates.groupBy(*keys, "golden_id").agg(F.max("similarity").alias("similarity"))
-        return top_per_key(once, keys, [-F.col("similarity"), "golden_id"], count, "match_rank")
-
-    near = edit_distance_join(seekers.drop("id").distinct(), known, block, ("name", "known_name"), SIMILAR_NAME)
-    scored = near.withColumn("similarity", F.expr("1 - distance / greatest(length(name), length(known_name))"))
-    shortlisted = salted_join(seekers, best(scored, [*block, "name"]), [*block, "name"])
-    return best(shortlisted.repartition("id"), ["id"]).select("id", "golden_id", "match_rank", "similarity")
-
-
 def first_name_variants(silver: DataFrame) -> DataFrame:
     """Pairs of first names that the same person carries, as an `initial`, a `typo` or some `other` variant."""
     names = silver.filter("ssn_last4 IS NOT NULL").select(comparable("match_key"), comparable("first_name"))

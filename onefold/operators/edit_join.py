@@ -52,6 +52,7 @@ class OneEditPer:
         return F.floor(length * self.characters / (self.characters - 1)).cast("int")
 
 
+# A tolerance gives the `edits` allowed at a length, and the `longest_partner` that a text can have.
 Tolerance = WithinEdits | OneEditPer
 
 

@@ -20,7 +20,7 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 def update_matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every stored row, with `columns` taken from the batch where it has the row's key, nulls included.
 
-    The batch must hold each key once. The added column `matched` says whether it had the row's.
+    The batch must hold each key once. The added column `matched` marks the updated rows.
     """
     updates = batch.select(*keys, F.struct(*columns).alias("_new"))
     joined = salted_join(stored, updates, keys, "left").withColumn("matched", F.isnotnull("_new"))

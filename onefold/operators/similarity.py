@@ -21,7 +21,7 @@ CROWDED_BUCKET = 64
 # The number of bands is chosen for pairs with this many trigrams between them. Larger pairs are missed less.
 _SMALL_UNION = 24
 
-# Guards a rounded-up product against floating-point error.
+# Guards a comparison with a product against floating-point error.
 _SLACK = 1e-9
 
 
@@ -38,22 +38,15 @@ def similar_texts(
     `texts` must be stored and hold each text once, in its only column. `left` sorts first. About
     `miss_rate` of the pairs right at the threshold are missed, and far fewer of the closer ones.
     """
-    texts = texts.toDF("text")
-    width, bands = _banding(texts.count(), threshold, miss_rate)
-    # Hashing is the costly step and its input is small, so it is spread over all tasks first.
-    hashed = texts.repartition(shuffle_partitions(texts.sparkSession), "text").select(
-        "text", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)).alias("grams")
-    )
-    signed = materialize(_buckets(hashed, width, bands))
-
+    signed = materialize(_buckets(texts.toDF("text"), *_banding(texts.count(), threshold, miss_rate)))
     sizes, largest = materialize_measured(signed.groupBy("bucket").count().filter("count > 1"), F.max("count"))
-    shared = materialize(salted_join(signed, sizes, ["bucket"]))
-    small = shared.filter(F.col("count") <= crowded_bucket).select("bucket", "text")
-    candidates = small.toDF("bucket", "left").join(small.toDF("bucket", "right"), "bucket").drop("bucket")
+    shared = materialize(_with_outline(salted_join(signed, sizes, ["bucket"])))
+
+    is_crowded = F.col("count") > crowded_bucket
+    candidates = _plausible_pairs(shared.filter(~is_crowded), shared.filter(~is_crowded), ["bucket"], threshold)
     if largest and largest > crowded_bucket:
-        crowded = shared.filter(F.col("count") > crowded_bucket).select("bucket", "text")
-        candidates = candidates.unionByName(_sharing_a_rare_trigram(crowded, threshold))
-    return _verified(candidates.filter(F.col("left") < F.col("right")).distinct(), threshold)
+        candidates = candidates.unionByName(_sharing_a_rare_trigram(shared.filter(is_crowded), threshold))
+    return _verified(candidates.distinct(), threshold)
 
 
 def _banding(text_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -68,15 +61,39 @@ def _banding(text_count: int, threshold: float, miss_rate: float) -> tuple[int,
     return width, 1 if collides == 1 else math.ceil(math.log(miss_rate) / math.log(1 - collides))
 
 
-def _buckets(hashed: DataFrame, width: int, bands: int) -> DataFrame:
+def _hashed_trigrams() -> Column:
+    return F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+
+
+def _buckets(texts: DataFrame, width: int, bands: int) -> DataFrame:
     """Each text with its bucket in each band. One hash order serves two bands, one from either end."""
-    seeded = hashed.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / 2)))))
+    # Hashing is the costly step and its input is small, so it is spread over all tasks first.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text").withColumn("grams", _hashed_trigrams())
+    seeded = spread.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / 2)))))
     rehashed = F.transform("grams", lambda gram: F.xxhash64(gram, "seed"))
     ordered = seeded.select("text", F.sort_array(rehashed).alias("hashes"))
     ends = (F.xxhash64(F.slice(hashes, 1, width)) for hashes in (F.col("hashes"), F.reverse("hashes")))
     return ordered.select("text", F.explode(F.array(*ends)).alias("bucket"))
 
 
+def _with_outline(rows: DataFrame) -> DataFrame:
+    """Add the text's number of trigrams as `size`, and 128 bits, `even` and `odd`, of which each trigram flips one."""
+    flips = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(bigint(gram & 1 = {}), int((gram >> 1) & 63)))"
+    return rows.withColumn("grams", _hashed_trigrams()).selectExpr(
+        *rows.columns, "size(grams) AS size", f"{flips.format(0)} AS even", f"{flips.format(1)} AS odd"
+    )
+
+
+def _plausible_pairs(larger: DataFrame, smaller: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """Pairs that agree in the keys, unless their outlines alone differ in more trigrams than the threshold allows."""
+    outline = F.struct("size", "text", "even", "odd")
+    pairs = larger.select(*keys, outline.alias("a")).join(smaller.select(*keys, outline.alias("b")), keys)
+    differing = F.expr("bit_count(a.even ^ b.even) + bit_count(a.odd ^ b.odd)")
+    allowed = F.expr("a.size + b.size") * (1 - threshold) / (1 + threshold) + _SLACK
+    plausible = pairs.filter((differing <= allowed) & (F.col("a") > F.col("b")))
+    return plausible.selectExpr("least(a.text, b.text) AS left", "greatest(a.text, b.text) AS right")
+
+
 def _sharing_a_rare_trigram(members: DataFrame, threshold: float) -> DataFrame:
     """Candidates within crowded buckets, such as placeholders that differ only in their ZIP. None is lost.
 
@@ -87,16 +104,12 @@ def _sharing_a_rare_trigram(members: DataFrame, threshold: float) -> DataFrame:
     counted = salted_join(grams, grams.groupBy("gram").count(), ["gram"])
     rare_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     sets = materialize(members.join(counted.groupBy("text").agg(rare_first.alias("grams")), "text"))
-    size = F.array_size("grams")
 
-    def leading(overlap: float, side: str) -> DataFrame:
-        enough = size - F.ceil(size * overlap - _SLACK).cast("int") + 1
-        gram = F.explode(F.slice("grams", 1, enough)).alias("gram")
-        return sets.select("bucket", gram, F.col("text").alias(side), size.alias(f"{side}_size"))
+    def leading(overlap: float) -> DataFrame:
+        enough = F.col("size") - F.ceil(F.col("size") * overlap - _SLACK).cast("int") + 1
+        return sets.withColumn("gram", F.explode(F.slice("grams", 1, enough)))
 
-    larger, smaller = leading(threshold, "larger"), leading(2 * threshold / (1 + threshold), "smaller")
-    pairs = larger.join(smaller, ["bucket", "gram"]).filter("larger_size >= smaller_size")
-    return pairs.select(F.least("larger", "smaller").alias("left"), F.greatest("larger", "smaller").alias("right"))
+    return _plausible_pairs(leading(threshold), leading(2 * threshold / (1 + threshold)), ["bucket", "gram"], threshold)
 
 
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:

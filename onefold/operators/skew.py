@@ -50,6 +50,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     key_columns = rows.select(*keys)
     hashes = key_columns.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_hash"))
+    # The rollup adds the size of the whole sample, under a null hash.
     counts = hashes.rollup("_hash").count().filter(F.col("count") >= min_rows * fraction)
     largest = dict(counts.orderBy(F.desc("count")).take(all_pieces + 1))
     piece_size = largest.pop(None, 0) / all_pieces

@@ -113,7 +113,7 @@ def stage_batch(
     return SilverLoad(staged.rows, staged.count, quarantined.count, tables.row_count(SILVER))
 
 
-def release_quarantine(warehouse: Warehouse, run_at: datetime, feeds: Sequence[Feed]) -> SilverLoad:
+def release_quarantine(warehouse: Warehouse, run_at: datetime, feeds: Sequence[Feed] = FEEDS) -> SilverLoad:
     """Give the quarantined rows a second chance after a feed was added or its rules were amended.
 
     Rows that are valid now leave the quarantine and are staged like any others. The rest stay, with

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.functions.dates import instant
-from onefold.matching import classifier, clustering, fuzzy, resolution, reviews, weights
+from onefold.matching import classifier, clustering, fuzzy, nearest, resolution, reviews, weights
 from onefold.model.tables import GOLD, REVIEWS, SILVER
 from onefold.queries.inputs import read, read_all, trial_warehouse
 from onefold.sources.scratch import scratch_folder
@@ -31,7 +31,7 @@ def missing_ssn_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_match_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most similar golden records for each silver row that would become a new person."""
-    return fuzzy.nearest_golden_records(*read_all(spark, data_dir, SILVER, GOLD))
+    return nearest.nearest_golden_records(*read_all(spark, data_dir, SILVER, GOLD))
 
 
 def first_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the sources send, and what becomes of it on the way to silver."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,34 @@ from onefold.model.tables import IDENTIFIER, MEMBER_COLUMNS
 from onefold.operators.ranking import first_per_key, highest_first, newest_first
 from onefold.operators.reshape import stack, with_share
 from onefold.operators.skew import salted_join
+from onefold.plans.bronze import Landing
 from onefold.plans.conform import SOURCE_COLUMNS, from_feeds, per_feed, valid_rows, validate, with_raw_fields
 from onefold.plans.silver import EXPORT_ORDER
+from onefold.session import small_frame
 from onefold.sources.scratch import materialize
 
 # The fields whose formats are profiled, by their name in the report.
 PROFILED_FIELDS = {"birth_date": "date_of_birth", "ssn": "ssn_last4", "zip": "zip_code"}
 
 
+def as_sent(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's landed rows with their uncleansed fields, under the source's own names in lower case."""
+    fields = (F.col(f"raw.{column}").alias(name.lower()) for column, name in feed.fields.items())
+    landed = with_raw_fields(bronze.filter(from_feeds([feed])), [feed])
+    return landed.select("source_system", "source_row_number", "raw_payload", *fields)
+
+
+def repeated_landing(bronze: DataFrame, first: Mapping[str, Landing], repeat: Mapping[str, Landing]) -> DataFrame:
+    """Per source, what a landing read and added, what its repeat added, and what bronze holds now."""
+    runs = small_frame(
+        bronze.sparkSession,
+        [(source, run.rows_read, run.rows_added, repeat[source].rows_added) for source, run in first.items()],
+        "source_system string, rows_read bigint, rows_added bigint, rows_added_again bigint",
+    )
+    stored = bronze.groupBy("source_system").agg(F.count("*").alias("rows_stored"))
+    return runs.join(stored, "source_system", "left").fillna({"rows_stored": 0})
+
+
 def load_funnel(bronze: DataFrame, silver: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Per source and day, how many landed rows a load would reject, drop as repeats, find staged, or add."""
     day = ["source_system", "landed_on"]

@@ -1,10 +1,12 @@
 """Whether the stored layers add up and hang together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.logic import rounded_ratio
-from onefold.model.feeds import FEEDS
+from onefold.model.feeds import FEEDS, Feed
 from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, LINEAGE, QUALITY_LOG, SILVER
 from onefold.operators.reshape import stack, stack_labelled
 from onefold.operators.skew import without_partner
@@ -50,9 +52,9 @@ def _reduction_ratio() -> Column:
     return rounded_ratio(F.col("bronze_rows"), F.col("gold_rows"))
 
 
-def load_summary(tables: Snapshot) -> DataFrame:
+def load_summary(tables: Snapshot, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One row with the records landed from each feed, the size of every table and the records per person."""
-    per_source = {f"{feed.source}_rows": F.count_if(from_feeds([feed])) for feed in FEEDS}
+    per_source = {f"{feed.source}_rows": F.count_if(from_feeds([feed])) for feed in feeds}
     return _side_by_side(
         _figures(tables.read(BRONZE), **per_source, bronze_rows=F.count("*")),
         _figures(tables.read(SILVER), silver_rows=F.count("*")),

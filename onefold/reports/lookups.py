@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.model.feeds import FEEDS, Feed
-from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, LINEAGE, SILVER
+from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, LINEAGE, MEMBER_COLUMNS, SILVER
 from onefold.operators.reshape import stack, stack_labelled
 from onefold.operators.skew import salted_join, without_partner
 from onefold.plans.conform import from_feeds, with_raw_fields
+from onefold.plans.gold import with_link_count
 from onefold.sources.scratch import materialize
 from onefold.sources.warehouse import Snapshot
 
@@ -28,6 +29,19 @@ def golden_record(tables: Snapshot, match_key: str) -> DataFrame:
     return tables.read(GOLD).filter(F.col("match_key") == match_key)
 
 
+def people(tables: Snapshot) -> DataFrame:
+    """Every golden record with its numbers of source records and of links."""
+    gold = tables.read(GOLD).select("golden_id", "match_key", *MEMBER_COLUMNS, "source_count")
+    return with_link_count(gold, tables.read(LINEAGE))
+
+
+def linked_identifiers(tables: Snapshot) -> DataFrame:
+    """Every link with the key and size of the golden record that it leads to."""
+    records = tables.read(GOLD).select("golden_id", "match_key", "source_count")
+    linked = salted_join(tables.read(LINEAGE).select(*LINEAGE.key), records, ["golden_id"])
+    return linked.select(*IDENTIFIER, "match_key", "source_count", "golden_id")
+
+
 def look_up(requests: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """For each distinct requested identifier, its silver rows and, through their keys, its gold rows.
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from onefold.catalog import TABLES
 from onefold.cli import main, named_queries
 from onefold.model.feeds import LEGACY, PARTNER
 from onefold.model.tables import BRONZE, CHANGES, DELIVERIES, GOLD, REVIEWS, SILVER
@@ -43,13 +44,19 @@ def test_refresh_check_and_query(spark, run, tmp_path, capsys):
 def test_the_stages_one_by_one(warehouse, run, as_parquet, tmp_path):
     feeds = write_feeds(tmp_path / "feeds", source_a=[record(LEGACY, "m1"), record(LEGACY, "m2", ssn_last4="12345")])
     correction = delivered(1, "source_a", "member_id,first_name,last_name,date_of_birth\nm1,Bo,Chen,1990-01-01")
+    changes = as_parquet(CHANGES, change(1, "m3", "insert", day(2)))
     assert run("land", feeds) == 0
     assert run("silver", "--strict") == 1
     assert run("silver", "--by-watermark", "--run-at", "2024-01-01") == 0
-    assert run("merge", as_parquet(CHANGES, change(1, "m3", "insert", day(2)))) == 0
+    assert run("silver", "--from-quarantine") == 0
+    assert run("merge", changes, "--announce") == 0
+    assert run("history", changes) == 0
     assert run("correct", as_parquet(DELIVERIES, correction)) == 0
-    assert run("gold") == 0
+    assert run("gold", "--crosswalk", "--fuzzy") == 0
+
     assert values(warehouse.read(GOLD), "last_name") == ["Berg", "Chen"]
+    derived = {"golden_changes": 1, "member_history": 1, "member_id_crosswalk": 2, "fuzzy_members_golden": 2}
+    assert {name: warehouse.read(TABLES[name]).count() for name in derived} == derived
 
 
 def test_sql_sees_the_same_rows_after_a_compaction(warehouse, run, capsys):
