@@ -59,8 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a check failed or a strict load was refused."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+        sys.stdout.write("".join(f"{name:30}{purpose}\n" for name, purpose in purposes.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -79,7 +79,7 @@ def train_matcher(reviews: DataFrame, silver: DataFrame, model_path: str) -> Non
     # One obvious pair of each kind gives a sensible model even if the reviews have only one kind or none.
     obvious = [(*(0 for _ in SCALES), 1.0, 1), (*(len(scale) - 1 for scale in SCALES.values()), 0.0, 1)]
     examples = examples.union(small_frame(silver.sparkSession, obvious, examples.schema))
-    training = materialize(examples.coalesce(1)).withColumn("features", _features())
+    training = materialize(examples).withColumn("features", _features())
     learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50, tol=1e-4)
     learner.fit(training).save(model_path)
 

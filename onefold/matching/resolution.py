@@ -1,7 +1,7 @@
 """Resolve all of silver into people with a learned matcher.
 
-1. Rows with the same identity values form one profile. A profile that the matcher would not even
-   match with itself, such as the placeholder, identifies nobody, and its rows stay apart.
+1. Rows with the same identity values form one profile. A placeholder identifies nobody, and
+   neither does a profile that the matcher would not even match with itself. Their rows stay apart.
 2. Blocking keys propose candidate pairs of profiles.
 3. The matcher scores the candidates, and chains of confident matches become clusters.
 4. Golden records, lineage and a queue of doubtful cases are published together.
@@ -82,7 +82,7 @@ def resolve(
 
 def _identifying_profiles(rows: DataFrame, matcher: Matcher, merge_from: float) -> DataFrame:
     fields = rows.schema["record"].dataType.names
-    distinct = rows.select("id", "record.*").groupBy(fields).agg(F.min("id").alias("id"))
+    distinct = rows.select("id", "record.*").filter("NOT is_placeholder").groupBy(fields).agg(F.min("id").alias("id"))
     profiles = distinct.select("id", F.struct(*fields).alias("record"))
     against_itself = matcher.score(profiles.selectExpr("*", "record AS left", "record AS right"))
     return against_itself.filter(F.col("match_probability") >= merge_from).select("id", "record")

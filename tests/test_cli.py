@@ -74,8 +74,9 @@ def test_a_stream_stops_once_it_has_caught_up(warehouse, run, as_parquet):
 
 
 def test_train_and_resolve(warehouse, run, as_parquet, tmp_path, capsys):
-    store(warehouse, SILVER, staged(1), staged(2))
+    unidentified = [staged(row_id, last_name="Unknown", ssn_last4="0000") for row_id in (3, 4)]
+    store(warehouse, SILVER, staged(1), staged(2), *unidentified)
     review = {"review_id": 1, "left_id": 1, "right_id": 2, "is_match": True, "reviewed_at": day(1)}
     assert run("train", as_parquet(REVIEWS, review), str(tmp_path / "model")) == 0
     assert run("resolve", str(tmp_path / "model")) == 0
-    assert "Found 1 people" in capsys.readouterr().out
+    assert "Found 3 people; 2 cases" in capsys.readouterr().out

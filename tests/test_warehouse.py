@@ -89,7 +89,7 @@ def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, tmp_path
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert scratch_folder(spark, "table").startswith(shared)
+    assert Path(urlparse(scratch_folder(spark, "table")).path).is_relative_to(urlparse(shared).path)
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
