@@ -13,6 +13,7 @@ from onefold.functions.logic import bind
 SURPLUS_KEY = "_surplus"
 
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
+_OPEN_FIELD = r'(?:"[^"]*+")*+"[^"]*+\z'
 _NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _NEXT_FIELD = rf",({_FIELD})"
 
@@ -32,21 +33,31 @@ def split_fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1), unquoted)
 
 
-def record_payload(header: Column, values: Column) -> Column:
-    """A record as a JSON object keyed by its header.
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted value, so that the record goes on."""
+    return line.rlike(rf"\A(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}")
+
+
+def record_payload(header: Column, record: Column) -> Column:
+    """The text of a record as a JSON object, keyed by the names in its header.
 
     Fields that a short record lacks are null. A long record lists the rest under `SURPLUS_KEY`.
     """
+    width = F.array_size(header)
 
     def member(name: Column, value: Column) -> Column:
         alone = F.to_json(F.create_map(name, value))
         return F.btrim(alone, F.lit("{}"))
 
-    width = F.array_size(header)
-    beyond_header = F.array_size(values) - width
-    named = F.transform(header, lambda name, index: member(name, F.get(values, index)))
-    surplus = F.when(beyond_header > 0, member(F.lit(SURPLUS_KEY), F.slice(values, width + 1, beyond_header)))
-    return F.concat(F.lit("{"), F.concat_ws(",", named, surplus), F.lit("}"))
+    def payload(values: Column) -> Column:
+        beyond_header = F.array_size(values) - width
+        named = F.transform(header, lambda name, index: member(name, F.get(values, index)))
+        surplus = F.when(beyond_header > 0, member(F.lit(SURPLUS_KEY), F.slice(values, width + 1, beyond_header)))
+        by_member = F.concat(F.lit("{"), F.concat_ws(",", named, surplus), F.lit("}"))
+        is_a_map = (beyond_header == 0) & (F.array_size(F.array_distinct(header)) == width)
+        return F.when(is_a_map, F.to_json(F.map_from_arrays(header, values))).otherwise(by_member)
+
+    return bind(split_fields(record), payload)
 
 
 def file_payloads(body: Column) -> Column:
@@ -54,9 +65,10 @@ def file_payloads(body: Column) -> Column:
 
     def payloads(records: Column) -> Column:
         data = F.filter(records, lambda _, index: index > 0)
-        return F.transform(data, lambda values: record_payload(F.get(records, 0), values))
+        header = split_fields(F.get(records, 0))
+        return bind(header, lambda names: F.transform(data, lambda record: record_payload(names, record)))
 
-    return bind(F.transform(split_records(body), split_fields), payloads)
+    return bind(split_records(body), payloads)
 
 
 def payload_surplus(payload: Column) -> Column:

@@ -15,24 +15,51 @@ from onefold.functions.logic import bind
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Values nested deeper than this are still read, but as the parser reprints them.
-_VERBATIM_DEPTH = 16
-
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+
+# The first bracket, a run of strings, scalars and containers without nesting, or one bracket or comma.
+_TOKEN = rf'\A\s*+[\[{{]|(?:[^",\[\]{{}}]++|{_STRING}|{_FLAT_CONTAINER})++|[,\[\]{{}}]'
+_REPRINTED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+
+
+def _members(container: Column) -> Column:
+    """The text between the top-level commas of a valid array or object, however deeply it nests.
+
+    The text is split into tokens once. Its brackets, with the positions of the commas and brackets as
+    numbers between them, make a skeleton, in which the parser keeps the running depth in linear time.
+    """
 
+    def bone(token: Column, position: Column) -> Column:
+        number = position.cast("string")
+        return (
+            F.when(token == ",", F.concat(number, F.lit(",")))
+            .when((position == 0) | token.isin("[", "{"), F.concat(F.lit("["), number, F.lit(",")))
+            .when(token.isin("]", "}"), F.concat(number, F.lit("],")))
+        )
 
-def _container(depth: int) -> str:
-    deeper = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{deeper})*+[\]}}]'
+    def split(tokens: Column) -> Column:
+        def after(cuts: Column, index: Column) -> Column:
+            positions = F.sequence(cuts[index], cuts[index + 1] - 1)
+            own = F.transform(positions, lambda position: F.when(position > cuts[index], tokens[position]))
+            return F.btrim(F.array_join(own, ""), F.lit(" \t\r\n"))
 
+        def between(cuts: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.array_size(cuts) - 2), lambda index: after(cuts, index))
 
-_CONTAINER = _container(_VERBATIM_DEPTH)
-_NEXT_ELEMENT = rf'(?:\A\s*+\[|\G\s*+,)\s*+({_CONTAINER}|{_STRING}|[^\s,"\[\]{{}}]++)'
-_REPRINTED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
-_NEXT_TOP_LEVEL_NUMBER = (
-    rf'((?:\A\s*+\{{|\G(?!\A))(?:[^"\[{{:]++|{_STRING}|{_CONTAINER}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
-)
+        top_level = F.from_json(F.array_join(F.transform(tokens, bone), ""), ArrayType(StringType()))
+        numbers = F.filter(top_level, lambda item: ~item.startswith("["))
+        return F.array_remove(bind(numbers.cast("array<int>"), between), "")
+
+    return bind(F.regexp_extract_all(container, F.lit(_TOKEN), 0), split)
+
+
+def _with_values_as_strings(member: Column) -> Column:
+    """An object's member with any value but a string or null as a string of its text, without spacing."""
+    compact = F.regexp_replace(member, rf"({_STRING})|\s++", "$1")
+    key, value = (F.regexp_extract(compact, rf"(?s)\A({_STRING}:)(.*)", group) for group in (1, 2))
+    quoted = F.concat(key, F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"'))
+    return F.when(member.rlike(rf'\A{_STRING}\s*+:\s*+["n]'), member).otherwise(quoted)
 
 
 def _parse_strictly(text: Column, schema: DataType) -> Column:
@@ -56,8 +83,9 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
     Names are case-sensitive, the last of a repeated key wins, and absent keys and JSON nulls give
     null. A value that is no string stands as its JSON text, numbers exactly as written.
     """
-    numbers_quoted = F.regexp_replace(text, _NEXT_TOP_LEVEL_NUMBER, '$1"$2"')
-    exact = F.when(text.rlike(_REPRINTED_NUMBER), numbers_quoted).otherwise(text)
+    members = F.array_join(F.transform(_members(text), _with_values_as_strings), ",")
+    would_be_reprinted = text.rlike(_REPRINTED_NUMBER) & F.isnotnull(_parse_strictly(text, StructType()))
+    exact = F.when(would_be_reprinted, F.concat(F.lit("{"), members, F.lit("}"))).otherwise(text)
     schema = StructType([StructField(name, StringType()) for name in names])
     return _parse_strictly(exact, schema)
 
@@ -70,12 +98,7 @@ def object_keys(text: Column) -> Column:
 
 def array_elements(text: Column) -> Column:
     """The JSON text of each element, as written; null unless the text is one complete JSON array."""
-
-    def as_written(reprinted: Column) -> Column:
-        readings = F.array(F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT), 1), reprinted)
-        return F.get(F.filter(readings, lambda found: F.array_size(found) == F.array_size(reprinted)), 0)
-
-    return bind(_parse_strictly(text, ArrayType(StringType())), as_written)
+    return F.when(F.isnotnull(_parse_strictly(text, ArrayType(StringType()))), _members(text))
 
 
 def lines(text: Column) -> Column:

@@ -35,6 +35,7 @@ def nearest_golden_records(
     seekers = materialize(_in_blocks(strangers, "id", "name", looks_under))
 
     known = _in_blocks(gold, "golden_id", "known_name", "array(coalesce('=' || ssn_last4, 'none'), 'any')")
+    known = salted_join(known, materialize(seekers.select(_BLOCK).distinct()), _BLOCK, "left_semi")
     # Namesakes tie on similarity, so only the lowest few ids of a name can ever be ranked.
     known = top_per_key(known.distinct(), [*_BLOCK, "known_name"], ["golden_id"], count).drop("rank")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.pairs import in_mixed_groups
-from onefold.operators.skew import salted_join
+from onefold.operators.skew import Skew, salted_join
 from onefold.sources.scratch import materialize, materialize_counted
 
 
@@ -28,8 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     merges = []
     while remaining:
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges, remaining = materialize_counted(_contract(edges, merges[-1]))
+        both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, target)")
+        hubs = Skew(both_ways, ["target"])
+        merges.append(materialize(_choose_leaders(both_ways, hubs, seed=len(merges))))
+        moved = _follow(_follow(edges, "low", merges[-1], hubs), "high", merges[-1], hubs)
+        edges, remaining = materialize_counted(_distinct_edges(moved))
 
     # Going back from the last and smallest pass keeps each join as small as the graph was then.
     roots = merges.pop()
@@ -49,23 +52,17 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.filter("low < high").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(both_ways: DataFrame, hubs: Skew, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, target)")
     pointers = both_ways.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
-    two_steps = salted_join(pointers, pointers.toDF("target", "beyond"), ["target"], skewed_like=both_ways)
+    two_steps = salted_join(pointers, pointers.toDF("target", "beyond"), ["target"], skewed_like=hubs)
     leader = F.when(rank("target") < rank("beyond"), F.col("target")).otherwise(F.col("beyond"))
     return two_steps.select("node", leader.alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = _follow(_follow(edges, "low", leaders, skewed_like=edges), "high", leaders, skewed_like=edges)
-    return _distinct_edges(moved)
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame, skewed_like: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, skewed_like: DataFrame | Skew) -> DataFrame:
     """Replace the node in `column` by its leader, where it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
     joined = salted_join(rows, lookup, [column], "left", skewed_like)

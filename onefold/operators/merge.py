@@ -1,5 +1,6 @@
 """Compare a batch with a stored table: the building blocks of repeatable loads."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from onefold.operators.skew import narrowed_to, salted_join
 from onefold.session import fits_broadcast
+from onefold.sources.scratch import scratch_folder
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,3 +28,20 @@ def update_matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str], col
     joined = salted_join(stored, updates, keys, "left").withColumn("matched", F.isnotnull("_new"))
     taken = {name: F.when(F.col("matched"), F.col("_new")[name]).otherwise(F.col(name)) for name in columns}
     return joined.withColumns(taken).drop("_new")
+
+
+class BucketedLookup:
+    """A table of at most `size` rows, stored in folders by a hash of its `keys` for many small batches to look up."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int, bucket_rows: int = 500_000):
+        self.keys = list(keys)
+        self._buckets = max(math.ceil(size / bucket_rows), 1)
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(self._buckets)).alias("_bucket")
+        bucketed, folder = rows.select("*", self._bucket), scratch_folder(rows.sparkSession, "lookup")
+        bucketed.repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
+        self._stored = rows.sparkSession.read.schema(bucketed.schema).parquet(folder)
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """At least the rows with the keys of a stored batch. No other bucket is read."""
+        wanted = [0] if self._buckets == 1 else [row[0] for row in batch.select(self._bucket).distinct().collect()]
+        return narrowed_to(self._stored.filter(F.col("_bucket").isin(wanted)).drop("_bucket"), batch, self.keys)

@@ -1,21 +1,19 @@
 """Positions and ids for any number of rows, without sending them through one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.ranking import Order
-from onefold.session import shuffle_partitions, small_frame
-from onefold.sources.scratch import materialize
+from onefold.operators.windows import ordered_groups, running_sum
+from onefold.session import shuffle_partitions
+from onefold.sources.scratch import materialize, materialize_measured
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
-# The offsets of up to this many runs are broadcast. More are joined by a shuffle, one run at a time.
-_MAX_BROADCAST_RUNS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Numbered:
@@ -25,13 +23,14 @@ class Numbered:
     count: int
 
 
-def number_runs(
-    rows: DataFrame,
-    run_columns: Sequence[str],
-    name: str,
-    after: int = 0,
-    run_order: Callable[[tuple], object] = tuple,
-) -> Numbered:
+def offsets_of_runs(runs: DataFrame, order: Order) -> Numbered:
+    """Turn the `size` of each run of rows, such as a file, into the number of rows `before` it, and count them all."""
+    stored, total = materialize_measured(runs.withColumn("_sequence", F.lit(0)), F.sum("size"))
+    summed = ordered_groups(stored, ["_sequence"], order).with_columns(before=running_sum(F.col("size"))).rows
+    return Numbered(summed.withColumn("before", F.expr("before - size")).drop("_sequence", "size"), total or 0)
+
+
+def number_runs(rows: DataFrame, run_columns: Sequence[str], run_order: Order, name: str, after: int = 0) -> Numbered:
     """Number rows consecutively, given that each run of them reaches one task unbroken and in order.
 
     A run is a file split or a sorted range partition, so there are about as many runs as tasks.
@@ -39,26 +38,18 @@ def number_runs(
     Both steps read the written table, so a lost executor cannot change a number.
     """
     counted = materialize(rows.withColumn("_counter", F.monotonically_increasing_id()))
-    runs = counted.groupBy(*run_columns).agg(F.min("_counter"), F.count("*"))
-    extents = {tuple(run): (start, size) for *run, start, size in runs.collect()}
-
-    offsets, total = [], 0
-    for run in sorted(extents, key=run_order):
-        start, size = extents[run]
-        offsets.append((*run, after + total + 1 - start))
-        total += size
-
-    schema = runs.select(*run_columns, F.lit(0).cast("bigint").alias("_shift")).schema
-    shifts = small_frame(rows.sparkSession, offsets, schema)
-    shifted = counted.join(F.broadcast(shifts) if len(offsets) <= _MAX_BROADCAST_RUNS else shifts, list(run_columns))
-    numbered = shifted.withColumn(name, F.col("_counter") + F.col("_shift"))
-    return Numbered(numbered.drop(*run_columns, "_counter", "_shift"), total)
+    runs = counted.groupBy(*run_columns).agg(F.min("_counter").alias("start"), F.count("*").alias("size"))
+    offsets = offsets_of_runs(runs, run_order)
+    shifts = offsets.rows.select(*run_columns, (F.expr("before - start") + (after + 1)).alias("_shift"))
+    numbered = counted.join(shifts, list(run_columns)).withColumn(name, F.col("_counter") + F.col("_shift"))
+    return Numbered(numbered.drop("_counter", "_shift"), offsets.count)
 
 
 def number_in_order(rows: DataFrame, order: Order, name: str, after: int = 0) -> Numbered:
     """Number rows consecutively in the given order, starting at `after + 1`."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_runs(ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name, after)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    numbered = number_runs(ranges, ["_range"], ["_range"], name, after)
+    return Numbered(numbered.rows.drop("_range"), numbered.count)
 
 
 def with_new_ids(rows: DataFrame, name: str, after: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onefold.operators.reshape import stack_labelled
 from onefold.operators.skew import salted_join
 from onefold.sources.scratch import materialize
 
@@ -40,6 +41,18 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], values: t
     return lefts.join(tiled(right, values[1], *reversed(tiles)), [*keys, *tiles]).drop(*tiles)
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], values: tuple[str, str], tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """An inner join of two stored tables in which a key may be hot on both sides. `values` are as in `tiled_join`."""
+    sides = {"left_tiles": left.dropna(subset=list(keys)), "right_tiles": right.dropna(subset=list(keys))}
+    tiles = (F.ceil(F.count_if(F.col("side") == side) / tile_size).alias(side) for side in sides)
+    both = stack_labelled({side: rows.select(*keys) for side, rows in sides.items()}, "side")
+    large = materialize(both.groupBy(*keys).agg(*tiles).filter("left_tiles > 1 OR right_tiles > 1"))
+    sized = (salted_join(rows, large, keys, "left").fillna(1, list(sides)) for rows in sides.values())
+    return tiled_join(*sized, keys, values)
+
+
 def co_occurring(rows: DataFrame, group: str, value: str, tile_size: int = TILE_SIZE) -> DataFrame:
     """`group`, `left` and `right` for each two distinct values of a group, with `left` the lower.
 

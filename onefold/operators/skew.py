@@ -7,6 +7,7 @@ joins here meet a side that was just aggregated by the join key, so they salt ho
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ class HotKeys:
     key_schema: StructType
     pieces: DataFrame
 
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add `_pieces`, which is null unless the row's key is hot."""
-        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in self.key_schema.toNullable()))
+    def mark(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add `_pieces`, which is null unless the row's `keys` are hot."""
+        kinds = (field.dataType for field in self.key_schema.toNullable())
+        key_hash = F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, kinds, strict=True)))
         return rows.join(F.broadcast(self.pieces), key_hash == F.col("_hash"), "left").drop("_hash")
 
 
@@ -58,6 +60,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(key_columns.schema, small_frame(spark, hot, "_hash bigint, _pieces int")) if hot else None
 
 
+@dataclass(frozen=True)
+class Skew:
+    """The hot keys of some rows, for several joins to share. They are looked for once, if a join needs them."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    @cached_property
+    def hot_keys(self) -> HotKeys | None:
+        return find_hot_keys(self.rows, self.keys)
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large table cut down to the keys of a small batch. If their sizes are otherwise, the table as it is.
 
@@ -75,7 +89,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | Skew | None = None,
 ) -> DataFrame:
     """An equi-join for `rows` in which a few keys, or the null key, may hold most rows.
 
@@ -91,15 +105,16 @@ def salted_join(
         return rows.join(lookup, keys, how)
     if fits_broadcast(rows):
         return rows.join(lookup if how == "inner" else narrowed_to(lookup, rows, keys), keys, how)
-    hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
+    sampled = rows if skewed_like is None else skewed_like
+    hot = sampled.hot_keys if isinstance(sampled, Skew) else find_hot_keys(sampled, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
 
     # The partition id spreads identical copies too, and unlike a random number it survives a retry.
     dealt = F.pmod(F.hash(*rows.columns) % F.col("_pieces") + F.spark_partition_id(), F.col("_pieces"))
     copies = F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0)))
-    spread = hot.mark(rows).withColumn("_salt", F.coalesce(dealt, F.lit(0))).drop("_pieces")
-    copied = hot.mark(lookup).withColumn("_salt", F.explode(copies)).drop("_pieces")
+    spread = hot.mark(rows, keys).withColumn("_salt", F.coalesce(dealt, F.lit(0))).drop("_pieces")
+    copied = hot.mark(lookup, keys).withColumn("_salt", F.explode(copies)).drop("_pieces")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

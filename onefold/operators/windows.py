@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from onefold.operators.ranking import Order
 from onefold.operators.skew import find_hot_keys
+from onefold.session import fits_broadcast
 from onefold.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -39,6 +40,16 @@ def running_sum(value: Column) -> WindowFunction:
     )
 
 
+def running_max(value: Column) -> WindowFunction:
+    """The highest value in the rows before; null if they have none."""
+    return WindowFunction(
+        within_slice=lambda window: F.max(value).over(window.rowsBetween(_ALL_BEFORE, -1)),
+        summarise_slice=lambda place: F.max(value),
+        across_slices=lambda highest, window: F.max(highest).over(window.rowsBetween(_ALL_BEFORE, -1)),
+        combine=F.greatest,
+    )
+
+
 def previous(value: Column) -> WindowFunction:
     """The value in the row before; null in the first row. The value itself must not be null."""
     return WindowFunction(
@@ -117,11 +128,11 @@ class OrderedGroups:
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
     """Prepare rows for window functions. They are read more than once, so pass a scan or a stored table."""
     keys = list(keys)
-    hot = find_hot_keys(rows, keys)
+    hot = None if fits_broadcast(rows) else find_hot_keys(rows, keys)
     if hot is None:
         return OrderedGroups(rows.withColumn(_SLICE, F.lit(0)), keys, order, has_hot_groups=False)
 
-    marked = hot.mark(rows)
+    marked = hot.mark(rows, keys)
     ordinary = marked.filter(F.isnull("_pieces")).drop("_pieces").withColumn(_SLICE, F.lit(0))
     ranges = marked.filter(F.isnotnull("_pieces")).drop("_pieces").repartitionByRange(*keys, *order)
     # Range bounds come from a sample, so the slices are stored before anything relies on them.

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from onefold.model.feeds import FEEDS, Feed
 from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, LINEAGE, MEMBER_COLUMNS, SILVER
+from onefold.operators.pairs import many_to_many_join
 from onefold.operators.reshape import stack, stack_labelled
-from onefold.operators.skew import salted_join, without_partner
+from onefold.operators.skew import narrowed_to, salted_join, without_partner
 from onefold.plans.conform import from_feeds, with_raw_fields
 from onefold.plans.gold import with_link_count
 from onefold.sources.scratch import materialize
@@ -51,8 +52,9 @@ def look_up(requests: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFram
     requests = materialize(requests.select(IDENTIFIER).distinct())
     rows = silver.select(*IDENTIFIER, F.col("id").alias("staged_id"), "match_key")
     staged = materialize(salted_join(rows, requests, IDENTIFIER, "left_semi"))
+    records = narrowed_to(gold.select("match_key", *PERSON_COLUMNS), staged, ["match_key"])
     outcomes = {
-        "golden": salted_join(staged, gold.select("match_key", *PERSON_COLUMNS), ["match_key"]),
+        "golden": many_to_many_join(staged, records, ["match_key"], ("staged_id", "golden_id")),
         "staged_only": without_partner(staged, gold, ["match_key"]),
         "not_found": requests.join(staged.select(IDENTIFIER).distinct(), IDENTIFIER, "left_anti"),
     }
@@ -72,20 +74,21 @@ def audit_trail(tables: Snapshot, records: DataFrame | None = None, feeds: Seque
     landed = with_raw_fields(tables.read(BRONZE).filter(from_feeds(feeds)), feeds).select(
         "source_system", "raw.source_member_id", F.col("id").alias("bronze_id")
     )
-    origins = stack([staged, landed]).dropna(subset=IDENTIFIER)
+    origins = stack([staged.drop("match_key"), landed]).dropna(subset=IDENTIFIER)
     if records is not None:
         links = materialize(links)
         origins = salted_join(origins, links.select(IDENTIFIER).distinct(), IDENTIFIER, "left_semi")
     behind = origins.groupBy(*IDENTIFIER).agg(
         F.sort_array(F.collect_list("staged_id")).alias("staged_ids"),
         F.sort_array(F.collect_list("bronze_id")).alias("bronze_ids"),
-        F.collect_set("match_key").alias("staged_keys"),
     )
-    return salted_join(links, behind, IDENTIFIER, "left", skewed_like=lineage).selectExpr(
+    keyed = [*IDENTIFIER, "match_key"]
+    matching = narrowed_to(staged.select(keyed), links, keyed).distinct().withColumn("matches", F.lit(True))
+    return salted_join(links.join(matching, keyed, "left"), behind, IDENTIFIER, "left", skewed_like=lineage).selectExpr(
         "golden_id",
         "match_key",
         *IDENTIFIER,
         "coalesce(staged_ids, array()) AS staged_ids",
         "coalesce(bronze_ids, array()) AS bronze_ids",
-        "coalesce(array_contains(staged_keys, match_key), false) AS key_still_matches",
+        "matches IS TRUE AS key_still_matches",
     )

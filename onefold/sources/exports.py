@@ -1,104 +1,104 @@
 """Read a source's full export from files, as raw JSON payloads numbered in file order.
 
 An export is one file or a folder of parts whose names give their order. Values stay text and stay
-as written. Parts are read in parallel, and a part that is too large for one task is split further.
+as written, and every CSV part is read under its own header. Parts are read in parallel, and a part
+that is too large for one task is split further. Either way the same functions parse the records, so
+size decides only how the work is spread.
 """
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from onefold.functions import csv_text, json_text
-from onefold.operators.numbering import Numbered, number_runs
+from onefold.functions import csv_text
+from onefold.functions.logic import computed_once
+from onefold.operators.numbering import Numbered, number_in_order, number_runs, offsets_of_runs
+from onefold.operators.ranking import first_per_key
+from onefold.operators.skew import salted_join
 from onefold.sources import large_files
 
-# The session setting for the largest file that one task reads by itself, and its default per format.
-# A task streams through CSV, but holds a JSON array in memory.
+# The session setting for the largest file that one task holds in memory by itself.
 MAX_FILE_BYTES_SETTING = "spark.onefold.export.maxWholeFileBytes"
-DEFAULT_MAX_FILE_BYTES = {"csv": 1 << 30, "json": 64 << 20}
+DEFAULT_MAX_FILE_BYTES = 64 << 20
 
-_RAGGED = "_ragged_record"
-_SPLIT = ["_file", "_offset"]
+_POSITION = "source_row_number"
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, quoted_line_breaks: bool = True) -> Numbered:
-    """The export's records as `raw_payload`, with their position from 1 as `source_row_number`."""
-    if file_format == "csv":
-        if quoted_line_breaks and _has_oversized_file(spark, path, file_format):
-            return large_files.csv_records(_pieces(spark, path, large_files.CSV_SEPARATOR))
-        records = _csv_records(spark, path, quoted_line_breaks)
-    elif file_format == "json":
-        if _has_oversized_file(spark, path, file_format):
-            return large_files.json_elements(_pieces(spark, path, large_files.JSON_SEPARATOR))
-        records = _json_array_records(spark, path)
-    elif file_format == "jsonl":
-        records = _json_line_records(spark, path)
-    else:
+    """The export's records as `raw_payload`, with their position from 1 as `source_row_number`.
+
+    A JSON file that is not one complete array fails the read. A line of JSON Lines that is no object
+    lands too, and is quarantined later. The files must not change until the rows have been used.
+    """
+    if file_format == "jsonl":
+        export = _numbered_lines(spark, path, None, r"\S")
+    elif file_format == "csv" and not quoted_line_breaks:
+        export = _under_headers(_numbered_lines(spark, path, large_files.CSV_SEPARATOR, r"\A(?!\r?\z)"))
+    elif file_format not in ("csv", "json"):
         raise ValueError(f"Unknown export format {file_format!r}; expected csv, json or jsonl.")
-    return number_runs(records, _SPLIT, "source_row_number", run_order=_split_order)
+    elif _has_oversized_file(spark, path):
+        export = _from_pieces(spark, path, file_format)
+    else:
+        export = _from_whole_files(spark, path, _csv_file if file_format == "csv" else _json_file)
+    payload = csv_text.record_payload(F.col("header"), F.col("text")) if file_format == "csv" else F.col("text")
+    return Numbered(export.rows.select(payload.alias("raw_payload"), _POSITION), export.count)
 
 
-def _has_oversized_file(spark: SparkSession, path: str, file_format: str) -> bool:
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
     """Spark answers this from the file listing, without reading any content."""
-    limit = int(spark.conf.get(MAX_FILE_BYTES_SETTING, str(DEFAULT_MAX_FILE_BYTES[file_format])))
+    limit = int(spark.conf.get(MAX_FILE_BYTES_SETTING, str(DEFAULT_MAX_FILE_BYTES)))
     return not spark.read.format("binaryFile").load(path).filter(F.col("length") > limit).isEmpty()
 
 
-def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    cut = spark.read.text(path, lineSep=separator).select(F.col("value").alias("text"), *_split_columns())
-    return number_runs(cut.withColumn("file", F.col("_file")), _SPLIT, "piece", run_order=_split_order).rows
+def _read_text(spark: SparkSession, path: str, **options) -> DataFrame:
+    read = spark.read.text(path, **options).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    return read.toDF("text", "file", "offset")
 
 
-def _split_columns() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_offset")]
+def _file_order() -> list[Column]:
+    """Order file names with their numbers as numbers, so that `part-2` precedes `part-10`."""
+    padded = F.regexp_replace(F.regexp_replace("file", "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
+    return [padded, F.col("file")]
 
 
-def _split_order(split: tuple[str, int]) -> tuple:
-    """Order file names with their numbers as numbers, so that `part-2` precedes `part-10`."""
-    path, offset = split
-    pieces = re.split("([0-9]+)", path)
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)], path, offset
-
-
-def _csv_records(spark: SparkSession, path: str, quoted_line_breaks: bool) -> DataFrame:
-    """Records keyed by the export's header. A part with another header fails the read."""
-    line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").filter(~line.isin("", "\r"))
-    first_line = lines.select(csv_text.split_fields(F.rtrim(line, F.lit("\r"))), line.endswith("\r")).first()
-    if first_line is None:
-        return lines.select(line.alias("raw_payload"), *_split_columns())
-    header, ends_in_crlf = first_line
-
-    options = {"header": True, "escape": '"', "enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED}
-    if quoted_line_breaks:
-        # Left to detect the line ending by itself, Spark turns a CRLF inside a value into LF.
-        options |= {"multiLine": True, "lineSep": "\r\n" if ends_in_crlf else "\n"}
-    schema = StructType([StructField(name, StringType()) for name in [*header, _RAGGED]])
-    slots = [f"_field{index}" for index in range(len(header))]
-    parsed = spark.read.csv(path, schema, **options).select("*", *_split_columns()).toDF(*slots, _RAGGED, *_SPLIT)
-
-    # Spark reads both an empty and a missing field as null, and drops surplus ones. It hands over
-    # the text of any record with too few or too many fields, so only those are split again.
-    regular = json_text.to_object({name: F.coalesce(slot, F.lit("")) for name, slot in zip(header, slots)})
-    ragged = F.transform(
-        F.transform(csv_text.split_records(F.col(_RAGGED)), csv_text.split_fields),
-        lambda values: csv_text.record_payload(F.lit(header), values),
-    )
-    both = parsed.select(regular.alias("regular"), F.explode_outer(ragged).alias("ragged"), *_SPLIT)
-    return both.select(F.coalesce("ragged", "regular").alias("raw_payload"), *_SPLIT)
-
-
-def _json_array_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each element of each file. A file that is not one complete array fails the read."""
-    files = spark.read.text(path, wholetext=True).select("value", *_split_columns())
-    refusal = large_files.refuse("Not one complete JSON array", "_file")
-    elements = F.coalesce(json_text.array_elements(F.col("value")), refusal)
-    return files.select(F.explode(elements).alias("raw_payload"), *_SPLIT)
-
-
-def _json_line_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each line that is not blank. One that is no JSON object lands too and is quarantined later."""
-    lines = spark.read.text(path).select(F.col("value").alias("raw_payload"), *_split_columns())
-    return lines.filter(F.col("raw_payload").rlike(r"\S"))
+def _from_whole_files(spark: SparkSession, path: str, split: Callable[[DataFrame], DataFrame]) -> Numbered:
+    """Only count each file's records for now. They are not stored, and not read again unless they are used."""
+    files = _read_text(spark, path, wholetext=True)
+    text = F.when(F.col("text").startswith("\ufeff"), F.substr("text", F.lit(2))).otherwise(F.col("text"))
+    files = files.select("file", text.alias("text"))
+    offsets = offsets_of_runs(split(files).select("file", F.size("records").alias("size")), _file_order())
+    records = split(files.join(offsets.rows, "file")).select("*", F.posexplode("records").alias("index", "text"))
+    return Numbered(records.withColumn(_POSITION, F.col("before") + F.col("index") + 1), offsets.count)
+
+
+def _csv_file(files: DataFrame) -> DataFrame:
+    split = files.withColumn("text", computed_once(large_files.csv_records_in(F.col("text"))))
+    records = F.filter("text", lambda _, index: index > 0)
+    return split.withColumns({"header": csv_text.split_fields(F.get("text", 0)), "records": records}).drop("text")
+
+
+def _json_file(files: DataFrame) -> DataFrame:
+    return files.withColumn("records", computed_once(large_files.json_elements_in(F.col("text")))).drop("text")
+
+
+def _numbered_lines(spark: SparkSession, path: str, separator: str | None, wanted: str) -> Numbered:
+    lines = _read_text(spark, path, lineSep=separator).filter(F.col("text").rlike(wanted))
+    lines = lines.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    return number_runs(lines, ["file", "offset"], [*_file_order(), "offset"], _POSITION)
+
+
+def _from_pieces(spark: SparkSession, path: str, file_format: str) -> Numbered:
+    records = (large_files.csv_records if file_format == "csv" else large_files.json_elements)(spark, path)
+    numbered = number_in_order(records, [*_file_order(), "piece", "index"], _POSITION)
+    return _under_headers(numbered) if file_format == "csv" else numbered
+
+
+def _under_headers(records: Numbered) -> Numbered:
+    """Make each file's first record the `header` of its others, and close the gaps that this leaves in the numbers."""
+    firsts = first_per_key(records.rows, ["file"], [_POSITION], [_POSITION, "text"])
+    headers = firsts.select("file", _POSITION, csv_text.split_fields(F.col("text"))).toDF("file", "start", "header")
+    headers = number_in_order(headers, ["start"], "headers_so_far")
+    data = salted_join(records.rows, headers.rows, ["file"]).filter(F.col(_POSITION) > F.col("start"))
+    renumbered = data.withColumn(_POSITION, F.col(_POSITION) - F.col("headers_so_far"))
+    return Numbered(renumbered, records.count - headers.count)

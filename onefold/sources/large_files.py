@@ -1,96 +1,118 @@
 """Read a CSV or JSON file that is too large for one task.
 
 Spark can split a text file at a separator, but a line break or a brace may also stand inside a
-value. So the file is cut at every separator, running counts of quotes and brackets tell which cuts
-fell inside a record, and the pieces around those cuts are joined again.
+value. So the file is cut at every separator, running counts tell which cuts fell inside a record,
+and the pieces around those cuts are joined again. Each such stretch is then parsed like a small file.
 
-Both readers take the stored pieces: `file`, `piece` (its number in file order) and `text`.
+Both readers return each record's `file` and `text`, with `piece` and `index` to order it in the file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.functions import csv_text, json_text
-from onefold.operators.numbering import Numbered, number_in_order
-from onefold.operators.ranking import first_per_key
-from onefold.operators.skew import salted_join
-from onefold.operators.windows import OrderedGroups, ordered_groups, running_sum, whole_group
-from onefold.sources.scratch import materialize
+from onefold.operators.windows import OrderedGroups, ordered_groups, running_max, running_sum, whole_group
 
 CSV_SEPARATOR = "\n"
 JSON_SEPARATOR = "{"
 
 
-def refuse(complaint: str, file: str) -> Column:
-    """Fail the read, naming the file."""
-    return F.raise_error(F.concat(F.lit(f"{complaint}: "), F.col(file)))
+def csv_records_in(text: Column) -> Column:
+    """The records of a text that starts with one. Its first character is data, even if it is a byte order mark."""
+    return csv_text.split_records(F.concat(F.lit(CSV_SEPARATOR), text, F.lit(CSV_SEPARATOR)))
 
 
-def csv_records(pieces: DataFrame) -> Numbered:
-    """Records keyed by their file's header. A quote outside a quoted value fails the read."""
-    quotes = _count("text", '"')
-    lines = ordered_groups(pieces, ["file"], ["piece"]).with_columns(quotes_so_far=running_sum(quotes))
-    rejoined = _rejoin(lines, (F.col("quotes_so_far") - quotes) % 2 == 0, F.concat("text", F.lit(CSV_SEPARATOR)))
+def json_elements_in(text: Column) -> Column:
+    """The elements of an array. Any other text fails the read, naming the row's `file`."""
+    refusal = F.raise_error(F.concat(F.lit("Not one complete JSON array: "), "file"))
+    return F.coalesce(json_text.array_elements(text), refusal)
 
-    # The empty line in front keeps a value's first character from being taken for a byte order mark.
-    within = csv_text.split_records(F.concat(F.lit(CSV_SEPARATOR), "text"))
-    found = rejoined.select("file", "piece", F.posexplode(within).alias("index", "text"))
-    values = F.when(F.col("index") == 0, csv_text.split_fields(F.col("text"))).otherwise(refuse("Stray quote", "file"))
-    records = materialize(found.select("file", "piece", values.alias("values")))
-    headers = first_per_key(records, ["file"], ["piece"], ["piece", "values"]).toDF("file", "header_piece", "header")
-    data = salted_join(records, materialize(headers), ["file"]).filter("piece > header_piece")
-    payload = csv_text.record_payload(F.col("header"), F.col("values"))
-    return _numbered(data.withColumn("raw_payload", payload), ["piece"])
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of each file, its header included.
 
-def json_elements(pieces: DataFrame) -> Numbered:
-    """The elements of each file's array. A file that is not one complete array fails the read."""
-    piece = F.col("piece")
-    opens_file, ends_file = piece == F.col("first_piece"), piece == F.col("last_piece")
-    text = F.concat(F.when(opens_file, "").otherwise(JSON_SEPARATOR), "text")
+    Whether a line ends inside a quoted value may depend on whether it began in one. So a line either
+    keeps that state, flips it or sets it, and the state is the last setting, flipped as often as since.
+    """
+    if_outside, if_inside = (csv_text.ends_in_quotes(F.concat(F.lit(lead), "text")) for lead in ("", '"'))
+    lines = _pieces(spark, path, CSV_SEPARATOR).withColumns(
+        {
+            "flips": (if_outside & ~if_inside).cast("int"),
+            "sets": F.when(if_outside == if_inside, if_outside.cast("int")),
+            "quoted": F.col("text").contains('"'),
+        }
+    )
+    piece, flips_so_far = F.col("piece"), F.col("flips_so_far")
+    setting = F.when(F.isnotnull("sets"), F.struct(piece, (F.col("sets") + flips_so_far).alias("state")))
+    last_quoted = whole_group(F.max, F.when(F.col("quoted"), piece))
+    tracked = (
+        ordered_groups(lines, ["file"], ["piece"])
+        .with_columns(flips_so_far=running_sum(F.col("flips")), last_quoted=last_quoted)
+        .with_columns(last_setting=running_max(setting))
+    )
+    inside = (F.coalesce("last_setting.state", F.lit(0)) + flips_so_far - F.col("flips")) % 2 == 1
+    # A quote that is never closed is an ordinary character.
+    rejoined = _rejoin(tracked, ~inside | (piece > F.col("last_quoted")), F.col("text"), CSV_SEPARATOR)
+    return rejoined.select("file", "piece", F.posexplode(csv_records_in(F.col("text"))).alias("index", "text"))
+
+
+def json_elements(spark: SparkSession, path: str) -> DataFrame:
+    """The elements of each file's array."""
+    unescaped = F.regexp_replace("text", r"\\.", "")
+
+    def depth_change(lead: str) -> Column:
+        syntax = F.regexp_replace(F.concat(F.lit(lead), unescaped), r'"[^"]*+"?', "")
+        return _count(syntax, "[{") - _count(syntax, "]}")
 
-    def unescaped(json: Column | str) -> Column:
-        return F.regexp_replace(json, r"\\.", "")
+    measures = {"quotes": _count(unescaped, '"'), "bytes": F.octet_length("text") + 1}
+    changes = {"if_outside": depth_change(JSON_SEPARATOR), "if_inside": depth_change('"')}
+    pieces = _pieces(spark, path, JSON_SEPARATOR).withColumns(measures | changes)
 
-    quotes = _count(unescaped("text"), '"')
-    in_string = (F.col("quotes_so_far") - quotes) % 2 == 1
-    syntax = F.regexp_replace(F.concat(F.when(in_string, '"').otherwise(""), unescaped(text)), r'"[^"]*+"?', "")
-    deepens = _count(syntax, "[{") - _count(syntax, "]}")
-    counted = (
+    piece = F.col("piece")
+    opens_file, ends_file = piece == F.col("first_piece"), piece == F.col("last_piece")
+    in_string = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
+    deepens = F.when(in_string, F.col("if_inside")).otherwise(F.col("if_outside")) - opens_file.cast("int")
+    tracked = (
         ordered_groups(pieces, ["file"], ["piece"])
         .with_columns(
             first_piece=whole_group(F.min, piece),
             last_piece=whole_group(F.max, piece),
-            quotes_so_far=running_sum(quotes),
+            all_bytes=whole_group(F.sum, F.col("bytes")),
+            quotes_so_far=running_sum(F.col("quotes")),
         )
         .with_columns(depth=running_sum(deepens))
     )
+    # The reader drops a separator at the very end and a byte order mark. Only the file's size tells of them.
+    lost_separator = ends_file & (F.col("file_size") - F.col("all_bytes")).isin(0, 3)
+    text = F.concat_ws("", F.when(~opens_file, JSON_SEPARATOR), "text", F.when(lost_separator, JSON_SEPARATOR))
     opens_element = ~in_string & (F.col("depth") - deepens == 1)
-    rejoined = _rejoin(counted, opens_element, text, opens_file=F.max(opens_file), ends_file=F.max(ends_file))
+    rejoined = _rejoin(tracked, opens_element, text, "", opens_file=F.max(opens_file), ends_file=F.max(ends_file))
 
-    # Each stretch is completed to an array of its own, with a null in place of the object that follows it.
-    array = F.expr("concat(if(opens_file, '', '['), text, if(ends_file, '', 'null]'))")
-    elements = F.coalesce(json_text.array_elements(array), refuse("Not one complete JSON array", "file"))
+    # Each stretch is completed to an array of its own, with an empty object in place of the one that follows it.
+    array = F.expr("concat(if(opens_file, '', '['), text, if(ends_file, '', '{}]'))")
     own = F.expr("slice(elements, 1, size(elements) - if(ends_file, 0, 1))")
-    records = rejoined.withColumn("elements", elements).select("piece", F.posexplode(own).alias("index", "raw_payload"))
-    return _numbered(records, ["piece", "index"])
+    parsed = rejoined.withColumn("elements", json_elements_in(array))
+    return parsed.select("file", "piece", F.posexplode(own).alias("index", "text"))
+
+
+def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    in_file_order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    columns = ["value", "_metadata.file_path", "_metadata.file_size", in_file_order]
+    return spark.read.text(path, lineSep=separator).select(columns).toDF("text", "file", "file_size", "piece")
 
 
 def _count(text: Column | str, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def _rejoin(pieces: OrderedGroups, starts_anew: Column, text: Column, **aggregates: Column) -> DataFrame:
-    """Each piece that starts anew with the pieces that continue it, as one `text` under its `piece` number."""
+def _rejoin(
+    pieces: OrderedGroups, starts_anew: Column, text: Column, separator: str, **aggregates: Column
+) -> DataFrame:
+    """Each piece that starts anew with the pieces that continue it, as one `text` under its `piece`."""
     stretches = pieces.with_columns(stretch=running_sum(starts_anew.cast("int"))).rows
     in_order = F.sort_array(F.collect_list(F.struct("piece", text.alias("text"))))
     return stretches.groupBy("file", "stretch").agg(
         F.min("piece").alias("piece"),
-        F.array_join(in_order["text"], "").alias("text"),
+        F.array_join(in_order["text"], separator).alias("text"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-
-
-def _numbered(records: DataFrame, order: list[str]) -> Numbered:
-    numbered = number_in_order(records.select(*order, "raw_payload"), order, "source_row_number")
-    return Numbered(numbered.rows.drop(*order), numbered.count)

@@ -4,12 +4,12 @@ A written table outlives the executors that made it, cuts the plan behind it and
 true size, so that Spark broadcasts it only if it is small.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +40,8 @@ def _application_folder(spark: SparkSession) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="onefold-"))
-        root = context.getCheckpointDir()
+        # A local session is one process, and Spark removes this folder of its own when the session stops.
+        root = f"file:{SparkFiles.getRootDirectory()}"
     return f"{root.rstrip('/')}/onefold-{context.applicationId}"
 
 

@@ -51,7 +51,10 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = Path(os.environ.get("TEST_DATA_DIR", "")) / "sf0.01"
+    if "TEST_DATA_DIR" not in os.environ or not folder.is_dir():
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # The columns in which a query may choose its own values, so that its statement can leave them out.
-FREE_COLUMNS = {"id", "golden_id", "raw_payload", "failure_sample"}
+FREE_COLUMNS = {"id", "golden_id", "new_golden_id", "raw_payload", "failure_sample"}
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

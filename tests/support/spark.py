@@ -2,8 +2,8 @@
 
 import io
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from threading import Lock
 from unittest.mock import patch
 
@@ -37,18 +37,22 @@ def assert_scalable(rows: DataFrame) -> None:
 
 
 @contextmanager
-def only_scalable_writes() -> Iterator[None]:
-    """Check the plan behind every table that the block writes, scratch tables included."""
+def before_each_write(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Look at the rows behind every table that the block writes, scratch tables included."""
     write = DataFrameWriter.parquet
 
-    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
-        assert_scalable(writer._df)
+    def inspected_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        inspect(writer._df)
         write(writer, *arguments, **options)
 
-    with patch.object(DataFrameWriter, "parquet", checked_write):
+    with patch.object(DataFrameWriter, "parquet", inspected_write):
         yield
 
 
+def only_scalable_writes() -> AbstractContextManager:
+    return before_each_write(assert_scalable)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The part of all rows that the fullest task of the last stage produces."""
     tasks = rows.select(F.spark_partition_id().alias("_task"), "*").toPandas()["_task"]

@@ -1,6 +1,7 @@
 """Exact round trips through export files, however they are cut. Values and broken files are made up."""
 
 import csv
+import io
 import json
 import random
 
@@ -86,24 +87,44 @@ def test_an_export_may_hold_no_records(spark, tmp_path, either_way, file_format,
     assert payloads(spark, tmp_path / "export", file_format) == []
 
 
-@pytest.mark.parametrize("body", ['[{"a": 1}, {"a": 2}', '[{"a": 1} {"a": 2}]', '{"a": 1}', '[{"a": 1}] [{}]'])
+@pytest.mark.parametrize("body", ['[{"a": 1}, {"a": 2}', '[{"a": 1} {"a": 2}]', '{"a": 1}', '[{"a": 1}] [{}]', "[1]{"])
 def test_a_broken_array_fails_the_read(spark, tmp_path, either_way, body):
     (tmp_path / "broken.json").write_text(body)
     with pytest.raises(Exception, match="Not one complete JSON array.*broken.json"):
         payloads(spark, tmp_path, "json")
 
 
-def test_a_stray_quote_in_a_split_file_fails_the_read(spark, tmp_path):
-    (tmp_path / "broken.csv").write_text('a,b\n5" tall,1\nx,2\n')
-    with settings(spark, {MAX_FILE_BYTES_SETTING: "0"}), pytest.raises(Exception, match="Stray quote.*broken.csv"):
-        payloads(spark, tmp_path, "csv")
+def test_irregular_csv_has_one_outcome_at_any_size(spark, tmp_path, either_way):
+    parts = {
+        'a,b\nO"Neil,1\nx,"2\n3"\n': [{"a": 'O"Neil', "b": "1"}, {"a": "x", "b": "2\n3"}],
+        "a,b\n1,X\r\n2,Y\r\n": [{"a": "1", "b": "X"}, {"a": "2", "b": "Y"}],
+        "b,a\n2,1\n": [{"a": "1", "b": "2"}],
+        'a,b\n1,"open\n2,3': [{"a": "1", "b": "open"}, {"a": "2", "b": "3"}],
+    }
+    for number, body in enumerate(parts):
+        (tmp_path / f"part-{number}.csv").write_text(body, newline="")
+    assert payloads(spark, tmp_path, "csv") == [row for rows in parts.values() for row in rows]
 
 
-def test_a_part_with_another_header_fails_the_read(spark, tmp_path):
-    (tmp_path / "part-1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "part-2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        payloads(spark, tmp_path, "csv")
+def test_random_csv_is_cut_into_the_records_that_python_finds(spark, tmp_path, either_way):
+    chance = random.Random(1)
+    body = "first\n" + "".join(chance.choices(["a", "b", ",", '"', '"', "\n", "\r\n"], k=6000)) + 'a"a\n'
+    (tmp_path / "export.csv").write_text(body, newline="")
+    expected = [row for row in csv.reader(io.StringIO(body, newline="")) if row][1:]
+    found = [[payload["first"], *payload.get("_surplus", [])] for payload in payloads(spark, tmp_path, "csv")]
+
+    # Parsers differ in which quotes they keep in a value that goes on after its closing quote.
+    def unquoted(rows: list[list[str]]) -> list[list[str]]:
+        return [[value.replace('"', "") for value in row] for row in rows]
+
+    assert unquoted(found) == unquoted(expected)
+
+
+def test_a_deep_element_leaves_the_others_as_written(spark, tmp_path, either_way):
+    elements = ['{"id": 1.50}', '"s"', "null", '{"a": [' * 100 + "1e3" + "]}" * 100]
+    (tmp_path / "export.json").write_text(f"﻿[{', '.join(elements)}]", encoding="utf-8")
+    export = read_export(spark, str(tmp_path), "json")
+    assert values(export.rows, "source_row_number", "raw_payload") == list(enumerate(elements, start=1))
 
 
 def test_an_unknown_format_is_refused(spark, tmp_path):

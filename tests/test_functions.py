@@ -117,6 +117,12 @@ def test_numbers_stay_as_written(check):
     check(lambda payload: json_text.object_fields(payload, ["note", "a"]), cases, tuple)
 
 
+def test_numbers_stay_as_written_beside_and_inside_deep_nesting(check):
+    deep = "[" * 100 + "2.50" + "]" * 100
+    cases = {f'{{"deep": {deep}, "a": {number}}}': (deep, number) for number in ["1.50", "1e3"]}
+    check(lambda payload: json_text.object_fields(payload, ["deep", "a"]), cases, tuple)
+
+
 def test_keys_are_distinct_sorted_and_top_level(check):
     check(json_text.object_keys, {'{"b": null, "B": {"c": 1}, "b": 2}': ["B", "b"], "{}": [], "{} x": None, "[]": None})
 
