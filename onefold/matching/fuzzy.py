@@ -6,7 +6,7 @@ Spellings are compared once each, however many rows carry them, and rows are joi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onefold.matching.records import comparable, full_name
+from onefold.matching.records import comparable
 from onefold.operators.edit_join import WithinEdits, edit_distance_join
 from onefold.operators.pairs import co_occurring, in_mixed_groups
 from onefold.operators.similarity import similar_texts

@@ -2,7 +2,7 @@
 
 1. Rows with the same identity values form one profile. A placeholder identifies nobody, and
    neither does a profile that the matcher would not even match with itself. Their rows stay apart.
-2. Blocking keys propose candidate pairs of profiles.
+2. All profiles that share a blocking key are candidate pairs, however many share it.
 3. The matcher scores the candidates, and chains of confident matches become clusters.
 4. Golden records, lineage and a queue of doubtful cases are published together.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from onefold.matching.classifier import Matcher, compared_record
 from onefold.matching.clustering import ClusterTables, with_cluster_id
-from onefold.matching.records import IDENTITY_COLUMNS, with_both_records
+from onefold.matching.records import with_both_records
 from onefold.matching.reviews import confusion_counts, verdicts
 from onefold.model.schema import Field, Table
 from onefold.model.tables import SILVER
@@ -64,7 +64,8 @@ def resolve(
     """Rebuild the resolved golden records, their lineage and the review queue from silver."""
     probability = F.col("match_probability")
     with warehouse.transaction() as tables:
-        rows = tables.read(SILVER).drop("match_key", "bronze_id").withColumn("record", compared_record())
+        silver = tables.read(SILVER)
+        rows = silver.select("id", compared_record().alias("record"))
         profiles = materialize(_identifying_profiles(rows, matcher, merge_from))
         plausible, anchored = run_together(
             warehouse.spark,
@@ -72,10 +73,10 @@ def resolve(
             lambda: materialize(_anchored(rows, profiles)),
         )
         matches = plausible.filter(probability >= merge_from).select("left_id", "right_id")
-        clustered = materialize(with_cluster_id(anchored, matches))
+        clustered = with_cluster_id(anchored, matches)
         run_together(
             warehouse.spark,
-            lambda: RESOLVED.publish(tables, clustered),
+            lambda: RESOLVED.publish(tables, silver.join(clustered, "id")),
             lambda: tables.replace(REVIEW_QUEUE, _review_queue(clustered, plausible.filter(probability < merge_from))),
         )
 
@@ -89,13 +90,12 @@ def _identifying_profiles(rows: DataFrame, matcher: Matcher, merge_from: float)
 
 
 def _scored_candidates(profiles: DataFrame, matcher: Matcher) -> DataFrame:
-    parts = profiles.selectExpr("id", "record.*", *_DERIVED_PARTS)
-    pairs = materialize(candidate_pairs(parts, BLOCKING_KEYS, IDENTITY_COLUMNS))
-    return matcher.score(with_both_records(pairs, profiles, F.col("record"))).drop("left", "right")
+    parts = profiles.selectExpr("id", "record", "record.*", *_DERIVED_PARTS)
+    return matcher.score(candidate_pairs(parts, BLOCKING_KEYS, "record")).drop("left", "right")
 
 
 def _anchored(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each row with its profile's id as `anchor`, or with its own if it is not `identified`."""
+    """Each row's `id` with its profile's as `anchor`, or with its own if it is not `identified`."""
     # With a hash as its first key, the join sorts numbers and rarely has to compare whole records.
     keys, hashed = ["hash", "record"], {"hash": F.xxhash64("record")}
     anchors = profiles.withColumnRenamed("id", "anchor")

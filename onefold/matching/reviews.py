@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from onefold.matching.records import comparable_record, with_both_records
 from onefold.operators.components import connected_components
 from onefold.operators.ranking import first_per_key, highest_first, newest_first
+from onefold.operators.skew import without_partner
 from onefold.sources.scratch import materialize
 
 # The match key and its rivals, each with the columns in which two rows must agree.
@@ -25,6 +26,11 @@ def unordered_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.filter("left_id <> right_id").withColumns(ends)
 
 
+def unseen_pairs(reviews: DataFrame, seen: DataFrame) -> DataFrame:
+    """The reviews of pairs that no review in `seen` is about, in either order."""
+    return without_partner(unordered_pairs(reviews), unordered_pairs(seen), ["left_id", "right_id"])
+
+
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each pair's latest decided review: `left_id`, `right_id`, `review_id` and `is_match`. It is stored."""
     decided = unordered_pairs(reviews).filter("is_match IS NOT NULL")

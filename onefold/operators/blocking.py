@@ -1,54 +1,44 @@
-"""Propose the pairs of rows that are worth comparing, however unevenly their values are spread.
+"""Propose every pair of rows that share a blocking key, however unevenly the keys' values are spread.
 
-Rows that agree in all columns of a key form a block. A crowded block is neither compared pair by
-pair nor cut short: each of its rows is paired with its lowest one, and all of them are blocked
-again on longer keys, until the blocks are small (McNeill, Kardes and Borthwick, "Dynamic record
-blocking", 2012). Two rows that share a key are thus a pair whenever few others share all they do.
+Rows that agree in all columns of a key form a block. A large block is dealt into tiles that meet two
+at a time, so no task holds all of it. The pairs come out of that join with both their records and
+are never shuffled, which lets a caller score them and store only the few that matter.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onefold.operators.reshape import stack
+from onefold.functions.logic import all_of
+from onefold.operators.pairs import TILE_SIZE, tiled_join
 from onefold.operators.skew import salted_join
-from onefold.sources.scratch import materialize, materialize_measured
-
-# A block with more rows than this is split.
-CROWDED_BLOCK = 16
+from onefold.sources.scratch import materialize
 
 
 def candidate_pairs(
-    rows: DataFrame, keys: Iterable[Collection[str]], further_columns: Sequence[str], crowded_block: int = CROWDED_BLOCK
+    rows: DataFrame, keys: Iterable[Collection[str]], record: str, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Distinct pairs of `left_id` and a higher `right_id`, from stored `rows` with a unique `id`.
+    """Each two rows that share a key, once: `left_id`, a higher `right_id`, and the `record` as `left` and `right`.
 
-    Keys grow by one of the `further_columns` at a time. A null agrees with nothing.
+    `rows` must be stored and have a unique `id`. A null agrees with nothing.
     """
-    keys, found = {frozenset(key) for key in keys}, []
-    is_crowded = F.col("size") > crowded_block
-    while keys:
-        members = _members(rows, keys)
-        blocks = members.groupBy("block").agg(F.count("*").alias("size"), F.min("id").alias("lowest"))
-        blocks, any_crowded = materialize_measured(blocks.filter("size > 1"), F.bool_or(is_crowded))
-        shared = materialize(salted_join(members, blocks, ["block"]))
-
-        small = shared.filter(~is_crowded).select("block", "id")
-        found.append(small.toDF("block", "left_id").join(small.toDF("block", "right_id"), "block").drop("block"))
-        if not any_crowded:
-            break
-        crowded = shared.filter(is_crowded)
-        found.append(crowded.selectExpr("lowest AS left_id", "id AS right_id"))
-        rows = materialize(rows.join(crowded, "id", "left_semi"))
-        keys = {key | {column} for key in keys for column in further_columns if column not in key}
-    return stack(found).filter("left_id < right_id").distinct()
-
-
-def _members(rows: DataFrame, keys: Iterable[Collection[str]]) -> DataFrame:
-    """Each row's `id` with each of its blocks. A hash collision between blocks only proposes a pair too many."""
-    blocks = (
-        F.expr(f"if({' OR '.join(f'{column} IS NULL' for column in key)}, NULL, xxhash64({number}, {', '.join(key)}))")
-        for number, key in enumerate(sorted(map(sorted, keys)))
-    )
-    return rows.select("id", F.explode(F.array(*blocks)).alias("block")).dropna()
+    blocked = rows.select("id", record, _blocks(keys).alias("blocks"))
+    members = blocked.select("*", F.posexplode("blocks").alias("place", "block"))
+    members = members.select("block", "id", record, F.slice("blocks", 1, F.col("place")).alias("earlier"))
+    shared = materialize(salted_join(members, members.groupBy("block").count().filter("count > 1"), ["block"]))
+    tiles = F.ceil(F.col("count") / tile_size)
+
+    def side(name: str) -> DataFrame:
+        sized = shared.select(*members.columns, tiles, tiles)
+        return sized.toDF("block", f"{name}_id", name, f"{name}_earlier", "left_tiles", "right_tiles")
+
+    pairs = tiled_join(side("left"), side("right"), ["block"], ("left_id", "right_id"))
+    in_first_shared_block = pairs.filter("left_id < right_id AND NOT arrays_overlap(left_earlier, right_earlier)")
+    return in_first_shared_block.select("left_id", "right_id", "left", "right")
+
+
+def _blocks(keys: Iterable[Collection[str]]) -> Column:
+    """The hashes of a row's blocks, in the order of the keys. A collision only proposes a pair too many."""
+    hashes = (F.when(all_of(map(F.isnotnull, key)), F.xxhash64(F.lit(number), *key)) for number, key in enumerate(keys))
+    return F.array_compact(F.array(*hashes))

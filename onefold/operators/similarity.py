@@ -2,15 +2,18 @@
 
 In each band, a text's signature is its few trigrams with the lowest hashes (a bottom-k sketch; see
 Broder, "On the resemblance and containment of documents", 1997). Texts that share a signature are
-candidates, and each candidate is verified exactly. A pair can be missed but never wrongly reported.
+candidates, and each candidate is verified exactly. A pair can be missed but never wrongly reported,
+and whether it is missed depends on its two texts alone.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onefold.functions.logic import computed_once
+from onefold.functions.logic import bind, computed_once
+from onefold.operators.pairs import many_to_many_join
 from onefold.operators.skew import salted_join
 from onefold.session import shuffle_partitions
 from onefold.sources.scratch import materialize, materialize_measured
@@ -18,102 +21,128 @@ from onefold.sources.scratch import materialize, materialize_measured
 # Texts that share a signature with more than this many others are narrowed down by their rarest trigrams.
 CROWDED_BUCKET = 64
 
-# The number of bands is chosen for pairs with this many trigrams between them. Larger pairs are missed less.
-_SMALL_UNION = 24
-
 # Guards a comparison with a product against floating-point error.
 _SLACK = 1e-9
 
 
+@dataclass(frozen=True)
+class Banding:
+    """The trigrams in a signature, and the number of signatures of a text, which is even.
+
+    Each further trigram makes a chance collision about ten times rarer, and takes more bands for the
+    same recall. The default misses 1% of the pairs that share just 18 of 24 trigrams, and fewer of
+    the closer or longer ones.
+    """
+
+    width: int = 5
+    bands: int = 22
+
+    def signatures(self, text: Column | str) -> Column:
+        """The text's signature in each band. One hash order serves two bands, one from either end."""
+
+        def both_ends(hashes: Column) -> Column:
+            return F.array(*(F.xxhash64(F.slice(ordered, 1, self.width)) for ordered in (hashes, F.reverse(hashes))))
+
+        def in_all_orders(grams: Column) -> Column:
+            def in_order(seed: Column) -> Column:
+                return bind(F.sort_array(F.transform(grams, lambda gram: F.xxhash64(gram, seed))), both_ends)
+
+            return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(math.ceil(self.bands / 2))), in_order))
+
+        return bind(_hashed_trigrams(text), in_all_orders)
+
+
 def trigrams(text: Column | str) -> Column:
     """The distinct substrings of three code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(.{3}))."), 1))
 
 
 def similar_texts(
-    texts: DataFrame, threshold: float, miss_rate: float = 0.01, crowded_bucket: int = CROWDED_BUCKET
+    texts: DataFrame, threshold: float, banding: Banding = Banding(), crowded_bucket: int = CROWDED_BUCKET
 ) -> DataFrame:
     """`left`, `right` and the Jaccard `similarity` of their trigrams, where it reaches the threshold.
 
-    `texts` must be stored and hold each text once, in its only column. `left` sorts first. About
-    `miss_rate` of the pairs right at the threshold are missed, and far fewer of the closer ones.
+    `texts` must hold each text once, in its only column. `left` sorts first. The pairs are exactly
+    those that share a signature; `crowded_bucket` only chooses how they are looked for.
     """
-    signed = materialize(_buckets(texts.toDF("text"), *_banding(texts.count(), threshold, miss_rate)))
-    sizes, largest = materialize_measured(signed.groupBy("bucket").count().filter("count > 1"), F.max("count"))
-    shared = materialize(_with_outline(salted_join(signed, sizes, ["bucket"])))
+    # Hashing is the costly step and its input is small, so it is spread over all tasks first.
+    spread = texts.toDF("text").repartition(shuffle_partitions(texts.sparkSession), "text")
+    numbered = spread.withColumn("id", F.monotonically_increasing_id())
+    described = materialize(numbered.withColumns({"outline": _outline(), "buckets": banding.signatures("text")}))
 
-    is_crowded = F.col("count") > crowded_bucket
-    candidates = _plausible_pairs(shared.filter(~is_crowded), shared.filter(~is_crowded), ["bucket"], threshold)
+    signed = described.select("id", "outline", F.explode("buckets").alias("bucket"))
+    sizes, largest = materialize_measured(signed.groupBy("bucket").count().filter("count > 1"), F.max("count"))
+    shared, is_crowded = salted_join(signed, sizes, ["bucket"]), F.col("count") > crowded_bucket
+    roomy = materialize(shared.filter(~is_crowded))
+    candidates = _plausible(_side(roomy, "a", "bucket").join(_side(roomy, "b", "bucket"), "bucket"), threshold)
+    candidates = candidates.withColumn("share_a_bucket", F.lit(True))
     if largest and largest > crowded_bucket:
-        candidates = candidates.unionByName(_sharing_a_rare_trigram(shared.filter(is_crowded), threshold))
-    return _verified(candidates.distinct(), threshold)
+        crowd = described.join(shared.filter(is_crowded).select("id").distinct(), "id", "left_semi")
+        candidates = candidates.union(_sharing_a_rare_trigram(crowd, threshold).select("*", F.lit(False)))
 
+    pairs = materialize(candidates.groupBy("low", "high").agg(F.max("share_a_bucket").alias("share_a_bucket")))
+    joined = pairs
+    for end in ("low", "high"):
+        own = described.select(F.col("id").alias(end), F.struct("text", "buckets").alias(f"{end}_end"))
+        joined = salted_join(joined, own, [end], skewed_like=pairs)
+    return _verified(joined.filter("share_a_bucket OR arrays_overlap(low_end.buckets, high_end.buckets)"), threshold)
 
-def _banding(text_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The trigrams per signature and the number of bands.
 
-    Each further trigram makes a chance collision about ten times rarer, so the width follows the
-    number of digits of the text count, which keeps the candidates per text level as the data grows.
-    """
-    common = math.ceil(threshold * _SMALL_UNION)
-    width = min(max(3, len(str(text_count))), common)
-    collides = math.comb(common, width) / math.comb(_SMALL_UNION, width)
-    return width, 1 if collides == 1 else math.ceil(math.log(miss_rate) / math.log(1 - collides))
+def _hashed_trigrams(text: Column | str) -> Column:
+    return F.transform(trigrams(text), lambda gram: F.xxhash64(gram))
 
 
-def _hashed_trigrams() -> Column:
-    return F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+def _outline() -> Column:
+    """The text's number of trigrams as `size`, and 128 bits, `even` and `odd`, of which each trigram flips one."""
 
+    def flips(grams: Column, parity: int) -> Column:
+        def flip(bits: Column, gram: Column) -> Column:
+            bit, place = (gram.bitwiseAND(1) == parity).cast("bigint"), F.shiftright(gram, 1).bitwiseAND(63).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", bit, place))
 
-def _buckets(texts: DataFrame, width: int, bands: int) -> DataFrame:
-    """Each text with its bucket in each band. One hash order serves two bands, one from either end."""
-    # Hashing is the costly step and its input is small, so it is spread over all tasks first.
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text").withColumn("grams", _hashed_trigrams())
-    seeded = spread.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / 2)))))
-    rehashed = F.transform("grams", lambda gram: F.xxhash64(gram, "seed"))
-    ordered = seeded.select("text", F.sort_array(rehashed).alias("hashes"))
-    ends = (F.xxhash64(F.slice(hashes, 1, width)) for hashes in (F.col("hashes"), F.reverse("hashes")))
-    return ordered.select("text", F.explode(F.array(*ends)).alias("bucket"))
-
-
-def _with_outline(rows: DataFrame) -> DataFrame:
-    """Add the text's number of trigrams as `size`, and 128 bits, `even` and `odd`, of which each trigram flips one."""
-    flips = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(bigint(gram & 1 = {}), int((gram >> 1) & 63)))"
-    return rows.withColumn("grams", _hashed_trigrams()).selectExpr(
-        *rows.columns, "size(grams) AS size", f"{flips.format(0)} AS even", f"{flips.format(1)} AS odd"
-    )
-
-
-def _plausible_pairs(larger: DataFrame, smaller: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """Pairs that agree in the keys, unless their outlines alone differ in more trigrams than the threshold allows."""
-    outline = F.struct("size", "text", "even", "odd")
-    pairs = larger.select(*keys, outline.alias("a")).join(smaller.select(*keys, outline.alias("b")), keys)
+        return F.aggregate(grams, F.lit(0).cast("bigint"), flip)
+
+    def outline(grams: Column) -> Column:
+        return F.struct(F.size(grams).alias("size"), flips(grams, 0).alias("even"), flips(grams, 1).alias("odd"))
+
+    return bind(_hashed_trigrams("text"), outline)
+
+
+def _side(rows: DataFrame, name: str, key: str) -> DataFrame:
+    return rows.select(key, F.struct("outline.size", "id", "outline.even", "outline.odd").alias(name))
+
+
+def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The ids of a larger `a` and a smaller `b`, unless their outlines alone differ in more trigrams than allowed."""
     differing = F.expr("bit_count(a.even ^ b.even) + bit_count(a.odd ^ b.odd)")
     allowed = F.expr("a.size + b.size") * (1 - threshold) / (1 + threshold) + _SLACK
     plausible = pairs.filter((differing <= allowed) & (F.col("a") > F.col("b")))
-    return plausible.selectExpr("least(a.text, b.text) AS left", "greatest(a.text, b.text) AS right")
+    return plausible.selectExpr("least(a.id, b.id) AS low", "greatest(a.id, b.id) AS high")
 
 
-def _sharing_a_rare_trigram(members: DataFrame, threshold: float) -> DataFrame:
-    """Candidates within crowded buckets, such as placeholders that differ only in their ZIP. None is lost.
+def _sharing_a_rare_trigram(crowd: DataFrame, threshold: float) -> DataFrame:
+    """Candidates among the texts of crowded buckets, such as placeholders that differ only in their ZIP. None is lost.
 
     With trigrams ordered from rare to common, two similar sets must share one among the first few
     of each (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
     """
-    grams = materialize(members.select("text").distinct().withColumn("gram", F.explode(trigrams("text"))))
+    grams = materialize(crowd.select("id", "outline", F.explode(_hashed_trigrams("text")).alias("gram")))
     counted = salted_join(grams, grams.groupBy("gram").count(), ["gram"])
     rare_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    sets = materialize(members.join(counted.groupBy("text").agg(rare_first.alias("grams")), "text"))
+    sets = materialize(counted.groupBy("id", "outline").agg(rare_first.alias("grams")))
 
-    def leading(overlap: float) -> DataFrame:
-        enough = F.col("size") - F.ceil(F.col("size") * overlap - _SLACK).cast("int") + 1
-        return sets.withColumn("gram", F.explode(F.slice("grams", 1, enough)))
+    def leading(name: str, overlap: float) -> DataFrame:
+        enough = F.size("grams") - F.ceil(F.size("grams") * overlap - _SLACK).cast("int") + 1
+        return _side(sets.withColumn("gram", F.explode(F.slice("grams", 1, enough))), name, "gram")
 
-    return _plausible_pairs(leading(threshold), leading(2 * threshold / (1 + threshold)), ["bucket", "gram"], threshold)
+    sides = leading("a", threshold), leading("b", 2 * threshold / (1 + threshold))
+    return _plausible(many_to_many_join(*sides, ["gram"], ("a", "b")), threshold)
 
 
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
-    sets = candidates.withColumns({"_left": trigrams("left"), "_right": trigrams("right")})
+    texts = ("low_end.text", "high_end.text")
+    ordered = candidates.select(F.least(*texts).alias("left"), F.greatest(*texts).alias("right"))
+    sets = ordered.withColumns({"_left": trigrams("left"), "_right": trigrams("right")})
     counted = sets.withColumn("_common", computed_once(F.array_size(F.array_intersect("_left", "_right"))))
     jaccard = F.expr("try_divide(_common, size(_left) + size(_right) - _common)")
     scored = counted.select("left", "right", jaccard.alias("similarity"))

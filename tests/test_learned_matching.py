@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from onefold.matching.classifier import Matcher, backtest, compared_record, train_matcher
 from onefold.matching.records import with_both_records
 from onefold.matching.resolution import RESOLVED, REVIEW_QUEUE, resolve
+from onefold.matching.reviews import unseen_pairs
 from onefold.model.identity import PLACEHOLDER_BIRTH, PLACEHOLDER_SSN
 from onefold.model.tables import MEMBER_COLUMNS, REVIEWS, SILVER
 from onefold.queries import matching
 from onefold.queries.inputs import read, read_all
-from tests.support.rows import day, staged, store, values
+from tests.support.rows import day, frame, staged, store, values
 from tests.support.spark import only_scalable_writes
 
 
@@ -86,6 +87,13 @@ def test_a_doubtful_pair_is_queued_instead_of_merged(warehouse, matcher):
     assert values(warehouse.read(REVIEW_QUEUE), "reason", "left_id", "right_id") == [("possible_match", 1, 2)]
 
 
+def test_a_pair_that_was_trained_on_is_not_measured_again(spark):
+    def reviewed(*pairs):
+        return frame(spark, REVIEWS, *({"left_id": left, "right_id": right} for left, right in pairs))
+
+    assert values(unseen_pairs(reviewed((2, 1), (1, 2), (3, 1)), reviewed((1, 2))), "left_id", "right_id") == [(1, 3)]
+
+
 def test_resolved_clusters_beat_the_match_key_on_held_out_reviews(spark, sample_dir):
     accuracy = matching.entity_resolution_accuracy(spark, sample_dir)
     by_key, resolved = accuracy.orderBy("rule_name").collect()

@@ -1,7 +1,7 @@
 """The general operators against brute force, with one key that holds a large part of the rows."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, product
 
 import pytest
@@ -13,11 +13,12 @@ from onefold.operators import windows
 from onefold.operators.blocking import candidate_pairs
 from onefold.operators.components import connected_components
 from onefold.operators.edit_join import OneEditPer, WithinEdits, edit_distance_join
-from onefold.operators.merge import not_yet_stored, update_matched
+from onefold.operators.intervals import least_active
+from onefold.operators.merge import BucketedLookup, not_yet_stored, update_matched
 from onefold.operators.numbering import number_in_order, with_new_ids
-from onefold.operators.pairs import co_occurring
+from onefold.operators.pairs import co_occurring, many_to_many_join
 from onefold.operators.ranking import first_per_key, highest_first, top_per_key
-from onefold.operators.similarity import similar_texts
+from onefold.operators.similarity import Banding, similar_texts
 from onefold.operators.skew import find_hot_keys, salted_join
 from onefold.session import settings, small_frame
 from onefold.sources.scratch import materialize, materialize_counted
@@ -90,6 +91,7 @@ def test_sliced_windows_equal_plain_ones(spark, skewed):
         F.lead("id").over(ordered),
         F.max(value).over(Window.partitionBy("key")),
         F.first("id").over(ordered),
+        F.max("id").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
     )
     with settings(spark, MANY_PARTITIONS):
         added = {
@@ -98,6 +100,7 @@ def test_sliced_windows_equal_plain_ones(spark, skewed):
             "after": windows.following(F.col("id")),
             "highest": windows.whole_group(F.max, value),
             "first": windows.first_in_group(F.col("id")),
+            "record": windows.running_max(F.col("id")),
         }
         sliced = windows.ordered_groups(rows, ["key"], order).with_columns(**added).rows.select(*rows.columns, *added)
         assert bag(sliced) == bag(plain)
@@ -197,36 +200,73 @@ def test_the_edit_join_finds_every_near_pair_once(spark, tolerance, allowed, spl
     assert bag(pairs.select("block", "a", "b", "distance")) == expected
 
 
-@pytest.mark.parametrize("crowded_bucket", [1000, 2])
-def test_similar_texts_are_never_wrong_and_seldom_missed(spark, crowded_bucket):
+def test_similar_texts_are_never_wrong_seldom_missed_and_unaffected_by_other_texts(spark):
     chance = random.Random(2)
     originals = ["".join(chance.choices("abcdefg é𠮷\n", k=30)) for _ in range(150)]
     misspelled = [f"{text[:cut]}x{text[cut + 1:]}" for text in originals for cut in chance.sample(range(30), 2)]
     alike = [f"unknown unknown 1900-01-01 {chance.randrange(100_000):05}" for _ in range(150)]
     texts = {*originals, *misspelled, *alike, "", "a", "ab", "aaaa", "aaaaa"}
+    unrelated = {"".join(chance.choices("HIJKLMNOPQRSTUVW", k=12)) for _ in range(10_000)}
 
-    stored = materialize(small_frame(spark, [(text,) for text in texts], "text string"))
-    found = bag(similar_texts(stored, 0.75, crowded_bucket=crowded_bucket))
+    def pairs_among(given: set[str], **options) -> Counter:
+        return bag(similar_texts(small_frame(spark, [(text,) for text in given], "text string"), 0.75, **options))
+
+    found = pairs_among(texts, crowded_bucket=1000)
     truth = Counter((*pair, round(value, 10)) for pair, value in brute_force.similar_pairs(texts, 0.75).items())
     assert found <= truth
     assert len(found) >= 0.98 * len(truth) > 300
+    assert pairs_among(texts, crowded_bucket=2) == found
+
+    few_bands = pairs_among(texts, banding=Banding(bands=4), crowded_bucket=1000)
+    assert few_bands < found
+    assert pairs_among(texts | unrelated, banding=Banding(bands=4), crowded_bucket=2) == few_bands
 
 
-def test_blocking_pairs_all_who_share_rare_values_and_stays_linear(spark):
+def test_blocking_proposes_each_pair_that_shares_a_key_once(spark):
     chance = random.Random(3)
+    firsts = [size for size in (1, 2, 16, 17, 120) for _ in range(size)]
+    rows = [(row_id, first, chance.choice([*range(9), None]), row_id % 2) for row_id, first in enumerate(firsts)]
+    table = materialize(small_frame(spark, rows, "id bigint, a int, b int, c int"))
+    expected = Counter(
+        (left[0], right[0], left[2], right[2])
+        for left, right in combinations(rows, 2)
+        if left[1] == right[1] or (left[2:] == right[2:] and left[2] is not None)
+    )
+    assert bag(candidate_pairs(table, [["a"], ["b", "c"]], "b", tile_size=16)) == expected
+
+
+def test_a_block_of_two_thousand_gives_all_its_pairs_from_many_tasks(spark):
+    namesakes = materialize(spark.range(2000).withColumn("name", F.lit("same")))
+    with settings(spark, MANY_PARTITIONS):
+        pairs = candidate_pairs(namesakes, [["name"]], "name").withColumn("task", F.spark_partition_id())
+        found = pairs.select("left_id", "right_id", "task").toPandas()
+    assert len(found) == len(found.query("left_id < right_id").drop_duplicates(["left_id", "right_id"])) == 1_999_000
+    assert found["task"].value_counts().max() < 0.25 * len(found)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark, skewed):
+    left, right = (skewed.filter("id < 900").select("key", F.col("id").alias(name)) for name in "ab")
+    with settings(spark, MANY_PARTITIONS):
+        joined = many_to_many_join(left, right, ["key"], ("a", "b"), tile_size=30)
+        assert bag(joined.select("key", "a", "b")) == bag(left.join(right, "key"))
+        assert largest_task_share(joined) < 0.2
+
+
+def test_a_bucketed_lookup_reads_only_the_buckets_asked_for(spark):
+    stored = BucketedLookup(spark.range(1000), ["id"], size=1000, bucket_rows=50)
+    found = values(stored.rows_for(small_frame(spark, [(7,), (500,)], "id bigint")), "id")
+    assert {7, 500} <= set(found) and len(found) < 200
+
+
+def test_the_least_active_value_equals_a_sweep(spark):
+    chance = random.Random(4)
+    spans = [sorted(chance.sample(range(150), 2)) for _ in range(300)]
     rows = [
-        (row_id, 0 if row_id % 3 == 0 else chance.randrange(300), chance.choice([*range(60), None]), row_id % 2)
-        for row_id in range(900)
+        (chance.choice([0, chance.randrange(40)]), chance.randrange(999), a, b if b % 7 else None) for a, b in spans
     ]
-    table = materialize(small_frame(spark, rows, "id bigint, a int, b int, c int"))
-    found = set(values(candidate_pairs(table, [["a"]], ["b", "c"], crowded_block=8), "left_id", "right_id"))
-
-    blocks = defaultdict(list)
-    for row_id, a, b, c in rows:
-        for shared in [(a,), (a, "b", b), (a, "c", c), (a, b, c)]:
-            if None not in shared:
-                blocks[shared].append(row_id)
-    assert {pair for ids in blocks.values() if len(ids) <= 8 for pair in combinations(ids, 2)} <= found
-    assert {(0, row_id) for row_id in blocks[0,][1:]} <= found
-    assert all(rows[left][1] == rows[right][1] for left, right in found)
-    assert len(found) < 4 * len(rows)
+    expected = Counter()
+    for key, moment in {(key, end) for key, _, *ends in rows for end in ends if end is not None}:
+        held = [value for own, value, start, stop in rows if own == key and start <= moment < (stop or 999)]
+        expected[key, moment, len(held), min(held, default=None)] += 1
+    intervals = materialize(small_frame(spark, rows, "key int, value int, valid_from int, valid_to int"))
+    assert bag(least_active(intervals, "key", "value")) == expected
