@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from onefold.functions.dates import instant
 from onefold.model.tables import QUALITY_LOG
 from onefold.quality.rules import Check
-from onefold.quality.violations import SAMPLE_SIZE, all_violations, count_and_sample
+from onefold.quality.violations import violation_counts, violation_samples
 from onefold.session import small_frame
 from onefold.sources.warehouse import Snapshot, Warehouse
 
@@ -51,14 +51,18 @@ class ChecksFailed(Exception):
 
 
 def evaluate(tables: Snapshot, checks: Sequence[Check]) -> list[CheckResult]:
-    """Run all checks in one query. Only a count and a small sample per check leave the cluster."""
+    """Count the violations of all checks in one query, then sample those that have any. Nothing is written."""
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("Checks that run together need different names.")
     if not checks:
         return []
-    summary = count_and_sample(all_violations(tables, checks), ["test_name"], ["violation"], "violation", SAMPLE_SIZE)
-    found = {name: (count, sample) for name, count, sample in summary.collect()}
-    return [CheckResult(check, *found.get(check.name, ())) for check in checks]
+    counts = dict(violation_counts(tables, checks).collect())
+    violated = [check for check in checks if counts[check.name]]
+    samples = violation_samples(tables, violated).collect() if violated else []
+    return [
+        CheckResult(check, counts[check.name], sorted(shown for name, shown in samples if name == check.name))
+        for check in checks
+    ]
 
 
 def run_checks(warehouse: Warehouse, checks: Sequence[Check], run_at: datetime) -> list[CheckResult]:

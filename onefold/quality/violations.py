@@ -5,17 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from onefold.functions.json_text import to_object
 from onefold.functions.logic import first_case
-from onefold.functions.text import empty_to_null
 from onefold.model.schema import Table
 from onefold.model.tables import SILVER
-from onefold.operators.ranking import Order, newest_first, top_per_key
+from onefold.operators.ranking import newest_first, top_per_key
 from onefold.operators.reshape import stack
 from onefold.operators.skew import salted_join
 from onefold.quality.rules import Check, ForeignKey
-from onefold.sources.scratch import materialize
 from onefold.sources.warehouse import Snapshot
 
 SAMPLE_SIZE = 5
@@ -35,49 +34,76 @@ def _row_checks_by_table(checks: Sequence[Check]) -> dict[Table, list[Check]]:
     return grouped
 
 
-def failing_rows(tables: Snapshot, table: Table, checks: Sequence[Check], columns: Sequence[str]) -> DataFrame:
-    """The `columns` of each row that breaks any of the table's checks, with their names as `failed_checks`."""
-    broken, by_foreign_key = [], defaultdict(list)
-    for check in checks:
+def _flagged_rows(tables: Snapshot, table: Table, checks: Sequence[Check], columns: Sequence[str]) -> DataFrame:
+    """The `columns` of every row, and for each check by its position whether the row breaks it, as `_broken<n>`."""
+    flags, by_foreign_key = {}, defaultdict(list)
+    for position, check in enumerate(checks):
         if isinstance(check.rule, ForeignKey):
-            by_foreign_key[check.rule.column, check.rule.parent].append(check.name)
+            by_foreign_key[check.rule.column, check.rule.parent].append(f"_broken{position}")
         else:
-            broken.append(F.when(check.rule.broken, check.name))
+            flags[f"_broken{position}"] = check.rule.broken
 
-    # Row rules are decided first and noted in one text, which is empty for a clean row. So the joins
-    # carry next to nothing, however many columns are checked.
+    # Row rules are decided first, so the joins carry flags and not the columns that were checked.
     carried = dict.fromkeys([*columns, *(column for column, _ in by_foreign_key)])
-    rows = tables.read(table).select(*carried, F.concat_ws(_SEPARATOR, *broken).alias("_failed"))
+    rows = tables.read(table).select(*carried, *(broken.alias(name) for name, broken in flags.items()))
     for (column, parent), names in by_foreign_key.items():
         present = tables.read(parent).select(column).distinct().withColumn("_present", F.lit(True))
         rows = salted_join(rows, present, [column], "left", skewed_like=tables.read(table))
-        dangling = F.when(F.isnull("_present"), _SEPARATOR.join(names))
-        rows = rows.withColumn("_failed", F.concat_ws(_SEPARATOR, empty_to_null("_failed"), dangling)).drop("_present")
+        rows = rows.withColumns(dict.fromkeys(names, F.isnull("_present"))).drop("_present")
+    return rows
+
+
+def failing_rows(tables: Snapshot, table: Table, checks: Sequence[Check], columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each row that breaks any of the table's checks, with their names as `failed_checks`."""
+    names = (F.when(F.col(f"_broken{position}"), check.name) for position, check in enumerate(checks))
+    rows = _flagged_rows(tables, table, checks, columns).withColumn("_failed", F.concat_ws(_SEPARATOR, *names))
     return rows.filter("_failed <> ''").select(*columns, F.split("_failed", _SEPARATOR).alias("failed_checks"))
 
 
-def all_violations(tables: Snapshot, checks: Sequence[Check]) -> DataFrame:
-    """One row per check and violation: `test_name`, and what the violation shows as a JSON object."""
-    found = [_row_violations(tables, table, own) for table, own in _row_checks_by_table(checks).items()]
+def violation_counts(tables: Snapshot, checks: Sequence[Check]) -> DataFrame:
+    """`test_name` and `failed_row_count` of every check, from one aggregate per table and one per query."""
+
+    def counted(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
+        by_name = F.create_map(*(part for name, count in counts.items() for part in (F.lit(name), count)))
+        return rows.agg(by_name.alias("counts")).select(F.explode("counts").alias("test_name", "failed_row_count"))
+
+    found = [counted(_queried(tables, check), {check.name: F.count("*")}) for check in checks if not check.counts_rows]
+    for table, own in _row_checks_by_table(checks).items():
+        counts = {check.name: F.count_if(f"_broken{position}") for position, check in enumerate(own)}
+        found.append(counted(_flagged_rows(tables, table, own, []), counts))
+    return stack(found)
+
+
+def violation_samples(tables: Snapshot, checks: Sequence[Check], size: int = SAMPLE_SIZE) -> DataFrame:
+    """`test_name` and, as a JSON object, what each of a check's first few violations shows."""
+    found = [_first_violations(tables, table, own, size) for table, own in _row_checks_by_table(checks).items()]
     for check in checks:
         if not check.counts_rows:
-            rows = check.rule.violations(tables.read(check.table), tables)
+            rows = _queried(tables, check)
+            sortable = (
+                rows[place] for place, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)
+            )
+            rows = rows.orderBy(F.struct(*sortable)).limit(size)
             shown = to_object({name: rows[position] for position, name in enumerate(rows.columns)})
             found.append(rows.select(F.lit(check.name).alias("test_name"), shown.alias("violation")))
     return stack(found)
 
 
-def _row_violations(tables: Snapshot, table: Table, checks: Sequence[Check]) -> DataFrame:
+def _queried(tables: Snapshot, check: Check) -> DataFrame:
+    return check.rule.violations(tables.read(check.table), tables)
+
+
+def _first_violations(tables: Snapshot, table: Table, checks: Sequence[Check], size: int) -> DataFrame:
     def shown(*extra: str) -> Column:
         return to_object({name: F.col(name) for name in (_row_id(table), *extra)})
 
     showing = [check for check in checks if check.rule.shows]
-    columns = dict.fromkeys([_row_id(table), *(name for check in showing for name in check.rule.shows)])
+    columns = list(dict.fromkeys([_row_id(table), *(name for check in showing for name in check.rule.shows)]))
     violation = first_case(
         ((F.col("test_name") == check.name, shown(*check.rule.shows)) for check in showing), otherwise=shown()
     )
-    rows = failing_rows(tables, table, checks, list(columns)).withColumn("test_name", F.explode("failed_checks"))
-    return rows.select("test_name", violation.alias("violation"))
+    rows = failing_rows(tables, table, checks, columns).withColumn("test_name", F.explode("failed_checks"))
+    return top_per_key(rows, ["test_name"], columns, size).select("test_name", violation.alias("violation"))
 
 
 def repair_list(tables: Snapshot, checks: Sequence[Check]) -> DataFrame:
@@ -99,18 +125,12 @@ def samples_by_source(tables: Snapshot, checks: Sequence[Check], size: int = SAM
     """Per silver check and source, the number of violating rows and the ids of the newest few."""
     failing = failing_rows(tables, SILVER, _row_checks_by_table(checks)[SILVER], ["id", "source_system", "staged_at"])
     violations = failing.withColumn("test_name", F.explode("failed_checks")).drop("failed_checks")
-    newest = [newest_first("staged_at"), "id"]
-    sampled = count_and_sample(violations, ["test_name", "source_system"], newest, "id", size)
-    as_json = F.to_json(F.transform("sample", lambda row_id: F.struct(row_id.alias("id"))))
-    return sampled.withColumn("failure_sample", as_json).withColumnRenamed("sample", "sample_ids")
-
-
-def count_and_sample(violations: DataFrame, keys: list[str], order: Order, value: str, size: int) -> DataFrame:
-    """Per key, `failed_row_count` and the first `size` values as `sample`. No task ever holds more of them."""
-    violations = materialize(violations)
+    keys = ["test_name", "source_system"]
     counts = violations.groupBy(*keys).agg(F.count("*").alias("failed_row_count"))
-    firsts = top_per_key(violations, keys, order, size).select(*keys, F.struct("rank", value).alias("picked"))
-    return stack([counts, firsts]).groupBy(*keys).agg(
+    newest = top_per_key(violations, keys, [newest_first("staged_at"), "id"], size)
+    sampled = stack([counts, newest.select(*keys, F.struct("rank", "id").alias("picked"))]).groupBy(*keys).agg(
         F.max("failed_row_count").alias("failed_row_count"),
-        F.sort_array(F.collect_list("picked"))[value].alias("sample"),
+        F.sort_array(F.collect_list("picked"))["id"].alias("sample_ids"),
     )
+    as_json = F.to_json(F.transform("sample_ids", lambda row_id: F.struct(row_id.alias("id"))))
+    return sampled.withColumn("failure_sample", as_json)

@@ -15,6 +15,7 @@ from onefold.quality.suite import ChecksFailed, evaluate, run_checks
 from onefold.queries import quality
 from onefold.sources.warehouse import open_tables
 from tests.support.rows import day, frame, staged, store, values
+from tests.support.spark import before_each_write
 
 
 def on_silver(name: str, rule: rules.Rule, expected_failing: int = 0) -> Check:
@@ -23,7 +24,8 @@ def on_silver(name: str, rule: rules.Rule, expected_failing: int = 0) -> Check:
 
 def test_every_standing_check_can_fail_and_shows_no_personal_values(spark, odd_dir):
     keys = {"source_system", "source_row_number", "source_member_id", "match_key", "count"}
-    results = evaluate(open_tables(spark, odd_dir), member_checks(date(2025, 1, 1)))
+    with before_each_write(lambda rows: pytest.fail("Checking wrote a table.")):
+        results = evaluate(open_tables(spark, odd_dir), member_checks(date(2025, 1, 1)))
     assert Counter(result.check.category for result in results) == Counter(
         uniqueness=7, completeness=9, referential=4, format=7
     )
