@@ -1,28 +1,52 @@
 """Every table that a warehouse can hold, for ad hoc SQL and for maintenance."""
 
+from onefold.matching.adjudication import REVIEWED
 from onefold.matching.clustering import FUZZY
 from onefold.matching.resolution import RESOLVED, REVIEW_QUEUE
-from onefold.model.tables import BRONZE, LINEAGE, QUALITY_LOG, SILVER
-from onefold.plans.changes import GOLD_CHANGES, HISTORY, REJECTED_CHANGES
+from onefold.model.schema import Table
+from onefold.model.tables import BRONZE, GOLD, LINEAGE, QUALITY_LOG, SILVER
+from onefold.plans.changes import APPLIED_CHANGES, GOLD_CHANGES, HISTORY, REJECTED_CHANGES
 from onefold.plans.crosswalk import crosswalk_table
 from onefold.plans.deliveries import DELIVERED_RECORDS, DELIVERY_LEDGER, REJECTED_FILES
+from onefold.plans.gold_history import GOLD_HISTORY
+from onefold.plans.purge import PURGE_RECEIPTS
 from onefold.plans.silver import QUARANTINE
+from onefold.plans.succession import PREVIOUS_GOLD, PREVIOUS_LINEAGE, SUCCESSION
 from onefold.plans.watermarks import WATERMARKS
-from onefold.sources.warehouse import Snapshot
+from onefold.sources.warehouse import Snapshot, Warehouse
 from onefold.streaming.changes import MEMBER_STATE, RESOLVED_CHANGES
-from onefold.streaming.layers import LIVE_GOLD
+from onefold.streaming.layers import LIVE_GOLD, LIVE_LINEAGE
 from onefold.streaming.monitor import DAILY_QUALITY
 
+LIVE_TABLES = {live.log: live for live in (LIVE_GOLD, MEMBER_STATE, DAILY_QUALITY)}
+
 _LANDED = (BRONZE, DELIVERED_RECORDS, DELIVERY_LEDGER)
-_STAGED = (SILVER, WATERMARKS, HISTORY, MEMBER_STATE)
-_GOLDEN = (LIVE_GOLD, LINEAGE, GOLD_CHANGES, RESOLVED_CHANGES, crosswalk_table())
-_MATCHED = (FUZZY.golden, FUZZY.lineage, RESOLVED.golden, RESOLVED.lineage, REVIEW_QUEUE)
-_CHECKED = (QUALITY_LOG, DAILY_QUALITY, QUARANTINE, REJECTED_CHANGES, REJECTED_FILES)
+_STAGED = (SILVER, WATERMARKS, HISTORY, APPLIED_CHANGES)
+_GOLDEN = (GOLD, LINEAGE, GOLD_CHANGES, GOLD_HISTORY, SUCCESSION, crosswalk_table())
+_STREAMED = (*LIVE_TABLES, LIVE_LINEAGE, RESOLVED_CHANGES)
+_MATCHED = (*(table for way in (FUZZY, RESOLVED, REVIEWED) for table in (way.golden, way.lineage)), REVIEW_QUEUE)
+_CHECKED = (QUALITY_LOG, PURGE_RECEIPTS, QUARANTINE, REJECTED_CHANGES, REJECTED_FILES)
+
+TABLES = {table.name: table for table in (*_LANDED, *_STAGED, *_GOLDEN, *_STREAMED, *_MATCHED, *_CHECKED)}
 
-TABLES = {table.name: table for table in (*_LANDED, *_STAGED, *_GOLDEN, *_MATCHED, *_CHECKED)}
+# What a reset keeps: logs of past runs, what comes from the change log alone, and ids that await their successors.
+OUTLIVE_A_RESET = (
+    *(QUALITY_LOG, DAILY_QUALITY.log, PURGE_RECEIPTS),
+    *(HISTORY, MEMBER_STATE.log, APPLIED_CHANGES, REJECTED_CHANGES),
+    *(PREVIOUS_GOLD, PREVIOUS_LINEAGE),
+)
 
 
 def create_views(tables: Snapshot) -> None:
     """Make each table of the snapshot available to `spark.sql` under its name."""
     for name, table in TABLES.items():
         tables.read(table).createOrReplaceTempView(name)
+    for live in LIVE_TABLES.values():
+        live.read(tables).createOrReplaceTempView(live.current.name)
+
+
+def compact(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite a table that has grown by many small loads as evenly sized files. A stream's log sheds its old rows."""
+    with warehouse.transaction() as tables:
+        rows = LIVE_TABLES[table].newest(tables) if table in LIVE_TABLES else tables.read(table)
+        tables.replace(table, rows.hint("rebalance"))

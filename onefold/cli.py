@@ -9,11 +9,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onefold.catalog import TABLES, create_views
+from onefold.catalog import TABLES, compact, create_views
 from onefold.functions.dates import utc_now
+from onefold.matching.adjudication import publish_reviewed_golden_records
 from onefold.matching.classifier import Matcher, train_matcher
 from onefold.matching.clustering import publish_fuzzy_golden_records
 from onefold.matching.resolution import RESOLVED, REVIEW_QUEUE, resolve
+from onefold.model.feeds import FEEDS
 from onefold.model.schema import Table
 from onefold.model.tables import CHANGES, DELIVERIES, LAYERS, REVIEWS, SILVER
 from onefold.plans import deliveries, refresh
@@ -21,9 +23,11 @@ from onefold.plans.bronze import land_feeds
 from onefold.plans.changes import merge_changes, publish_gold_changes, publish_history
 from onefold.plans.crosswalk import publish_crosswalk
 from onefold.plans.gold import load_gold
-from onefold.plans.silver import LoadRefused, load_silver, release_quarantine
+from onefold.plans.gold_history import publish_gold_history
+from onefold.plans.purge import purge_deleted
+from onefold.plans.silver import load_silver, release_quarantine
 from onefold.plans.watermarks import load_since_watermarks
-from onefold.quality.constraints import constraint_checks
+from onefold.quality.constraints import LoadRefused, constraint_checks
 from onefold.quality.member_checks import member_checks
 from onefold.quality.suite import ChecksFailed, run_checks
 from onefold.queries import bronze, changes, gold, matching, quality, reports, silver
@@ -32,7 +36,7 @@ from onefold.sources.scratch import scratch_scope
 from onefold.sources.warehouse import Warehouse
 from onefold.streaming.batches import watch_folder
 from onefold.streaming.changes import golden_id_job, latest_state_job
-from onefold.streaming.layers import delivery_job, gold_job, silver_job
+from onefold.streaming.layers import delivery_job, gold_job, publish_live_gold, silver_job
 from onefold.streaming.monitor import quality_monitor_job
 
 STREAM_JOBS = {
@@ -71,6 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options.run(Warehouse(spark, options.warehouse), options)
         except (ChecksFailed, LoadRefused) as problem:
             print(problem, file=sys.stderr)
+            if isinstance(problem, LoadRefused):
+                problem.violations.show(truncate=False)
             return 1
     return 0
 
@@ -81,7 +87,8 @@ def _input(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild every layer from the exports in a folder."""
-    print(refresh.full_refresh(warehouse, options.feeds, options.run_at, reset=not options.resume))
+    modes = {"reset": not options.resume, "succession": options.succession}
+    print(refresh.full_refresh(warehouse, options.feeds, options.run_at, options.rules, **modes))
 
 
 def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -92,16 +99,19 @@ def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage new bronze rows into silver."""
     if options.by_watermark:
-        print(f"Added {load_since_watermarks(warehouse, options.run_at).rows_added} rows.")
+        print(f"Added {load_since_watermarks(warehouse, options.run_at, options.rules).rows_added} rows.")
     elif options.from_quarantine:
-        print(f"Added {release_quarantine(warehouse, options.run_at).rows_added} rows.")
+        print(f"Added {release_quarantine(warehouse, options.run_at, options.rules).rows_added} rows.")
     else:
-        load_silver(warehouse, options.run_at, strict=options.strict)
+        load_silver(warehouse, options.run_at, options.rules, strict=options.strict)
 
 
 def _gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge silver into gold and rebuild lineage."""
-    load_gold(warehouse, options.run_at)
+    if options.from_stream:
+        publish_live_gold(warehouse)
+    else:
+        load_gold(warehouse, options.run_at, strict=options.strict)
     if options.crosswalk:
         publish_crosswalk(warehouse)
     if options.fuzzy:
@@ -124,7 +134,21 @@ def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _history(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild the version history of every source record from the whole change log."""
-    publish_history(warehouse, _input(warehouse, CHANGES, options.changes))
+    captured = _input(warehouse, CHANGES, options.changes)
+    publish_history(warehouse, captured)
+    if options.golden:
+        publish_gold_history(warehouse, captured)
+
+
+def _purge(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Remove the records that their sources deleted from every layer, and keep a receipt."""
+    receipt = purge_deleted(warehouse, _input(warehouse, CHANGES, options.changes), options.run_at)
+    print(f"Removed or rebuilt {receipt.count()} rows.")
+
+
+def _review(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Publish golden records in which reviewers' verdicts overrule the match key."""
+    publish_reviewed_golden_records(warehouse, _input(warehouse, REVIEWS, options.reviews))
 
 
 def _correct(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -163,8 +187,7 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite a table that has grown by many small loads as evenly sized files."""
-    with warehouse.transaction() as tables:
-        tables.compact(TABLES[options.table])
+    compact(warehouse, TABLES[options.table])
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -190,16 +213,31 @@ def _parser() -> argparse.ArgumentParser:
 
     full = command("refresh", _refresh)
     full.add_argument("feeds", help="the folder with each source's export")
-    full.add_argument("--resume", action="store_true", help="keep what is stored and add only what is missing")
+    start = full.add_mutually_exclusive_group()
+    start.add_argument("--resume", action="store_true", help="keep what is stored and add only what is missing")
+    start.add_argument("--succession", action="store_true", help="publish which new golden id follows each old one")
 
     command("land", _land).add_argument("feeds", help="the folder with each source's export")
 
-    staging = command("silver", _silver).add_mutually_exclusive_group()
+    cleansing = command("silver", _silver)
+    for loading in (full, cleansing):
+        loading.add_argument(
+            "--negative-epochs",
+            dest="rules",
+            action="store_const",
+            const=[feed.accepting_negative_epochs() for feed in FEEDS],
+            default=FEEDS,
+            help="accept epoch birth dates before 1970",
+        )
+    staging = cleansing.add_mutually_exclusive_group()
     staging.add_argument("--strict", action="store_true", help="refuse the whole batch if a row breaks the schema")
     staging.add_argument("--by-watermark", action="store_true", help="take only rows past their source's watermark")
-    staging.add_argument("--from-quarantine", action="store_true", help="retry rejected rows after amending a feed")
+    staging.add_argument("--from-quarantine", action="store_true", help="retry rejected rows under amended rules")
 
     golden = command("gold", _gold)
+    origin = golden.add_mutually_exclusive_group()
+    origin.add_argument("--strict", action="store_true", help="publish nothing if a row would break a constraint")
+    origin.add_argument("--from-stream", action="store_true", help="publish the gold stream's records instead")
     golden.add_argument("--crosswalk", action="store_true", help="also publish each person's id in every source")
     golden.add_argument("--fuzzy", action="store_true", help="also publish records that merge near matches")
 
@@ -208,7 +246,12 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--announce", action="store_true", help="first publish what they do to golden records")
 
     command("check", _check).add_argument("--constraints", action="store_true", help="also check lengths and keys")
-    command("history", _history).add_argument("changes", help="a Parquet table of captured changes")
+    history = command("history", _history)
+    history.add_argument("changes", help="a Parquet table of captured changes")
+    history.add_argument("--golden", action="store_true", help="also rebuild the history of every golden record")
+
+    command("purge", _purge).add_argument("changes", help="a Parquet table of captured changes")
+    command("review", _review).add_argument("reviews", help="a Parquet table of verdicts")
     command("correct", _correct).add_argument("files", help="a Parquet table of delivered files")
 
     train = command("train", _train)

@@ -85,7 +85,7 @@ def _linked_anchors(edges: DataFrame) -> DataFrame:
     return connected_components(edges).selectExpr("node AS anchor", "component AS cluster_id")
 
 
-def _with_anchor(silver: DataFrame) -> DataFrame:
+def with_anchor(silver: DataFrame) -> DataFrame:
     """Add `anchor`, its number of `anchor_rows` and whether the row is `keyed`. One that is not stands alone."""
     keyed = F.expr("(match_key <> '') IS TRUE")
     anchors = silver.filter(keyed).groupBy("match_key").agg(F.min("id"), F.count("*"))
@@ -96,7 +96,7 @@ def _with_anchor(silver: DataFrame) -> DataFrame:
 
 def identity_clusters(silver: DataFrame, rules: Sequence[Sequence[str]] = IDENTITY_RULES) -> DataFrame:
     """Each silver row's `cluster_id` under the exact rules, with the cluster's numbers of rows and keys."""
-    rows = _with_anchor(silver.select("id", "match_key", *map(comparable, IDENTITY_COLUMNS)))
+    rows = with_anchor(silver.select("id", "match_key", *map(comparable, IDENTITY_COLUMNS)))
     edges = stack(run_together(rows.sparkSession, *(partial(edges_within, rows, rule, "anchor") for rule in rules)))
     clusters = _linked_anchors(edges)
     sizes = (
@@ -122,7 +122,7 @@ def fuzzy_clusters(silver: DataFrame) -> DataFrame:
     included. In an SSN block every spelling reaches out; in an address block, those with a row that
     lacks an SSN. So spellings are compared, never rows, and each reached row needs only one edge.
     """
-    rows = _with_anchor(silver)
+    rows = with_anchor(silver)
     people = rows.select("anchor", F.isnull("ssn_last4").alias("no_ssn"), *map(comparable, IDENTITY_COLUMNS))
     block = ["date_of_birth", "shared"]
 

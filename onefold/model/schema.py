@@ -13,6 +13,15 @@ class Field:
     max_length: int | None = None
 
 
+@dataclass(frozen=True)
+class Condition:
+    """A SQL expression that every row must meet, with the names of its check and of a breach."""
+
+    name: str
+    sql: str
+    breach: str
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table.
@@ -26,7 +35,7 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     id_column: str | None = None
-    conditions: tuple[tuple[str, str], ...] = ()
+    conditions: tuple[Condition, ...] = ()
     foreign_keys: tuple[tuple[str, "Table"], ...] = ()
 
     @property

@@ -1,6 +1,6 @@
 """The four layers of the member warehouse, its quality log and the inputs that reach it as tables."""
 
-from onefold.model.schema import Field, Table
+from onefold.model.schema import Condition, Field, Table
 
 SOURCE_SYSTEM = Field("source_system", required=True, max_length=20)
 IDENTIFIER_FIELDS = (SOURCE_SYSTEM, Field("source_member_id", required=True, max_length=50))
@@ -61,7 +61,7 @@ GOLD = Table(
     ),
     key=("match_key",),
     id_column="golden_id",
-    conditions=(("source_count_positive", "source_count >= 1"),),
+    conditions=(Condition("source_count_positive", "source_count >= 1", "source_count_below_one"),),
 )
 
 LINEAGE = Table(
@@ -91,7 +91,7 @@ QUALITY_LOG = Table(
         Field("ran_at", "timestamp_ntz", required=True),
     ),
     id_column="id",
-    conditions=(("category_known", f"category IN {CHECK_CATEGORIES}"),),
+    conditions=(Condition("category_known", f"category IN {CHECK_CATEGORIES}", "category_unknown"),),
 )
 
 DELIVERIES = Table(

@@ -18,11 +18,12 @@ from onefold.functions.dates import instant
 from onefold.functions.logic import first_case
 from onefold.model.feeds import FEEDS, Feed
 from onefold.model.schema import Field, Table
-from onefold.model.tables import BRONZE, DELIVERIES, IDENTIFIER, MEMBER_COLUMNS
+from onefold.model.tables import BRONZE, DELIVERIES, IDENTIFIER, MEMBER_COLUMNS, MEMBER_FIELDS, SILVER
 from onefold.operators.numbering import with_new_ids
-from onefold.operators.ranking import first_per_key, highest_first, newest_first
+from onefold.operators.ranking import first_per_key, first_row, highest_first, newest_first
+from onefold.operators.skew import salted_join
 from onefold.plans.changes import apply_changes
-from onefold.plans.conform import from_feeds, valid_rows
+from onefold.plans.conform import from_feeds, per_feed, valid_rows
 from onefold.session import run_together
 from onefold.sources.scratch import materialize
 from onefold.sources.warehouse import Transaction, Warehouse, Written
@@ -82,18 +83,37 @@ def land_deliveries(tables: Transaction, files: DataFrame, run_at: datetime, fee
 def apply_corrections(
     warehouse: Warehouse, files: DataFrame, run_at: datetime, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
-    """Land new files and merge their records into silver in one step. Return the silver rows that changed."""
+    """Land new files and merge their records into silver in one step. Return the silver rows that changed.
+
+    A record corrects only what it carries. An SSN, ZIP or plan that it has no field for stays as it
+    was, while one that it sends empty, or in JSON as null, is cleared.
+    """
     with warehouse.transaction() as tables:
         landed = land_deliveries(tables, files, run_at, feeds)
-        return apply_changes(tables, _as_changes(landed.rows, feeds)).filter("action <> 'kept'")
+        return apply_changes(tables, _as_changes(landed.rows, tables.read(SILVER), feeds)).filter("action <> 'kept'")
 
 
-def _as_changes(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Each identifier's last valid delivered record, cleansed, as an update made at its delivery."""
+def _as_changes(records: DataFrame, silver: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Each identifier's last valid record as an update made at its delivery, completed from what was known before."""
     last_first = [newest_first("delivered_at"), highest_first("file_id"), highest_first("record_no")]
-    values = ["id", *MEMBER_COLUMNS, "delivered_at", "ingested_at"]
-    return first_per_key(valid_rows(records, feeds), IDENTIFIER, last_first, values).selectExpr(
-        "id AS change_id",
+    optional = [field.name for field in MEMBER_FIELDS if not field.required]
+    last_sent = {
+        f"sent_{name}": first_row(last_first, [name, "delivered_at"], _carries(name, feeds)) for name in optional
+    }
+    values = ["file_id", *MEMBER_COLUMNS, "delivered_at", "ingested_at"]
+    latest = materialize(first_per_key(valid_rows(records, feeds), IDENTIFIER, last_first, values, **last_sent))
+
+    concerned = salted_join(silver, latest.select(IDENTIFIER), IDENTIFIER, "left_semi")
+    newest = first_row([newest_first("staged_at"), "id"], [*optional, "staged_at"])
+    known = latest.join(concerned.groupBy(*IDENTIFIER).agg(newest.alias("stored")), IDENTIFIER, "left")
+
+    def completed(name: str) -> Column:
+        sent, stored = F.col(f"sent_{name}"), F.col("stored")
+        is_current = F.isnotnull(sent) & (F.isnull(stored) | (sent["delivered_at"] >= stored["staged_at"]))
+        return F.when(is_current, sent[name]).when(F.isnotnull(stored), stored[name]).otherwise(F.col(name))
+
+    return known.withColumns({name: completed(name) for name in optional}).selectExpr(
+        "file_id AS change_id",
         *IDENTIFIER,
         "'update' AS change_type",
         *MEMBER_COLUMNS,
@@ -102,6 +122,16 @@ def _as_changes(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def _carries(column: str, feeds: Sequence[Feed]) -> Column:
+    """Whether a record has a field for the column. CSV has no null, so there a null is a field that is missing."""
+
+    def names_it(feed: Feed) -> Column:
+        has_key = F.array_contains(F.json_object_keys("raw_payload"), feed.fields[column])
+        return F.lit(False) if feed.file_format == "csv" else has_key
+
+    return F.isnotnull(f"raw.{column}") | per_feed(feeds, names_it)
+
+
 def _parse(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each file with either its `payloads`, or the `reason` to reject it and its `body`."""
     body = F.col("body")

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.dates import instant
+from onefold.model.schema import Field, Table
 from onefold.model.tables import GOLD, IDENTIFIER, LINEAGE, SILVER
 from onefold.operators.merge import update_matched
 from onefold.operators.numbering import number_in_order, with_new_ids
-from onefold.operators.reshape import stack
+from onefold.operators.reshape import stack, stack_labelled
 from onefold.operators.skew import salted_join
 from onefold.plans.survivorship import pick_winners
-from onefold.sources.scratch import materialize, materialize_measured
+from onefold.quality.constraints import LoadRefused, constraint_violations
+from onefold.sources.scratch import materialize, materialize_measured, scratch_folder, write_measured
 from onefold.sources.warehouse import Transaction, Warehouse, Written
 
 logger = logging.getLogger(__name__)
@@ -23,6 +25,17 @@ logger = logging.getLogger(__name__)
 # What a merge may change in a stored golden record. Its ZIP, plan and first sighting stay.
 REFRESHED_COLUMNS = ("first_name", "last_name", "source_count", "last_seen")
 
+# What a refused strict load reports: a gold row by its key and id, and a link by its identifier.
+GOLD_VIOLATIONS = Table(
+    "gold_violations",
+    "dq",
+    (
+        *map(Field, ("table_name", "violation", "match_key")),
+        Field("stored_golden_id", "bigint"),
+        *map(Field, IDENTIFIER),
+    ),
+)
+
 
 @dataclass(frozen=True)
 class GoldLoad:
@@ -33,15 +46,37 @@ class GoldLoad:
     lineage_row_count: int
 
 
-def load_gold(warehouse: Warehouse, run_at: datetime, refreshed: Sequence[str] = REFRESHED_COLUMNS) -> GoldLoad:
-    """Upsert silver's winners into gold and rebuild lineage. The two change together or not at all."""
+def load_gold(
+    warehouse: Warehouse, run_at: datetime, refreshed: Sequence[str] = REFRESHED_COLUMNS, strict: bool = False
+) -> GoldLoad:
+    """Upsert silver's winners into gold and rebuild lineage. The two change together or not at all.
+
+    A `strict` load raises `LoadRefused` and publishes neither if any of their rows, old or new,
+    would break a constraint of its table.
+    """
+    report = scratch_folder(warehouse.spark, "violations")
     with warehouse.transaction() as tables:
+        last_stored_id = tables.max_id(GOLD)
         rows = upsert_gold(tables, run_at, refreshed)
         load = GoldLoad(rows, tables.row_count(GOLD), relink(tables, run_at).count)
+        if strict:
+            violations, measured = write_measured(_violations(tables, last_stored_id), report, count=F.count("*"))
+            if measured["count"]:
+                raise LoadRefused(violations, measured["count"])
     logger.info("Gold: holds %d records with %d links.", load.gold_row_count, load.lineage_row_count)
     return load
 
 
+def _violations(tables: Transaction, last_stored_id: int) -> DataFrame:
+    """New ids are never published if the load is refused, so only stored ones are shown."""
+    stored_id = F.when(F.col("golden_id") <= last_stored_id, F.col("golden_id")).alias("stored_golden_id")
+    found = {
+        GOLD.name: constraint_violations(tables, GOLD).select("violation", "match_key", stored_id),
+        LINEAGE.name: constraint_violations(tables, LINEAGE).select("violation", *IDENTIFIER),
+    }
+    return stack_labelled(found, "table_name").select(GOLD_VIOLATIONS.columns)
+
+
 def upsert_gold(tables: Transaction, run_at: datetime, refreshed: Sequence[str] = REFRESHED_COLUMNS) -> DataFrame:
     """Merge silver's winners into gold, and return all of gold with each row's `action`.
 

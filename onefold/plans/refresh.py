@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from onefold.catalog import OUTLIVE_A_RESET
 from onefold.model.feeds import FEEDS, Feed
-from onefold.model.tables import BRONZE, LAYERS
+from onefold.model.tables import BRONZE
 from onefold.plans.bronze import Landing, land_feeds
 from onefold.plans.gold import load_gold
 from onefold.plans.silver import QUARANTINE, load_silver
-from onefold.plans.watermarks import WATERMARKS
+from onefold.plans.succession import awaits_succession, publish_succession, remember_ids
 from onefold.sources.warehouse import Warehouse
 
 
@@ -48,20 +49,33 @@ class RefreshReport:
         return "\n".join(lines)
 
 
-def reset_layers(warehouse: Warehouse) -> None:
-    """Empty the four layers and what was derived from them, and restart their ids. The quality log stays."""
+def reset_layers(warehouse: Warehouse, succession: bool = False) -> None:
+    """Empty the four layers and everything that was loaded with them or derived from them, and restart their ids.
+
+    Logs stay. With `succession`, the old golden ids and links are kept aside until a refresh completes.
+    """
     with warehouse.transaction() as tables:
-        for table in (*LAYERS, QUARANTINE, WATERMARKS):
-            tables.clear(table)
+        if succession:
+            remember_ids(tables)
+        tables.clear_all_but(OUTLIVE_A_RESET)
 
 
 def full_refresh(
-    warehouse: Warehouse, feed_folder: str, run_at: datetime, feeds: Sequence[Feed] = FEEDS, reset: bool = True
+    warehouse: Warehouse,
+    feed_folder: str,
+    run_at: datetime,
+    feeds: Sequence[Feed] = FEEDS,
+    reset: bool = True,
+    succession: bool = False,
 ) -> RefreshReport:
-    """Rebuild every layer from the exports in a folder."""
+    """Rebuild every layer from the exports in a folder. With `succession`, publish each old id's successors."""
     if reset:
-        reset_layers(warehouse)
-    return _carry_to_gold(warehouse, run_at, feeds, land_feeds(warehouse, feed_folder, run_at, feeds))
+        reset_layers(warehouse, succession)
+    report = _carry_to_gold(warehouse, run_at, feeds, land_feeds(warehouse, feed_folder, run_at, feeds))
+    if awaits_succession(warehouse.snapshot()):
+        with warehouse.transaction() as tables:
+            publish_succession(tables)
+    return report
 
 
 def incremental_refresh(warehouse: Warehouse, run_at: datetime, feeds: Sequence[Feed] = FEEDS) -> RefreshReport:

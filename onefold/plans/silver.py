@@ -17,8 +17,9 @@ from onefold.model.feeds import FEEDS, Feed
 from onefold.model.schema import Field, Table
 from onefold.model.tables import BRONZE, IDENTIFIER, MEMBER_COLUMNS, SILVER
 from onefold.operators.numbering import with_new_ids
-from onefold.operators.ranking import Order, first_per_key
+from onefold.operators.ranking import first_per_key
 from onefold.plans.conform import schema_violations, validate
+from onefold.quality.constraints import LoadRefused
 from onefold.session import run_together
 from onefold.sources.scratch import materialize, materialize_counted
 from onefold.sources.warehouse import Snapshot, Transaction, Warehouse, Written
@@ -36,9 +37,8 @@ QUARANTINE = Table(
     key=("id",),
 )
 
-# Two meanings of "first" for the records of one identifier.
+# Which of an identifier's records in one load is the first.
 EXPORT_ORDER = ("source_row_number", "id")
-ARRIVAL_ORDER = ("id",)
 
 _LAST_BRONZE_ID = "last_bronze_id"
 
@@ -58,14 +58,6 @@ class SilverLoad:
         return cls(tables.read(SILVER).filter(F.lit(False)), 0, 0, tables.row_count(SILVER))
 
 
-class LoadRefused(ValueError):
-    """A strict load met rows that break the silver schema, and wrote nothing."""
-
-    def __init__(self, violations: DataFrame, count: int):
-        super().__init__(f"The load was refused for {count} schema violation(s).")
-        self.violations = violations
-
-
 def load_silver(
     warehouse: Warehouse, run_at: datetime, feeds: Sequence[Feed] = FEEDS, strict: bool = False
 ) -> SilverLoad:
@@ -96,18 +88,12 @@ def _unseen_bronze(tables: Snapshot) -> DataFrame:
     return tables.read(BRONZE) if seen is None else tables.read(BRONZE).filter(F.col("id") > seen)
 
 
-def stage_batch(
-    tables: Transaction,
-    bronze: DataFrame,
-    run_at: datetime,
-    feeds: Sequence[Feed] = FEEDS,
-    order: Order = EXPORT_ORDER,
-) -> SilverLoad:
+def stage_batch(tables: Transaction, bronze: DataFrame, run_at: datetime, feeds: Sequence[Feed] = FEEDS) -> SilverLoad:
     """Add the batch's new identifiers to silver and its invalid rows to quarantine."""
     valid, rejected = _sort_out(bronze, feeds)
     staged, quarantined = run_together(
         tables.spark,
-        lambda: _add_new_identifiers(tables, valid, run_at, order),
+        lambda: _add_new_identifiers(tables, valid, run_at),
         lambda: tables.append(QUARANTINE, tables.lacking(QUARANTINE, rejected)),
     )
     return SilverLoad(staged.rows, staged.count, quarantined.count, tables.row_count(SILVER))
@@ -123,25 +109,33 @@ def release_quarantine(warehouse: Warehouse, run_at: datetime, feeds: Sequence[F
         valid, rejected = _sort_out(tables.read(QUARANTINE).drop("reason"), feeds)
         staged, remaining = run_together(
             tables.spark,
-            lambda: _add_new_identifiers(tables, valid, run_at, EXPORT_ORDER),
+            lambda: _add_new_identifiers(tables, valid, run_at),
             lambda: tables.replace(QUARANTINE, rejected),
         )
         return SilverLoad(staged.rows, staged.count, remaining.count, tables.row_count(SILVER))
 
 
-def _sort_out(bronze: DataFrame, feeds: Sequence[Feed]) -> tuple[DataFrame, DataFrame]:
-    """The valid rows and the rejected ones, from a single parse of the payloads."""
+def checked_rows(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """What silver needs of each bronze row, or with a `reason` what the quarantine needs."""
     payload_if_rejected = F.when(F.isnotnull("reason"), F.col("raw_payload")).alias("raw_payload")
-    checked = materialize(
-        validate(bronze, feeds).select(
-            "id", "source_row_number", *IDENTIFIER, *MEMBER_COLUMNS, "match_key", "reason", payload_if_rejected
-        )
+    return validate(bronze, feeds).select(
+        "id", "source_row_number", *IDENTIFIER, *MEMBER_COLUMNS, "match_key", "reason", payload_if_rejected
     )
+
+
+def append_staged(tables: Transaction, newcomers: DataFrame, run_at: datetime) -> Written:
+    """Add cleansed rows of identifiers that silver lacks, with new ids and the load time."""
+    stamped = newcomers.withColumn("staged_at", instant(run_at))
+    return tables.append(SILVER, with_new_ids(stamped, "id", tables.max_id(SILVER)))
+
+
+def _sort_out(bronze: DataFrame, feeds: Sequence[Feed]) -> tuple[DataFrame, DataFrame]:
+    """The valid rows and the rejected ones, from a single parse of the payloads."""
+    checked = materialize(checked_rows(bronze, feeds))
     return checked.filter("reason IS NULL"), checked.filter("reason IS NOT NULL").select(QUARANTINE.columns)
 
 
-def _add_new_identifiers(tables: Transaction, valid: DataFrame, run_at: datetime, order: Order) -> Written:
+def _add_new_identifiers(tables: Transaction, valid: DataFrame, run_at: datetime) -> Written:
     traceable = valid.withColumn("bronze_id", F.col("id"))
-    firsts = first_per_key(traceable, IDENTIFIER, order, [*MEMBER_COLUMNS, "match_key", "bronze_id"])
-    new = tables.lacking(SILVER, firsts).withColumn("staged_at", instant(run_at))
-    return tables.append(SILVER, with_new_ids(new, "id", tables.max_id(SILVER)))
+    firsts = first_per_key(traceable, IDENTIFIER, EXPORT_ORDER, [*MEMBER_COLUMNS, "match_key", "bronze_id"])
+    return append_staged(tables, tables.lacking(SILVER, firsts), run_at)

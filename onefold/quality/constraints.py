@@ -2,14 +2,27 @@
 
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onefold.functions.logic import any_of, names_where
 from onefold.model.schema import Table
-from onefold.quality.rules import Check, ForeignKey, RowRule, Rule, not_null, unique
+from onefold.operators.reshape import stack
+from onefold.operators.skew import salted_join, without_partner
+from onefold.quality.rules import Check, ForeignKey, RowRule, Rule, not_null, repeated_keys, unique
 from onefold.quality.suite import evaluate, require_passed
+from onefold.sources.scratch import materialize_counted
 from onefold.sources.warehouse import Snapshot
 
 
+class LoadRefused(ValueError):
+    """A strict load met rows that break their schema, and published nothing."""
+
+    def __init__(self, violations: DataFrame, count: int):
+        super().__init__(f"The load was refused for {count} schema violation(s).")
+        self.violations = violations
+
+
 def constraint_checks(*tables: Table) -> list[Check]:
     """One check for each required column, length limit, key, condition and foreign key of the tables."""
     return [
@@ -25,16 +38,39 @@ def _constraints(table: Table) -> Iterator[tuple[str, str, Rule]]:
             yield f"{field.name}_required", "completeness", not_null(field.name)
         if field.max_length:
             yield f"{field.name}_length", "format", RowRule(F.length(field.name) > field.max_length)
-    if table.key:
-        yield "key_unique", "uniqueness", unique(*table.key)
-    if table.id_column:
-        yield "id_unique", "uniqueness", unique(table.id_column)
-    for name, condition in table.conditions:
-        yield name, "format", RowRule(~F.expr(condition))
+    for name, key in _unique_keys(table).items():
+        yield f"{name}_unique", "uniqueness", unique(*key)
+    for condition in table.conditions:
+        yield condition.name, "format", RowRule(~F.expr(condition.sql))
     for column, parent in table.foreign_keys:
         yield f"{column}_exists", "referential", ForeignKey(column, parent)
 
 
+def _unique_keys(table: Table) -> dict[str, tuple[str, ...]]:
+    declared = {"key": table.key, "id": (table.id_column,) if table.id_column else ()}
+    return {name: columns for name, columns in declared.items() if columns}
+
+
+def constraint_violations(tables: Snapshot, table: Table) -> DataFrame:
+    """Each row of the table once for every constraint that it breaks, which `violation` names."""
+    rows = tables.read(table)
+    breaches = {
+        **{f"{field.name}_null": F.isnull(field.name) for field in table.fields if field.required},
+        **{f"{each.name}_too_long": F.length(each.name) > each.max_length for each in table.fields if each.max_length},
+        **{condition.breach: ~F.expr(condition.sql) for condition in table.conditions},
+    }
+    found = [rows.filter(any_of(breaches.values())).withColumn("violation", F.explode(names_where(breaches)))]
+    for key in _unique_keys(table).values():
+        repeated, any_repeated = materialize_counted(repeated_keys(rows, key))
+        if any_repeated:
+            sharing = salted_join(rows, repeated, key, "left_semi")
+            found.append(sharing.withColumn("violation", F.lit(f"{'_'.join(key)}_repeated")))
+    for column, parent in table.foreign_keys:
+        dangling = without_partner(rows, tables.read(parent), [column])
+        found.append(dangling.withColumn("violation", F.lit(f"{column}_dangling")))
+    return stack(found)
+
+
 def enforce_constraints(tables: Snapshot, *checked: Table) -> None:
     """Raise `ChecksFailed` if any row of the checked tables breaks a constraint.
 

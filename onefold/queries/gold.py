@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from onefold.model.tables import BRONZE, CHANGES, GOLD, LINEAGE, SILVER
 from onefold.plans import gold, refresh, survivorship
 from onefold.plans.crosswalk import publish_crosswalk
+from onefold.quality.constraints import LoadRefused
 from onefold.queries.inputs import RUN_AT, read, read_all, trial_warehouse, with_stored_id
 from onefold.reports import drift, lookups
+from onefold.session import small_frame
 from onefold.sources.warehouse import open_tables
 
 
@@ -25,6 +27,15 @@ def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_stored_id(merged.select("action", *GOLD.columns), GOLD, last_id)
 
 
+def gold_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation for which a strict gold load is refused; no rows if it is accepted."""
+    try:
+        gold.load_gold(trial_warehouse(spark, data_dir, SILVER, GOLD, LINEAGE), RUN_AT, strict=True)
+    except LoadRefused as refusal:
+        return refusal.violations
+    return small_frame(spark, [], gold.GOLD_VIOLATIONS.ddl)
+
+
 def lineage_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineage after replacing it with a link from every silver row to its stored golden record."""
     warehouse = trial_warehouse(spark, data_dir, SILVER, GOLD, LINEAGE)

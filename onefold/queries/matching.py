@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.functions.dates import instant
-from onefold.matching import classifier, clustering, fuzzy, nearest, resolution, reviews, weights
+from onefold.matching import adjudication, classifier, clustering, fuzzy, nearest, resolution, reviews, weights
 from onefold.model.tables import GOLD, REVIEWS, SILVER
 from onefold.queries.inputs import read, read_all, trial_warehouse
 from onefold.sources.scratch import scratch_folder
@@ -59,6 +59,12 @@ def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.conflicts(read(spark, data_dir, REVIEWS))
 
 
+def apply_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden records that merge the people whom reviewers confirmed and split off the records they denied."""
+    warehouse = trial_warehouse(spark, data_dir, SILVER)
+    return adjudication.publish_reviewed_golden_records(warehouse, read(spark, data_dir, REVIEWS))
+
+
 def match_key_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the match key and of three rivals on the hand-checked pairs."""
     return reviews.evaluate_rules(*read_all(spark, data_dir, REVIEWS, SILVER))
@@ -90,7 +96,8 @@ def learned_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_resolution_accuracy(spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Whether learned resolution beats the match key, end to end, on reviews that it was not trained on."""
+    """Whether learned resolution beats the match key, end to end, on pairs that it was not trained on."""
     all_reviews, earlier = read(spark, data_dir, REVIEWS), F.col("reviewed_at") < instant(cutoff)
-    resolved = _resolved(spark, data_dir, all_reviews.filter(earlier))
-    return resolution.compare_with_match_key(resolved, all_reviews.filter(~earlier))
+    training, later = all_reviews.filter(earlier), all_reviews.filter(~earlier)
+    resolved = _resolved(spark, data_dir, training)
+    return resolution.compare_with_match_key(resolved, reviews.unseen_pairs(later, training))

@@ -8,8 +8,9 @@ from onefold.model.feeds import API, FEEDS, LEGACY, PARTNER, Feed
 from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, MEMBER_COLUMNS, SILVER
 from onefold.operators.skew import salted_join
 from onefold.plans.conform import SOURCE_COLUMNS, conform, from_feeds, schema_violations
-from onefold.plans.silver import QUARANTINE, LoadRefused, load_silver, release_quarantine
+from onefold.plans.silver import QUARANTINE, load_silver, release_quarantine
 from onefold.plans.watermarks import load_since_watermarks
+from onefold.quality.constraints import LoadRefused
 from onefold.queries.inputs import RUN_AT, read, read_all, trial_warehouse, with_stored_id
 from onefold.reports import intake
 

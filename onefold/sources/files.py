@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,10 +22,11 @@ class Folder:
         """The full location of an entry. A name that is a full location already stays as it is."""
         return name if ":/" in name else f"{self._location}/{name}"
 
-    def count_entries(self, name: str) -> int:
-        """The number of entries in a subfolder; 0 if it does not exist."""
-        entry = self._entry(name)
-        return len(self._files.listStatus(entry)) if self._files.exists(entry) else 0
+    def last_entry(self, pattern: str) -> str | None:
+        """The last name, in sorted order, of the entries that match a glob pattern; None if none does."""
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._location)
+        matches = self._files.globStatus(self._make_path(f"{literal_folder}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))

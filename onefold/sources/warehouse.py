@@ -13,7 +13,7 @@ A warehouse takes one writer at a time.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -22,16 +22,12 @@ from pyspark.sql import functions as F
 
 from onefold.model.schema import Table
 from onefold.operators.merge import not_yet_stored
-from onefold.operators.ranking import first_per_key, highest_first
 from onefold.session import small_frame
 from onefold.sources.files import Folder
 from onefold.sources.scratch import scratch_scope, write_measured
 
 _VERSIONS = "_versions"
-_PATCH_VERSION = "_patch_version"
-
-# After this many upserts a table is rewritten as one folder, which keeps reading it cheap.
-MAX_PATCHES = 32
+_VERSION_DIGITS = 10
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -48,12 +44,12 @@ class Written:
 
 @dataclass(frozen=True)
 class _Listing:
-    """Where one table's rows are. `row_count` and `max_id` are None while they are unknown."""
+    """Where one table's rows are. The numbers are None while they are unknown."""
 
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
     row_count: int | None = 0
     max_id: int | None = 0
+    rows_written: int | None = 0
 
 
 def _measures(table: Table) -> dict[str, Column]:
@@ -64,7 +60,7 @@ def _measures(table: Table) -> dict[str, Column]:
 class Snapshot:
     """All tables as of one version. A table that was never written is empty.
 
-    Under a table's name, `marks` holds the numbers by which its jobs remember how far they got.
+    Under a table's name, `marks` holds the values by which its jobs remember how far they got.
     """
 
     def __init__(self, spark: SparkSession, root: Folder, version: int):
@@ -73,34 +69,27 @@ class Snapshot:
         self._root = root
         state = json.loads(root.read_text(self._file_of(version))) if version else {"tables": {}, "marks": {}}
         self._listings = {name: _Listing(**listing) for name, listing in state["tables"].items()}
-        self.marks: dict[str, dict[str, int]] = defaultdict(dict, state["marks"])
-
-    def read(self, table: Table, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that share their key with a row of `keys_of`."""
-        listing, key = self._listing(table), list(table.key)
+        self.marks: dict[str, dict[str, int | str]] = defaultdict(dict, state["marks"])
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys_of is None else rows.join(keys_of.select(key).distinct(), key, "left_semi")
-
-        rows = wanted(self._scan(listing.folders, table.ddl))
-        if listing.patches:
-            patches = wanted(self._scan(listing.patches, f"{table.ddl}, {_PATCH_VERSION} bigint"))
-            values = [name for name in table.columns if name not in key]
-            newest = first_per_key(patches, key, [highest_first(_PATCH_VERSION)], values)
-            rows = rows.join(patches, key, "left_anti").unionByName(newest)
-        return rows.select(table.columns)
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows."""
+        folders = self._listing(table).folders
+        if not folders:
+            return small_frame(self.spark, [], table.ddl)
+        return self.spark.read.schema(table.ddl).parquet(*map(self._root.locate, folders))
 
     def lacking(self, table: Table, batch: DataFrame) -> DataFrame:
         """The rows of a batch whose key the table does not hold yet. The batch must hold each key once."""
-        listing = self._listing(table)
-        if listing.row_count == 0:
-            return batch
-        return not_yet_stored(batch, self._scan(listing.folders + listing.patches, table.ddl), table.key)
+        return not_yet_stored(batch, self.read(table), table.key) if self._listing(table).folders else batch
 
     def row_count(self, table: Table) -> int:
         known = self._listing(table).row_count
         return self._measure(table).row_count if known is None else known
 
+    def rows_written(self, table: Table) -> int | None:
+        """How many rows all jobs have written to the table since it was last cleared; None if nobody knows."""
+        return self._listing(table).rows_written
+
     def max_id(self, table: Table) -> int:
         """The highest id that the table has held since it was last cleared; at least 0."""
         known = self._listing(table).max_id
@@ -116,25 +105,22 @@ class Snapshot:
         self._listings[table.name] = measured
         return measured
 
-    def _scan(self, folders: list[str], ddl: str) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).parquet(*map(self._root.locate, folders))
-
     @staticmethod
     def _file_of(version: int) -> str:
-        return f"{_VERSIONS}/{version:010d}.json"
+        return f"{_VERSIONS}/{version:0{_VERSION_DIGITS}d}.json"
 
 
 class _PlainFolder(Snapshot):
     """Tables written by someone else, each as `<table name>.parquet` in one folder."""
 
     def _listing(self, table: Table) -> _Listing:
-        return self._listings.get(table.name) or _Listing([f"{table.name}.parquet"], row_count=None, max_id=None)
+        return self._listings.get(table.name) or _Listing([f"{table.name}.parquet"], None, None, None)
 
 
 def _current_version(root: Folder) -> int:
-    return root.count_entries(_VERSIONS)
+    """The highest version that has a file. Other entries and gaps among the older versions do not matter."""
+    newest = root.last_entry(f"{_VERSIONS}/{'[0-9]' * _VERSION_DIGITS}.json")
+    return int(newest.removesuffix(".json")) if newest else 0
 
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
@@ -149,8 +135,6 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows. Only the new rows are written."""
-        if self._listing(table).patches:
-            self.compact(table)
         before = self._listing(table)
         written, new = self._write(table, rows)
         total = None if before.row_count is None else before.row_count + written.count
@@ -162,36 +146,23 @@ class Transaction(Snapshot):
         written, self._listings[table.name] = self._write(table, rows)
         return written
 
-    def upsert(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows that take the place of stored rows with the same key. Only the new rows are written."""
-        if len(self._listing(table).patches) >= MAX_PATCHES:
-            self.compact(table)
-        before = self._listing(table)
-        if before.row_count == 0:
-            return self.replace(table, rows)
-        place = F.lit(len(before.patches)).cast("bigint")
-        written, new = self._write(table, rows.withColumn(_PATCH_VERSION, place))
-        self._listings[table.name] = _Listing(before.folders, before.patches + new.folders, None, new.max_id)
-        return Written(written.rows.drop(_PATCH_VERSION), written.count)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that has grown by many small loads as one folder of evenly sized files."""
-        self.replace(table, self.read(table).hint("rebalance"))
-
     def clear(self, table: Table) -> None:
         """Empty the table, restart its ids and forget its marks."""
-        self._listings[table.name] = _Listing()
-        self.marks[table.name] = {}
+        self._listings.pop(table.name, None)
+        self.marks.pop(table.name, None)
+
+    def clear_all_but(self, kept: Iterable[Table]) -> None:
+        """Clear every other table, whichever job wrote it."""
+        for name in {*self._listings, *self.marks} - {table.name for table in kept}:
+            self._listings.pop(name, None)
+            self.marks.pop(name, None)
 
-    def adopt(self, table: Table, origin: Snapshot) -> None:
+    def adopt(self, table: Table, origin: Snapshot, known_there_as: Table | None = None) -> None:
         """Take the table's rows from elsewhere by pointing at their files, which are not copied."""
-        theirs = origin._listing(table)
-        self._listings[table.name] = replace(
-            theirs,
-            folders=[origin._root.locate(folder) for folder in theirs.folders],
-            patches=[origin._root.locate(folder) for folder in theirs.patches],
-        )
-        self.marks[table.name] = dict(origin.marks[table.name])
+        source = known_there_as or table
+        theirs = origin._listing(source)
+        self._listings[table.name] = replace(theirs, folders=[origin._root.locate(folder) for folder in theirs.folders])
+        self.marks[table.name] = dict(origin.marks[source.name])
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[Written, _Listing]:
         typed = [f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields]
@@ -200,9 +171,10 @@ class Transaction(Snapshot):
         stored, measured = write_measured(
             rows.selectExpr(*typed, *extra), self._root.locate(folder), **_measures(table)
         )
-        count, earlier_id = measured["row_count"], self._listing(table).max_id
-        max_id = None if earlier_id is None else max(earlier_id, measured["max_id"])
-        return Written(stored, count), _Listing([folder] if count else [], [], count, max_id)
+        count, before = measured["row_count"], self._listing(table)
+        max_id = None if before.max_id is None else max(before.max_id, measured["max_id"])
+        rows_written = None if before.rows_written is None else before.rows_written + count
+        return Written(stored, count), _Listing([folder] if count else [], count, max_id, rows_written)
 
     def _publish(self) -> None:
         tables = {name: asdict(listing) for name, listing in self._listings.items()}
@@ -220,9 +192,9 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, location)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """A consistent view of all tables: the current one, or an earlier version."""
-        return Snapshot(self.spark, self.root, _current_version(self.root) if version is None else version)
+    def snapshot(self) -> Snapshot:
+        """A consistent view of all tables as they are now."""
+        return Snapshot(self.spark, self.root, _current_version(self.root))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""

@@ -2,8 +2,11 @@
 
 After a stop, Spark hands over the batch it was working on again. Each batch's number is published
 in the same transaction as its writes, so a batch that was already applied is recognised and skipped.
+Numbers mean something only within one checkpoint, so that checkpoint's query id is published too.
 """
 
+import json
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -14,55 +17,76 @@ from onefold.model.schema import Table
 from onefold.session import settings
 from onefold.sources.warehouse import Transaction, Warehouse
 
-_STREAMS = "_streams"
+# No row is ever too late, so state never expires. RocksDB keeps it on disk and saves only what a batch changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, read with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder, read with the table's declared schema.
+
+    A batch takes all files that have arrived, so a delivery is not cut up, however many files it has.
+    """
+    return spark.readStream.schema(table.ddl).parquet(folder)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job over a stream of `source` rows.
+    """A job over a stream of `source` rows that fills the table `output`, and starts afresh once that is cleared.
 
     `prepare` adds streaming operators, and `apply` writes one micro-batch of their output. The stream
     runs with the session's settings, except for its `own_settings`.
     """
 
-    name: str
     source: Table
+    output: Table
     apply: Callable[[Transaction, DataFrame], object]
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
     own_settings: Mapping[str, str] = field(default_factory=dict)
 
+    def checkpoint(self, warehouse: Warehouse) -> str:
+        """The folder in which Spark keeps the job's progress and state. The first call chooses it."""
+        if "checkpoint" not in warehouse.snapshot().marks[self.output.name]:
+            with warehouse.transaction() as tables:
+                tables.marks[self.output.name]["checkpoint"] = f"_streams/{self.output.name}-{uuid.uuid4().hex}"
+        return warehouse.root.locate(warehouse.snapshot().marks[self.output.name]["checkpoint"])
+
     def start(self, warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start from where the job last stopped.
 
         With an interval such as `"1 minute"` it keeps running; without one it ends once it has caught up.
         """
+        name, checkpoint = self.output.name, self.checkpoint(warehouse)
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            applied = warehouse.snapshot().marks[_STREAMS].get(self.name, -1)
-            if batch_id < applied:
-                raise RuntimeError(f"Stream {self.name} lost its checkpoint: batch {applied} is applied already.")
+            query_id = json.loads(warehouse.root.read_text(f"{checkpoint}/metadata"))["id"]
+            marks = warehouse.snapshot().marks[name]
+            applied = marks.get("batch_id", -1)
+            if warehouse.root.locate(marks.get("checkpoint", "")) != checkpoint:
+                raise RuntimeError(f"Table {name} was cleared while its stream was running. Start the stream again.")
+            if marks.get("query_id", query_id) != query_id or batch_id < applied:
+                raise RuntimeError(f"The stream into {name} lost its checkpoint: batch {applied} is applied already.")
             if batch_id == applied:
                 # Streaming operators save their state only if their output is read.
                 batch.write.format("noop").mode("append").save()
                 return
             with warehouse.transaction() as tables:
                 self.apply(tables, batch)
-                tables.marks[_STREAMS][self.name] = batch_id
+                tables.marks[name].update(query_id=query_id, batch_id=batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", warehouse.root.locate(f"{_STREAMS}/{self.name}"))
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(apply_once)
             .trigger(**trigger)
         )
-        with settings(stream.sparkSession, self.own_settings):
+        with settings(stream.sparkSession, {**_STATE_SETTINGS, **self.own_settings}):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse, folder: str) -> None:

@@ -1,5 +1,7 @@
 """Jobs over the stream of captured changes, which may arrive late, out of order and more than once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,23 +9,27 @@ from onefold.functions.logic import first_case
 from onefold.model.identity import match_key
 from onefold.model.schema import Field, Table
 from onefold.model.tables import CHANGES, GOLD, IDENTIFIER, IDENTIFIER_FIELDS, LINEAGE, MEMBER_COLUMNS
-from onefold.operators.skew import narrowed_to, salted_join
+from onefold.operators.merge import BucketedLookup
+from onefold.operators.skew import salted_join
 from onefold.plans.changes import latest_states, record_states
 from onefold.session import run_together
 from onefold.sources.scratch import materialize
 from onefold.sources.warehouse import Snapshot, Transaction
 from onefold.streaming.batches import StreamJob
+from onefold.streaming.state import LiveTable, first_arrivals
 
-MEMBER_STATE = Table(
-    "member_state",
-    "silver",
-    (
-        *IDENTIFIER_FIELDS,
-        *CHANGES.pick("change_id", "changed_at"),
-        Field("is_deleted", "boolean", required=True),
-        *CHANGES.pick(*MEMBER_COLUMNS),
-    ),
-    key=tuple(IDENTIFIER),
+MEMBER_STATE = LiveTable(
+    Table(
+        "member_state",
+        "silver",
+        (
+            *IDENTIFIER_FIELDS,
+            *CHANGES.pick("change_id", "changed_at"),
+            Field("is_deleted", "boolean", required=True),
+            *CHANGES.pick(*MEMBER_COLUMNS),
+        ),
+        key=tuple(IDENTIFIER),
+    )
 )
 
 RESOLVED_CHANGES = Table(
@@ -36,35 +42,37 @@ RESOLVED_CHANGES = Table(
 
 def latest_state_job() -> StreamJob:
     """Keep each record's current state. A delete stays as a row, so that an older change cannot undo it."""
-
-    def apply(tables: Transaction, changes: DataFrame) -> None:
-        arriving = record_states(changes)
-        stored = tables.read(MEMBER_STATE, keys_of=arriving)
-        tables.upsert(MEMBER_STATE, latest_states(stored.unionByName(arriving)))
-
-    return StreamJob("latest_state", CHANGES, apply)
+    return StreamJob(CHANGES, MEMBER_STATE.log, MEMBER_STATE.upsert, lambda log: latest_states(record_states(log)))
 
 
 def golden_id_job(known: Snapshot) -> StreamJob:
     """Tag each change once with its golden id in `known`: by `lineage`, else by `match_key`, else `unresolved`.
 
-    Gold and lineage are reduced to one id per identifier and per key here, not in every batch.
+    Gold and lineage are reduced to one id per identifier and per key here, and stored in buckets.
+    A batch reads only the buckets of its own keys.
     """
     gold, links = known.read(GOLD), known.read(LINEAGE).select(*LINEAGE.key)
     live_links = salted_join(links, gold.select("golden_id").distinct(), ["golden_id"], "left_semi")
-    by_identifier, by_key = run_together(
+
+    def lowest_ids(rows: DataFrame, table: Table, keys: list[str], name: str) -> BucketedLookup:
+        return BucketedLookup(rows.groupBy(*keys).agg(F.min("golden_id").alias(name)), keys, known.row_count(table))
+
+    lookups = run_together(
         known.spark,
-        lambda: materialize(live_links.groupBy(*IDENTIFIER).agg(F.min("golden_id").alias("linked_id"))),
-        lambda: materialize(gold.groupBy("match_key").agg(F.min("golden_id").alias("keyed_id"))),
+        partial(lowest_ids, live_links, LINEAGE, IDENTIFIER, "linked_id"),
+        partial(lowest_ids, gold, GOLD, ["match_key"], "keyed_id"),
     )
     route = first_case([(F.isnotnull("linked_id"), "lineage"), (F.isnotnull("keyed_id"), "match_key")], "unresolved")
 
+    def prepare(changes: DataFrame) -> DataFrame:
+        keyed = changes.withColumn("match_key", match_key())
+        return first_arrivals(keyed, ["change_id"], IDENTIFIER, [*IDENTIFIER, "match_key"])
+
     def apply(tables: Transaction, changes: DataFrame) -> None:
-        keyed = changes.select("change_id", *IDENTIFIER, match_key().alias("match_key"))
-        tagged = tables.lacking(RESOLVED_CHANGES, keyed.distinct())
-        for ids, keys in ((by_identifier, IDENTIFIER), (by_key, ["match_key"])):
-            tagged = salted_join(tagged, narrowed_to(ids, keyed, keys), keys, "left", skewed_like=keyed)
+        tagged = changes = materialize(changes)
+        for ids in lookups:
+            tagged = salted_join(tagged, ids.rows_for(changes), ids.keys, "left", skewed_like=changes)
         tagged = tagged.withColumns({"golden_id": F.coalesce("linked_id", "keyed_id"), "resolved_by": route})
         tables.append(RESOLVED_CHANGES, tagged.select(RESOLVED_CHANGES.columns))
 
-    return StreamJob("golden_ids", CHANGES, apply)
+    return StreamJob(CHANGES, RESOLVED_CHANGES, apply, prepare)

@@ -1,7 +1,7 @@
 """Keep bronze, silver and gold current while their input keeps arriving.
 
-No row is ever too late, so what these jobs remember cannot expire. They keep it in the warehouse
-tables themselves and not in executor memory. A batch writes only the rows that it adds or changes.
+What the silver and gold jobs remember of each key is Spark's own state. A batch reads none of the
+rows that they stored before, and writes only those that it adds or changes.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,67 +14,105 @@ from pyspark.sql import functions as F
 from onefold.functions.dates import instant, utc_now
 from onefold.model.feeds import FEEDS, Feed
 from onefold.model.identity import trust_order
-from onefold.model.schema import Field
+from onefold.model.schema import Table
 from onefold.model.tables import BRONZE, DELIVERIES, GOLD, IDENTIFIER, LINEAGE, MEMBER_COLUMNS, SILVER
-from onefold.operators.numbering import with_new_ids
-from onefold.operators.ranking import first_per_key
-from onefold.operators.reshape import stack
-from onefold.plans.deliveries import land_deliveries
-from onefold.plans.gold import link_sources
-from onefold.plans.silver import ARRIVAL_ORDER, stage_batch
+from onefold.operators.ranking import first_row
+from onefold.operators.skew import salted_join
+from onefold.plans.deliveries import DELIVERY_LEDGER, land_deliveries
+from onefold.plans.silver import QUARANTINE, append_staged, checked_rows
+from onefold.session import run_together
 from onefold.sources.scratch import materialize
-from onefold.sources.warehouse import Transaction
+from onefold.sources.warehouse import Transaction, Warehouse
 from onefold.streaming.batches import StreamJob
+from onefold.streaming.state import LiveTable, first_arrivals, is_first_batch, with_arrival
 
 Clock = Callable[[], datetime]
 
-_WINNER_COLUMNS = ["id", *IDENTIFIER, "staged_at"]
-_WINNER_TYPE = f"struct<{', '.join(f'{field.name}: {field.type}' for field in SILVER.pick(*_WINNER_COLUMNS))}>"
+LIVE_GOLD = LiveTable(replace(GOLD, name="live_members_golden"))
+LIVE_LINEAGE = replace(LINEAGE, name="live_member_sources", foreign_keys=())
 
-# Gold, with what it takes to rank a record's winner against later rows. Other readers see plain gold.
-LIVE_GOLD = replace(GOLD, fields=(*GOLD.fields, Field("winner", _WINNER_TYPE)))
+_STREAMED_ROWS = "streamed_rows"
 
 
 def delivery_job(feeds: Sequence[Feed] = FEEDS, clock: Clock = utc_now) -> StreamJob:
     """Land each delivered file once, and list it in the ledger."""
-    return StreamJob("deliveries", DELIVERIES, lambda tables, files: land_deliveries(tables, files, clock(), feeds))
+    return StreamJob(DELIVERIES, DELIVERY_LEDGER, lambda tables, files: land_deliveries(tables, files, clock(), feeds))
 
 
 def silver_job(feeds: Sequence[Feed] = FEEDS, clock: Clock = utc_now) -> StreamJob:
-    """Stage the first valid row that arrives for each identifier, and quarantine invalid rows."""
-    return StreamJob("silver", BRONZE, lambda tables, rows: stage_batch(tables, rows, clock(), feeds, ARRIVAL_ORDER))
+    """Stage the first valid row that arrives for each identifier, and quarantine each invalid row once.
+
+    Of rows that arrive together, the one with the lowest id is the first.
+    """
+
+    def prepare(bronze: DataFrame) -> DataFrame:
+        checked = checked_rows(bronze, feeds)
+        keyed = checked.withColumn("rejected_id", F.when(F.isnotnull("reason"), F.col("id")))
+        values = [name for name in checked.columns if name not in IDENTIFIER]
+        return first_arrivals(keyed, [*IDENTIFIER, "rejected_id"], ["id"], values)
+
+    def apply(tables: Transaction, firsts: DataFrame) -> None:
+        firsts = materialize(firsts)
+        valid = firsts.filter("reason IS NULL").selectExpr(*IDENTIFIER, *MEMBER_COLUMNS, "match_key", "id AS bronze_id")
+        rejected = firsts.filter("reason IS NOT NULL").select(QUARANTINE.columns)
+        written = run_together(
+            tables.spark,
+            lambda: append_staged(tables, _not_loaded_otherwise(tables, SILVER, valid), clock()),
+            lambda: tables.append(QUARANTINE, _not_loaded_otherwise(tables, QUARANTINE, rejected)),
+        )
+        for table, added in zip((SILVER, QUARANTINE), written):
+            tables.marks[table.name][_STREAMED_ROWS] = tables.marks[table.name].get(_STREAMED_ROWS, 0) + added.count
+
+    return StreamJob(BRONZE, SILVER, apply, prepare)
+
+
+def _not_loaded_otherwise(tables: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Spark's state knows only what came through the stream, so a table that other jobs write too is consulted."""
+    is_shared = tables.rows_written(table) != tables.marks[table.name].get(_STREAMED_ROWS, 0)
+    return tables.lacking(table, rows) if is_shared else rows
 
 
 def gold_job(clock: Clock = utc_now) -> StreamJob:
-    """Fold arriving silver rows into gold and lineage, starting from an empty gold.
+    """Fold arriving silver rows, each with an id of its own, into `LIVE_GOLD` and `LIVE_LINEAGE`.
 
     Unlike the batch upsert, a better row replaces all member columns, so the result does not depend
-    on the order of arrival. A key keeps its golden id.
+    on the order of arrival. A key's golden id comes from its first row to arrive, and so never changes.
     """
-    return StreamJob("golden_records", SILVER, lambda tables, rows: _fold_into_gold(tables, rows, clock()))
-
-
-def _fold_into_gold(tables: Transaction, arrivals: DataFrame, run_at: datetime) -> None:
-    arrivals = arrivals.filter("match_key IS NOT NULL")
-    incumbents = tables.read(LIVE_GOLD, keys_of=arrivals)
-    challengers = arrivals.selectExpr("*", "1L AS source_count", "staged_at AS first_seen", "staged_at AS last_seen")
-    unranked = F.raise_error("A golden record was written by a batch load, so the stream cannot rank its winner.")
-    ranked = incumbents.withColumn("winner", F.coalesce("winner", unranked))
-    contenders = stack([ranked.select("*", "winner.*"), challengers])
-    records = first_per_key(
-        contenders.withColumn("winner", F.struct(*_WINNER_COLUMNS)),
-        ["match_key"],
-        trust_order(),
-        [*MEMBER_COLUMNS, "winner"],
-        golden_id=F.max("golden_id"),
-        source_count=F.sum("source_count"),
-        first_seen=F.min("first_seen"),
-        last_seen=F.max("last_seen"),
-        created_at=F.coalesce(F.max("created_at"), instant(run_at)),
-    )
-    records = with_new_ids(records, "new_id", tables.max_id(GOLD))
-    identified = records.withColumn("golden_id", F.coalesce("golden_id", "new_id")).drop("new_id")
-    changed = tables.upsert(LIVE_GOLD, identified)
 
-    links = materialize(link_sources(arrivals, changed.rows).distinct())
-    tables.append(LINEAGE, tables.lacking(LINEAGE, links).withColumn("linked_at", instant(run_at)))
+    def apply(tables: Transaction, touched: DataFrame) -> None:
+        touched = materialize(touched)
+        records = touched.filter("link IS NULL")
+        links = touched.filter("link IS NOT NULL").select("match_key", "link.*")
+        linked = salted_join(links, records.select("match_key", "golden_id"), ["match_key"]).drop("match_key")
+        run_together(
+            tables.spark,
+            lambda: LIVE_GOLD.upsert(tables, records),
+            lambda: tables.append(LIVE_LINEAGE, linked.withColumn("linked_at", instant(clock()))),
+        )
+
+    return StreamJob(SILVER, LIVE_GOLD.log, apply, _records_and_new_links)
+
+
+def publish_live_gold(warehouse: Warehouse) -> None:
+    """Replace gold and lineage, which the batch jobs and reports read, by the stream's current ones."""
+    with warehouse.transaction() as tables:
+        tables.replace(GOLD, LIVE_GOLD.read(tables))
+        tables.adopt(LINEAGE, tables, LIVE_LINEAGE)
+
+
+def _records_and_new_links(silver: DataFrame) -> DataFrame:
+    """A stream may hold one aggregation, so each row counts twice: for its key's record, and for its `link`."""
+    both = F.explode(F.array(F.lit(None), F.struct(*IDENTIFIER)))
+    rows = with_arrival(silver.filter("match_key IS NOT NULL")).withColumn("link", both)
+    positive_id = F.expr("if(id > 0, 2 * id, 1 - 2 * id)").alias("golden_id")
+    created_at = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("arrived_at").cast("timestamp_ntz"))
+    states = rows.groupBy("match_key", "link").agg(
+        first_row(trust_order(), MEMBER_COLUMNS, where=F.isnull("link")).alias("winner"),
+        first_row(["arrived_at", "id"], [positive_id, created_at.alias("created_at")], F.isnull("link")).alias("birth"),
+        F.count("*").alias("source_count"),
+        F.min("staged_at").alias("first_seen"),
+        F.max("staged_at").alias("last_seen"),
+        is_first_batch().alias("is_new"),
+    )
+    touched = states.filter("link IS NULL OR is_new")
+    return touched.select("match_key", "link", "winner.*", "birth.*", "source_count", "first_seen", "last_seen")

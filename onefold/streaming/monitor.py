@@ -12,16 +12,19 @@ from onefold.plans.conform import is_complete
 from onefold.quality.member_checks import SSN_PATTERN, ZIP_PATTERN
 from onefold.quality.rules import is_outside, matches
 from onefold.streaming.batches import StreamJob
+from onefold.streaming.state import LiveTable
 
-DAILY_QUALITY = Table(
-    "daily_quality",
-    "dq",
-    (
-        SOURCE_SYSTEM,
-        Field("staged_on", "date", required=True),
-        *required_numbers("row_count", "incomplete", "bad_ssn", "bad_zip", "unknown_plan", "failing_rows"),
-    ),
-    key=("source_system", "staged_on"),
+DAILY_QUALITY = LiveTable(
+    Table(
+        "daily_quality",
+        "dq",
+        (
+            SOURCE_SYSTEM,
+            Field("staged_on", "date", required=True),
+            *required_numbers("row_count", "incomplete", "bad_ssn", "bad_zip", "unknown_plan", "failing_rows"),
+        ),
+        key=("source_system", "staged_on"),
+    )
 )
 
 
@@ -53,9 +56,9 @@ def quality_monitor_job(state_partitions: int = 4) -> StreamJob:
     on a cluster of any size. Each batch stores the days that it changed.
     """
     return StreamJob(
-        "quality_monitor",
         SILVER,
-        apply=lambda tables, days: tables.upsert(DAILY_QUALITY, days),
+        DAILY_QUALITY.log,
+        apply=DAILY_QUALITY.upsert,
         prepare=daily_quality,
         own_settings={"spark.sql.shuffle.partitions": str(state_partitions)},
     )

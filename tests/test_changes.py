@@ -1,10 +1,19 @@
 """Captured changes and delivered corrections, merged into silver."""
 
-from onefold.model.tables import CHANGES, DELIVERIES, SILVER
+import json
+from itertools import permutations
+
+import pytest
+
+from onefold.model.tables import BRONZE, CHANGES, DELIVERIES, GOLD, LAYERS, LINEAGE, SILVER
+from onefold.plans import purge
 from onefold.plans.changes import REJECTED_CHANGES, gold_changes, merge_changes, version_history
 from onefold.plans.deliveries import DELIVERED_RECORDS, REJECTED_FILES, apply_corrections
+from onefold.plans.gold import load_gold
+from onefold.plans.gold_history import gold_history
+from onefold.plans.silver import QUARANTINE, load_silver
 from tests.support.comparison import bag
-from tests.support.rows import ANA_KEY, change, day, delivered, frame, staged, store, values
+from tests.support.rows import ANA_KEY, change, day, delivered, frame, raw, staged, store, values
 
 HEADER = "member_id,first_name,last_name,date_of_birth\n"
 
@@ -68,3 +77,88 @@ def test_corrections_reach_silver_once_and_broken_files_are_set_aside(spark, war
         (4, "no_body", None),
         (5, "unknown_source", "[]"),
     ]
+
+
+def test_a_log_merged_in_any_order_gives_the_values_of_one_merge(spark, warehouse):
+    logs = {
+        "deleted": [("insert", 1, "First"), ("update", 3, "Late"), ("delete", 5, None)],
+        "tied": [("update", 2, "Lower"), ("delete", 2, None), ("update", 2, "Highest")],
+        "revived": [("insert", 1, "First"), ("delete", 2, None), ("insert", 3, "Again")],
+    }
+    orders = list(permutations(range(3)))
+    for turn in range(3):
+        arriving = [
+            change(order[turn], f"{name} {number}", kind, day(at), first_name=first_name)
+            for name, log in logs.items()
+            for number, order in enumerate(orders)
+            for kind, at, first_name in [log[order[turn]]]
+        ]
+        merge_changes(warehouse, frame(spark, CHANGES, *arriving))
+    expected = [
+        (f"{name} {number}", last) for name, last in [("revived", "Again"), ("tied", "Highest")] for number in range(6)
+    ]
+    assert values(warehouse.read(SILVER), "source_member_id", "first_name") == expected
+
+
+def test_a_correction_changes_only_the_fields_that_it_carries(spark, warehouse):
+    store(warehouse, SILVER, staged(1), staged(2), staged(3), staged(4, source_system="source_b"))
+    in_json = {"id": "m4", "firstName": "di", "lastName": "berg", "dob": "1985-06-15", "plan": None}
+    with_zip = HEADER.replace("\n", ",zip\n")
+    files = [
+        delivered(1, "source_a", HEADER + "m1,anna,berg,1985-06-15\nm2,bo,berg,1985-06-15", day(6)),
+        delivered(2, "source_a", with_zip + "m2,b,berg,1985-06-15,99999\nm3,cy,berg,1985-06-15", day(5)),
+        delivered(3, "source_b", json.dumps([in_json])),
+    ]
+    apply_corrections(warehouse, frame(spark, DELIVERIES, *files), day(9))
+    assert values(warehouse.read(SILVER), "first_name", "ssn_last4", "zip_code", "plan_code", "match_key") == [
+        ("Anna", "1234", "02134", "PPO_GOLD", ANA_KEY),
+        ("Bo", "1234", "99999", "PPO_GOLD", ANA_KEY),
+        ("Cy", "1234", "02134", "PPO_GOLD", ANA_KEY),
+        ("Di", "1234", "02134", None, ANA_KEY),
+    ]
+
+
+def test_golden_history_follows_the_winner_and_leaves_a_gap_without_rows(spark):
+    silver = frame(spark, SILVER, staged(1, staged_at=day(2)), staged(2, first_name="Annie", staged_at=day(1)))
+    changes = [
+        change(1, "m1", "update", day(3), last_name="Chen"),
+        change(2, "m2", "delete", day(4)),
+        change(3, "m1", "update", day(6)),
+        change(4, "m1", "update", day(7)),
+    ]
+    history = gold_history(silver, frame(spark, CHANGES, *changes))
+    assert values(history, "match_key", "version_no", "first_name", "source_count", "valid_from", "valid_to") == [
+        (ANA_KEY, 1, "Annie", 1, day(1), day(2)),
+        (ANA_KEY, 2, "Ana", 2, day(2), day(3)),
+        (ANA_KEY, 3, "Annie", 1, day(3), day(4)),
+        (ANA_KEY, 4, "Ana", 1, day(6), None),
+        ("chen|1985-06-15|1234", 1, "Ana", 1, day(3), day(6)),
+    ]
+
+
+def test_a_purge_reaches_all_layers_or_none_and_a_repeat_finds_nothing(spark, warehouse, monkeypatch):
+    landed = [raw(1, "m1"), raw(2, "m2", zip_code="99999"), raw(3, "m3", last_name="Chen"), raw(4, "m1", first_name="")]
+    store(warehouse, BRONZE, *landed)
+    load_silver(warehouse, day(1))
+    load_gold(warehouse, day(1))
+    (ana,) = values(warehouse.read(GOLD).filter("last_name = 'Berg'"), "golden_id")
+    deletes = frame(spark, CHANGES, change(1, "m1", "delete", day(3)), change(2, "m3", "delete", day(3)))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+        broken.setattr(purge, "pick_winners", stop)
+        purge.purge_deleted(warehouse, deletes, day(4))
+    assert [warehouse.read(table).count() for table in LAYERS] == [4, 3, 2, 3]
+
+    assert values(purge.purge_deleted(warehouse, deletes, day(4)), "action") == ["rebuilt"] + ["removed"] * 8
+    assert values(warehouse.read(BRONZE), "id") == [2] and warehouse.read(QUARANTINE).isEmpty()
+    assert values(
+        warehouse.read(GOLD), "golden_id", "zip_code", "source_count", "created_at"
+    ) == [(ana, "99999", 1, day(1))]
+    assert values(warehouse.read(LINEAGE), "golden_id", "source_member_id") == [(ana, "m2")]
+    assert purge.purge_deleted(warehouse, deletes, day(5)).isEmpty()
+
+    merge_changes(warehouse, frame(spark, CHANGES, change(0, "m1", "update", day(2))))
+    assert values(warehouse.read(SILVER), "source_member_id") == ["m2"]

@@ -4,7 +4,7 @@ import pytest
 
 from onefold.catalog import TABLES
 from onefold.cli import main, named_queries
-from onefold.model.feeds import LEGACY, PARTNER
+from onefold.model.feeds import API, LEGACY, PARTNER
 from onefold.model.tables import BRONZE, CHANGES, DELIVERIES, GOLD, REVIEWS, SILVER
 from tests.support.rows import change, day, delivered, frame, raw, record, staged, store, values, write_feeds
 
@@ -50,15 +50,24 @@ def test_the_stages_one_by_one(warehouse, run, as_parquet, tmp_path):
     assert run("silver", "--by-watermark", "--run-at", "2024-01-01") == 0
     assert run("silver", "--from-quarantine") == 0
     assert run("merge", changes, "--announce") == 0
-    assert run("history", changes) == 0
+    assert run("history", changes, "--golden") == 0
     assert run("correct", as_parquet(DELIVERIES, correction)) == 0
-    assert run("gold", "--crosswalk", "--fuzzy") == 0
+    assert run("gold", "--strict", "--crosswalk", "--fuzzy") == 0
 
     assert values(warehouse.read(GOLD), "last_name") == ["Berg", "Chen"]
     derived = {"golden_changes": 1, "member_history": 1, "member_id_crosswalk": 2, "fuzzy_members_golden": 2}
     assert {name: warehouse.read(TABLES[name]).count() for name in derived} == derived
 
 
+def test_a_flag_releases_births_before_1970_and_a_purge_removes_them(warehouse, run, as_parquet):
+    store(warehouse, BRONZE, raw(1, "c1", API, date_of_birth="-86400"))
+    assert run("silver") == 0 and warehouse.read(SILVER).isEmpty()
+    assert run("silver", "--from-quarantine", "--negative-epochs") == 0
+    assert values(warehouse.read(SILVER), "match_key") == ["berg|1969-12-31|1234"]
+    assert run("purge", as_parquet(CHANGES, change(1, "c1", "delete", day(2), source_system=API.source))) == 0
+    assert warehouse.read(SILVER).isEmpty()
+
+
 def test_sql_sees_the_same_rows_after_a_compaction(warehouse, run, capsys):
     for row_id in (20, 22):
         store(warehouse, SILVER, staged(row_id))
@@ -77,6 +86,7 @@ def test_train_and_resolve(warehouse, run, as_parquet, tmp_path, capsys):
     unidentified = [staged(row_id, last_name="Unknown", ssn_last4="0000") for row_id in (3, 4)]
     store(warehouse, SILVER, staged(1), staged(2), *unidentified)
     review = {"review_id": 1, "left_id": 1, "right_id": 2, "is_match": True, "reviewed_at": day(1)}
-    assert run("train", as_parquet(REVIEWS, review), str(tmp_path / "model")) == 0
+    assert run("review", reviews := as_parquet(REVIEWS, review)) == 0
+    assert run("train", reviews, str(tmp_path / "model")) == 0
     assert run("resolve", str(tmp_path / "model")) == 0
     assert "Found 3 people; 2 cases" in capsys.readouterr().out

@@ -5,6 +5,7 @@ import pytest
 from onefold.model.tables import GOLD, LINEAGE, MEMBER_COLUMNS, SILVER
 from onefold.plans.gold import load_gold
 from onefold.plans.survivorship import fill_fields, pick_winners, rank_candidates
+from onefold.quality.constraints import LoadRefused
 from onefold.queries import bronze, gold, silver
 from onefold.queries.inputs import read
 from tests.support.rows import ANA_KEY, day, frame, staged, store, values
@@ -68,3 +69,19 @@ def test_added_rows_get_distinct_ids_above_the_stored_ones(spark, odd_dir, as_if
     kept = [row_id for row_id, stored_id in ids if stored_id == row_id]
     assert len(set(added)) + len(kept) == len(ids)
     assert min(added) > max(kept)
+
+
+def test_a_strict_load_publishes_sound_rows_and_nothing_if_any_is_broken(warehouse):
+    store(warehouse, SILVER, staged(1))
+    assert load_gold(warehouse, day(1), strict=True).lineage_row_count == 1
+
+    broken = staged(2, match_key="other", first_name=None, ssn_last4="12345", source_member_id="m" * 51)
+    store(warehouse, SILVER, broken, staged(3))
+    with pytest.raises(LoadRefused) as refusal:
+        load_gold(warehouse, day(2), strict=True)
+    assert values(refusal.value.violations, "violation", "match_key", "stored_golden_id") == [
+        ("first_name_null", "other", None),
+        ("source_member_id_too_long", None, None),
+        ("ssn_last4_too_long", "other", None),
+    ]
+    assert values(warehouse.read(GOLD), "source_count") == [1] and warehouse.read(LINEAGE).count() == 1

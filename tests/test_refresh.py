@@ -5,20 +5,23 @@ from pathlib import Path
 
 import pytest
 
+from onefold.catalog import TABLES
 from onefold.model.feeds import API, FEEDS, LEGACY, PARTNER
-from onefold.model.tables import BRONZE, GOLD, IDENTIFIER, LAYERS, LINEAGE, QUALITY_LOG, SILVER
+from onefold.model.tables import BRONZE, DELIVERIES, GOLD, IDENTIFIER, LAYERS, LINEAGE, QUALITY_LOG, SILVER
 from onefold.plans import gold
 from onefold.plans.bronze import Landing, land_feed, land_feeds
-from onefold.plans.refresh import full_refresh, incremental_refresh
+from onefold.plans.deliveries import apply_corrections
+from onefold.plans.refresh import full_refresh, incremental_refresh, reset_layers
 from onefold.plans.silver import QUARANTINE
+from onefold.plans.succession import PREVIOUS_GOLD, SUCCESSION
 from onefold.quality.constraints import enforce_constraints
 from onefold.quality.member_checks import member_checks
 from onefold.quality.suite import run_checks
 from onefold.reports.layers import load_summary, reconciliation
 from onefold.reports.lookups import audit_trail, golden_record, staged_record
 from tests.support.comparison import bag
-from tests.support.rows import ANA_KEY, day, record, values, write_feeds
-from tests.support.spark import plan_of
+from tests.support.rows import ANA_KEY, day, delivered, frame, record, store, values, write_feeds
+from tests.support.spark import before_each_write, plan_of
 
 RECORDS = {
     "source_a": [
@@ -143,3 +146,57 @@ def test_a_new_source_needs_only_a_declaration(warehouse, feeds):
 
     full_refresh(warehouse, feeds, day(1), [*FEEDS, clinic])
     assert people(warehouse)[0] == (ANA_KEY, "Ana", "02134", "PPO_GOLD", 4)
+
+
+def test_a_first_landing_writes_each_payload_once_and_a_repeat_writes_none(warehouse, feeds):
+    for expected in (len(FEEDS), 0):
+        written = []
+        with before_each_write(written.append):
+            land_feeds(warehouse, feeds, day(1))
+        texts = [{name for name, kind in rows.dtypes if "string" in kind} - {"file"} for rows in written]
+        assert [columns for columns in texts if columns] == [{"source_system", "raw_payload"}] * expected
+
+
+def test_after_a_reset_no_table_names_an_old_id_and_corrections_apply_again(spark, warehouse):
+    id_columns = {"golden_id", "cluster_id", "staged_id", "left_id", "bronze_id", "new_golden_id"}
+    holders = [table for table in TABLES.values() if id_columns & set(table.columns)]
+    with warehouse.transaction() as tables:
+        for table in holders:
+            tables.append(table, frame(spark, table, dict.fromkeys(id_columns, 1)))
+    files = frame(
+        spark, DELIVERIES, delivered(1, "source_a", "member_id,first_name,last_name,date_of_birth\nm,a,b,1985-06-15")
+    )
+    apply_corrections(warehouse, files, day(9))
+
+    reset_layers(warehouse)
+    assert len(holders) > 10 and all(warehouse.read(table).isEmpty() for table in holders)
+    assert values(apply_corrections(warehouse, files, day(10)), "source_member_id") == ["m"]
+
+
+def test_old_ids_find_their_successors_even_if_the_refresh_stops_and_starts_over(warehouse, feeds):
+    old_keys = {11: "gone", 12: "gone too", 13: "was two", 14: "chen|1985-06-15|1234", 15: "nobody"}
+    links = [(11, "source_a", "a1"), (11, "source_a", "a1"), (13, "source_a", "a2"), (99, "source_b", "b2")]
+    links += [(13, "source_b", "b1"), (13, "source_c", "c1"), (12, "source_a", "unknown")]
+    store(warehouse, GOLD, *({"golden_id": number, "match_key": key} for number, key in old_keys.items()))
+    store(warehouse, LINEAGE, *(dict(zip(LINEAGE.key, link)) for link in links))
+
+    # The partner's file is cut short on purpose.
+    Path(feeds, PARTNER.file_name).write_text("[")
+    with pytest.raises(Exception, match="Not one complete JSON array"):
+        full_refresh(warehouse, feeds, day(1), succession=True)
+    full_refresh(warehouse, write_feeds(Path(feeds), **RECORDS), day(2), succession=True)
+
+    published = warehouse.read(SUCCESSION)
+    assert values(published, "old_golden_id", "new_match_key", "status", "shared_identifiers", "is_primary") == [
+        (11, ANA_KEY, "merged", 1, True),
+        (12, None, "retired", 0, False),
+        (13, ANA_KEY, "split", 2, True),
+        (13, "berg|1985-06-15|unknown", "split", 1, False),
+        (14, "chen|1985-06-15|1234", "kept", 0, True),
+        (15, None, "retired", 0, False),
+    ]
+    successors = values(
+        published.dropna().select("new_golden_id", "new_match_key").distinct(), "new_golden_id", "new_match_key"
+    )
+    assert successors == values(warehouse.read(GOLD), "golden_id", "match_key")
+    assert warehouse.read(PREVIOUS_GOLD).isEmpty()

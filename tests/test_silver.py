@@ -8,8 +8,9 @@ from onefold.model.feeds import API, FEEDS
 from onefold.model.tables import BRONZE, CHANGES, SILVER
 from onefold.plans.changes import merge_changes
 from onefold.plans.conform import valid_rows
-from onefold.plans.silver import QUARANTINE, LoadRefused, load_silver, release_quarantine, stage_batch
+from onefold.plans.silver import QUARANTINE, load_silver, release_quarantine, stage_batch
 from onefold.plans.watermarks import WATERMARKS, load_since_watermarks
+from onefold.quality.constraints import LoadRefused
 from onefold.sources.warehouse import Transaction
 from tests.support.rows import change, day, frame, raw, staged, store, values
 from tests.support.spark import plan_of

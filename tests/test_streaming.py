@@ -1,25 +1,32 @@
 """The streams give the batch results in any order of arrival, and survive a stop at any point."""
 
+import os
+import shutil
 from dataclasses import replace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from onefold.model.tables import BRONZE, CHANGES, DELIVERIES, GOLD, IDENTIFIER, LINEAGE, SILVER
+from onefold.catalog import compact
+from onefold.model.tables import BRONZE, CHANGES, DELIVERIES, GOLD, LINEAGE, SILVER
 from onefold.plans.changes import latest_states, record_states
 from onefold.plans.deliveries import DELIVERED_RECORDS, DELIVERY_LEDGER
 from onefold.plans.gold import link_sources, load_gold
+from onefold.plans.refresh import reset_layers
 from onefold.plans.silver import QUARANTINE
 from onefold.plans.survivorship import pick_winners
 from onefold.queries.inputs import read
 from onefold.sources.warehouse import Transaction
 from onefold.streaming.batches import watch_folder
 from onefold.streaming.changes import MEMBER_STATE, RESOLVED_CHANGES, golden_id_job, latest_state_job
-from onefold.streaming.layers import delivery_job, gold_job, silver_job
+from onefold.streaming.layers import LIVE_GOLD, delivery_job, gold_job, publish_live_gold, silver_job
 from onefold.streaming.monitor import DAILY_QUALITY, daily_quality, quality_monitor_job
 from tests.support.comparison import bag
 from tests.support.rows import change, day, delivered, frame, raw, staged, store, values
+from tests.support.spark import before_each_write
 
 
 @pytest.fixture
@@ -46,9 +53,10 @@ def test_gold_equals_the_batch_result_and_keys_keep_their_ids(spark, odd_dir, as
     silver, ids = read(spark, odd_dir, SILVER), set()
     for batch in in_any_order(silver):
         arrive(gold_job(), batch)
-        earlier, ids = ids, set(values(warehouse.read(GOLD), "match_key", "golden_id"))
+        earlier, ids = ids, set(values(LIVE_GOLD.read(warehouse.snapshot()), "match_key", "golden_id"))
         assert earlier < ids
 
+    publish_live_gold(warehouse)
     gold, winners = warehouse.read(GOLD), pick_winners(silver)
     assert bag(gold.select(winners.columns)) == bag(winners)
     assert len({golden_id for _, golden_id in ids}) == len(ids)
@@ -60,14 +68,17 @@ def test_the_latest_state_equals_the_batch_result(spark, odd_dir, as_if_large, w
     batches = in_any_order(changes)
     for batch in [*batches, batches[0]]:
         arrive(latest_state_job(), batch)
-    assert bag(warehouse.read(MEMBER_STATE)) == bag(latest_states(record_states(changes)))
+    expected = bag(latest_states(record_states(changes)))
+    assert bag(MEMBER_STATE.read(warehouse.snapshot())) == expected
+    compact(warehouse, MEMBER_STATE.log)
+    assert bag(warehouse.read(MEMBER_STATE.log).drop("revision")) == expected
 
 
 def test_the_monitor_counts_late_rows(spark, odd_dir, warehouse, arrive):
     silver = read(spark, odd_dir, SILVER)
     for batch in in_any_order(silver):
         arrive(quality_monitor_job(), batch)
-    assert bag(warehouse.read(DAILY_QUALITY)) == bag(daily_quality(silver))
+    assert bag(DAILY_QUALITY.read(warehouse.snapshot())) == bag(daily_quality(silver))
 
 
 def test_the_first_valid_row_to_arrive_is_staged(spark, warehouse, arrive):
@@ -98,7 +109,7 @@ def test_each_change_is_tagged_once_by_lineage_or_else_by_key(spark, warehouse,
     assert values(warehouse.read(RESOLVED_CHANGES), "change_id", "golden_id", "resolved_by") == expected
 
 
-COUNTING_JOBS = [(gold_job, GOLD, "source_count"), (quality_monitor_job, DAILY_QUALITY, "row_count")]
+COUNTING_JOBS = [(gold_job, LIVE_GOLD, "source_count"), (quality_monitor_job, DAILY_QUALITY, "row_count")]
 
 
 @pytest.mark.parametrize(("make_job", "table", "count"), COUNTING_JOBS)
@@ -112,13 +123,14 @@ def test_a_stop_before_a_batch_is_published_loses_nothing(spark, warehouse, inbo
     arrive(job, frame(spark, SILVER, staged(1)))
     with pytest.raises(StreamingQueryException, match="stopped"):
         arrive(replace(job, apply=apply_and_stop), frame(spark, SILVER, staged(2)))
-    assert values(warehouse.read(table), count) == [1]
+    assert values(table.read(warehouse.snapshot()), count) == [1]
     job.catch_up(warehouse, inbox)
-    assert values(warehouse.read(table), count) == [2]
+    assert values(table.read(warehouse.snapshot()), count) == [2]
 
 
 @pytest.mark.parametrize(("make_job", "table", "count"), COUNTING_JOBS)
 def test_a_stop_right_after_publishing_repeats_nothing(spark, warehouse, arrive, monkeypatch, make_job, table, count):
+    make_job().checkpoint(warehouse)
     publish = Transaction._publish
 
     def publish_and_stop(tables):
@@ -129,14 +141,33 @@ def test_a_stop_right_after_publishing_repeats_nothing(spark, warehouse, arrive,
         broken.setattr(Transaction, "_publish", publish_and_stop)
         arrive(make_job(), frame(spark, SILVER, staged(1)))
     arrive(make_job(), frame(spark, SILVER, staged(2)))
-    assert values(warehouse.read(table), count) == [2]
+    assert values(table.read(warehouse.snapshot()), count) == [2]
 
 
-def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_input(spark, warehouse, arrive):
-    with warehouse.transaction() as tables:
-        tables.marks["_streams"][gold_job().name] = 5
+def test_a_checkpoint_lost_after_the_first_batch_stops_the_stream(spark, warehouse, arrive):
+    arrive(latest_state_job(), frame(spark, CHANGES, change(1, "m1", "insert", day(1))))
+    shutil.rmtree(urlparse(latest_state_job().checkpoint(warehouse)).path)
     with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
-        arrive(gold_job(), frame(spark, SILVER, staged(1)))
+        arrive(latest_state_job(), frame(spark, CHANGES, change(2, "m2", "insert", day(1))))
+
+
+def test_a_delivery_of_many_files_is_one_batch(spark, warehouse, inbox):
+    rows = frame(spark, BRONZE, *(raw(row_id, "m1") for row_id in range(1, 1002))).toArrow()
+    os.mkdir(inbox)
+    for place in range(len(rows)):
+        pq.write_table(rows.slice(place, 1), path := f"{inbox}/{place}.parquet")
+        os.utime(path, (0, 1_700_000_000 - place))
+    silver_job().catch_up(warehouse, inbox)
+    assert values(warehouse.read(SILVER), "bronze_id") == [1]
+
+
+def test_the_silver_stream_respects_other_loads_and_starts_afresh_after_a_reset(spark, warehouse, inbox, arrive):
+    store(warehouse, SILVER, staged(1))
+    arrive(silver_job(), frame(spark, BRONZE, raw(7, "m1"), raw(8, "m2")))
+    assert values(warehouse.read(SILVER), "source_member_id", "bronze_id") == [("m1", None), ("m2", 8)]
+    reset_layers(warehouse)
+    silver_job().catch_up(warehouse, inbox)
+    assert values(warehouse.read(SILVER), "source_member_id", "bronze_id") == [("m1", 7), ("m2", 8)]
 
 
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, warehouse, inbox):
@@ -148,12 +179,23 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, warehouse, inbox)
         running.processAllAvailable()
     finally:
         running.stop()
-    assert values(warehouse.read(DAILY_QUALITY), "row_count", "bad_zip") == [(2, 1)]
-
-
-def test_the_gold_stream_refuses_a_record_whose_winner_it_has_not_seen(spark, warehouse, arrive):
-    store(warehouse, SILVER, staged(1))
-    load_gold(warehouse, day(1))
-    with pytest.raises(StreamingQueryException, match="written by a batch load"):
-        arrive(gold_job(), frame(spark, SILVER, staged(2)))
-    assert values(warehouse.read(LINEAGE), *IDENTIFIER) == [("source_a", "m1")]
+    assert values(DAILY_QUALITY.read(warehouse.snapshot()), "row_count", "bad_zip") == [(2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "make_row"),
+    [
+        (lambda _: silver_job(), lambda number: raw(number, f"m{number}", first_name="A" * (number % 2))),
+        (lambda _: gold_job(), staged),
+        (lambda _: latest_state_job(), lambda number: change(number, "m", "update", day(number))),
+        (golden_id_job, lambda number: change(number, "m", "update", day(number))),
+    ],
+)
+def test_a_batch_scans_none_of_what_earlier_batches_stored(spark, warehouse, arrive, make_job, make_row):
+    job, scanned = make_job(warehouse.snapshot()), []
+    arrive(job, frame(spark, job.source, make_row(1), make_row(2)))
+    stored = warehouse.snapshot().row_count(job.output)
+    with before_each_write(lambda rows: scanned.extend(rows.inputFiles())):
+        arrive(job, frame(spark, job.source, make_row(3), make_row(4)))
+    assert warehouse.snapshot().row_count(job.output) == 2 * stored > 0
+    assert not [path for path in scanned if "/warehouse/" in path]

@@ -7,7 +7,6 @@ import pytest
 
 from onefold.model.schema import Field, Table
 from onefold.session import run_together
-from onefold.sources import warehouse as warehouse_module
 from onefold.sources.scratch import materialize, scratch_folder, scratch_scope
 from onefold.sources.warehouse import ConcurrentWriteError, Warehouse, open_tables
 from tests.support.rows import frame, store, values
@@ -53,25 +52,26 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
 
 def test_ids_outlive_their_rows_until_the_table_is_cleared(spark, warehouse):
     store(warehouse, NOTES, {"id": 9})
+    earlier = warehouse.snapshot()
     with warehouse.transaction() as tables:
         tables.replace(NOTES, frame(spark, NOTES, {"id": 1}))
         assert tables.max_id(NOTES) == 9
         tables.clear(NOTES)
     assert warehouse.snapshot().max_id(NOTES) == 0
-    assert values(warehouse.snapshot(version=1).read(NOTES), "id") == [9]
-
-
-def test_upserts_keep_the_newest_row_of_a_key_across_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
-    expected = {}
-    for turn, text in enumerate(["a", "b", None, "d", "e"]):
-        written = dict.fromkeys([0, turn], text)
-        with warehouse.transaction() as tables:
-            tables.upsert(NOTES, frame(spark, NOTES, *({"id": key, "text": text} for key in written)))
-        expected |= written
-        assert values(warehouse.read(NOTES), "id", "text") == sorted(expected.items())
-    store(warehouse, NOTES, {"id": 5})
-    assert warehouse.snapshot().row_count(NOTES) == 6
+    assert values(earlier.read(NOTES), "id") == [9]
+
+
+def test_stray_and_pruned_version_files_do_not_matter(spark, tmp_path):
+    warehouse, versions = Warehouse(spark, str(tmp_path / "w")), tmp_path / "w" / "_versions"
+    for row_id in range(3):
+        store(warehouse, NOTES, {"id": row_id})
+    (versions / "0000000001.json").unlink()
+    assert values(warehouse.read(NOTES), "id") == [0, 1, 2]
+
+    for stray in ("notes.txt", "9.json", "0000000003.json.bak", "9999999999.json~"):
+        (versions / stray).write_text("not a version")
+    store(warehouse, NOTES, {"id": 3})
+    assert values(warehouse.read(NOTES), "id") == [0, 1, 2, 3]
 
 
 def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, tmp_path):
