@@ -133,7 +133,9 @@ class _PieceIds(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self._merger = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks(), special_tokens={})
+        self._merger = tiktoken.Encoding(
+            "piece", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks(), special_tokens={}
+        )
         self._cached_chars = 0
 
     def __missing__(self, piece: str) -> bytes:

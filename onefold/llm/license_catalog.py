@@ -58,9 +58,9 @@ _SENTENCES = {
     "gpl_3": f"{_GPL}{_VERSION}3|version 3 of the gnu {_GPL}",
     "gpl_2": f"{_GPL}{_VERSION}2|version 2 of the gnu {_GPL}",
     "gpl": f"under (?:the terms of )?(?:the )?(?:gnu )?{_GPL}",
-    "apache_2": "apache (?:software )?license (?:version |v ?)?2|(?:under|license|license identifier) (?:the )?apache 2",
+    "apache_2": "apache (?:software )?license (?:version |v ?)?2|(?:under|license|identifier) (?:the )?apache 2",
     "mpl_2": "mozilla public license (?:version |v ?)?2|(?:under|license|license identifier) (?:the )?mpl 2",
-    "mit": "mit license|(?:licensed under|released under|license|license identifier) (?:the )?mit$",
+    "mit": "mit license|(?:licensed under|released under|license identifier) (?:the )?mit|license mit$",
     "bsd_3": "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
     "bsd_2": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "isc": "isc license|license identifier isc",
@@ -76,7 +76,7 @@ _SENTENCES = {
     "cc_zero": "cc0|creative commons zero",
     "public_domain": "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
     "rights_reserved": "all rights reserved",
-    "apache_terms": "except in compliance with the license|obtain a copy of the license|see the license for the specific",
+    "apache_terms": "in compliance with the license|obtain a copy of the license|see the license for the specific",
     "no_warranty": "provided .*as is|as is basis|without (?:any )?warrant[a-z]*",
     "no_liability": "in no event .*liable",
     "copyright": "^copyright|copyright (?:c )?[0-9]{4}",

@@ -45,7 +45,9 @@ def scan_licenses(docs: DataFrame, catalog: Catalog = COMMON_LICENSES) -> DataFr
 
 
 def normalise(sentence: Column) -> Column:
-    spaced = F.trim(F.regexp_replace(F.lower(F.replace(sentence, F.lit("©"), F.lit(" copyright "))), r"[^\p{L}0-9]+", " "))
+    """A sentence in the form that the catalog's patterns expect."""
+    lowered = F.lower(F.replace(sentence, F.lit("©"), F.lit(" copyright ")))
+    spaced = F.trim(F.regexp_replace(lowered, r"[^\p{L}0-9]+", " "))
     return F.replace(spaced, F.lit("licence"), F.lit("license"))
 
 
@@ -66,7 +68,8 @@ def _identify(sentence: Column, catalog: Catalog) -> Column:
 
 def _unlisted(text: Column) -> Column:
     """A sentence that matches no pattern is still legal if it speaks of licensing outright."""
-    return F.when(text.rlike(r"\b(?:licensed|under .*license|license identifier|copyright)\b"), UNKNOWN).otherwise(_PROSE)
+    is_legal = text.rlike(r"\b(?:licensed|under .*license|license identifier|copyright)\b")
+    return F.when(is_legal, UNKNOWN).otherwise(_PROSE)
 
 
 def _findings(identifiers: Column, catalog: Catalog) -> Column:

@@ -122,7 +122,8 @@ def _targets(units: DataFrame, weights: DataFrame, budget_share: float, max_epoc
     while True:
         is_full = F.col("weight") * level >= ceiling
         unplaced = F.sum("source_size") * budget_share - F.sum(F.when(is_full, ceiling).otherwise(0))
-        filled, words, weight = sources.agg(F.count_if(is_full), unplaced, F.sum(F.when(~is_full, F.col("weight")))).first()
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        filled, words, weight = sources.agg(F.count_if(is_full), unplaced, open_weight).first()
         if filled == filled_before or not weight:
             return sources.select("origin", "source_size", F.least(F.col("weight") * level, ceiling).alias("target"))
         level, filled_before = max(level, words / weight), filled

@@ -128,8 +128,8 @@ def _own_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Every member in one tile of its neighbourhood, and the pivot in all of them."""
     sized = salted_join(members, crowded, ["pivot"], "left").fillna({"tiles": 1})
     own_tile = F.array(shard_of("doc_id", F.col("tiles")))
-    dealt = sized.withColumn("tile", F.explode(F.when(F.expr("doc_id = pivot"), _all_below("tiles")).otherwise(own_tile)))
-    return dealt.withColumns({"role": F.lit(_PEER), "component": F.col("doc_id")})
+    tiles = F.when(F.expr("doc_id = pivot"), _all_below("tiles")).otherwise(own_tile)
+    return sized.withColumn("tile", F.explode(tiles)).withColumns({"role": F.lit(_PEER), "component": F.col("doc_id")})
 
 
 def _join_pieces(members: DataFrame, components: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

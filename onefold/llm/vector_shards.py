@@ -66,8 +66,9 @@ def best_matches(queries: Shards, corpus: Shards, search: ShardSearch, k: int) -
     def copies(side: Shards, count: int) -> DataFrame:
         return side.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long"))))
 
-    asking = copies(queries, bundles).select(F.col("shard").cast("long") * bundles + F.col("copy"), F.lit(0), "payload")
-    asked = copies(corpus, queries.count).select(F.col("copy") * bundles + F.col("shard") % bundles, F.lit(1), "payload")
+    shard, copy = F.col("shard").cast("long"), F.col("copy")
+    asking = copies(queries, bundles).select(shard * bundles + copy, F.lit(0), "payload")
+    asked = copies(corpus, queries.count).select(copy * bundles + shard % bundles, F.lit(1), "payload")
     meetings = asking.union(asked).toDF("meeting", "side", "payload")
     schema = f"query_id long, vec_id long, score {corpus.component_type.simpleString()}"
     tasks = _tasks(meetings, queries.count * bundles)
