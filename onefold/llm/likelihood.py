@@ -6,6 +6,7 @@ freshly masked words, and Spark averages the copies.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.arrays import HashIndex, list_sums, offsets_of
@@ -43,10 +44,9 @@ class Training:
     """How the model is fitted.
 
     Each of the `passes` masks `mask_rate` of the words of every document. One task trains on a shard
-    of about `shard_words`. An eighth of the tokens stand for the endings of words too rare for their own.
+    of about `shard_words`.
     """
 
-    architecture: Architecture = Architecture()
     passes: int = 2
     mask_rate: float = 0.15
     shard_words: int = 4_000_000
@@ -57,7 +57,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens of a corpus: one for each frequent word, and one for each class of endings of the rest.
+    """The tokens of a corpus: one for each frequent word, and an eighth of them for the endings of the rest.
 
     `words` are sorted hashes and `word_tokens` their tokens. For every token, `counts` says how often
     the corpus has it and `spellings` how many different words share its probability.
@@ -80,36 +80,51 @@ class Vocabulary:
         tokens[known] = self.word_tokens[places]
         return tokens.astype(self.token_type)[words.codes], words.offsets
 
+    def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same, from the bytes of each text's tokens."""
+        lengths = pc.binary_length(packed).to_numpy() // self.token_type.itemsize
+        return np.frombuffer(b"".join(packed.to_pylist()), self.token_type), offsets_of(lengths)
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Documents as a network of this `architecture` reads them: a stored table of `doc_id` and packed `tokens`."""
+
+    architecture: Architecture
+    vocabulary: Vocabulary
+    table: DataFrame
+
 
 @dataclass(frozen=True)
 class MaskedModel:
     vocabulary: Vocabulary
     network: WindowNetwork
 
-    def pseudo_log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def pseudo_log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words and the sum of their conditional log-probabilities."""
-        tokens, offsets = self.vocabulary.tokenize(texts)
         of_tokens = self.network.log_probabilities(*self.network.architecture.lay_out(tokens, offsets))
         return np.diff(offsets), list_sums(of_tokens - np.log(self.vocabulary.spellings)[tokens], offsets)
 
 
-def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Learn from the whole text of every row. Without any words, all tokens are equally likely."""
-    spark = docs.sparkSession
-    vocabulary = count_vocabulary(docs, training.architecture.tokens)
-    network = WindowNetwork.untrained(training.architecture, vocabulary.counts, training.seed)
-    words = int(vocabulary.counts.sum())
-    if not words:
-        return MaskedModel(vocabulary, network)
+def tokenize_corpus(docs: DataFrame, architecture: Architecture = Architecture()) -> Corpus:
+    """Choose a vocabulary for the whole text of every row, repeated or not, and store each row's tokens."""
+    vocabulary = count_vocabulary(docs, architecture.tokens)
+    packed = per_text(partial(_packed_tokens, docs.sparkSession.sparkContext.broadcast(vocabulary)), "binary")
+    return Corpus(architecture, vocabulary, materialize(docs.select("doc_id", packed.alias("tokens"))))
+
 
+def train_masked_model(corpus: Corpus, training: Training = Training()) -> MaskedModel:
+    """Learn from all documents of the corpus. Without any words, all tokens are equally likely."""
+    spark, vocabulary = corpus.table.sparkSession, corpus.vocabulary
+    network = WindowNetwork.untrained(corpus.architecture, vocabulary.counts, training.seed)
+    words = int(vocabulary.counts.sum())
     shards = math.ceil(words / training.shard_words)
-    packed = per_text(partial(_packed_tokens, spark.sparkContext.broadcast(vocabulary)), "binary")
-    corpus = docs.select(F.xxhash64("doc_id", "text").alias("place"), packed.alias("tokens"))
-    corpus = materialize(corpus).withColumn("shard", shard_of("place", shards))
-    for number in range(training.passes):
+    placed = corpus.table.select(F.xxhash64("doc_id", "tokens").alias("place"), "tokens")
+    sharded, tasks = placed.withColumn("shard", shard_of("place", shards)), min(shards, 4 * shuffle_partitions(spark))
+    for number in range(training.passes if words else 0):
         shared = spark.sparkContext.broadcast(MaskedModel(vocabulary, network))
-        train, tasks = partial(_train_shard, shared, training, number), min(shards, 4 * shuffle_partitions(spark))
-        changes = map_groups(corpus, ["shard"], ["place"], train, "parameter int, change float", tasks)
+        train = partial(_train_shard, shared, training, number)
+        changes = map_groups(sharded, ["shard"], ["place"], train, "parameter int, change float", tasks)
         summed = changes.groupBy("parameter").agg(F.sum("change").alias("change")).toArrow()
         values = network.flattened()
         values[summed["parameter"].to_numpy()] += summed["change"].to_numpy() / words
@@ -124,15 +139,24 @@ def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Every word of the text is predicted. A text that is null or has no words has likelihood 0 and a
     null perplexity. Every row is scored by itself, with no shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return _scored(docs, whole_text(), Vocabulary.tokenize, model)
+
+
+def score_corpus(corpus: Corpus, model: MaskedModel) -> DataFrame:
+    """`doc_id` and the same scores for the corpus that the model learned from, without splitting its texts again."""
+    return _scored(corpus.table, F.col("tokens"), Vocabulary.unpack, model).drop("tokens")
+
 
-    def score(texts: pa.Array) -> pa.Array:
-        words, sums = shared.value.pseudo_log_likelihoods(texts)
+def _scored(rows: DataFrame, texts: Column, tokens_of: Callable, model: MaskedModel) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def score(batch: pa.Array) -> pa.Array:
+        words, sums = shared.value.pseudo_log_likelihoods(*tokens_of(shared.value.vocabulary, batch))
         perplexities = pa.array(np.exp(-sums / np.maximum(words, 1)), mask=words == 0)
         return struct_array(n_words=words, pseudo_log_likelihood=sums, pseudo_perplexity=perplexities)
 
-    scores = per_text(score, "n_words long, pseudo_log_likelihood double, pseudo_perplexity double")
-    return with_fields(docs, scores, ["n_words", "pseudo_log_likelihood", "pseudo_perplexity"])
+    scores = per_text(score, "n_words long, pseudo_log_likelihood double, pseudo_perplexity double", texts)
+    return with_fields(rows, scores, ["n_words", "pseudo_log_likelihood", "pseudo_perplexity"])
 
 
 def count_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
@@ -191,15 +215,13 @@ def _packed_tokens(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
 
 def _train_shard(model: Broadcast, training: Training, number: int, shard: pa.RecordBatch) -> Batches:
     """How this shard changes each parameter, times the shard's number of words."""
-    token_type, start = model.value.vocabulary.token_type, model.value.network.flattened()
-    tokens = np.frombuffer(b"".join(shard["tokens"].to_pylist()), token_type)
-    offsets = offsets_of(pc.binary_length(shard["tokens"]).to_numpy() // token_type.itemsize)
-    sequence, positions = training.architecture.lay_out(tokens, offsets)
+    start = model.value.network.flattened()
+    network = model.value.network.with_values(start)
+    sequence, positions = network.architecture.lay_out(*model.value.vocabulary.unpack(shard["tokens"]))
 
     random = np.random.default_rng([training.seed, number, shard["shard"][0].as_py()])
     masked = random.permutation(positions[random.random(len(positions), np.float32) < training.mask_rate])
-    network = model.value.network.with_values(start)
     network.train(sequence, masked, training.batch_size, training.learning_rate / (number + 1))
-    changes = (network.flattened() - start) * len(tokens)
+    changes = (network.flattened() - start) * len(positions)
     changed = np.flatnonzero(changes).astype(np.int32)
     yield pa.record_batch({"parameter": changed, "change": changes[changed]})

@@ -16,7 +16,7 @@ from onefold.llm.exact_search import exact_top_k, quantize
 from onefold.llm.graph_search import build_graph_index, search_graph_index
 from onefold.llm.language import identify_language, train_languages
 from onefold.llm.licenses import scan_licenses
-from onefold.llm.likelihood import score_likelihood, train_masked_model
+from onefold.llm.likelihood import score_corpus, tokenize_corpus, train_masked_model
 from onefold.llm.mixing import cycling_weights, plan_mix
 from onefold.llm.near_duplicates import near_duplicate_groups
 from onefold.llm.toxicity import score_toxicity, train_toxicity
@@ -55,8 +55,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = byte_bpe.Vocabulary.load()
-    return with_token_digests(byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).drop("ids")
+    docs, vocabulary = read_table(spark, data_dir, "documents"), byte_bpe.Vocabulary.load()
+    return with_token_digests(byte_bpe.encode(docs, vocabulary), vocabulary).drop("ids")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from every document for a mix as large as the corpus, with no source repeated over three times."""
+    """The words taken from every document for a mix as large as the corpus, with at most three epochs a source."""
     docs = read_table(spark, data_dir, "documents")
     plan = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS), budget_share=1.0, max_epochs=3)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
@@ -86,9 +86,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood and pseudo-perplexity under a model of the whole corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = score_likelihood(docs, train_masked_model(docs))
-    return scored.select("doc_id", "n_words", "pseudo_log_likelihood", "pseudo_perplexity")
+    corpus = tokenize_corpus(read_table(spark, data_dir, "documents"))
+    return score_corpus(corpus, train_masked_model(corpus))
 
 
 def with_token_digests(encoded: DataFrame, vocabulary: byte_bpe.Vocabulary) -> DataFrame:

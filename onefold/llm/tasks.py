@@ -39,15 +39,15 @@ def text_slices(batches: Batches) -> Batches:
         yield from (batch[rows] for rows in bounded_slices(pc.binary_length(batch["text"])))
 
 
-def per_text(describe: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
-    """One value per row, computed from slices of `text`. No other column leaves the JVM."""
+def per_text(describe: Callable[[pa.Array], pa.Array], return_type: str, source: Column | None = None) -> Column:
+    """One value per row, from slices of `text` or another non-null `source`. No other column leaves the JVM."""
     make_importable(SparkSession.active())
 
     @F.arrow_udf(return_type)
     def described(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe(texts[rows]) for rows in bounded_slices(pc.binary_length(texts))])
 
-    return described(whole_text())
+    return described(whole_text() if source is None else source)
 
 
 def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:

@@ -7,13 +7,16 @@ untrained network is the unigram model, and training only has to learn what the
 """
 
 import math
+import operator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 from onefold.llm.arrays import opens_run, ranges
 
-_SCORED_AT_ONCE = 2048
+_SCORED_AT_ONCE = 1000
 _LARGEST_LOGIT = 60
 
 Parameters = dict[str, np.ndarray]
@@ -32,6 +35,10 @@ class Architecture:
     def tokens(self) -> int:
         return math.prod(self.digits)
 
+    @property
+    def neighbours(self) -> np.ndarray:
+        return np.array([*range(-self.radius, 0), *range(1, self.radius + 1)])
+
     def levels(self) -> list[tuple[int, int]]:
         """For each digit, the number of values that the digits before it can take together, and its own."""
         return [(math.prod(self.digits[:level]), base) for level, base in enumerate(self.digits)]
@@ -47,10 +54,10 @@ class Architecture:
 
 @dataclass(frozen=True)
 class _Digit:
-    """One digit's part of a forward pass. `odds` divided by `totals` are the probabilities of its values."""
+    """One digit's forward pass. `odds` over `totals` are probabilities, and `truth` the right ones' flat places."""
 
     prefix: np.ndarray
-    truth: tuple[np.ndarray, np.ndarray]
+    truth: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
@@ -89,20 +96,27 @@ class WindowNetwork:
 
     def log_probabilities(self, sequence: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each position, given only the tokens around it."""
-        result = np.zeros(len(positions))
+        # With the parameters fixed, what a token adds to the hidden layer from each place is a table.
+        by_place = self.parameters["window"].reshape(2 * self.architecture.radius, self.architecture.embedding, -1)
+        tables, result = self.parameters["embeddings"] @ by_place, np.zeros(len(positions))
         for start in range(0, len(positions), _SCORED_AT_ONCE):
             batch = slice(start, start + _SCORED_AT_ONCE)
-            for digit in self._forward(sequence, positions[batch])[2]:
-                result[batch] += np.log(digit.odds[digit.truth]) - np.log(digit.totals)
+            window = sequence[self.architecture.neighbours[:, None] + positions[batch]]
+            context = reduce(operator.iadd, (table.take(tokens, axis=0) for table, tokens in zip(tables, window)))
+            for digit in self._digits(context, sequence[positions[batch]]):
+                result[batch] += np.log(digit.odds.take(digit.truth)) - np.log(digit.totals)
         return result
 
-    def gradients(self, sequence: np.ndarray, positions: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    def gradients(
+        self, sequence: np.ndarray, positions: np.ndarray
+    ) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each parameter, the rows that the summed loss at these positions depends on, and its gradient there."""
-        window, inputs, digits = self._forward(sequence, positions)
+        window = sequence[positions[:, None] + self.architecture.neighbours]
+        inputs = self.parameters["embeddings"].take(window, axis=0).reshape(len(positions), -1)
         gradients, into_window = {}, 0
-        for level, digit in enumerate(digits):
+        for level, digit in enumerate(self._digits(inputs @ self.parameters["window"], sequence[positions])):
             errors = digit.odds / digit.totals[:, None]
-            errors[digit.truth] -= 1
+            errors.ravel()[digit.truth] -= 1
             into_hidden = errors @ self.parameters[f"output_{level}"].T
             into_hidden *= digit.hidden > 0
             gradients[f"output_{level}"] = slice(None), digit.hidden.T @ errors
@@ -121,11 +135,7 @@ class WindowNetwork:
                 history[name][rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
                 self.parameters[name][rows] -= gradient * (learning_rate / np.sqrt(history[name][rows]))[:, None]
 
-    def _forward(self, sequence: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[_Digit]]:
-        radius, targets = self.architecture.radius, sequence[positions]
-        window = sequence[positions[:, None] + np.r_[-radius:0, 1 : radius + 1]]
-        inputs = self.parameters["embeddings"].take(window, axis=0).reshape(len(positions), -1)
-        context, digits = inputs @ self.parameters["window"], []
+    def _digits(self, context: np.ndarray, targets: np.ndarray) -> Iterator[_Digit]:
         for level, (prefixes, base) in enumerate(self.architecture.levels()):
             rest, prefix = np.divmod(targets, prefixes)
             hidden = self.parameters[f"prefix_{level}"].take(prefix, axis=0)
@@ -134,9 +144,8 @@ class WindowNetwork:
             logits = hidden @ self.parameters[f"output_{level}"]
             logits += self.biases[level].take(prefix, axis=0)
             odds = np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-            truth = np.arange(len(positions)), rest % base
-            digits.append(_Digit(prefix, truth, hidden, odds, odds @ np.ones(base, odds.dtype)))
-        return window, inputs, digits
+            truth = np.arange(0, odds.size, base) + rest % base
+            yield _Digit(prefix, truth, hidden, odds, odds @ np.ones(base, odds.dtype))
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
