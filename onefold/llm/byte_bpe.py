@@ -7,8 +7,9 @@ shares with the one before. The ids are the same for every chunk size.
 """
 
 import base64
+import hashlib
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby, pairwise
@@ -37,7 +38,6 @@ _LOOKAHEAD = 2
 
 _MAX_CACHED_CHARS = 2_000_000
 _CHUNK_COLUMNS = "doc_id long, fingerprint long, start int, text string"
-_ENCODED_COLUMNS = "doc_id long, ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -71,19 +71,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, o
     A null or empty text has no ids. The chunks of a text are spread over tasks, and meet again to
     be stitched. A text of one chunk has no seam, and so stays in the task that read it.
     """
-    if chunk_chars < 1 or overlap < 0:
-        raise ValueError("A chunk needs at least one character, and an overlap cannot be negative.")
-    shared, tasks = docs.sparkSession.sparkContext.broadcast(vocabulary), shuffle_partitions(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    has_seams = F.length("text") > chunk_chars + overlap
+    return _encode(docs, vocabulary, chunk_chars, overlap, _encoded_rows, "doc_id long, ids array<int>")
 
-    long_texts = texts.filter(has_seams).select("doc_id", F.xxhash64("text").alias("fingerprint"), "text")
-    chunks = map_batches(long_texts, partial(_cut_rows, chunk_chars, overlap), _CHUNK_COLUMNS)
-    chunks = chunks.repartition(tasks, "doc_id", "fingerprint", "start")
-    split = map_batches(chunks, _split_rows, f"{_CHUNK_COLUMNS}, lengths binary")
-    gathered = split.repartition(tasks, "doc_id", "fingerprint").sortWithinPartitions("doc_id", "fingerprint", "start")
-    stitched = map_batches(gathered, partial(_encode_stitched, shared), _ENCODED_COLUMNS)
-    return stitched.union(map_batches(texts.filter(~has_seams), partial(_encode_seamless, shared), _ENCODED_COLUMNS))
+
+def encode_audited(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, overlap: int = 256) -> DataFrame:
+    """Like `encode`, with `n_tokens` and the SHA-256 of the ids and of the bytes that they decode to.
+
+    The ids are hashed as little-endian 32-bit integers. They are decoded in the task that made them.
+    """
+    columns = "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _encode(docs, vocabulary, chunk_chars, overlap, _audited_rows, columns)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -128,6 +125,24 @@ def stitch(chunks: Sequence[Chunk]) -> Iterator[str]:
         settled = boundaries[-1]
 
 
+def _encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap: int, as_rows: Callable, schema: str
+) -> DataFrame:
+    if chunk_chars < 1 or overlap < 0:
+        raise ValueError("A chunk needs at least one character, and an overlap cannot be negative.")
+    shared, tasks = docs.sparkSession.sparkContext.broadcast(vocabulary), shuffle_partitions(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    has_seams = F.length("text") > chunk_chars + overlap
+
+    long_texts = texts.filter(has_seams).select("doc_id", F.xxhash64("text").alias("fingerprint"), "text")
+    chunks = map_batches(long_texts, partial(_cut_rows, chunk_chars, overlap), _CHUNK_COLUMNS)
+    chunks = chunks.repartition(tasks, "doc_id", "fingerprint", "start")
+    split = map_batches(chunks, _split_rows, f"{_CHUNK_COLUMNS}, lengths binary")
+    gathered = split.repartition(tasks, "doc_id", "fingerprint").sortWithinPartitions("doc_id", "fingerprint", "start")
+    stitched = map_batches(gathered, partial(_encode_stitched, shared, as_rows), schema)
+    return stitched.union(map_batches(texts.filter(~has_seams), partial(_encode_seamless, shared, as_rows), schema))
+
+
 class _PieceIds(dict):
     """The packed ids of each pre-token. Most recur, so their merges are remembered, up to a bound."""
 
@@ -182,7 +197,7 @@ def _split_rows(batches: Batches) -> Batches:
         yield batch.append_column("lengths", pa.array(lengths, pa.binary()))
 
 
-def _encode_stitched(vocabulary: Broadcast, batches: Batches) -> Batches:
+def _encode_stitched(vocabulary: Broadcast, as_rows: Callable, batches: Batches) -> Batches:
     rows = (row for batch in text_slices(batches) for row in batch.to_pylist())
     for (doc_id, _), own_rows in groupby(rows, itemgetter("doc_id", "fingerprint")):
         chunks, repeats = {}, 0
@@ -190,15 +205,29 @@ def _encode_stitched(vocabulary: Broadcast, batches: Batches) -> Batches:
             chunks[row["start"]] = Chunk(row["start"], row["text"], np.frombuffer(row["lengths"], np.int32))
             repeats += row["start"] == 0
         ids = _piece_ids(vocabulary.value).encode(stitch(list(chunks.values())))
-        yield from [_encoded_rows(pa.array([doc_id], pa.int64()), [ids])] * repeats
+        yield from [as_rows(vocabulary.value, pa.array([doc_id], pa.int64()), [ids])] * repeats
 
 
-def _encode_seamless(vocabulary: Broadcast, batches: Batches) -> Batches:
+def _encode_seamless(vocabulary: Broadcast, as_rows: Callable, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         piece_ids, texts = _piece_ids(vocabulary.value), batch["text"].to_pylist()
-        yield _encoded_rows(batch["doc_id"], [piece_ids.encode(_SPLITTER.findall(text)) for text in texts])
+        yield as_rows(vocabulary.value, batch["doc_id"], [piece_ids.encode(_SPLITTER.findall(text)) for text in texts])
 
 
-def _encoded_rows(doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+def _encoded_rows(vocabulary: Vocabulary, doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
     offsets = pa.array(offsets_of(list(map(len, ids))), pa.int32())
     return pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))})
+
+
+def _audited_rows(vocabulary: Vocabulary, doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+    rows = _encoded_rows(vocabulary, doc_ids, ids)
+    decoded = _concatenate(_tokens_by_id(vocabulary), rows["ids"]).to_pylist()
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids,
+            "ids": rows["ids"],
+            "n_tokens": [len(own) for own in ids],
+            "ids_sha256": [hashlib.sha256(own.astype("<u4")).hexdigest() for own in ids],
+            "decoded_sha256": [hashlib.sha256(own).hexdigest() for own in decoded],
+        }
+    )

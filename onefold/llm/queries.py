@@ -4,10 +4,6 @@ The folder holds `documents.parquet`, `labels.parquet` and `embeddings.parquet`.
 leave a fixed fold of the documents out of their training, so that their results show their accuracy.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +51,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    docs, vocabulary = read_table(spark, data_dir, "documents"), byte_bpe.Vocabulary.load()
-    return with_token_digests(byte_bpe.encode(docs, vocabulary), vocabulary).drop("ids")
+    return byte_bpe.encode_audited(read_table(spark, data_dir, "documents"), byte_bpe.Vocabulary.load()).drop("ids")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,22 +85,5 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_corpus(corpus, train_masked_model(corpus))
 
 
-def with_token_digests(encoded: DataFrame, vocabulary: byte_bpe.Vocabulary) -> DataFrame:
-    """`doc_id`, `n_tokens`, SHA-256 of the ids as little-endian 32-bit integers and of the decoded bytes, and `ids`."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.values.to_numpy().astype("<i4", copy=False), pairwise(lists.offsets.to_pylist())
-        return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in bounds], pa.string())
-
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-        "ids",
-    )
-
-
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -14,7 +14,7 @@ from onefold.llm import byte_bpe
 from onefold.llm.language import UNDETERMINED, identify_language, train_languages
 from onefold.llm.mixing import apply_mix, cycling_weights, plan_mix
 from onefold.llm.near_duplicates import drop_near_duplicates
-from onefold.llm.queries import SOURCE_WEIGHTS, read_table, with_token_digests
+from onefold.llm.queries import SOURCE_WEIGHTS, read_table
 from onefold.llm.toxicity import score_toxicity, train_toxicity
 from onefold.sources.scratch import materialize
 
@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of token `ids` for each row, repeats included, with digests of the ids and of what they decode to."""
-    vocabulary = byte_bpe.Vocabulary.load()
-    return with_token_digests(byte_bpe.encode(docs, vocabulary), vocabulary)
+    return byte_bpe.encode_audited(docs, byte_bpe.Vocabulary.load())
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
