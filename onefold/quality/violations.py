@@ -34,30 +34,34 @@ def _row_checks_by_table(checks: Sequence[Check]) -> dict[Table, list[Check]]:
     return grouped
 
 
-def _flagged_rows(tables: Snapshot, table: Table, checks: Sequence[Check], columns: Sequence[str]) -> DataFrame:
-    """The `columns` of every row, and for each check by its position whether the row breaks it, as `_broken<n>`."""
-    flags, by_foreign_key = {}, defaultdict(list)
-    for position, check in enumerate(checks):
+def _flagged_rows(
+    tables: Snapshot, table: Table, checks: Sequence[Check], columns: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Every row with the given `columns`, and for each check by its name whether the row breaks it."""
+    conditions, foreign_keys, broken = [], {}, {}
+    for check in checks:
         if isinstance(check.rule, ForeignKey):
-            by_foreign_key[check.rule.column, check.rule.parent].append(f"_broken{position}")
+            marker = foreign_keys.setdefault((check.rule.column, check.rule.parent), f"_present{len(foreign_keys)}")
+            broken[check.name] = F.isnull(marker)
         else:
-            flags[f"_broken{position}"] = check.rule.broken
-
-    # Row rules are decided first, so the joins carry flags and not the columns that were checked.
-    carried = dict.fromkeys([*columns, *(column for column, _ in by_foreign_key)])
-    rows = tables.read(table).select(*carried, *(broken.alias(name) for name, broken in flags.items()))
-    for (column, parent), names in by_foreign_key.items():
-        present = tables.read(parent).select(column).distinct().withColumn("_present", F.lit(True))
+            broken[check.name] = F.col("_broken")[len(conditions)]
+            conditions.append(check.rule.broken)
+
+    # Row rules are decided first, so the joins carry their outcomes and not the columns that were checked.
+    # They share one array because the optimizer takes exponential time over many columns in one filter.
+    carried = dict.fromkeys([*columns, *(column for column, _ in foreign_keys)])
+    rows = tables.read(table).select(*carried, F.array(*conditions).alias("_broken"))
+    for (column, parent), marker in foreign_keys.items():
+        present = tables.read(parent).select(column).distinct().withColumn(marker, F.lit(True))
         rows = salted_join(rows, present, [column], "left", skewed_like=tables.read(table))
-        rows = rows.withColumns(dict.fromkeys(names, F.isnull("_present"))).drop("_present")
-    return rows
+    return rows, broken
 
 
 def failing_rows(tables: Snapshot, table: Table, checks: Sequence[Check], columns: Sequence[str]) -> DataFrame:
     """The `columns` of each row that breaks any of the table's checks, with their names as `failed_checks`."""
-    names = (F.when(F.col(f"_broken{position}"), check.name) for position, check in enumerate(checks))
-    rows = _flagged_rows(tables, table, checks, columns).withColumn("_failed", F.concat_ws(_SEPARATOR, *names))
-    return rows.filter("_failed <> ''").select(*columns, F.split("_failed", _SEPARATOR).alias("failed_checks"))
+    rows, broken = _flagged_rows(tables, table, checks, columns)
+    failed = F.concat_ws(_SEPARATOR, *(F.when(breaks, name) for name, breaks in broken.items()))
+    return rows.filter(failed != "").select(*columns, F.split(failed, _SEPARATOR).alias("failed_checks"))
 
 
 def violation_counts(tables: Snapshot, checks: Sequence[Check]) -> DataFrame:
@@ -69,8 +73,8 @@ def violation_counts(tables: Snapshot, checks: Sequence[Check]) -> DataFrame:
 
     found = [counted(_queried(tables, check), {check.name: F.count("*")}) for check in checks if not check.counts_rows]
     for table, own in _row_checks_by_table(checks).items():
-        counts = {check.name: F.count_if(f"_broken{position}") for position, check in enumerate(own)}
-        found.append(counted(_flagged_rows(tables, table, own, []), counts))
+        rows, broken = _flagged_rows(tables, table, own, [])
+        found.append(counted(rows, {name: F.count_if(breaks) for name, breaks in broken.items()}))
     return stack(found)
 
 

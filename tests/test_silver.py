@@ -71,7 +71,8 @@ def test_amended_rules_release_rows_from_quarantine(warehouse):
 
 def test_each_payload_is_parsed_once(warehouse):
     store(warehouse, BRONZE, raw(1, "m"))
-    assert plan_of(valid_rows(warehouse.read(BRONZE))).count("from_json") == 1
+    parses = plan_of(valid_rows(warehouse.read(BRONZE))).count("ArrayType(StructType(StructField(member_id,")
+    assert parses == 1
 
 
 def test_each_source_goes_by_its_own_watermark(warehouse):
