@@ -1,4 +1,7 @@
-"""Small files and listings on any file system that Spark can reach."""
+"""Small files and listings on any file system that Spark can reach.
+
+The library deletes nothing but the randomly named subfolders that it makes here.
+"""
 
 import re
 import uuid
@@ -51,15 +54,19 @@ class Folder:
 
     @contextmanager
     def temporary_subfolder(self, purpose: str) -> Iterator[str]:
-        """The location of a new subfolder with a random name, which is removed when the block ends.
-
-        This is the only place where the library deletes anything.
-        """
+        """The location of a new subfolder with a random name, which is removed when the block ends."""
         name = f"{purpose}-{uuid.uuid4().hex}"
         try:
             yield self.locate(name)
         finally:
             self._files.delete(self._entry(name), True)
 
+    def subfolder_until_exit(self, purpose: str) -> str:
+        """The location of a new subfolder with a random name, which is removed when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return self.locate(name)
+
     def _entry(self, name: str):
         return self._make_path(self._path, name)

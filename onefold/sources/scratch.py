@@ -1,7 +1,8 @@
 """Intermediate tables in the shared folder named by `spark.checkpoint.dir`.
 
 A written table outlives the executors that made it, cuts the plan behind it and tells Spark its
-true size, so that Spark broadcasts it only if it is small.
+true size, so that Spark broadcasts it only if it is small. It is removed when its `scratch_scope`
+ends, or else when the application does.
 """
 
 import uuid
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from onefold.sources.files import Folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 @contextmanager
@@ -42,7 +44,9 @@ def _application_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
         # A local session is one process, and Spark removes this folder of its own when the session stops.
         root = f"file:{SparkFiles.getRootDirectory()}"
-    return f"{root.rstrip('/')}/onefold-{context.applicationId}"
+    if (context.applicationId, root) not in _application_folders:
+        _application_folders[context.applicationId, root] = Folder(spark, root).subfolder_until_exit("onefold")
+    return _application_folders[context.applicationId, root]
 
 
 def write_measured(rows: DataFrame, folder: str, **measures: Column) -> tuple[DataFrame, dict]:

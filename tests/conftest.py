@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -44,6 +45,25 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def vanishing_shuffles(spark, as_if_large):
+    """Make Spark forget all shuffle outputs again and again, at growing intervals so that every job can end."""
+    outputs, finished = spark._jsc.sc().env().mapOutputTracker(), Event()
+
+    def forget() -> None:
+        pause = 0.1
+        while not finished.wait(pause):
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            pause *= 1.15
+
+    saboteur = Thread(target=forget)
+    saboteur.start()
+    with settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
