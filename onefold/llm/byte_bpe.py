@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.llm.arrays import offsets_of
-from onefold.llm.tasks import Batches, bounded_slices, make_importable, map_batches, text_slices, whole_text
+from onefold.llm.columns import whole_text
+from onefold.llm.tasks import Batches, bounded_slices, make_importable, map_batches, text_slices
 from onefold.session import shuffle_partitions
 
 # The pre-tokens of the rank files: contractions, words, numbers, other symbols and white space.

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onefold.llm.tasks import whole_text
+from onefold.llm.columns import whole_text
 from onefold.operators.windows import first_in_group, ordered_groups, running_sum
 
 _OPEN, _OPENED, _CLOSE = "<turn ", ">", "</turn>\n"

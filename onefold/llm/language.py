@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.arrays import chain, list_sums, opens_run, owners_of, ranges
+from onefold.llm.columns import whole_text, with_fields
 from onefold.llm.linear_chain import forward_backward
-from onefold.llm.tasks import Batches, map_batches, per_text, struct_array, text_slices, whole_text, with_fields
+from onefold.llm.tasks import Batches, map_batches, per_text, struct_array, text_slices
 from onefold.llm.words import LetterWords, Spellings, letter_words
 from onefold.operators.ranking import top_per_key
 

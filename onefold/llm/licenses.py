@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onefold.functions.logic import bind, first_case
+from onefold.llm.columns import whole_text, with_fields
 from onefold.llm.license_catalog import COMMON_LICENSES, TERMS, Catalog
-from onefold.llm.tasks import whole_text, with_fields
 
 # The identifiers of ordinary prose and of a legal sentence that the catalog lacks.
 _PROSE, UNKNOWN = "-", "unknown"
@@ -40,7 +41,7 @@ def scan_licenses(docs: DataFrame, catalog: Catalog = COMMON_LICENSES) -> DataFr
     # A list number such as "2." is no sentence, and must not part the clauses around it.
     worded = F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}{2}"))
     identifiers = F.transform(worded, lambda sentence: _identify(sentence, catalog))
-    findings = _given(identifiers, lambda sequence: _findings(sequence, catalog))
+    findings = bind(identifiers, lambda sequence: _findings(sequence, catalog))
     return with_fields(docs, findings, ["licenses", "license_terms", "license_sentences"])
 
 
@@ -51,18 +52,13 @@ def normalise(sentence: Column) -> Column:
     return F.replace(spaced, F.lit("licence"), F.lit("license"))
 
 
-def _given(value: Column, use) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _first_match(text: Column, patterns: dict[str, str], otherwise: Column) -> Column:
-    return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in patterns.items()), otherwise)
+    return first_case(((text.rlike(pattern), name) for name, pattern in patterns.items()), otherwise)
 
 
 def _identify(sentence: Column, catalog: Catalog) -> Column:
     whole_words = {name: rf"\b(?:{pattern})\b" for name, pattern in catalog.sentences.items()}
-    known = _given(normalise(sentence), lambda text: _first_match(text, whole_words, _unlisted(text)))
+    known = bind(normalise(sentence), lambda text: _first_match(text, whole_words, _unlisted(text)))
     return F.when(sentence.rlike(f"(?is){catalog.cue}"), known).otherwise(_PROSE)
 
 
@@ -80,11 +76,11 @@ def _findings(identifiers: Column, catalog: Catalog) -> Column:
 
     def describe(licenses: Column) -> Column:
         unnamed = F.when(F.size(legal) > 0, "unclear").otherwise("none")
-        terms = _given(F.array_join(licenses, " "), lambda names: _first_match(names, TERMS, unnamed))
+        terms = bind(F.array_join(licenses, " "), lambda names: _first_match(names, TERMS, unnamed))
         return F.struct(licenses.alias("licenses"), terms.alias("terms"), legal.alias("sentences"))
 
     legal = F.array_remove(identifiers, _PROSE)
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     compact = F.regexp_replace(sequence, f"<{_PROSE}[<>{_PROSE}]*>", _PROSE)
     named = F.regexp_extract_all(reduce(apply_rule, catalog.rules, compact), F.lit(r"\[([^\]]+)\]"))
-    return _given(F.array_distinct(named), describe)
+    return bind(F.array_distinct(named), describe)

@@ -19,17 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.arrays import HashIndex, list_sums, offsets_of
-from onefold.llm.tasks import (
-    Batches,
-    map_batches,
-    map_groups,
-    per_text,
-    shard_of,
-    struct_array,
-    text_slices,
-    whole_text,
-    with_fields,
-)
+from onefold.llm.columns import whole_text, with_fields
+from onefold.llm.tasks import Batches, map_batches, map_groups, per_text, shard_of, struct_array, text_slices
 from onefold.llm.window_network import Architecture, WindowNetwork
 from onefold.llm.words import spaced_words
 from onefold.session import shuffle_partitions

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from onefold.llm import hyperminhash
 from onefold.llm.arrays import list_sums, offsets_of
+from onefold.llm.columns import whole_text
 from onefold.llm.shingles import hashed_shingles, numbered_shingles
-from onefold.llm.tasks import Batches, broadcast_if_few, map_groups, per_text, shard_of, struct_array, whole_text
+from onefold.llm.tasks import Batches, broadcast_if_few, map_groups, per_text, shard_of, struct_array
 from onefold.operators.components import connected_components
 from onefold.operators.pairs import in_mixed_groups
 from onefold.operators.skew import salted_join

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.llm.arrays import opens_run
+from onefold.llm.columns import whole_text
 
 # Working arrays are some tens of times as large as the text they describe, so tasks take this much text at a time.
 SLICE_BYTES = 2 << 20
@@ -22,11 +23,6 @@ MAX_BROADCAST_IDS = 500_000
 Batches = Iterable[pa.RecordBatch]
 
 
-def whole_text(column: str = "text") -> Column:
-    """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def bounded_slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into slices whose sizes add up to at most `limit` beyond that of their first row."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit)) + 1
@@ -50,16 +46,6 @@ def per_text(describe: Callable[[pa.Array], pa.Array], return_type: str, source:
     return described(whole_text() if source is None else source)
 
 
-def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
-    """Add the fields of a costly struct as columns.
-
-    A generator keeps Spark from computing the struct a second time for a later filter on one of them.
-    """
-    replaced = {name.lower() for name in names}
-    others = (F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in replaced)
-    return rows.select(*others, F.inline(F.array(record)).alias(*names))
-
-
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -17,16 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.arrays import HashIndex, chain, opens_run, owners_of
-from onefold.llm.tasks import (
-    Batches,
-    map_groups,
-    per_text,
-    shard_of,
-    struct_array,
-    text_slices,
-    whole_text,
-    with_fields,
-)
+from onefold.llm.columns import whole_text, with_fields
+from onefold.llm.tasks import Batches, map_groups, per_text, shard_of, struct_array, text_slices
 from onefold.llm.words import letter_words
 from onefold.sources.scratch import materialize_measured
 
