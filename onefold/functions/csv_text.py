@@ -17,6 +17,10 @@ _OPEN_FIELD = r'(?:"[^"]*+")*+"[^"]*+\z'
 _NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _NEXT_FIELD = rf",({_FIELD})"
 
+# Most records have no comma or quote inside a value, and so can be split at their commas.
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_SIMPLE_RECORD = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
+
 
 def split_records(body: Column) -> Column:
     """A file's records, header included. Lines end in LF or CRLF, and empty lines are skipped."""
@@ -30,7 +34,8 @@ def split_fields(record: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1), unquoted)
+    by_field = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1), unquoted)
+    return F.when(record.rlike(_SIMPLE_RECORD), F.split(F.replace(record, F.lit('"')), ",")).otherwise(by_field)
 
 
 def ends_in_quotes(line: Column) -> Column:

@@ -23,7 +23,7 @@ _TOKEN = rf'\A\s*+[\[{{]|(?:[^",\[\]{{}}]++|{_STRING}|{_FLAT_CONTAINER})++|[,\[\
 _REPRINTED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 
 
-def _members(container: Column) -> Column:
+def split_members(container: Column) -> Column:
     """The text between the top-level commas of a valid array or object, however deeply it nests.
 
     The text is split into tokens once. Its brackets, with the positions of the commas and brackets as
@@ -83,7 +83,7 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
     Names are case-sensitive, the last of a repeated key wins, and absent keys and JSON nulls give
     null. A value that is no string stands as its JSON text, numbers exactly as written.
     """
-    members = F.array_join(F.transform(_members(text), _with_values_as_strings), ",")
+    members = F.array_join(F.transform(split_members(text), _with_values_as_strings), ",")
     would_be_reprinted = text.rlike(_REPRINTED_NUMBER) & F.isnotnull(_parse_strictly(text, StructType()))
     exact = F.when(would_be_reprinted, F.concat(F.lit("{"), members, F.lit("}"))).otherwise(text)
     schema = StructType([StructField(name, StringType()) for name in names])
@@ -96,9 +96,14 @@ def object_keys(text: Column) -> Column:
     return F.when(F.isnotnull(parsed), F.sort_array(F.array_distinct(F.json_object_keys(text))))
 
 
+def array_length(text: Column) -> Column:
+    """The number of elements; null unless the text is one complete JSON array."""
+    return F.array_size(_parse_strictly(text, ArrayType(StringType())))
+
+
 def array_elements(text: Column) -> Column:
     """The JSON text of each element, as written; null unless the text is one complete JSON array."""
-    return F.when(F.isnotnull(_parse_strictly(text, ArrayType(StringType()))), _members(text))
+    return F.when(F.isnotnull(array_length(text)), split_members(text))
 
 
 def lines(text: Column) -> Column:

@@ -24,7 +24,8 @@ def candidate_pairs(
     `rows` must be stored and have a unique `id`. A null agrees with nothing.
     """
     blocked = rows.select("id", record, _blocks(keys).alias("blocks"))
-    members = blocked.select("*", F.posexplode("blocks").alias("place", "block"))
+    # For a plain explode, Spark would work out the blocks twice more to see whether there are any.
+    members = blocked.select("*", F.posexplode_outer("blocks").alias("place", "block")).dropna(subset="block")
     members = members.select("block", "id", record, F.slice("blocks", 1, F.col("place")).alias("earlier"))
     shared = materialize(salted_join(members, members.groupBy("block").count().filter("count > 1"), ["block"]))
     tiles = F.ceil(F.col("count") / tile_size)

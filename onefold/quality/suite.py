@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from onefold.functions.dates import instant
 from onefold.model.tables import QUALITY_LOG
 from onefold.quality.rules import Check
 from onefold.quality.violations import violation_counts, violation_samples
-from onefold.session import small_frame
+from onefold.session import run_together, small_frame
 from onefold.sources.warehouse import Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,11 +52,16 @@ class ChecksFailed(Exception):
 
 
 def evaluate(tables: Snapshot, checks: Sequence[Check]) -> list[CheckResult]:
-    """Count the violations of all checks in one query, then sample those that have any. Nothing is written."""
+    """Count each table's violations in one query, then sample the checks that have any. Nothing is written."""
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("Checks that run together need different names.")
-    if not checks:
-        return []
+    by_table = ([check for check in checks if check.table == table] for table in {check.table for check in checks})
+    outcomes = run_together(tables.spark, *(partial(_count_and_sample, tables, own) for own in by_table))
+    results = {result.check.name: result for outcome in outcomes for result in outcome}
+    return [results[check.name] for check in checks]
+
+
+def _count_and_sample(tables: Snapshot, checks: Sequence[Check]) -> list[CheckResult]:
     counts = dict(violation_counts(tables, checks).collect())
     violated = [check for check in checks if counts[check.name]]
     samples = violation_samples(tables, violated).collect() if violated else []

@@ -6,12 +6,10 @@ that is too large for one task is split further. Either way the same functions p
 size decides only how the work is spread.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onefold.functions import csv_text
+from onefold.functions import csv_text, json_text
 from onefold.functions.logic import computed_once
 from onefold.operators.numbering import Numbered, number_in_order, number_runs, offsets_of_runs
 from onefold.operators.ranking import first_per_key
@@ -40,7 +38,7 @@ def read_export(spark: SparkSession, path: str, file_format: str, quoted_line_br
     elif _has_oversized_file(spark, path):
         export = _from_pieces(spark, path, file_format)
     else:
-        export = _from_whole_files(spark, path, _csv_file if file_format == "csv" else _json_file)
+        export = _from_whole_files(spark, path, file_format)
     payload = csv_text.record_payload(F.col("header"), F.col("text")) if file_format == "csv" else F.col("text")
     return Numbered(export.rows.select(payload.alias("raw_payload"), _POSITION), export.count)
 
@@ -62,24 +60,25 @@ def _file_order() -> list[Column]:
     return [padded, F.col("file")]
 
 
-def _from_whole_files(spark: SparkSession, path: str, split: Callable[[DataFrame], DataFrame]) -> Numbered:
-    """Only count each file's records for now. They are not stored, and not read again unless they are used."""
-    files = _read_text(spark, path, wholetext=True)
-    text = F.when(F.col("text").startswith("\ufeff"), F.substr("text", F.lit(2))).otherwise(F.col("text"))
-    files = files.select("file", text.alias("text"))
-    offsets = offsets_of_runs(split(files).select("file", F.size("records").alias("size")), _file_order())
-    records = split(files.join(offsets.rows, "file")).select("*", F.posexplode("records").alias("index", "text"))
-    return Numbered(records.withColumn(_POSITION, F.col("before") + F.col("index") + 1), offsets.count)
-
-
-def _csv_file(files: DataFrame) -> DataFrame:
-    split = files.withColumn("text", computed_once(large_files.csv_records_in(F.col("text"))))
-    records = F.filter("text", lambda _, index: index > 0)
-    return split.withColumns({"header": csv_text.split_fields(F.get("text", 0)), "records": records}).drop("text")
-
-
-def _json_file(files: DataFrame) -> DataFrame:
-    return files.withColumn("records", computed_once(large_files.json_elements_in(F.col("text")))).drop("text")
+def _from_whole_files(spark: SparkSession, path: str, file_format: str) -> Numbered:
+    """Only check the files and count their records for now. They are read again if the rows are used."""
+    files, text, body = _read_text(spark, path, wholetext=True), F.col("text"), F.col("body")
+    files = files.select(
+        "file", F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text).alias("body")
+    )
+    if file_format == "csv":
+        records, header_rows = large_files.csv_records_in(body), 1
+        size = F.greatest(F.size(records) - 1, F.lit(0))
+    else:
+        records, header_rows = json_text.split_members(body), 0
+        size = large_files.of_complete_array(json_text.array_length(body))
+
+    offsets = offsets_of_runs(files.select("file", size.alias("size")), _file_order())
+    split = files.join(offsets.rows, "file").select("before", computed_once(records).alias("records"))
+    if header_rows:
+        split = split.withColumn("header", computed_once(csv_text.split_fields(F.get("records", 0))))
+    rows = split.select("*", F.posexplode("records").alias("index", "text")).filter(F.col("index") >= header_rows)
+    return Numbered(rows.withColumn(_POSITION, F.expr("before + index") + (1 - header_rows)), offsets.count)
 
 
 def _numbered_lines(spark: SparkSession, path: str, separator: str | None, wanted: str) -> Numbered:

@@ -22,10 +22,9 @@ def csv_records_in(text: Column) -> Column:
     return csv_text.split_records(F.concat(F.lit(CSV_SEPARATOR), text, F.lit(CSV_SEPARATOR)))
 
 
-def json_elements_in(text: Column) -> Column:
-    """The elements of an array. Any other text fails the read, naming the row's `file`."""
-    refusal = F.raise_error(F.concat(F.lit("Not one complete JSON array: "), "file"))
-    return F.coalesce(json_text.array_elements(text), refusal)
+def of_complete_array(reading: Column) -> Column:
+    """What was read from a JSON array. A null, which means that it was none, fails the read and names the `file`."""
+    return F.coalesce(reading, F.raise_error(F.concat(F.lit("Not one complete JSON array: "), "file")))
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +90,7 @@ def json_elements(spark: SparkSession, path: str) -> DataFrame:
     # Each stretch is completed to an array of its own, with an empty object in place of the one that follows it.
     array = F.expr("concat(if(opens_file, '', '['), text, if(ends_file, '', '{}]'))")
     own = F.expr("slice(elements, 1, size(elements) - if(ends_file, 0, 1))")
-    parsed = rejoined.withColumn("elements", json_elements_in(array))
+    parsed = rejoined.withColumn("elements", of_complete_array(json_text.array_elements(array)))
     return parsed.select("file", "piece", F.posexplode(own).alias("index", "text"))
 
 
