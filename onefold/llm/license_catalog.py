@@ -27,6 +27,8 @@ _CUE = (
     "|cc.?by|cc0|gpl|advertising|as.is|misrepresent|notice|released.under|distributed.under"
 )
 
+_WORDS = ".{0,200}"
+_ISC_GRANT = "permission to use copy modify and(?: or)? distribute this software for any purpose"
 _VERSION = "(?: a?l?gpl)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _GPL = "(?:general public license|gpl)"
 _LGPL = "(?:(?:lesser|library) general public license|lgpl)"
@@ -38,23 +40,23 @@ _SENTENCES = {
     "denial": "(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|covered) (?:under|by)",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "this permission notice shall be included in all copies",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose .*provided that",
-    "bare_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": f"{_ISC_GRANT} {_WORDS}provided that",
+    "bare_grant": _ISC_GRANT,
     "bsd_grant": "redistribution and use in source and binary forms",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
     "bsd_advertising": "all advertising materials mentioning features",
-    "bsd_endorsement": "to endorse or promote products derived from this software without .*permission",
+    "bsd_endorsement": f"to endorse or promote products derived from this software without {_WORDS}permission",
     "zlib_grant": "permission is granted to anyone to use this software for any purpose",
     "zlib_origin": "the origin of this software must not be misrepresented",
     "unlicense": "free and unencumbered software released into the public domain|the unlicense",
-    "gnu_pointer": "should have received a copy of the gnu .*license|see the gnu .*license for more details",
+    "gnu_pointer": f"have received a copy of the gnu {_WORDS}license|see the gnu {_WORDS}license for more details",
     "agpl_3": f"(?:affero general public license|agpl){_VERSION}3",
     "lgpl_3": f"{_LGPL}{_VERSION}3",
     "lgpl_2_1": f"{_LGPL}{_VERSION}2 1",
     "lgpl": _LGPL,
-    "gpl_3_or_later": f"{_GPL}{_VERSION}3 .*later",
-    "gpl_2_or_later": f"{_GPL}{_VERSION}2 .*later",
+    "gpl_3_or_later": f"{_GPL}{_VERSION}3 {_WORDS}later",
+    "gpl_2_or_later": f"{_GPL}{_VERSION}2 {_WORDS}later",
     "gpl_3": f"{_GPL}{_VERSION}3|version 3 of the gnu {_GPL}",
     "gpl_2": f"{_GPL}{_VERSION}2|version 2 of the gnu {_GPL}",
     "gpl": f"under (?:the terms of )?(?:the )?(?:gnu )?{_GPL}",
@@ -77,8 +79,8 @@ _SENTENCES = {
     "public_domain": "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
     "rights_reserved": "all rights reserved",
     "apache_terms": "in compliance with the license|obtain a copy of the license|see the license for the specific",
-    "no_warranty": "provided .*as is|as is basis|without (?:any )?warrant[a-z]*",
-    "no_liability": "in no event .*liable",
+    "no_warranty": f"provided {_WORDS}as is|as is basis|without (?:any )?warrant[a-z]*",
+    "no_liability": f"in no event {_WORDS}liable",
     "copyright": "^copyright|copyright (?:c )?[0-9]{4}",
 }
 

@@ -64,7 +64,7 @@ def _identify(sentence: Column, catalog: Catalog) -> Column:
 
 def _unlisted(text: Column) -> Column:
     """A sentence that matches no pattern is still legal if it speaks of licensing outright."""
-    is_legal = text.rlike(r"\b(?:licensed|under .*license|license identifier|copyright)\b")
+    is_legal = text.rlike(r"\b(?:licensed|under .{0,200}license|license identifier|copyright)\b")
     return F.when(is_legal, UNKNOWN).otherwise(_PROSE)
 
 

@@ -1,7 +1,7 @@
 """The steps from raw documents to token ids, each a function of `(spark, docs, data_dir)`.
 
 All but the last return rows of `docs` with their columns unchanged, whatever those are. The two
-classifiers learn from the labelled tables in `data_dir`, and judge every row that they are given.
+classifiers learn from the labelled tables in `data_dir`, and label every row that they are given.
 An empty table gives an empty table.
 """
 

@@ -101,11 +101,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array) -> pa.Array:
         toxicity = shared.value.probabilities(texts)
         return struct_array(toxicity=toxicity, is_toxic=toxicity >= threshold)
 
-    return with_fields(docs, per_text(judge, "toxicity double, is_toxic boolean"), ["toxicity", "is_toxic"])
+    return with_fields(docs, per_text(score, "toxicity double, is_toxic boolean"), ["toxicity", "is_toxic"])
 
 
 class FtrlProximal:
