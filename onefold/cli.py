@@ -147,7 +147,7 @@ def _purge(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _review(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Publish golden records in which reviewers' verdicts overrule the match key."""
+    """Publish golden records in which verdicts on hand-checked pairs overrule the match key."""
     publish_reviewed_golden_records(warehouse, _input(warehouse, REVIEWS, options.reviews))
 
 

@@ -1,4 +1,4 @@
-"""Let reviewers overrule the match key: merge the people they confirmed, and split off the records they denied."""
+"""Let hand-checked pairs overrule the match key: merge the confirmed ones, and split the denied ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -60,7 +60,7 @@ def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Golden records that merge the people whom reviewers confirmed and split off the records they denied."""
+    """Golden records in which hand-checked pairs are merged where confirmed and split where denied."""
     warehouse = trial_warehouse(spark, data_dir, SILVER)
     return adjudication.publish_reviewed_golden_records(warehouse, read(spark, data_dir, REVIEWS))
 

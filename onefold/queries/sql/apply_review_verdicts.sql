@@ -4,21 +4,21 @@ WITH people AS (
             staged_at DESC, source_system, source_member_id, id
     ) AS place
     FROM members_staged
-), judged AS (
+), decided AS (
     SELECT low_id, high_id, is_match, low.own_key = high.own_key AS same_key,
         if(low.place < high.place, high_id, low_id) AS worse_id
     FROM ${pair_verdicts} JOIN people low ON low.id = low_id JOIN people high ON high.id = high_id
 ), edges AS (
     SELECT id AS a, id AS b FROM people
     UNION ALL
-    SELECT low_id, high_id FROM judged WHERE is_match
+    SELECT low_id, high_id FROM decided WHERE is_match
     UNION ALL
     SELECT id, min(id) OVER (PARTITION BY own_key) FROM people
-    WHERE own_key IS NOT NULL AND id NOT IN (SELECT worse_id FROM judged WHERE same_key AND NOT is_match)
+    WHERE own_key IS NOT NULL AND id NOT IN (SELECT worse_id FROM decided WHERE same_key AND NOT is_match)
 ), clusters AS ${lowest_reachable},
 conflicts AS (
     SELECT low.cluster_id, count(*) AS denied
-    FROM judged JOIN clusters low ON low.id = low_id JOIN clusters high ON high.id = high_id
+    FROM decided JOIN clusters low ON low.id = low_id JOIN clusters high ON high.id = high_id
     WHERE NOT is_match AND low.cluster_id = high.cluster_id
     GROUP BY ALL
 )
