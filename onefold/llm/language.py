@@ -21,6 +21,7 @@ from onefold.llm.linear_chain import forward_backward
 from onefold.llm.tasks import Batches, map_batches, per_text, struct_array, text_slices
 from onefold.llm.words import LetterWords, Spellings, letter_words
 from onefold.operators.ranking import top_per_key
+from onefold.session import small_frame
 
 UNDETERMINED = "und"
 
@@ -37,12 +38,14 @@ _MEAN_RUN_WORDS = 12
 class Training:
     """How the model is fitted.
 
-    The sample has up to `documents_per_language` documents of each language and `max_documents` in
-    all. A longer document is represented by a stretch of `excerpt_chars` from a random place in it.
+    The sample has up to `documents_per_language` documents of each language, and fewer where that
+    would exceed `max_documents`. A longer document is represented by a stretch of `excerpt_chars` from
+    a random place in it. The model takes 1 MB for each of the `max_languages` commonest languages.
     """
 
     documents_per_language: int = 600
     max_documents: int = 10_000
+    max_languages: int = 256
     excerpt_chars: int = 1_200
     lexicon_words: int = 500
     steps_per_language: int = 30
@@ -142,15 +145,19 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, training: Training) -> pa.Table:
-    """`lang` and `excerpt`, sorted by language. Rare languages are the last to give way to the overall bound."""
+    """`lang` and `excerpt`, sorted by language. Each language is thinned out before its rows are shuffled."""
     labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("doc_id", F.lit(training.seed))
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpts = labelled.select("lang", draw.alias("draw"), F.substring("text", start, training.excerpt_chars))
-    excerpts = excerpts.toDF("lang", "draw", "excerpt")
-    drawn = top_per_key(excerpts, ["lang"], ["draw", "excerpt"], training.documents_per_language)
-    sample = drawn.orderBy("rank", "lang").limit(training.max_documents).toArrow()
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(training.max_languages)
+    wanted = max(min(training.documents_per_language, training.max_documents // max(len(sizes), 1)), 1)
+    shares = [(language, (2 * wanted + 30) / size) for language, size in sizes]
+    rated = labelled.join(F.broadcast(small_frame(docs.sparkSession, shares, "lang string, share double")), "lang")
+
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(training.seed)), 1)
+    start = 1 + (F.col("draw") % F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))).cast("int")
+    thinned = rated.withColumn("draw", draw).filter(F.col("draw") <= F.col("share") * 2.0**63)
+    excerpts = thinned.select("lang", "draw", F.substring("text", start, training.excerpt_chars).alias("excerpt"))
+    sample = top_per_key(excerpts, ["lang"], ["draw"], wanted).toArrow()
     return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
