@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from onefold.session import fits_broadcast, shuffle_partitions, small_frame
+from onefold.session import estimated_bytes, fits_broadcast, shuffle_partitions, small_frame
 
 # The session setting for the fewest rows that make a key worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.onefold.hotKey.minRows"
-DEFAULT_MIN_HOT_ROWS = 20_000
+DEFAULT_MIN_HOT_ROWS = 500
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
-# The sample is sized to hold about this many rows of the smallest hot key.
+# The sample is sized to hold about this many rows of the smallest hot key. That key grows with the
+# table, so the sample thins out, but only so far, as the table's size is a guess from its bytes.
 _SAMPLED_PER_HOT_KEY = 50
+_THINNEST_SAMPLE = 1 / 400
+_BYTES_PER_KEY = 64
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    key_columns, all_pieces = rows.select(*keys), _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    rows_per_piece = estimated_bytes(key_columns) // (_BYTES_PER_KEY * all_pieces)
+    min_rows = max(min_rows, min(rows_per_piece, _SAMPLED_PER_HOT_KEY / _THINNEST_SAMPLE))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
 
-    key_columns = rows.select(*keys)
     hashes = key_columns.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_hash"))
     # The rollup adds the size of the whole sample, under a null hash.
     counts = hashes.rollup("_hash").count().filter(F.col("count") >= min_rows * fraction)
