@@ -87,7 +87,7 @@ def first_in_group(value: Column) -> WindowFunction:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null `keys` and sorted by an `order` without ties. Build it with `ordered_groups`."""
+    """Rows grouped by `keys` and sorted by an `order` without ties. Build it with `ordered_groups`."""
 
     sliced: DataFrame
     keys: list[str]
@@ -96,13 +96,15 @@ class OrderedGroups:
 
     def with_columns(self, **functions: WindowFunction) -> "OrderedGroups":
         """Add one column per window function."""
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        # Without slices, a later aggregation by the same keys can reuse this shuffle.
+        window = Window.partitionBy([*self.keys, _SLICE] if self.has_hot_groups else self.keys).orderBy(*self.order)
         rows = self.sliced.withColumns({name: each.within_slice(window) for name, each in functions.items()})
         if self.has_hot_groups:
             # One row per slice of a hot group: at most five per shuffle partition.
-            rows = rows.join(F.broadcast(self._carried_between_slices(functions)), [*self.keys, _SLICE], "left")
+            carried = F.broadcast(self._carried_between_slices(functions))
+            rows = rows.join(carried, F.struct(*self.keys, _SLICE) == F.col("_of_slice"), "left")
             whole = {name: each.combine(F.col(name), F.col("_carried")[name]) for name, each in functions.items()}
-            rows = rows.withColumns(whole).drop("_carried")
+            rows = rows.withColumns(whole).drop("_carried", "_of_slice")
         return replace(self, sliced=rows)
 
     def filter(self, condition: Column) -> "OrderedGroups":
@@ -122,7 +124,7 @@ class OrderedGroups:
         )
         window = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = (each.across_slices(F.col(name), window).alias(name) for name, each in functions.items())
-        return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
+        return summaries.select(F.struct(*self.keys, _SLICE).alias("_of_slice"), F.struct(*carried).alias("_carried"))
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
