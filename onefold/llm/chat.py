@@ -67,14 +67,14 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), text_tokens: Col
     """
     counted = estimated_tokens(whole_text()) if text_tokens is None else F.greatest(text_tokens, F.lit(0))
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.struct(F.isnull("turn").alias("last"), "turn", F.isnull("role").alias("nameless")).alias("place"),
         whole_text("role").alias("role"),
         F.isnull("text").alias("silent"),
         whole_text().alias("text"),
         (counted.cast("long") + _MARKER_TOKENS).alias("tokens"),
     )
-    in_order = ordered_groups(rows, ["conversation"], ["place", "role", "silent", "text", "tokens"])
+    in_order = ordered_groups(rows, ["conv_id"], ["place", "role", "silent", "text", "tokens"])
     as_system = F.when(F.col("role") == "system", F.struct("role", "text", "tokens"))
     summed = in_order.with_columns(
         position=running_sum(F.lit(1)),
@@ -84,7 +84,7 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), text_tokens: Col
 
     placed = summed.select("*", F.inline(_placements(budget)))
     turn = F.struct("position", "is_new", "role", "text", "tokens")
-    windows = placed.groupBy("conversation", "window").agg(
+    windows = placed.groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(turn)).alias("turns"),
         F.first("opening.system").alias("system"),
         F.min(F.when(F.col("is_new"), F.col("position"))).alias("first_turn"),
@@ -170,7 +170,7 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
     lines = F.transform("parts", lambda part: F.concat(part["header"], part["body"], F.lit(_CLOSE)))
     no_spans = F.struct(F.lit(0).alias("chars"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
     return measured.select(
-        "conversation.conv_id",
+        "conv_id",
         "first_turn",
         F.array_join(lines, "").alias("text"),
         F.size(F.array_remove("turns.is_new", True)).alias("context_turns"),

@@ -49,7 +49,7 @@ def test_windows_keep_the_budget_and_the_system_turn_and_train_on_each_answer_on
     chance, budget = random.Random(0), Budget(tokens=100, history=30)
     roles = ["system", *["user", "assistant"] * 200]
     sizes = [7, *(chance.choice([0, 2, 5, 9, 20, 45, 80, 150]) for _ in roles[1:])]
-    rows = [(1, turn, role, str(turn), size) for turn, (role, size) in enumerate(zip(roles, sizes))]
+    rows = [(None, turn, role, str(turn), size) for turn, (role, size) in enumerate(zip(roles, sizes))]
     turns = small_frame(spark, chance.sample(rows, len(rows)), f"{TURN_COLUMNS}, tokens int")
 
     new, answers, repeated = [], [], 0
@@ -88,9 +88,9 @@ def test_no_turns_give_no_windows_and_a_budget_must_leave_room(spark):
         Budget(tokens=10, history=5)
 
 
-def test_the_sample_conversations_are_formatted_without_python(spark, sample_dir):
+def test_the_sample_conversations_take_one_shuffle_and_no_python(spark, sample_dir):
     found = read_back(format_windows(spark.read.parquet(f"{sample_dir}/conversations.parquet")))
     assert bag(found.drop("formatted_chars")) == digests(
         [tuple(row.values()) for row in sample_rows(sample_dir, "conversations")]
     )
-    assert not re.search("Python|Arrow|Pandas", plan_of(found))
+    assert not re.search("Python|Arrow|Pandas", plan_of(found)) and plan_of(found).count("Exchange") == 1
