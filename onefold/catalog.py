@@ -15,7 +15,7 @@ from onefold.plans.succession import PREVIOUS_GOLD, PREVIOUS_LINEAGE, SUCCESSION
 from onefold.plans.watermarks import WATERMARKS
 from onefold.sources.warehouse import Snapshot, Warehouse
 from onefold.streaming.changes import MEMBER_STATE, RESOLVED_CHANGES
-from onefold.streaming.layers import LIVE_GOLD, LIVE_LINEAGE
+from onefold.streaming.layers import LIVE_GOLD, LIVE_LINEAGE, STREAMED_ROWS
 from onefold.streaming.monitor import DAILY_QUALITY
 
 LIVE_TABLES = {live.log: live for live in (LIVE_GOLD, MEMBER_STATE, DAILY_QUALITY)}
@@ -49,4 +49,6 @@ def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite a table that has grown by many small loads as evenly sized files. A stream's log sheds its old rows."""
     with warehouse.transaction() as tables:
         rows = LIVE_TABLES[table].newest(tables) if table in LIVE_TABLES else tables.read(table)
-        tables.replace(table, rows.hint("rebalance"))
+        rewritten = tables.replace(table, rows.hint("rebalance"))
+        if STREAMED_ROWS in tables.marks[table.name]:
+            tables.marks[table.name][STREAMED_ROWS] += rewritten.count

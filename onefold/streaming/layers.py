@@ -31,7 +31,8 @@ Clock = Callable[[], datetime]
 LIVE_GOLD = LiveTable(replace(GOLD, name="live_members_golden"))
 LIVE_LINEAGE = replace(LINEAGE, name="live_member_sources", foreign_keys=())
 
-_STREAMED_ROWS = "streamed_rows"
+# The mark that counts those of a table's written rows that the silver stream's state knows of.
+STREAMED_ROWS = "streamed_rows"
 
 
 def delivery_job(feeds: Sequence[Feed] = FEEDS, clock: Clock = utc_now) -> StreamJob:
@@ -61,14 +62,14 @@ def silver_job(feeds: Sequence[Feed] = FEEDS, clock: Clock = utc_now) -> StreamJ
             lambda: tables.append(QUARANTINE, _not_loaded_otherwise(tables, QUARANTINE, rejected)),
         )
         for table, added in zip((SILVER, QUARANTINE), written):
-            tables.marks[table.name][_STREAMED_ROWS] = tables.marks[table.name].get(_STREAMED_ROWS, 0) + added.count
+            tables.marks[table.name][STREAMED_ROWS] = tables.marks[table.name].get(STREAMED_ROWS, 0) + added.count
 
     return StreamJob(BRONZE, SILVER, apply, prepare)
 
 
 def _not_loaded_otherwise(tables: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Spark's state knows only what came through the stream, so a table that other jobs write too is consulted."""
-    is_shared = tables.rows_written(table) != tables.marks[table.name].get(_STREAMED_ROWS, 0)
+    is_shared = tables.rows_written(table) != tables.marks[table.name].get(STREAMED_ROWS, 0)
     return tables.lacking(table, rows) if is_shared else rows
 
 

@@ -194,6 +194,7 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, warehouse, inbox)
 def test_a_batch_scans_none_of_what_earlier_batches_stored(spark, warehouse, arrive, make_job, make_row):
     job, scanned = make_job(warehouse.snapshot()), []
     arrive(job, frame(spark, job.source, make_row(1), make_row(2)))
+    compact(warehouse, job.output)
     stored = warehouse.snapshot().row_count(job.output)
     with before_each_write(lambda rows: scanned.extend(rows.inputFiles())):
         arrive(job, frame(spark, job.source, make_row(3), make_row(4)))
