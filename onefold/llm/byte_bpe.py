@@ -9,7 +9,7 @@ shares with the one before. The ids are the same for every chunk size.
 import base64
 import hashlib
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby, pairwise
@@ -19,7 +19,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,17 +26,13 @@ from pyspark.sql import functions as F
 
 from onefold.llm.arrays import offsets_of
 from onefold.llm.columns import whole_text
+from onefold.llm.pre_tokens import ENCODING, LOOKAHEAD, PreTokens, code_points, split
 from onefold.llm.tasks import Batches, bounded_slices, make_importable, map_batches, text_slices
 from onefold.session import shuffle_partitions
 
-# The pre-tokens of the rank files: contractions, words, numbers, other symbols and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPLITTER = regex.compile(SPLIT_PATTERN)
+# No pre-token holds both a number and a letter, so none can be mistaken for this.
+_SEPARATOR = "0Z"
 
-# The pattern reads at most this many characters beyond a pre-token to decide that it ends.
-_LOOKAHEAD = 2
-
-_MAX_CACHED_CHARS = 2_000_000
 _CHUNK_COLUMNS = "doc_id long, fingerprint long, start int, text string"
 
 
@@ -105,25 +100,25 @@ def cut(text: str, chunk_chars: int, overlap: int) -> Iterator[tuple[int, str]]:
 
 
 def pre_token_lengths(text: str) -> np.ndarray:
-    return np.fromiter(map(len, _SPLITTER.findall(text)), np.int32)
+    return np.diff(split([text]).bounds).astype(np.int32)
 
 
-def stitch(chunks: Sequence[Chunk]) -> Iterator[str]:
+def stitch(chunks: Sequence[Chunk]) -> PreTokens:
     """The pre-tokens of the whole text, from all its chunks in order."""
     text = "".join(chunk.text[: after.start - chunk.start] for chunk, after in pairwise(chunks)) + chunks[-1].text
-    settled = 0
+    settled, sure = 0, [np.zeros(1, np.int64)]
     for chunk in chunks:
-        boundaries = chunk.start + offsets_of(chunk.lengths)
-        if boundaries[-1] < len(text):
-            boundaries = boundaries[boundaries <= boundaries[-1] - _LOOKAHEAD]
-        # Where the overlap holds no shared boundary, as in a very long word, split on until there is one.
-        while settled < boundaries.max(initial=0) and settled not in boundaries:
-            piece = _SPLITTER.match(text, settled)[0]
-            settled += len(piece)
-            yield piece
-        boundaries = [settled, *boundaries[boundaries > settled].tolist()]
-        yield from [text[start:end] for start, end in pairwise(boundaries)]
-        settled = boundaries[-1]
+        bounds, end = chunk.start + offsets_of(chunk.lengths), chunk.start + len(chunk.text)
+        # Where the overlap holds no shared boundary, as in a very long word, split again once that has ended.
+        if settled not in bounds:
+            if len(chunk.lengths) == 1 and end < len(text):
+                continue
+            bounds = settled + split([text[settled:end]]).bounds
+        horizon = end if end == len(text) else end - LOOKAHEAD
+        sure.append(bounds[(bounds > settled) & (bounds <= horizon)])
+        settled = sure[-1].max(initial=settled)
+    bounds = np.concatenate(sure)
+    return PreTokens(code_points(text), bounds, np.array([0, len(bounds) - 1]))
 
 
 def _encode(
@@ -138,37 +133,40 @@ def _encode(
     long_texts = texts.filter(has_seams).select("doc_id", F.xxhash64("text").alias("fingerprint"), "text")
     chunks = map_batches(long_texts, partial(_cut_rows, chunk_chars, overlap), _CHUNK_COLUMNS)
     chunks = chunks.repartition(tasks, "doc_id", "fingerprint", "start")
-    split = map_batches(chunks, _split_rows, f"{_CHUNK_COLUMNS}, lengths binary")
-    gathered = split.repartition(tasks, "doc_id", "fingerprint").sortWithinPartitions("doc_id", "fingerprint", "start")
+    chunks = map_batches(chunks, _split_rows, f"{_CHUNK_COLUMNS}, lengths binary")
+    gathered = chunks.repartition(tasks, "doc_id", "fingerprint").sortWithinPartitions("doc_id", "fingerprint", "start")
     stitched = map_batches(gathered, partial(_encode_stitched, shared, as_rows), schema)
     return stitched.union(map_batches(texts.filter(~has_seams), partial(_encode_seamless, shared, as_rows), schema))
 
 
-class _PieceIds(dict):
-    """The packed ids of each pre-token. Most recur, so their merges are remembered, up to a bound."""
+class _Merger:
+    """Merges the bytes within pre-tokens. The distinct ones of a batch are merged in one call, kept apart by a mark."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._merger = tiktoken.Encoding(
-            "piece", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks(), special_tokens={}
+        ranks = vocabulary.ranks()
+        self._mark = max(ranks.values()) + 1
+        self._encoding = tiktoken.Encoding(
+            "pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={_SEPARATOR: self._mark}
         )
-        self._cached_chars = 0
-
-    def __missing__(self, piece: str) -> bytes:
-        if self._cached_chars > _MAX_CACHED_CHARS:
-            self.clear()
-            self._cached_chars = 0
-        self._cached_chars += len(piece)
-        packed = self[piece] = np.array(self._merger.encode_ordinary(piece), np.int32).tobytes()
-        return packed
 
-    def encode(self, pieces: Iterable[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
+    def encode(self, pre_tokens: PreTokens) -> pa.ListArray:
+        """The ids of each text."""
+        pieces = pre_tokens.pieces().dictionary_encode()
+        distinct = _SEPARATOR.encode(ENCODING).join([b"", *pieces.dictionary.to_numpy(zero_copy_only=False), b""])
+        marked = self._encoding.encode_to_numpy(distinct.decode(ENCODING), allowed_special="all").astype(np.int32)
+        marks = np.flatnonzero(marked == self._mark)
+        of_distinct = _lists(offsets_of(np.diff(marks) - 1), np.delete(marked, marks))
+        of_pieces = of_distinct.take(pieces.indices)
+        return _lists(of_pieces.offsets.to_numpy()[pre_tokens.offsets], of_pieces.values)
 
 
 @lru_cache(maxsize=1)
-def _piece_ids(vocabulary: Vocabulary) -> _PieceIds:
-    return _PieceIds(vocabulary)
+def _merger(vocabulary: Vocabulary) -> _Merger:
+    return _Merger(vocabulary)
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 @lru_cache(maxsize=1)
@@ -205,30 +203,29 @@ def _encode_stitched(vocabulary: Broadcast, as_rows: Callable, batches: Batches)
         for row in own_rows:
             chunks[row["start"]] = Chunk(row["start"], row["text"], np.frombuffer(row["lengths"], np.int32))
             repeats += row["start"] == 0
-        ids = _piece_ids(vocabulary.value).encode(stitch(list(chunks.values())))
-        yield from [as_rows(vocabulary.value, pa.array([doc_id], pa.int64()), [ids])] * repeats
+        ids = _merger(vocabulary.value).encode(stitch(list(chunks.values())))
+        yield from [as_rows(vocabulary.value, pa.array([doc_id], pa.int64()), ids)] * repeats
 
 
 def _encode_seamless(vocabulary: Broadcast, as_rows: Callable, batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        piece_ids, texts = _piece_ids(vocabulary.value), batch["text"].to_pylist()
-        yield as_rows(vocabulary.value, batch["doc_id"], [piece_ids.encode(_SPLITTER.findall(text)) for text in texts])
+        ids = _merger(vocabulary.value).encode(split(batch["text"].to_pylist()))
+        yield as_rows(vocabulary.value, batch["doc_id"], ids)
 
 
-def _encoded_rows(vocabulary: Vocabulary, doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
-    offsets = pa.array(offsets_of(list(map(len, ids))), pa.int32())
-    return pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))})
+def _encoded_rows(vocabulary: Vocabulary, doc_ids: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": doc_ids, "ids": ids})
 
 
-def _audited_rows(vocabulary: Vocabulary, doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
-    rows = _encoded_rows(vocabulary, doc_ids, ids)
-    decoded = _concatenate(_tokens_by_id(vocabulary), rows["ids"]).to_pylist()
+def _audited_rows(vocabulary: Vocabulary, doc_ids: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
+    packed, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+    decoded = _concatenate(_tokens_by_id(vocabulary), ids).to_pylist()
     return pa.record_batch(
         {
             "doc_id": doc_ids,
-            "ids": rows["ids"],
-            "n_tokens": [len(own) for own in ids],
-            "ids_sha256": [hashlib.sha256(own.astype("<u4")).hexdigest() for own in ids],
+            "ids": ids,
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(packed[start:stop]).hexdigest() for start, stop in pairwise(offsets)],
             "decoded_sha256": [hashlib.sha256(own).hexdigest() for own in decoded],
         }
     )

@@ -3,14 +3,17 @@
 import hashlib
 import random
 import struct
+import sys
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import regex
 import tiktoken
 
 from onefold.llm import queries
-from onefold.llm.byte_bpe import SPLIT_PATTERN, Chunk, Vocabulary, cut, decode, encode, pre_token_lengths, stitch
+from onefold.llm.byte_bpe import Chunk, Vocabulary, cut, decode, encode, pre_token_lengths, stitch
+from onefold.llm.pre_tokens import ENCODING, SPLIT_PATTERN, PreTokens, split
 from onefold.session import small_frame
 from tests.llm.corpora import LETTERLESS, UNUSUAL, documents, prose, sample_rows
 from tests.support.comparison import bag
@@ -28,14 +31,33 @@ def in_one_go(vocabulary):
     return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={})
 
 
+def by_text(pre_tokens: PreTokens) -> list[list[str]]:
+    pieces = [piece.decode(ENCODING) for piece in pre_tokens.pieces().to_pylist()]
+    return [pieces[start:stop] for start, stop in pairwise(pre_tokens.offsets)]
+
+
+def test_texts_split_together_as_the_pattern_splits_each_alone():
+    chance, fragments = random.Random(2), [*FRAGMENTS, *"stmdvreS\t\x00"]
+    for _ in range(3000):
+        texts = ["".join(chance.choices(fragments, k=chance.randrange(8))) for _ in range(chance.randrange(6))]
+        assert by_text(split(texts)) == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 def test_stitching_restores_the_pre_tokens_whatever_the_chunks():
     chance = random.Random(0)
     for _ in range(3000):
         text = "".join(chance.choices(FRAGMENTS, k=chance.randrange(25)))
         parts = cut(text, chance.randint(1, 12), chance.randrange(9))
-        assert list(
-            stitch([Chunk(*part, pre_token_lengths(part[1])) for part in parts])
-        ) == regex.findall(SPLIT_PATTERN, text)
+        stitched = stitch([Chunk(*part, pre_token_lengths(part[1])) for part in parts])
+        assert by_text(stitched) == [regex.findall(SPLIT_PATTERN, text)]
+
+
+def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(spark, vocabulary, in_one_go):
+    # Before an apostrophe, a letter leaves the contraction whole and a symbol breaks it up.
+    characters = regex.findall(r"\P{C}", "".join(map(chr, range(sys.maxunicode + 1))))
+    rows = [(start, "'s".join(characters[start : start + 500])) for start in range(0, len(characters), 500)]
+    encoded = dict(encode(documents(spark, rows), vocabulary).collect())
+    assert [doc_id for doc_id, text in rows if encoded[doc_id] != in_one_go.encode_ordinary(text)] == []
 
 
 def test_odd_and_repeated_rows_encode_as_in_one_go_and_decode_to_their_bytes(spark, vocabulary, in_one_go):
