@@ -29,6 +29,9 @@ _SLOT_BITS = 18
 _LONGEST_GRAM = 4
 _PREFIX, _SUFFIX, _LEXICON = 1, 2, 3
 
+# A spelling has dozens of features, so they are laid out for this many spellings at a time.
+_SPELLINGS_AT_ONCE = 1024
+
 # A training step has this many runs of words in one language, and a sequence this many.
 _RUNS_PER_STEP, _RUNS_PER_SEQUENCE = 256, 4
 _MEAN_RUN_WORDS = 12
@@ -72,7 +75,9 @@ class LanguageModel:
 
     def word_probabilities(self, words: LetterWords) -> np.ndarray:
         """The probability of each language at each word."""
-        scores = _scores(self.weights, *_features(words.spellings, self.lexicon), len(words.spellings))
+        blocks = np.array_split(np.arange(len(words.spellings)), len(words.spellings) // _SPELLINGS_AT_ONCE + 1)
+        parts = map(words.spellings.take, blocks)
+        scores = np.hstack([_scores(self.weights, *_features(part, self.lexicon), len(part)) for part in parts])
         opens_text = opens_run(owners_of(words.offsets))
         return forward_backward(scores.take(words.codes, axis=1), self.transitions, opens_text).label_probabilities()
 
