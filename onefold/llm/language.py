@@ -4,6 +4,9 @@ A word's features are its prefixes, suffixes and character n-grams, its whole sp
 languages in whose lexicon of frequent words it stands. Transitions between languages are learned
 with them. Documents are labelled only as a whole, so training splices runs of words from different
 languages into code-switched sequences whose every word has a known label.
+
+The field can only choose among the languages that it learned, and does so confidently even for a
+script that it never saw. So the model also keeps their alphabet, and words outside it have no language.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.llm.arrays import chain, list_sums, opens_run, owners_of, ranges
+from onefold.llm.arrays import chain, list_sums, offsets_of, opens_run, owners_of, ranges
 from onefold.llm.columns import whole_text, with_fields
 from onefold.llm.linear_chain import forward_backward
 from onefold.llm.tasks import Batches, map_batches, per_text, struct_array, text_slices
@@ -32,6 +35,9 @@ _PREFIX, _SUFFIX, _LEXICON = 1, 2, 3
 # A spelling has dozens of features, so they are laid out for this many spellings at a time.
 _SPELLINGS_AT_ONCE = 1024
 
+# A language's alphabet is the commonest letters that make up this share of its text, and so leaves out stray quotations.
+_ALPHABET_COVERAGE = 0.99
+
 # A training step has this many runs of words in one language, and a sequence this many.
 _RUNS_PER_STEP, _RUNS_PER_SEQUENCE = 256, 4
 _MEAN_RUN_WORDS = 12
@@ -66,9 +72,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One row of hashed feature `weights` and one of `transitions` for each language."""
+    """One row of hashed feature `weights` and one of `transitions` for each language, and the letters of them all."""
 
     languages: Sequence[str]
+    alphabet: np.ndarray
     lexicon: Lexicon
     weights: np.ndarray
     transitions: np.ndarray
@@ -81,6 +88,21 @@ class LanguageModel:
         opens_text = opens_run(owners_of(words.offsets))
         return forward_backward(scores.take(words.codes, axis=1), self.transitions, opens_text).label_probabilities()
 
+    def can_read(self, words: LetterWords) -> np.ndarray:
+        """Whether each word has at least half of its letters in the alphabet."""
+        known = list_sums(np.isin(words.spellings.points, self.alphabet, kind="table"), words.spellings.offsets)
+        return (2 * known >= np.diff(words.spellings.offsets))[words.codes]
+
+    def text_shares(self, words: LetterWords) -> np.ndarray:
+        """For each text, every language's expected share of its readable words, times those words' share of its letters.
+
+        The unreadable part is measured in letters because some scripts put no spaces between words.
+        """
+        readable, letters = self.can_read(words), np.diff(words.spellings.offsets)[words.codes]
+        expected = list_sums((self.word_probabilities(words) * readable).T, words.offsets)
+        covered = list_sums(letters * readable, words.offsets) / np.maximum(list_sums(letters, words.offsets), 1)
+        return np.minimum(expected * (covered / np.maximum(expected.sum(axis=1), 1))[:, None], 1)
+
 
 def train_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model on a bounded sample of the documents that have a `lang` and a letter in their text.
@@ -95,7 +117,8 @@ def train_languages(docs: DataFrame, training: Training = Training()) -> Languag
 
     lexicon = _frequent_words(words, labels, len(languages), training.lexicon_words)
     weights = np.zeros((len(languages), 1 << _SLOT_BITS), np.float32)
-    model = LanguageModel(languages, lexicon, weights, np.zeros((len(languages), len(languages)), np.float32))
+    transitions = np.zeros((len(languages), len(languages)), np.float32)
+    model = LanguageModel(languages, _alphabet(words, labels, len(languages)), lexicon, weights, transitions)
     if len(languages) > 1:
         _fit(model, words, labels, training)
     return model
@@ -104,18 +127,18 @@ def train_languages(docs: DataFrame, training: Training = Training()) -> Languag
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the language of most words of the whole text, and `lang_score`, its expected share of them.
 
-    A text that is null or has no letter is `und` with score 0. A tie goes to the language that sorts
-    first. Every row is labelled from its own text alone, with no shuffle.
+    A text that is null or has no letter is `und` with score 0. Words in a script that the model never
+    learned count for no language, so a text of only those is a tie at score 0. A tie goes to the
+    language that sorts first. Every row is labelled from its own text alone, with no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(texts: pa.Array) -> pa.Array:
-        words = letter_words(texts)
-        expected = list_sums(shared.value.word_probabilities(words).T, words.offsets)
-        likeliest = pa.array(shared.value.languages).take(expected.argmax(axis=1))
+        shares = shared.value.text_shares(letter_words(texts))
+        likeliest = pa.array(shared.value.languages).take(shares.argmax(axis=1))
         language = pc.if_else(pc.match_substring_regex(texts, r"\pL"), likeliest, UNDETERMINED)
-        share = np.minimum(expected.max(axis=1) / np.maximum(np.diff(words.offsets), 1), 1)
-        return struct_array(lang_pred=language, lang_score=pc.if_else(pc.equal(language, UNDETERMINED), 0.0, share))
+        score = pc.if_else(pc.equal(language, UNDETERMINED), 0.0, shares.max(axis=1))
+        return struct_array(lang_pred=language, lang_score=score)
 
     return with_fields(docs, per_text(identify, "lang_pred string, lang_score double"), ["lang_pred", "lang_score"])
 
@@ -123,15 +146,17 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per run of words in one language: `doc_id`, `start`, `end`, `lang`, `n_words` and mean `confidence`.
 
-    Positions count code points from 0, and `end` is exclusive. A text without words has no rows.
+    Positions count code points from 0, and `end` is exclusive. A text without words has no rows, and
+    a run in a script that the model never learned is `und` with confidence 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def spans(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             words = letter_words(batch["text"])
-            probabilities = shared.value.word_probabilities(words)
-            owners, labels = owners_of(words.offsets), probabilities.argmax(axis=0)
+            readable, names = shared.value.can_read(words), [*shared.value.languages, UNDETERMINED]
+            probabilities = shared.value.word_probabilities(words) * readable
+            owners, labels = owners_of(words.offsets), np.where(readable, probabilities.argmax(axis=0), len(names) - 1)
             bounds = np.append(np.flatnonzero(opens_run(owners) | opens_run(labels)), len(labels))
             first, last = bounds[:-1], bounds[1:] - 1
             yield pa.record_batch(
@@ -139,7 +164,7 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "doc_id": batch["doc_id"].take(owners[first]),
                     "start": words.starts[first],
                     "end": words.starts[last] + np.diff(words.spellings.offsets)[words.codes[last]],
-                    "lang": pa.array(shared.value.languages).take(labels[first]),
+                    "lang": pa.array(names).take(labels[first]),
                     "n_words": np.diff(bounds),
                     "confidence": list_sums(probabilities.max(axis=0), bounds) / np.diff(bounds),
                 }
@@ -166,6 +191,17 @@ def _sample(docs: DataFrame, training: Training) -> pa.Table:
     return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
+def _alphabet(words: LetterWords, labels: np.ndarray, languages: int) -> np.ndarray:
+    """The sorted code points of the letters that are usual in any one language."""
+    usual = []
+    for language in range(languages):
+        uses = np.bincount(words.codes[labels == language], minlength=len(words.spellings))
+        counts = np.bincount(words.spellings.points, uses[owners_of(words.spellings.offsets)])
+        letters = np.argsort(-counts, kind="stable")
+        usual.append(letters[offsets_of(counts[letters])[:-1] < _ALPHABET_COVERAGE * counts.sum()])
+    return np.unique(np.concatenate(usual))
+
+
 def _frequent_words(words: LetterWords, labels: np.ndarray, languages: int, size: int) -> Lexicon:
     listed = []
     for language in range(languages):

@@ -25,7 +25,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language has a fair share of the words."""
+    """Drop texts that are null or have no letter, and those in which no learned language has a fair share.
+
+    That includes texts mostly in another script, and all texts if no document of the folder has a `lang`.
+    """
     labelled = identify_language(_wrapped(docs), train_languages(read_table(spark, data_dir, "documents")))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SHARE)
     return labelled.filter(accepted).select("row.*")

@@ -19,6 +19,9 @@ SYLLABLES = {
 }
 INSULTS = ["grobnik", "grobniks", "snarfle", "blerg"]
 
+# Texts in scripts that none of the languages is written in.
+OTHER_SCRIPTS = ["λομι κατο ρυσε νατε", "天地 山川 日月", "كتم لون سرت"]
+
 # Texts without a letter, and texts with white space and characters that are easy to get wrong.
 LETTERLESS = [None, "", " \t\r\n\x0b\x0c", "12 34 !?"]
 UNUSUAL = ["one", "a b\x1fc d\x85e", "É é İ 𠮷 é \x00", "tab\tand\x0bfeed\x0c end "]

@@ -9,7 +9,7 @@ import pytest
 from onefold.llm import queries
 from onefold.llm.language import Training, identify_language, language_spans, train_languages
 from onefold.llm.linear_chain import forward_backward
-from tests.llm.corpora import LETTERLESS, SYLLABLES, documents, prose, sample_rows
+from tests.llm.corpora import LETTERLESS, OTHER_SCRIPTS, SYLLABLES, documents, prose, sample_rows
 from tests.support.spark import plan_of
 
 
@@ -18,6 +18,7 @@ def model(spark):
     chance = random.Random(0)
     rows = [(number, prose(chance, 60, language), language) for number, language in enumerate([*SYLLABLES] * 40)]
     rows += [(None, None, "nothing"), (1, "123", "digits"), (2, "unlabelled", None), rows[0]]
+    rows += [(3, f"{prose(chance, 60)} {OTHER_SCRIPTS[0]}", "ka")]
     return train_languages(documents(spark, rows), Training(steps_per_language=15))
 
 
@@ -69,6 +70,17 @@ def test_spans_follow_the_switches_of_language(spark, model):
     assert (np.diag(model.transitions) == model.transitions.max(axis=1)).all()
 
 
+def test_a_script_that_was_never_learned_counts_for_no_language(spark, model):
+    known = prose(random.Random(3), 40, "zo")
+    unspaced = "天" * 3 * len(known.replace(" ", ""))
+    docs = documents(spark, [*enumerate([*OTHER_SCRIPTS, f"{known} {unspaced}"])])
+    found = identify_language(docs, model).select("lang_pred", "lang_score").collect()
+    assert found == [("ka", 0)] * len(OTHER_SCRIPTS) + [("zo", pytest.approx(0.25, abs=0.01))]
+
+    spans = language_spans(docs, model).filter(f"doc_id = {len(OTHER_SCRIPTS)}").collect()
+    assert [(span.lang, span.n_words, round(span.confidence)) for span in spans] == [("zo", 40, 1), ("und", 1, 0)]
+
+
 def test_without_training_rows_everything_is_undetermined(spark):
     untrained = train_languages(documents(spark, []))
     assert identify_language(documents(spark, [(1, "kato")]), untrained).first()[-2:] == ("und", 0)

@@ -7,7 +7,7 @@ from collections import Counter
 from corpus_pipeline import STAGES, run
 from onefold.llm.stages import run_stages
 from onefold.session import small_frame
-from tests.llm.corpora import INSULTS, LETTERLESS, SYLLABLES, documents, prose
+from tests.llm.corpora import INSULTS, LETTERLESS, OTHER_SCRIPTS, SYLLABLES, documents, prose
 
 
 def write_tables(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
@@ -27,7 +27,7 @@ def test_each_stage_removes_its_cases_and_keeps_the_clean_documents(spark, tmp_p
     clean += [(150, prose(chance, 20_000), None, "big"), (None, prose(chance, 80), None, "big")]
     toxic = [(200 + number, f"{prose(chance, 80)} {' '.join(INSULTS)}", "ka", "big") for number in range(30)]
     babble = " ".join(prose(chance, 40, language) for language in SYLLABLES)
-    unreadable = [(300 + number, text, None, "big") for number, text in enumerate([babble, *LETTERLESS])]
+    unreadable = [(300 + number, text, None, "big") for number, text in enumerate([babble, *LETTERLESS, *OTHER_SCRIPTS])]
     copies = [clean[0], (400, *clean[1][1:]), (401, f"{clean[2][1]} ло", *clean[2][2:])]
     labels = [(row[0], 0) for row in clean[:120]] + [(row[0], 1) for row in toxic[:20]]
     folder, inputs = write_tables(spark, tmp_path, clean + toxic + unreadable + copies, labels), {}
