@@ -6,6 +6,9 @@ every run of other characters than letters and digits as one space, so "v2.0" re
 
 from dataclasses import dataclass
 
+# In a rule, these stand for a stretch of ordinary prose and for any sentences at all.
+PROSE, GAP = "-", "..."
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -14,7 +17,8 @@ class Catalog:
     `cue` is a pattern that every legal sentence holds in its lower-case text; other sentences are
     ordinary prose. `sentences` gives each identifier its pattern, and the first that matches wins.
     `rules` are a licence and the identifiers that must follow one another, with `?` after optional
-    ones. Earlier rules use up their sentences first, so a longer form must precede its shorter ones.
+    ones, and perhaps `PROSE` or a `GAP` between them. Earlier rules use up their sentences first, so
+    a longer form must precede its shorter ones.
     """
 
     cue: str
@@ -28,6 +32,7 @@ _CUE = (
 )
 
 _WORDS = ".{0,200}"
+_NOT_NOW = "(?:not|never|no longer|previously|formerly)"
 _ISC_GRANT = "permission to use copy modify and(?: or)? distribute this software for any purpose"
 _VERSION = "(?: a?l?gpl)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _GPL = "(?:general public license|gpl)"
@@ -37,11 +42,12 @@ _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deri
 
 # Distinctive wording of widespread licences and of the one-line notices that refer to them.
 _SENTENCES = {
-    "denial": "(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|covered) (?:under|by)",
+    "denial": f"{_NOT_NOW} (?:be )?(?:licensed|released|distributed|available|covered) (?:under|by)",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "this permission notice shall be included in all copies",
     "isc_grant": f"{_ISC_GRANT} {_WORDS}provided that",
     "bare_grant": _ISC_GRANT,
+    "hpnd_grant": "permission to use copy modify and distribute this software and its documentation for any purpose",
     "bsd_grant": "redistribution and use in source and binary forms",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
@@ -50,18 +56,35 @@ _SENTENCES = {
     "zlib_grant": "permission is granted to anyone to use this software for any purpose",
     "zlib_origin": "the origin of this software must not be misrepresented",
     "unlicense": "free and unencumbered software released into the public domain|the unlicense",
-    "gnu_pointer": f"have received a copy of the gnu {_WORDS}license|see the gnu {_WORDS}license for more details",
+    "gnu_pointer": (
+        f"have received a copy of the gnu {_WORDS}license|see the gnu {_WORDS}license for more details|why not lgpl"
+    ),
+    "gnu_opening": "everyone is permitted to copy and distribute verbatim copies",
+    "gnu_closing": (
+        f"{_LGPL} instead of this license|hereby disclaims all copyright interest"
+        "|proxy can decide whether future versions|releasing these examples in parallel"
+    ),
+    "compatibility": "secondary license means|gpl compatible (?:doesn t mean|licenses)",
+    "gfdl": "gnu free documentation license|(?:under|license identifier) (?:the )?gfdl",
     "agpl_3": f"(?:affero general public license|agpl){_VERSION}3",
     "lgpl_3": f"{_LGPL}{_VERSION}3",
     "lgpl_2_1": f"{_LGPL}{_VERSION}2 1",
+    "lgpl_2": f"{_LGPL}{_VERSION}2",
     "lgpl": _LGPL,
     "gpl_3_or_later": f"{_GPL}{_VERSION}3 {_WORDS}later",
     "gpl_2_or_later": f"{_GPL}{_VERSION}2 {_WORDS}later",
     "gpl_3": f"{_GPL}{_VERSION}3|version 3 of the gnu {_GPL}",
     "gpl_2": f"{_GPL}{_VERSION}2|version 2 of the gnu {_GPL}",
+    "gpl_1": f"{_GPL}{_VERSION}1",
     "gpl": f"under (?:the terms of )?(?:the )?(?:gnu )?{_GPL}",
     "apache_2": "apache (?:software )?license (?:version |v ?)?2|(?:under|license|identifier) (?:the )?apache 2",
     "mpl_2": "mozilla public license (?:version |v ?)?2|(?:under|license|license identifier) (?:the )?mpl 2",
+    "mpl_1_1": "mozilla public license (?:version |v ?)?1 1|(?:under|license|license identifier) (?:the )?mpl 1 1",
+    "mpl_portions": f"portions created by {_WORDS}are copyright",
+    "epl_2": "eclipse public license (?:version |v ?)?2|(?:under|license identifier) (?:the )?epl 2",
+    "epl_1": "eclipse public license (?:version |v ?)?1|(?:under|license identifier) (?:the )?epl 1",
+    "psf_2": "python software foundation license (?:version |v ?)?2|license identifier psf 2",
+    "boost": "boost software license|license identifier bsl 1 0",
     "mit": "mit license|(?:licensed under|released under|license identifier) (?:the )?mit|license mit$",
     "bsd_3": "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
     "bsd_2": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
@@ -77,6 +100,7 @@ _SENTENCES = {
     "cc_by": _CC_BY,
     "cc_zero": "cc0|creative commons zero",
     "public_domain": "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    "retained_notice": "all rights reserved are retained",
     "rights_reserved": "all rights reserved",
     "apache_terms": "in compliance with the license|obtain a copy of the license|see the license for the specific",
     "no_warranty": f"provided {_WORDS}as is|as is basis|without (?:any )?warrant[a-z]*",
@@ -85,7 +109,28 @@ _SENTENCES = {
 }
 
 # Licences go by their SPDX identifiers, without a version where the notice states none that is listed.
+_GNU_TITLES = (
+    ("AGPL-3.0", "agpl_3"),
+    ("LGPL-3.0", "lgpl_3"),
+    ("LGPL-2.1", "lgpl_2_1"),
+    ("LGPL-2.0", "lgpl_2"),
+    ("GPL-3.0", "gpl_3"),
+    ("GPL-2.0", "gpl_2"),
+    ("GPL-1.0", "gpl_1"),
+    ("GFDL", "gfdl"),
+)
+
+# The whole text of a GNU licence names its siblings and quotes a sample notice. It may lack its appendix.
+_GNU_TEXTS = tuple(
+    (name, f"{title} copyright? {PROSE}? gnu_opening {GAP} {last}")
+    for last in ("gnu_closing", "no_liability")
+    for name, title in _GNU_TITLES
+)
+
 _RULES = (
+    *_GNU_TEXTS,
+    ("MPL-1.1", f"mpl_1_1 {GAP} mpl_portions rights_reserved"),
+    ("NCSA", f"{PROSE}? mit_grant bsd_source bsd_binary bsd_endorsement"),
     ("BSD-4-Clause", "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement"),
     ("BSD-3-Clause", "bsd_grant bsd_source bsd_binary bsd_endorsement"),
     ("BSD-2-Clause", "bsd_grant bsd_source bsd_binary"),
@@ -93,19 +138,21 @@ _RULES = (
     ("MIT-0", "mit_grant no_warranty"),
     ("ISC", "isc_grant no_warranty?"),
     ("0BSD", "bare_grant no_warranty"),
+    ("HPND", "hpnd_grant"),
     ("Zlib", "zlib_grant zlib_origin"),
     ("Unlicense", "unlicense"),
-    ("AGPL-3.0", "agpl_3"),
-    ("LGPL-3.0", "lgpl_3"),
-    ("LGPL-2.1", "lgpl_2_1"),
+    *_GNU_TITLES,
     ("LGPL", "lgpl"),
     ("GPL-3.0-or-later", "gpl_3_or_later"),
     ("GPL-2.0-or-later", "gpl_2_or_later"),
-    ("GPL-3.0", "gpl_3"),
-    ("GPL-2.0", "gpl_2"),
     ("GPL", "gpl"),
     ("Apache-2.0", "apache_2"),
     ("MPL-2.0", "mpl_2"),
+    ("MPL-1.1", "mpl_1_1"),
+    ("EPL-2.0", "epl_2"),
+    ("EPL-1.0", "epl_1"),
+    ("PSF-2.0", "psf_2"),
+    ("BSL-1.0", "boost"),
     ("MIT", "mit"),
     ("BSD-3-Clause", "bsd_3"),
     ("BSD-2-Clause", "bsd_2"),
@@ -138,7 +185,7 @@ TERMS = {
     "proprietary": "All-Rights-Reserved",
     "non_commercial": "-NC",
     "no_derivatives": "-ND",
-    "copyleft": "GPL|MPL|-SA",
-    "permissive": "MIT|BSD|ISC|Zlib|Apache|CC-BY",
+    "copyleft": "GPL|GFDL|MPL|EPL|-SA",
+    "permissive": "MIT|BSD|BSL|HPND|ISC|NCSA|PSF|Zlib|Apache|CC-BY",
     "public_domain": "Unlicense|CC0|Public-Domain",
 }

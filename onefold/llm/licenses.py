@@ -2,27 +2,30 @@
 
 A text is split into sentences, each legal one is normalised and given the identifier of the known
 sentence that it matches, and the sequence of identifiers is held against ordered rules. Order
-matters: the same three clauses are one BSD licence alone and another with a fourth after them.
+matters: the same three clauses are one BSD licence alone and another with a fourth after them, and
+a licence that is named between the title and the close of another's text is only mentioned.
 All of it is Spark SQL expressions on the row, so a scan has no shuffle and runs no Python.
 """
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.logic import bind, first_case
 from onefold.llm.columns import whole_text, with_fields
-from onefold.llm.license_catalog import COMMON_LICENSES, TERMS, Catalog
+from onefold.llm.license_catalog import COMMON_LICENSES, GAP, PROSE, TERMS, Catalog
 
-# The identifiers of ordinary prose and of a legal sentence that the catalog lacks.
-_PROSE, UNKNOWN = "-", "unknown"
+# The identifier of a legal sentence that the catalog lacks.
+UNKNOWN = "unknown"
 
-# A sentence ends at a stop before white space, but not that of "v. 2.0", and at a colon that ends a
-# line. It also ends before a line that is blank but for comment marks, or that opens a notice. Other
+# A sentence ends at a stop before white space, but not that of "v. 2.0" or "Inc. nor", and at a colon that
+# ends a line. It also ends before a line that is blank but for comment marks, or that opens a notice. Other
 # line breaks are wrapped text. Starting with one class of characters keeps the search for it fast.
+_COMPANY_IN_SENTENCE = r"(?=[\s#*/]++\p{Ll})(?<=(?:Inc|Ltd|Corp|Co)\.)"
 _SENTENCE_END = (
-    r"[.!?:\n](?:(?<=[.!?])(?<!\b[vV]\.)\s|(?<=:)[ \t\r]*+\n"
+    rf"[.!?:\n](?:(?<=[.!?])(?<!\b[vV]\.)(?!{_COMPANY_IN_SENTENCE})\s|(?<=:)[ \t\r]*+\n"
     r"|(?<=\n)[ \t\r#*/;-]*+(?:\n|(?=Copyright|SPDX|Licen[cs]ed |Released |All [rR]ights)))"
 )
 
@@ -59,28 +62,39 @@ def _first_match(text: Column, patterns: dict[str, str], otherwise: Column) -> C
 def _identify(sentence: Column, catalog: Catalog) -> Column:
     whole_words = {name: rf"\b(?:{pattern})\b" for name, pattern in catalog.sentences.items()}
     known = bind(normalise(sentence), lambda text: _first_match(text, whole_words, _unlisted(text)))
-    return F.when(sentence.rlike(f"(?is){catalog.cue}"), known).otherwise(_PROSE)
+    return F.when(sentence.rlike(f"(?is){catalog.cue}"), known).otherwise(PROSE)
 
 
 def _unlisted(text: Column) -> Column:
     """A sentence that matches no pattern is still legal if it speaks of licensing outright."""
     is_legal = text.rlike(r"\b(?:licensed|under .{0,200}license|license identifier|copyright)\b")
-    return F.when(is_legal, UNKNOWN).otherwise(_PROSE)
+    return F.when(is_legal, UNKNOWN).otherwise(PROSE)
+
+
+def _rule_pattern(steps: str) -> str:
+    """A pattern for identifiers written as `<one><two>`.
+
+    A gap fails where the sentence before it comes again. So a text that was cut short does not run on
+    into the next copy, and the search stays linear however often a text repeats its title.
+    """
+    return "".join(
+        f"(?:(?!<{before}>).)*?" if step == GAP else f"(?:<{step.rstrip('?')}>){'?' * step.endswith('?')}"
+        for before, step in pairwise(["", *steps.split()])
+    )
 
 
 def _findings(identifiers: Column, catalog: Catalog) -> Column:
     def apply_rule(sequence: Column, rule: tuple[str, str]) -> Column:
         name, steps = rule
-        pattern = "".join(f"(?:<{step.rstrip('?')}>){'?' * step.endswith('?')}" for step in steps.split())
-        return F.regexp_replace(sequence, pattern, f"[{name}]")
+        return F.regexp_replace(sequence, _rule_pattern(steps), f"[{name}]")
 
     def describe(licenses: Column) -> Column:
         unnamed = F.when(F.size(legal) > 0, "unclear").otherwise("none")
         terms = bind(F.array_join(licenses, " "), lambda names: _first_match(names, TERMS, unnamed))
         return F.struct(licenses.alias("licenses"), terms.alias("terms"), legal.alias("sentences"))
 
-    legal = F.array_remove(identifiers, _PROSE)
+    legal = F.array_remove(identifiers, PROSE)
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    compact = F.regexp_replace(sequence, f"<{_PROSE}[<>{_PROSE}]*>", _PROSE)
+    compact = F.regexp_replace(sequence, f"<{PROSE}[<>{PROSE}]*>", f"<{PROSE}>")
     named = F.regexp_extract_all(reduce(apply_rule, catalog.rules, compact), F.lit(r"\[([^\]]+)\]"))
     return bind(F.array_distinct(named), describe)

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from onefold.llm import queries
-from onefold.llm.license_catalog import COMMON_LICENSES, Catalog
+from onefold.llm.license_catalog import COMMON_LICENSES, GAP, PROSE, Catalog
 from onefold.llm.licenses import scan_licenses
 from tests.llm.corpora import LETTERLESS, UNUSUAL, documents, prose, sample_rows
 from tests.support.comparison import bag
@@ -19,6 +19,20 @@ MIT = "# Permission is hereby granted, free of charge, to any\n# person obtainin
 MIT_CONDITION = "# The above copyright notice and this permission notice shall be included in all copies.\n"
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 
+# A GNU licence, cut down to its title, the sentences that name other licences, and its two possible ends.
+GNU_OPENING = (
+    "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1991 Example Foundation, Inc.\n"
+    "Everyone is permitted to copy and distribute verbatim copies\nof this license document.\n\n"
+)
+GNU_TERMS = (
+    "Some other software is covered by the GNU Lesser General Public License instead. You can apply it too.\n"
+    "IN NO EVENT WILL ANY COPYRIGHT HOLDER BE LIABLE TO YOU FOR DAMAGES.\n\n"
+)
+GNU_APPENDIX = (
+    "Use it under the GNU General Public License, version 2 or any later version.\n\n"
+    "For a library, use the GNU Lesser General Public License instead of this License.\n\n"
+)
+
 ONE_LINERS = {
     "This work is licensed under the GNU General Public License, version 3.": ("GPL-3.0", "copyleft"),
     "Licensed under the Apache License, Version 2.0.": ("Apache-2.0", "permissive"),
@@ -46,6 +60,32 @@ def test_the_sequence_of_sentences_decides(spark):
     assert dict(zip(cases, scan(spark, cases))) == cases
 
 
+def test_a_licence_text_does_not_grant_the_licences_that_it_mentions(spark):
+    whole, claim = GNU_OPENING + GNU_TERMS + GNU_APPENDIX, "Pictures: all rights reserved.\n\n"
+    secondary = '"Secondary License" means the GNU Affero General Public License, Version 3.0.'
+    portions = "Portions created by Example Works are Copyright (C) 2004. All Rights Reserved."
+    cases = {
+        whole: ("GPL-2.0", "copyleft"),
+        GNU_OPENING + GNU_TERMS: ("GPL-2.0", "copyleft"),
+        GNU_OPENING + GNU_TERMS + MIT + MIT_CONDITION + whole: ("GPL-2.0", "MIT", "copyleft"),
+        GNU_OPENING + claim + whole: ("GPL-2.0", "All-Rights-Reserved", "proprietary"),
+        f"Mozilla Public License Version 2.0\n\n{secondary}": ("MPL-2.0", "copyleft"),
+        f"Subject to the Mozilla Public License Version 1.1. The code is Frob. {portions}": ("MPL-1.1", "copyleft"),
+        f"{HEADING}Developed by: Example Works\n\n{MIT}{SOURCE}{BINARY}{NAMES}": ("NCSA", "permissive"),
+    }
+    assert dict(zip(cases, scan(spark, cases))) == cases
+
+
+def test_a_company_name_does_not_end_its_sentence(spark):
+    names = NAMES.replace("No name", "Neither the name of Example Inc. nor that of Sample Ltd.\n * or others")
+    assert scan(spark, [HEADING + GRANT + SOURCE + BINARY + names]) == [("BSD-3-Clause", "permissive")]
+
+
+def test_a_gap_may_be_long_and_a_title_may_come_often(spark):
+    texts = [GNU_OPENING + GNU_TERMS * 5000 + GNU_APPENDIX, GNU_OPENING * 5000]
+    assert scan(spark, texts) == [("GPL-2.0", "copyleft")] * 2
+
+
 def test_notices_are_known_in_any_spelling_and_mere_mentions_are_not(spark):
     cases = {
         **ONE_LINERS,
@@ -57,6 +97,7 @@ def test_notices_are_known_in_any_spelling_and_mere_mentions_are_not(spark):
         "Under the GNU Lesser General Public License v2.1": ("LGPL-2.1", "copyleft"),
         "Code: MIT License. Text: CC BY-SA 4.0. Tools: MIT License.": ("MIT", "CC-BY-SA-4.0", "copyleft"),
         "This is not licensed under the MIT License.": ("unclear",),
+        "Parts were previously distributed under the GPL.": ("unclear",),
         "Licensed under the Frobnitz Terms.": ("unclear",),
         "They lost their driving licence. Er kam mit dem Zug. The Apache have land rights.": ("none",),
     }
@@ -78,9 +119,8 @@ def test_a_catalog_of_ones_own(spark):
 
 
 def test_every_rule_uses_known_sentences():
-    assert {
-        step.rstrip("?") for _, steps in COMMON_LICENSES.rules for step in steps.split()
-    } <= set(COMMON_LICENSES.sentences)
+    used = {step.rstrip("?") for _, steps in COMMON_LICENSES.rules for step in steps.split()}
+    assert used <= {*COMMON_LICENSES.sentences, PROSE, GAP}
 
 
 def test_the_sample_documents_are_scanned_without_python_or_a_shuffle(spark, sample_dir):
