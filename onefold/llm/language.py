@@ -9,6 +9,7 @@ The field can only choose among the languages that it learned, and does so confi
 script that it never saw. So the model also keeps their alphabet, and words outside it have no language.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,6 @@ from onefold.llm.linear_chain import forward_backward
 from onefold.llm.tasks import Batches, map_batches, per_text, struct_array, text_slices
 from onefold.llm.words import LetterWords, Spellings, letter_words
 from onefold.operators.ranking import top_per_key
-from onefold.session import small_frame
 
 UNDETERMINED = "und"
 
@@ -94,7 +94,7 @@ class LanguageModel:
         return (2 * known >= np.diff(words.spellings.offsets))[words.codes]
 
     def text_shares(self, words: LetterWords) -> np.ndarray:
-        """For each text, every language's expected share of its readable words, times those words' share of its letters.
+        """Each language's expected share of a text's readable words, times those words' share of its letters.
 
         The unreadable part is measured in letters because some scripts put no spaces between words.
         """
@@ -175,20 +175,33 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, training: Training) -> pa.Table:
-    """`lang` and `excerpt`, sorted by language. Each language is thinned out before its rows are shuffled."""
-    labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
-    labelled = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    """`lang` and `excerpt` of each language's documents with the lowest draws, sorted by language.
+
+    Counting the labels reads no text, and tells how far each language can be thinned out before the
+    shuffle. The texts are then read once, and again only if too many of a language's have no letter.
+    """
+    labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(training.max_languages)
     wanted = max(min(training.documents_per_language, training.max_documents // max(len(sizes), 1)), 1)
-    shares = [(language, (2 * wanted + 30) / size) for language, size in sizes]
-    rated = labelled.join(F.broadcast(small_frame(docs.sparkSession, shares, "lang string, share double")), "lang")
-
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(training.seed)), 1)
+    shares = {language: (2 * wanted + 30) / size for language, size in sizes}
+    while True:
+        sample = top_per_key(_excerpts(labelled, shares, training), ["lang"], ["draw"], wanted).toArrow()
+        found = Counter(sample["lang"].to_pylist())
+        lacking = [language for language, share in shares.items() if share < 1 and found[language] < wanted]
+        if not lacking:
+            return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
+        for language in lacking:
+            shares[language] *= (2 * wanted + 30) / max(found[language], 1)
+
+
+def _excerpts(labelled: DataFrame, shares: dict[str, float], training: Training) -> DataFrame:
+    """`lang`, `draw` and `excerpt` of the documents with a letter whose draw lies within their language's share."""
+    languages, fractions = (F.array(*map(F.lit, values)) for values in (shares, shares.values()))
+    share = F.map_from_arrays(languages.cast("array<string>"), fractions.cast("array<double>"))[F.col("lang")]
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(training.seed)), 1))
+    thinned = drawn.filter((F.col("draw") <= share * 2.0**63) & F.col("text").rlike(r"\p{L}"))
     start = 1 + (F.col("draw") % F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))).cast("int")
-    thinned = rated.withColumn("draw", draw).filter(F.col("draw") <= F.col("share") * 2.0**63)
-    excerpts = thinned.select("lang", "draw", F.substring("text", start, training.excerpt_chars).alias("excerpt"))
-    sample = top_per_key(excerpts, ["lang"], ["draw"], wanted).toArrow()
-    return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    return thinned.select("lang", "draw", F.substring("text", start, training.excerpt_chars).alias("excerpt"))
 
 
 def _alphabet(words: LetterWords, labels: np.ndarray, languages: int) -> np.ndarray:

@@ -81,6 +81,14 @@ def test_a_script_that_was_never_learned_counts_for_no_language(spark, model):
     assert [(span.lang, span.n_words, round(span.confidence)) for span in spans] == [("zo", 40, 1), ("und", 1, 0)]
 
 
+def test_a_language_is_learned_although_nearly_all_its_texts_lack_letters(spark):
+    chance = random.Random(4)
+    rows = [(number, prose(chance, 60, language), language) for number, language in enumerate(SYLLABLES)]
+    rows += [(number, str(number), "zo") for number in range(10, 20_000)]
+    training = Training(documents_per_language=1, steps_per_language=1)
+    assert train_languages(documents(spark, rows), training).languages == [*SYLLABLES]
+
+
 def test_without_training_rows_everything_is_undetermined(spark):
     untrained = train_languages(documents(spark, []))
     assert identify_language(documents(spark, [(1, "kato")]), untrained).first()[-2:] == ("und", 0)
