@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from onefold.llm.arrays import HashIndex, chain, opens_run, owners_of
 from onefold.llm.columns import whole_text, with_fields
 from onefold.llm.tasks import Batches, map_groups, per_text, shard_of, struct_array, text_slices
-from onefold.llm.words import letter_words
+from onefold.llm.words import LetterWords, letter_words
 from onefold.sources.scratch import materialize_measured
 
 # Two words this far apart form a feature: neighbours are a bigram, the others skip-grams.
@@ -31,6 +31,10 @@ _STEM_LETTERS = (4, 5, 6, 7)
 # Repeating a feature more often than this within one text adds no evidence.
 _SATURATION = 4
 
+# Faint evidence adds up, until any book would look toxic. So a text is scored in overlapping passages, which start
+# this many words apart and are twice as long.
+_PASSAGE_STRIDE = 12_500
+
 # One task holds the features of this much text while it trains.
 _SHARD_BYTES = 16 << 20
 
@@ -64,8 +68,11 @@ class ToxicityModel:
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        owners, features, counts = _count_features(texts, self.features)
-        return _sigmoid(self.intercept + np.bincount(owners, self.weights[features] * counts, len(texts)))
+        """For each text, the probability that its worst passage is toxic."""
+        passages, firsts = letter_words(texts).passages(_PASSAGE_STRIDE)
+        owners, features, counts = _count_features(passages, self.features)
+        evidence = np.bincount(owners, self.weights[features] * counts, len(passages.offsets) - 1)
+        return _sigmoid(self.intercept + np.maximum.reduceat(evidence, firsts))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -97,7 +104,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add `toxicity`, the probability that the whole text is toxic, and `is_toxic`, whether it reaches `threshold`.
 
-    A null or empty text scores as one with no known feature. Every row is scored by itself, with no shuffle.
+    A text is read to its end, and is as toxic as the worst of its passages of 25,000 words. A null or
+    empty text scores as one with no known feature. Every row is scored by itself, with no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -156,9 +164,8 @@ def _fit_shard(training: Training, shard: pa.RecordBatch) -> Batches:
     )
 
 
-def _hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _hashed_features(words: LetterWords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the text and the hash of all its occurrences."""
-    words = letter_words(texts)
     owners, hashes = owners_of(words.offsets), words.spellings.hashes()[words.codes]
     yield owners, hashes
     lengths = np.diff(words.spellings.offsets)[words.codes]
@@ -170,10 +177,10 @@ def _hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield owners[distance:][together], chain(hashes[:-distance] + distance, hashes[distance:])[together]
 
 
-def _count_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_features(words: LetterWords, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, place in `known` and saturated count of every known feature that a text has, in text order."""
     index, keys = HashIndex(known), []
-    for owners, hashes in _hashed_features(texts):
+    for owners, hashes in _hashed_features(words):
         found, places = index.find(hashes)
         keys.append(owners[found] << 32 | places)
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
@@ -181,7 +188,7 @@ def _count_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _features_by_text(texts: pa.Array, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    owners, features, counts = _count_features(texts, known)
+    owners, features, counts = _count_features(letter_words(texts), known)
     cuts = np.searchsorted(owners, np.arange(1, len(texts)))
     return zip(np.split(features, cuts), np.split(counts, cuts))
 
@@ -190,7 +197,7 @@ def _recurring_features(examples: pa.RecordBatch) -> np.ndarray:
     """The sorted hashes of the features that at least two of the texts have."""
     once_per_text = []
     for part in text_slices([examples]):
-        for owners, hashes in _hashed_features(part["text"]):
+        for owners, hashes in _hashed_features(letter_words(part["text"])):
             order = np.argsort(hashes, kind="stable")
             once_per_text.append(hashes[order][opens_run(hashes[order]) | opens_run(owners[order])])
     hashes = np.concatenate(once_per_text)

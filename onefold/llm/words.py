@@ -64,6 +64,15 @@ class LetterWords:
     offsets: np.ndarray
     starts: np.ndarray
 
+    def passages(self, stride: int) -> tuple["LetterWords", np.ndarray]:
+        """Passages of up to two strides that start a stride apart, as texts of their own, and each text's first one."""
+        counts = np.maximum((np.diff(self.offsets) - 1) // stride, 1)
+        firsts = np.repeat(self.offsets[:-1], counts) + ranges(0, counts) * stride
+        lengths = np.minimum(np.repeat(self.offsets[1:], counts) - firsts, 2 * stride)
+        chosen = ranges(firsts, lengths)
+        cut = LetterWords(self.spellings, self.codes[chosen], offsets_of(lengths), self.starts[chosen])
+        return cut, offsets_of(counts)[:-1]
+
 
 def letter_words(texts: pa.Array) -> LetterWords:
     """The runs of letters and combining marks of any script in non-null texts, in lower case."""

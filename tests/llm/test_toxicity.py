@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from onefold.llm import queries
-from onefold.llm.toxicity import FtrlProximal, Training, score_toxicity, train_toxicity
+from onefold.llm.toxicity import FtrlProximal, ToxicityModel, Training, score_toxicity, train_toxicity
+from onefold.llm.words import letter_words
 from onefold.session import small_frame
 from tests.llm.corpora import INSULTS, LETTERLESS, UNUSUAL, documents, prose, sample_rows, words
 
@@ -63,6 +64,16 @@ def test_insults_are_found_at_the_end_of_a_long_text_and_odd_rows_are_harmless(s
     assert all(0 <= toxicity <= 1 for toxicity, _ in found)
 
 
+def test_faint_evidence_counts_where_it_stands_together_but_not_across_a_book():
+    faint = [f"vex{letter}" for letter in "abcdefghijkl"]
+    hashes = np.sort(letter_words(pa.array(faint)).spellings.hashes())
+    model = ToxicityModel(hashes, np.ones(len(faint)), intercept=-6.0)
+    scattered = "".join(f"{word} {'kato ' * 12_499}" for word in faint)
+    together = [f"{'kato ' * before}{' '.join(faint)}" for before in (0, 12_494, 24_988, 24_989, 24_994, 99_999)]
+    logits = np.array([-6, -4, *[6] * len(together), -6])
+    assert model.probabilities(pa.array(["", scattered, *together, ""])) == pytest.approx(1 / (1 + np.exp(-logits)))
+
+
 def test_without_labels_every_text_is_undecided(spark):
     untrained = train_toxicity(documents(spark, [(1, "kato")]), small_frame(spark, [], LABEL_COLUMNS))
     assert untrained.probabilities(pa.array(["kato", ""])).tolist() == [0.5, 0.5]
