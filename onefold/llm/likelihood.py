@@ -3,10 +3,13 @@
 The model is learned from the whole corpus, with no sample. All words are counted to choose the
 vocabulary. Then, in each pass, every shard of the corpus trains its own copy of the network on
 freshly masked words, and Spark averages the copies.
+
+The network predicts a frequent word itself, and of a rare word its ending. A rare word's probability
+is P(ending | window) * count(word) / count(ending). The word counts grow with the corpus, so they
+stay in a Spark table, which scoring joins.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,14 +18,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.llm.arrays import HashIndex, list_sums, offsets_of
+from onefold.llm.arrays import HashIndex, list_sums, offsets_of, owners_of
 from onefold.llm.columns import whole_text, with_fields
 from onefold.llm.tasks import Batches, map_batches, map_groups, per_text, shard_of, struct_array, text_slices
 from onefold.llm.window_network import Architecture, WindowNetwork
 from onefold.llm.words import spaced_words
+from onefold.operators.skew import salted_join
 from onefold.session import shuffle_partitions
 from onefold.sources.scratch import materialize
 
@@ -51,25 +55,35 @@ class Vocabulary:
     """The tokens of a corpus: one for each frequent word, and an eighth of them for the endings of the rest.
 
     `words` are sorted hashes and `word_tokens` their tokens. For every token, `counts` says how often
-    the corpus has it and `spellings` how many different words share its probability.
+    the corpus has it.
     """
 
     words: np.ndarray
     word_tokens: np.ndarray
     counts: np.ndarray
-    spellings: np.ndarray
 
     @property
     def token_type(self) -> np.dtype:
         return np.min_scalar_type(len(self.counts))
 
+    @property
+    def divisors(self) -> np.ndarray:
+        """What the words of each token share: an ending's count, and one more for words that the corpus lacks."""
+        return np.where(self.is_ending(np.arange(len(self.counts))), self.counts + 1, 1)
+
+    def is_ending(self, tokens: np.ndarray) -> np.ndarray:
+        return tokens >= len(self.words)
+
+    def tokens_of(self, spellings: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        tokens = _ending_tokens(spellings, len(self.counts))
+        known, places = HashIndex(self.words).find(hashes)
+        tokens[known] = self.word_tokens[places]
+        return tokens.astype(self.token_type)
+
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words, and the offsets of the texts among them."""
         words = spaced_words(texts)
-        tokens = _ending_tokens(words.spellings, len(self.counts))
-        known, places = HashIndex(self.words).find(words.spelling_hashes())
-        tokens[known] = self.word_tokens[places]
-        return tokens.astype(self.token_type)[words.codes], words.offsets
+        return self.tokens_of(words.spellings, words.spelling_hashes())[words.codes], words.offsets
 
     def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same, from the bytes of each text's tokens."""
@@ -79,29 +93,43 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents as a network of this `architecture` reads them: a stored table of `doc_id` and packed `tokens`."""
+    """Documents as a network of this `architecture` reads them.
+
+    `table` is stored, and has each row's `doc_id`, tokens and rare words. `word_counts` has the hash
+    `word` and the count `n` of every word of the corpus.
+    """
 
     architecture: Architecture
     vocabulary: Vocabulary
+    word_counts: DataFrame
     table: DataFrame
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class TokenModel:
+    """The part of a model that is of fixed size, and that every task gets a copy of."""
+
     vocabulary: Vocabulary
     network: WindowNetwork
 
     def pseudo_log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words and the sum of their conditional log-probabilities."""
+        """Each text's number of words and their summed log-probabilities, before rare words' log-counts are added."""
         of_tokens = self.network.log_probabilities(*self.network.architecture.lay_out(tokens, offsets))
-        return np.diff(offsets), list_sums(of_tokens - np.log(self.vocabulary.spellings)[tokens], offsets)
+        return np.diff(offsets), list_sums(of_tokens - np.log(self.vocabulary.divisors)[tokens], offsets)
+
+
+@dataclass(frozen=True)
+class MaskedModel(TokenModel):
+    """The whole model. Its `word_counts` are a scratch table, so it ends with the corpus's `scratch_scope`."""
+
+    word_counts: DataFrame
 
 
 def tokenize_corpus(docs: DataFrame, architecture: Architecture = Architecture()) -> Corpus:
     """Choose a vocabulary for the whole text of every row, repeated or not, and store each row's tokens."""
-    vocabulary = count_vocabulary(docs, architecture.tokens)
-    packed = per_text(partial(_packed_tokens, docs.sparkSession.sparkContext.broadcast(vocabulary)), "binary")
-    return Corpus(architecture, vocabulary, materialize(docs.select("doc_id", packed.alias("tokens"))))
+    vocabulary, word_counts = count_vocabulary(docs, architecture.tokens)
+    table = materialize(_with_tokens(docs.select("doc_id", "text"), vocabulary).drop("text"))
+    return Corpus(architecture, vocabulary, word_counts, table)
 
 
 def train_masked_model(corpus: Corpus, training: Training = Training()) -> MaskedModel:
@@ -110,10 +138,10 @@ def train_masked_model(corpus: Corpus, training: Training = Training()) -> Maske
     network = WindowNetwork.untrained(corpus.architecture, vocabulary.counts, training.seed)
     words = int(vocabulary.counts.sum())
     shards = math.ceil(words / training.shard_words)
-    placed = corpus.table.select(F.xxhash64("doc_id", "tokens").alias("place"), "tokens")
+    placed = corpus.table.select(F.xxhash64("doc_id", "_tokens").alias("place"), F.col("_tokens").alias("tokens"))
     sharded, tasks = placed.withColumn("shard", shard_of("place", shards)), min(shards, 4 * shuffle_partitions(spark))
     for number in range(training.passes if words else 0):
-        shared = spark.sparkContext.broadcast(MaskedModel(vocabulary, network))
+        shared = spark.sparkContext.broadcast(TokenModel(vocabulary, network))
         train = partial(_train_shard, shared, training, number)
         changes = map_groups(sharded, ["shard"], ["place"], train, "parameter int, change float", tasks)
         summed = changes.groupBy("parameter").agg(F.sum("change").alias("change")).toArrow()
@@ -121,53 +149,68 @@ def train_masked_model(corpus: Corpus, training: Training = Training()) -> Maske
         values[summed["parameter"].to_numpy()] += summed["change"].to_numpy() / words
         network = network.with_values(values)
         shared.unpersist()
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, corpus.word_counts)
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add `n_words`, `pseudo_log_likelihood` in nats, and `pseudo_perplexity`, which is lower for more usual text.
 
     Every word of the text is predicted. A text that is null or has no words has likelihood 0 and a
-    null perplexity. Every row is scored by itself, with no shuffle.
+    null perplexity. A word that the corpus lacks scores as one that it has once. Every row is scored
+    by itself. The rows are stored, and their rare words are looked up with a join, so their order may change.
     """
-    return _scored(docs, whole_text(), Vocabulary.tokenize, model)
+    return _scored(materialize(_with_tokens(docs, model.vocabulary)), model)
 
 
 def score_corpus(corpus: Corpus, model: MaskedModel) -> DataFrame:
     """`doc_id` and the same scores for the corpus that the model learned from, without splitting its texts again."""
-    return _scored(corpus.table, F.col("tokens"), Vocabulary.unpack, model).drop("tokens")
+    return _scored(corpus.table, model)
+
 
+def _with_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add packed `_tokens`, the `_rare` words, and a number `_row` that is fixed once the rows are stored."""
+    split = partial(_tokens_and_rare_words, docs.sparkSession.sparkContext.broadcast(vocabulary))
+    record = per_text(split, "tokens binary, rare array<struct<word long, repeats int>>")
+    return with_fields(docs, record, ["_tokens", "_rare"]).withColumn("_row", F.monotonically_increasing_id())
 
-def _scored(rows: DataFrame, texts: Column, tokens_of: Callable, model: MaskedModel) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def score(batch: pa.Array) -> pa.Array:
-        words, sums = shared.value.pseudo_log_likelihoods(*tokens_of(shared.value.vocabulary, batch))
-        perplexities = pa.array(np.exp(-sums / np.maximum(words, 1)), mask=words == 0)
-        return struct_array(n_words=words, pseudo_log_likelihood=sums, pseudo_perplexity=perplexities)
+def _scored(rows: DataFrame, model: MaskedModel) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(TokenModel(model.vocabulary, model.network))
 
-    scores = per_text(score, "n_words long, pseudo_log_likelihood double, pseudo_perplexity double", texts)
-    return with_fields(rows, scores, ["n_words", "pseudo_log_likelihood", "pseudo_perplexity"])
+    def score(packed: pa.Array) -> pa.Array:
+        words, sums = shared.value.pseudo_log_likelihoods(*shared.value.vocabulary.unpack(packed))
+        return struct_array(n_words=words, of_tokens=sums)
 
+    scores = per_text(score, "n_words long, of_tokens double", F.col("_tokens"))
+    scored = with_fields(rows, scores, ["n_words", "_of_tokens"]).join(_log_counts(rows, model), "_row", "left")
+    likelihood = F.col("_of_tokens") + F.coalesce("_log_counts", F.lit(0.0))
+    totals = F.struct(likelihood, F.exp(-F.try_divide(likelihood, "n_words")))
+    finished = with_fields(scored, totals, ["pseudo_log_likelihood", "pseudo_perplexity"])
+    return finished.drop("_row", "_tokens", "_rare", "_of_tokens", "_log_counts")
 
-def count_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
-    """Count every word of the corpus, and give the most frequent of those that recur a token of their own."""
+
+def _log_counts(rows: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each `_row` with rare words, the summed logarithms of their counts. A count of one adds nothing."""
+    rare = rows.select("_row", F.inline("_rare"))
+    counted = salted_join(rare, model.word_counts.filter("n > 1"), ["word"], "left")
+    return counted.groupBy("_row").agg(F.sum(F.col("repeats") * F.log("n")).alias("_log_counts"))
+
+
+def count_vocabulary(docs: DataFrame, tokens: int) -> tuple[Vocabulary, DataFrame]:
+    """Give the most frequent words that recur a token of their own, and store the count of every word."""
     texts = docs.select(whole_text().alias("text"))
     partial_counts = map_batches(texts, partial(_count_words, tokens), "word long, ending int, n long")
     counted = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
     frequent = counted.filter("n > 1").orderBy(F.desc("n"), "word").limit(tokens - _ending_classes(tokens)).toArrow()
-    endings = counted.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("spellings")).toArrow()
+    endings = counted.groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
 
-    # One more spelling than the corpus has leaves room for words that it lacks.
-    counts, spellings = np.zeros(tokens, np.int64), np.ones(tokens, np.int64)
+    counts = np.zeros(tokens, np.int64)
     counts[: len(frequent)] = frequent["n"].to_numpy()
     counts[endings["ending"].to_numpy()] = endings["n"].to_numpy()
-    spellings[endings["ending"].to_numpy()] += endings["spellings"].to_numpy()
     np.subtract.at(counts, frequent["ending"].to_numpy(), frequent["n"].to_numpy())
-    np.subtract.at(spellings, frequent["ending"].to_numpy(), 1)
     hashes = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order, counts, spellings)
+    return Vocabulary(hashes[order], order, counts), counted.select("word", "n")
 
 
 def _ending_classes(tokens: int) -> int:
@@ -199,9 +242,19 @@ def _count_words(tokens: int, batches: Batches) -> Batches:
         yield from merged(gathered)
 
 
-def _packed_tokens(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
-    tokens, offsets = vocabulary.value.tokenize(texts)
-    return pa.array([own.tobytes() for own in np.split(tokens, offsets[1:-1])], pa.binary())
+def _tokens_and_rare_words(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
+    """Each text's packed tokens, and its distinct words without a token of their own, with how often it has them."""
+    words = spaced_words(texts)
+    hashes = words.spelling_hashes()
+    tokens = vocabulary.value.tokens_of(words.spellings, hashes)[words.codes]
+    packed = pa.array([own.tobytes() for own in np.split(tokens, words.offsets[1:-1])], pa.binary())
+
+    pairs = owners_of(words.offsets) * len(hashes) + words.codes
+    distinct, repeats = np.unique(pairs[vocabulary.value.is_ending(tokens)], return_counts=True)
+    owners, codes = np.divmod(distinct, len(hashes))
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts))).astype(np.int32)
+    rare = struct_array(word=hashes.view(np.int64)[codes], repeats=repeats.astype(np.int32))
+    return struct_array(tokens=packed, rare=pa.ListArray.from_arrays(offsets, rare))
 
 
 def _train_shard(model: Broadcast, training: Training, number: int, shard: pa.RecordBatch) -> Batches:

@@ -77,6 +77,35 @@ def test_shards_learn_word_order_from_both_sides_and_odd_rows_have_a_defined_sco
     assert scores[0, 0, True] == 3 and scores.total() == len(texts)
 
 
+def long_tailed_texts() -> list[str]:
+    """Made-up words of one ending that come 1 to 120 times, twice as many as `SMALL` has tokens for."""
+    words = [f"w{count}ing" for count in range(1, 121) for _ in range(count)]
+    random.Random(0).shuffle(words)
+    return [" ".join(words[start : start + 60]) for start in range(0, len(words), 60)]
+
+
+def test_a_rare_word_that_recurs_outscores_gibberish_with_the_same_ending(spark):
+    model = train_masked_model(tokenize_corpus(documents(spark, [(None, text) for text in long_tailed_texts()]), SMALL))
+    # The last word is gibberish, made up for the test.
+    probes = documents(spark, [(None, f"w120ing {word} w119ing") for word in ("w40ing", "w2ing", "xqzing")])
+    scores = {row.text.split()[1]: row.pseudo_log_likelihood for row in score_likelihood(probes, model).collect()}
+    assert scores["w40ing"] - scores["xqzing"] == pytest.approx(np.log(40), abs=1e-4)
+    assert scores["w2ing"] - scores["xqzing"] == pytest.approx(np.log(2), abs=1e-4)
+
+
+def test_without_training_every_word_scores_by_its_own_count_whatever_the_ids(spark, as_if_large):
+    texts = [*long_tailed_texts(), *["w3ing w3ing w4ing"] * 20, "w120ing", ""]
+    rows = [(number % 3 or None, text) for number, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    corpus = tokenize_corpus(docs, SMALL)
+    model = train_masked_model(corpus, Training(passes=0))
+    counts = Counter(word for text in texts for word in text.split())
+    expected = sorted(sum(np.log(counts[word] / counts.total()) for word in text.split()) for text in texts)
+    for scored in (score_corpus(corpus, model), score_likelihood(docs, model).drop("text")):
+        assert scored.columns == ["doc_id", "n_words", "pseudo_log_likelihood", "pseudo_perplexity"]
+        assert sorted(row.pseudo_log_likelihood for row in scored.collect()) == pytest.approx(expected, rel=2e-4)
+
+
 def test_an_empty_corpus_gives_a_usable_model_and_no_rows(spark):
     corpus = tokenize_corpus(documents(spark, []), SMALL)
     model = train_masked_model(corpus)
