@@ -26,10 +26,13 @@ class Catalog:
     rules: tuple[tuple[str, str], ...]
 
 
+# The cue only saves time, so every wording of every pattern below must hold one of its alternatives. It is
+# sought before normalising, so a space in it stands for any run of other characters than letters and digits.
 _CUE = (
-    "licen[cs]|copyright|rights|©|warrant|liab|permission|redistribut|public.domain|creative.?commons"
-    "|cc.?by|cc0|gpl|advertising|as.is|misrepresent|notice|released.under|distributed.under"
-)
+    "licen[cs]|copyright|rights|©|warrant|liab|permission|redistribut|public domain|creative commons"
+    "|cc by|cc0|gpl|gfdl|bsd|apache|mpl [12]|epl [12]|advertising|as is|misrepresent|notice"
+    "|(?:released|distributed|available|covered) (?:under|by)|verbatim|proxy can|releasing these"
+).replace(" ", r"[^\p{L}0-9]*+")
 
 _WORDS = ".{0,200}"
 _NOT_NOW = "(?:not|never|no longer|previously|formerly)"

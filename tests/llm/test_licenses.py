@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
+from re import _parser
 
 from onefold.llm import queries
 from onefold.llm.license_catalog import COMMON_LICENSES, GAP, PROSE, Catalog
@@ -104,6 +106,49 @@ def test_notices_are_known_in_any_spelling_and_mere_mentions_are_not(spark):
     assert dict(zip(cases, scan(spark, cases))) == cases
 
 
+def test_a_notice_needs_no_word_like_licence_and_may_be_wrapped(spark):
+    cases = {
+        "Text is available under the GFDL.": ("GFDL", "copyleft"),
+        "Available under Apache 2.0.": ("Apache-2.0", "permissive"),
+        "Published under MPL-2.0.": ("MPL-2.0", "copyleft"),
+        "Provided under EPL-2.0.": ("EPL-2.0", "copyleft"),
+        "Available under BSD-3-Clause.": ("BSD-3-Clause", "permissive"),
+        "/* Placed in the public\n * domain */": ("Public-Domain", "public_domain"),
+    }
+    assert dict(zip(cases, scan(spark, cases))) == cases
+
+
+def wordings(parsed) -> set[str]:
+    """A text for every way through the alternatives and optional parts of a parsed pattern."""
+    found = {""}
+    for kind, value in parsed:
+        match kind.name, value:
+            case ("LITERAL", point) | ("RANGE", (point, _)):
+                options = {chr(point)}
+            case "IN", members:
+                options = {text for member in members for text in wordings([member])}
+            case "BRANCH", (_, branches):
+                options = {text for branch in branches for text in wordings(branch)}
+            case "MAX_REPEAT", (least, _, item):
+                options = {text * times for text in wordings(item) for times in (least, max(least, 1))}
+            case other, _:
+                options = {"ANY": {" "}, "AT": {""}}[other]
+        found = {start + option for start in found for option in options}
+    return found
+
+
+def test_the_cue_hides_no_wording_that_the_catalog_knows(spark):
+    known = {text for pattern in COMMON_LICENSES.sentences.values() for text in wordings(_parser.parse(pattern))}
+    texts = sorted(known | {"\n * ".join(text.upper().split()) for text in known})
+    docs = documents(spark, [(None, text) for text in texts])
+    with_cue, without_cue = (
+        {row.text: row for row in scan_licenses(docs, catalog).collect()}
+        for catalog in (COMMON_LICENSES, replace(COMMON_LICENSES, cue=""))
+    )
+    assert all(without_cue[text].license_sentences for text in texts)
+    assert [text for text in texts if with_cue[text] != without_cue[text]] == []
+
+
 def test_odd_rows_have_no_licence_and_a_long_text_is_read_to_its_end(spark):
     chance = random.Random(0)
     long_text = ". ".join(prose(chance, 5) for _ in range(40_000))
