@@ -38,12 +38,11 @@ _COUNTS_PER_MERGE = 1_500_000
 class Training:
     """How the model is fitted.
 
-    Each of the `passes` masks `mask_rate` of the words of every document. One task trains on a shard
-    of about `shard_words`.
+    The word positions are dealt at random over the `passes`, so each is a training target exactly
+    once. One task trains on a shard of about `shard_words`.
     """
 
     passes: int = 2
-    mask_rate: float = 0.15
     shard_words: int = 4_000_000
     batch_size: int = 1024
     learning_rate: float = 0.15
@@ -263,8 +262,9 @@ def _train_shard(model: Broadcast, training: Training, number: int, shard: pa.Re
     network = model.value.network.with_values(start)
     sequence, positions = network.architecture.lay_out(*model.value.vocabulary.unpack(shard["tokens"]))
 
-    random = np.random.default_rng([training.seed, number, shard["shard"][0].as_py()])
-    masked = random.permutation(positions[random.random(len(positions), np.float32) < training.mask_rate])
+    # Every pass shuffles the shard the same way and takes its own part.
+    random = np.random.default_rng([training.seed, shard["shard"][0].as_py()])
+    masked = random.permutation(positions)[number :: training.passes]
     network.train(sequence, masked, training.batch_size, training.learning_rate / (number + 1))
     changes = (network.flattened() - start) * len(positions)
     changed = np.flatnonzero(changes).astype(np.int32)

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from onefold.llm import queries
+from onefold.llm import likelihood, queries
 from onefold.llm.likelihood import Training, score_corpus, score_likelihood, tokenize_corpus, train_masked_model
 from onefold.llm.window_network import Architecture, WindowNetwork
 from tests.llm.corpora import LETTERLESS, UNUSUAL, documents, sample_rows, split_words
@@ -77,6 +78,18 @@ def test_shards_learn_word_order_from_both_sides_and_odd_rows_have_a_defined_sco
     assert scores[0, 0, True] == 3 and scores.total() == len(texts)
 
 
+@pytest.mark.parametrize("training", [Training(), Training(passes=1), Training(passes=3)])
+def test_the_passes_together_train_on_every_position_once(network, monkeypatch, training):
+    targets = []
+    monkeypatch.setattr(WindowNetwork, "train", lambda self, sequence, masked, *_: targets.extend(sequence[masked]))
+    vocabulary = likelihood.Vocabulary(np.zeros(0, np.uint64), np.zeros(0, int), np.ones(SMALL.tokens, int))
+    model = SimpleNamespace(value=likelihood.TokenModel(vocabulary, network))
+    shard = pa.record_batch({"shard": [0, 0, 0], "tokens": [bytes(range(41)), b"", bytes(range(41, SMALL.tokens))]})
+    for number in range(training.passes):
+        list(likelihood._train_shard(model, training, number, shard))
+    assert sorted(targets) == list(range(SMALL.tokens))
+
+
 def long_tailed_texts() -> list[str]:
     """Made-up words of one ending that come 1 to 120 times, twice as many as `SMALL` has tokens for."""
     words = [f"w{count}ing" for count in range(1, 121) for _ in range(count)]
