@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.logic import bind, computed_once
-from onefold.operators.pairs import many_to_many_join
 from onefold.operators.skew import salted_join
-from onefold.session import shuffle_partitions
-from onefold.sources.scratch import materialize, materialize_measured
+from onefold.session import tasks_for
+from onefold.sources.scratch import materialize, materialize_counted
 
-# Texts that share a signature with more than this many others are narrowed down by their rarest trigrams.
-CROWDED_BUCKET = 64
+# More texts than this with one signature are compared in tiles of this size. Comparing two outlines
+# takes a few instructions, so only a tile this large is worth copying to another task.
+CROWDED_BUCKET = 4096
+
+# The sample that finds crowded buckets holds about this many texts of each tile.
+_SAMPLED_PER_TILE = 32
 
 # Guards a comparison with a product against floating-point error.
 _SLACK = 1e-9
@@ -65,27 +68,40 @@ def similar_texts(
     `texts` must hold each text once, in its only column. `left` sorts first. The pairs are exactly
     those that share a signature; `crowded_bucket` only chooses how they are looked for.
     """
+    numbered, count = materialize_counted(texts.toDF("text").withColumn("id", F.monotonically_increasing_id()))
+    tasks = tasks_for(texts.sparkSession, count * banding.bands)
+
     # Hashing is the costly step and its input is small, so it is spread over all tasks first.
-    spread = texts.toDF("text").repartition(shuffle_partitions(texts.sparkSession), "text")
-    numbered = spread.withColumn("id", F.monotonically_increasing_id())
-    described = materialize(numbered.withColumns({"outline": _outline(), "buckets": banding.signatures("text")}))
-
-    signed = described.select("id", "outline", F.explode("buckets").alias("bucket"))
-    sizes, largest = materialize_measured(signed.groupBy("bucket").count().filter("count > 1"), F.max("count"))
-    shared, is_crowded = salted_join(signed, sizes, ["bucket"]), F.col("count") > crowded_bucket
-    roomy = materialize(shared.filter(~is_crowded))
-    candidates = _plausible(_side(roomy, "a", "bucket").join(_side(roomy, "b", "bucket"), "bucket"), threshold)
-    candidates = candidates.withColumn("share_a_bucket", F.lit(True))
-    if largest and largest > crowded_bucket:
-        crowd = described.join(shared.filter(is_crowded).select("id").distinct(), "id", "left_semi")
-        candidates = candidates.union(_sharing_a_rare_trigram(crowd, threshold).select("*", F.lit(False)))
-
-    pairs = materialize(candidates.groupBy("low", "high").agg(F.max("share_a_bucket").alias("share_a_bucket")))
+    outlined = numbered.repartition(tasks, "id").withColumn("outline", computed_once(_outline()))
+    signed = outlined.select("id", "outline.*", F.explode(banding.signatures("text")).alias("bucket"))
+    # Both sides of the join read this one shuffle.
+    seated = _in_tiles(signed, numbered, banding, crowded_bucket).repartition(tasks, "bucket")
+    met = _side(seated, "a").join(_side(seated, "b").hint("merge"), "bucket").filter("a.seat + b.seat = 0")
+
+    pairs = materialize(_plausible(met, threshold).distinct())
     joined = pairs
     for end in ("low", "high"):
-        own = described.select(F.col("id").alias(end), F.struct("text", "buckets").alias(f"{end}_end"))
-        joined = salted_join(joined, own, [end], skewed_like=pairs)
-    return _verified(joined.filter("share_a_bucket OR arrays_overlap(low_end.buckets, high_end.buckets)"), threshold)
+        joined = salted_join(joined, numbered.toDF(f"{end}_text", end), [end], skewed_like=pairs)
+    return _verified(joined, threshold)
+
+
+def _in_tiles(signed: DataFrame, texts: DataFrame, banding: Banding, tile_size: int) -> DataFrame:
+    """Replace each crowded bucket by one for every two of its tiles. Texts meet if their `seat`s add up to 0.
+
+    Sizes are estimated from a sample of the `texts`. They only decide where two texts meet, never whether.
+    """
+    fraction = min(1.0, _SAMPLED_PER_TILE / tile_size)
+    sampled = texts.sample(fraction, seed=0).select(F.explode(banding.signatures("text")).alias("bucket"))
+    sizes = sampled.groupBy("bucket").agg(F.ceil(F.count("*") / (fraction * tile_size)).alias("tiles"))
+    crowded, crowded_count = materialize_counted(sizes.filter("tiles > 1"))
+    if not crowded_count:
+        return signed.withColumn("seat", F.lit(0))
+
+    sized = salted_join(signed, crowded, ["bucket"], "left", skewed_like=sampled).fillna({"tiles": 1})
+    copies = sized.selectExpr("*", "pmod(xxhash64(id), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
+    meeting = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    seated = copies.withColumns({"bucket": meeting, "seat": F.col("own") - F.col("other")})
+    return seated.select(*signed.columns, "seat")
 
 
 def _hashed_trigrams(text: Column | str) -> Column:
@@ -108,39 +124,19 @@ def _outline() -> Column:
     return bind(_hashed_trigrams("text"), outline)
 
 
-def _side(rows: DataFrame, name: str, key: str) -> DataFrame:
-    return rows.select(key, F.struct("outline.size", "id", "outline.even", "outline.odd").alias(name))
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("bucket", F.struct("id", "size", "even", "odd", "seat").alias(name))
 
 
 def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The ids of a larger `a` and a smaller `b`, unless their outlines alone differ in more trigrams than allowed."""
+    """The ids of an earlier `a` and a later `b`, unless their outlines alone differ in more trigrams than allowed."""
     differing = F.expr("bit_count(a.even ^ b.even) + bit_count(a.odd ^ b.odd)")
     allowed = F.expr("a.size + b.size") * (1 - threshold) / (1 + threshold) + _SLACK
-    plausible = pairs.filter((differing <= allowed) & (F.col("a") > F.col("b")))
-    return plausible.selectExpr("least(a.id, b.id) AS low", "greatest(a.id, b.id) AS high")
-
-
-def _sharing_a_rare_trigram(crowd: DataFrame, threshold: float) -> DataFrame:
-    """Candidates among the texts of crowded buckets, such as placeholders that differ only in their ZIP. None is lost.
-
-    With trigrams ordered from rare to common, two similar sets must share one among the first few
-    of each (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
-    """
-    grams = materialize(crowd.select("id", "outline", F.explode(_hashed_trigrams("text")).alias("gram")))
-    counted = salted_join(grams, grams.groupBy("gram").count(), ["gram"])
-    rare_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    sets = materialize(counted.groupBy("id", "outline").agg(rare_first.alias("grams")))
-
-    def leading(name: str, overlap: float) -> DataFrame:
-        enough = F.size("grams") - F.ceil(F.size("grams") * overlap - _SLACK).cast("int") + 1
-        return _side(sets.withColumn("gram", F.explode(F.slice("grams", 1, enough))), name, "gram")
-
-    sides = leading("a", threshold), leading("b", 2 * threshold / (1 + threshold))
-    return _plausible(many_to_many_join(*sides, ["gram"], ("a", "b")), threshold)
+    return pairs.filter(F.expr("a.id < b.id") & (differing <= allowed)).selectExpr("a.id AS low", "b.id AS high")
 
 
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
-    texts = ("low_end.text", "high_end.text")
+    texts = ("low_text", "high_text")
     ordered = candidates.select(F.least(*texts).alias("left"), F.greatest(*texts).alias("right"))
     sets = ordered.withColumns({"_left": trigrams("left"), "_right": trigrams("right")})
     counted = sets.withColumn("_common", computed_once(F.array_size(F.array_intersect("_left", "_right"))))

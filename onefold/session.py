@@ -1,5 +1,6 @@
 """The Spark session: how to build one, and the few things jobs ask of it."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The session setting for the rows of one task, where a shuffle is sized by its rows.
+TASK_ROWS_SETTING = "spark.onefold.task.rows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under `spark-submit`, which supplies it."""
@@ -54,6 +59,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of partitions that keeps each task's share of the rows small enough to sort in memory.
+
+    Adaptive execution goes by compressed bytes, which say little about the memory that rows will take.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(shuffle_partitions(spark), math.ceil(row_count / task_rows))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of `rows`. It is good for stored tables, and far too high after a join."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
