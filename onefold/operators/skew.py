@@ -94,13 +94,14 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | Skew | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An equi-join for `rows` in which a few keys, or the null key, may hold most rows.
 
     The rows of a hot key are dealt over several tasks, and only that key's `lookup` rows are copied
     to each. If either side is small enough for Spark to broadcast, the other is not shuffled and
     nothing is salted. Where `rows` is costly to compute, pass a cheap frame with the same hot keys
-    as `skewed_like`.
+    as `skewed_like`. A shuffled join runs in as many `tasks` as given, which Spark will not merge.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
@@ -109,17 +110,23 @@ def salted_join(
         return rows.join(lookup, keys, how)
     if fits_broadcast(rows):
         return rows.join(lookup if how == "inner" else narrowed_to(lookup, rows, keys), keys, how)
+
+    def shuffled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
     sampled = rows if skewed_like is None else skewed_like
     hot = sampled.hot_keys if isinstance(sampled, Skew) else find_hot_keys(sampled, keys)
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return shuffled_join(rows, lookup, keys)
 
     # The partition id spreads identical copies too, and unlike a random number it survives a retry.
     dealt = F.pmod(F.hash(*rows.columns) % F.col("_pieces") + F.spark_partition_id(), F.col("_pieces"))
     copies = F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0)))
     spread = hot.mark(rows, keys).withColumn("_salt", F.coalesce(dealt, F.lit(0))).drop("_pieces")
     copied = hot.mark(lookup, keys).withColumn("_salt", F.explode(copies)).drop("_pieces")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return shuffled_join(spread, copied, [*keys, "_salt"]).drop("_salt")
 
 
 def without_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from onefold.operators.ranking import newest_first, top_per_key
 from onefold.operators.reshape import stack
 from onefold.operators.skew import salted_join
 from onefold.quality.rules import Check, ForeignKey
+from onefold.session import tasks_for
 from onefold.sources.warehouse import Snapshot
 
 SAMPLE_SIZE = 5
@@ -53,7 +54,9 @@ def _flagged_rows(
     rows = tables.read(table).select(*carried, F.array(*conditions).alias("_broken"))
     for (column, parent), marker in foreign_keys.items():
         present = tables.read(parent).select(column).distinct().withColumn(marker, F.lit(True))
-        rows = salted_join(rows, present, [column], "left", skewed_like=tables.read(table))
+        # Keys and flags compress so well that Spark, going by their bytes, would join a whole table in one task.
+        tasks = tasks_for(tables.spark, tables.row_count(table) + tables.row_count(parent))
+        rows = salted_join(rows, present, [column], "left", skewed_like=tables.read(table), tasks=tasks)
     return rows, broken
 
 

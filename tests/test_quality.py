@@ -1,6 +1,7 @@
 """Checks, their log and their gate."""
 
 import json
+import re
 from collections import Counter
 from datetime import date
 
@@ -12,10 +13,12 @@ from onefold.quality.constraints import enforce_constraints
 from onefold.quality.member_checks import member_checks
 from onefold.quality.rules import Check
 from onefold.quality.suite import ChecksFailed, evaluate, run_checks
+from onefold.quality.violations import repair_list
 from onefold.queries import quality
+from onefold.session import TASK_ROWS_SETTING, settings
 from onefold.sources.warehouse import open_tables
 from tests.support.rows import day, frame, staged, store, values
-from tests.support.spark import before_each_write
+from tests.support.spark import before_each_write, plan_of
 
 
 def on_silver(name: str, rule: rules.Rule, expected_failing: int = 0) -> Check:
@@ -69,6 +72,16 @@ def test_many_checks_on_one_table_are_planned_together(warehouse):
     assert [result.failed_row_count for result in results] == [0] * 31 + [1] * 30
 
 
+def test_a_foreign_key_is_checked_in_more_tasks_as_its_table_grows(spark, warehouse, as_if_large):
+    in_gold = on_silver("in gold", rules.ForeignKey("match_key", GOLD))
+    for size, tasks in [(60, "6"), (120, "12")]:
+        store(warehouse, SILVER, *(staged(row_id, match_key=str(row_id)) for row_id in range(size - 60, size)))
+        with settings(spark, {TASK_ROWS_SETTING: "10"}):
+            damaged = repair_list(warehouse.snapshot(), [in_gold])
+        assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(damaged))) == {tasks}
+        assert values(damaged, "row_id") == list(range(size))
+
+
 def test_ill_formed_checks_are_refused(warehouse):
     with pytest.raises(ValueError, match="category"):
         Check("odd", "style", SILVER, rules.not_null("id"))
