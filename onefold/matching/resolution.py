@@ -90,8 +90,9 @@ def _identifying_profiles(rows: DataFrame, matcher: Matcher, merge_from: float)
 
 
 def _scored_candidates(profiles: DataFrame, matcher: Matcher) -> DataFrame:
-    parts = profiles.selectExpr("id", "record", "record.*", *_DERIVED_PARTS)
-    return matcher.score(candidate_pairs(parts, BLOCKING_KEYS, "record")).drop("left", "right")
+    parts = profiles.selectExpr("id", "record.*", *_DERIVED_PARTS)
+    record = F.struct(*profiles.schema["record"].dataType.names)
+    return matcher.score(candidate_pairs(parts, BLOCKING_KEYS, record)).drop("left", "right")
 
 
 def _anchored(rows: DataFrame, profiles: DataFrame) -> DataFrame:

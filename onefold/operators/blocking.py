@@ -1,32 +1,87 @@
 """Propose every pair of rows that share a blocking key, however unevenly the keys' values are spread.
 
-Rows that agree in all columns of a key form a block. A large block is dealt into tiles that meet two
-at a time, so no task holds all of it. The pairs come out of that join with both their records and
-are never shuffled, which lets a caller score them and store only the few that matter.
+Rows that agree in all columns of a key form a block. Keys with columns in common form a family, and
+a row's values in those columns are its route. A row is shuffled once per route, and finds all its
+blocks of that family in the task where it arrives. Only the rows of a heavy route travel block by
+block, a large block in tiles that meet two at a time, so that no task holds all of it. The pairs come
+out with both their records and are never shuffled, which lets a caller score them and store only the
+few that matter.
 """
 
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onefold.functions.logic import all_of
 from onefold.operators.pairs import TILE_SIZE, tiled_join
 from onefold.operators.skew import salted_join
-from onefold.sources.scratch import materialize
+from onefold.session import tasks_for
+from onefold.sources.scratch import materialize, materialize_counted
+
+# The sample that finds heavy routes holds about this many rows of a block that fills one tile.
+_SAMPLED_PER_TILE = 16
 
 
 def candidate_pairs(
-    rows: DataFrame, keys: Iterable[Collection[str]], record: str, tile_size: int = TILE_SIZE
+    rows: DataFrame, keys: Iterable[Collection[str]], record: Column | str, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each two rows that share a key, once: `left_id`, a higher `right_id`, and the `record` as `left` and `right`.
 
     `rows` must be stored and have a unique `id`. A null agrees with nothing.
     """
-    blocked = rows.select("id", record, _blocks(keys).alias("blocks"))
-    # For a plain explode, Spark would work out the blocks twice more to see whether there are any.
-    members = blocked.select("*", F.posexplode_outer("blocks").alias("place", "block")).dropna(subset="block")
-    members = members.select("block", "id", record, F.slice("blocks", 1, F.col("place")).alias("earlier"))
+    keys = list(keys)
+    families, member_count = _families(keys), rows.count() * len(keys)
+    tasks = tasks_for(rows.sparkSession, member_count)
+    routed = rows.select("*", F.posexplode_outer(_hashes(families)).alias("_family", "_route")).dropna(subset="_route")
+
+    def members(arrived: DataFrame) -> DataFrame:
+        places = F.lit(list(families.values()))[F.col("_family")]
+        blocked = arrived.select("_route", "id", record, _hashes(keys), places)
+        placed = blocked.toDF("_route", "id", "record", "blocks", "places").withColumn("place", F.explode("places"))
+        found = placed.selectExpr(
+            "_route", "blocks[place] AS block", "id", "record", "slice(blocks, 1, place) AS earlier"
+        )
+        return found.dropna(subset="block")
+
+    # A route is heavy if it has a large block or would fill half a task. That only decides where its rows meet.
+    fraction = min(1.0, _SAMPLED_PER_TILE / tile_size)
+    sizes = members(routed.sample(fraction, seed=0)).groupBy("_route", "block").count()
+    loads = sizes.groupBy("_route").agg(F.max("count") / fraction, F.sum("count") / fraction)
+    is_heavy = (F.col("largest") > tile_size) | (F.col("total") > max(member_count / tasks / 2, tile_size * len(keys)))
+    heavy, heavy_count = materialize_counted(loads.toDF("_route", "largest", "total").filter(is_heavy).select("_route"))
+
+    light = salted_join(routed, heavy, ["_route"], "left_anti") if heavy_count else routed
+    pairs = _paired_in_place(members(light.repartition(tasks, "_route")))
+    if heavy_count:
+        crowd = members(salted_join(routed, heavy, ["_route"], "left_semi")).drop("_route")
+        pairs = pairs.unionByName(_paired_in_tiles(crowd, tile_size))
+    in_first_shared_block = pairs.filter("arrays_overlap(left_earlier, right_earlier) IS NOT TRUE")
+    return in_first_shared_block.select("left_id", "right_id", "left", "right")
+
+
+def _families(keys: Sequence[Collection[str]]) -> dict[tuple[str, ...], list[int]]:
+    """The places of the keys, in few groups, each under the columns that all its keys have."""
+    families, remaining = {}, dict(enumerate(keys))
+    while remaining:
+        uses = Counter(column for key in remaining.values() for column in key)
+        commonest = {column for column, _ in uses.most_common(1)}
+        places = [place for place, key in remaining.items() if commonest <= set(key)]
+        shared = set.intersection(*(set(remaining.pop(place)) for place in places))
+        families[tuple(sorted(shared))] = places
+    return families
+
+
+def _paired_in_place(members: DataFrame) -> DataFrame:
+    """Pair each member with those before it in its block. Members that lie by their route need no shuffle for it."""
+    before = Window.partitionBy("block", "_route").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    as_left = F.expr("struct(id AS left_id, record AS left, earlier AS left_earlier)")
+    gathered = members.withColumn("before", F.collect_list(as_left).over(before))
+    return gathered.selectExpr("inline(before)", "id AS right_id", "record AS right", "earlier AS right_earlier")
+
+
+def _paired_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     shared = materialize(salted_join(members, members.groupBy("block").count().filter("count > 1"), ["block"]))
     tiles = F.ceil(F.col("count") / tile_size)
 
@@ -35,11 +90,10 @@ def candidate_pairs(
         return sized.toDF("block", f"{name}_id", name, f"{name}_earlier", "left_tiles", "right_tiles")
 
     pairs = tiled_join(side("left"), side("right"), ["block"], ("left_id", "right_id"))
-    in_first_shared_block = pairs.filter("left_id < right_id AND NOT arrays_overlap(left_earlier, right_earlier)")
-    return in_first_shared_block.select("left_id", "right_id", "left", "right")
+    return pairs.filter("left_id < right_id").drop("block")
 
 
-def _blocks(keys: Iterable[Collection[str]]) -> Column:
-    """The hashes of a row's blocks, in the order of the keys. A collision only proposes a pair too many."""
+def _hashes(keys: Iterable[Collection[str]]) -> Column:
+    """A hash of the row's values for each key, or null if one is missing. A collision only proposes a pair too many."""
     hashes = (F.when(all_of(map(F.isnotnull, key)), F.xxhash64(F.lit(number), *key)) for number, key in enumerate(keys))
-    return F.array_compact(F.array(*hashes))
+    return F.array(*hashes)
