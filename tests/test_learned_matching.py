@@ -1,6 +1,7 @@
 """The learned matchers, measured on reviews that they have not seen."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -15,7 +16,7 @@ from onefold.model.tables import MEMBER_COLUMNS, REVIEWS, SILVER
 from onefold.queries import matching
 from onefold.queries.inputs import read, read_all
 from tests.support.rows import day, frame, staged, store, values
-from tests.support.spark import only_scalable_writes
+from tests.support.spark import before_each_write, only_scalable_writes, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +81,16 @@ def test_resolution_joins_variants_and_keeps_strangers_and_placeholders_apart(wa
     assert queued == [("unidentified", row_id) for row_id in range(5, 9)]
 
 
+def test_copies_find_their_profile_without_a_join_on_whole_records(warehouse, matcher):
+    other = {"first_name": "Tom", "date_of_birth": day(1).date(), "ssn_last4": "9876", "zip_code": None}
+    store(warehouse, SILVER, staged(1), staged(2, **other), staged(3), staged(4, **other))
+    plans = []
+    with before_each_write(lambda rows: plans.append(plan_of(rows))):
+        resolve(warehouse, matcher)
+    assert values(warehouse.read(RESOLVED.lineage), "staged_id", "cluster_id") == [(1, 1), (2, 2), (3, 1), (4, 2)]
+    assert not re.search(r"Join \[.*\brecord#", "".join(plans))
+
+
 def test_a_doubtful_pair_is_queued_instead_of_merged(warehouse, matcher):
     store(warehouse, SILVER, staged(1), staged(2, first_name="Arno", ssn_last4="9876", zip_code="94152"))
     resolve(warehouse, matcher, merge_from=0.9, review_from=0)
